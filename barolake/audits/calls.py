@@ -9,6 +9,7 @@ from barolake.functions.times import HOUR, MINUTE, read_time, span_index
 from barolake.operators.archive import with_hourly_arrays
 from barolake.operators.events import current_conditions, succeeded
 from barolake.operators.sequences import runs
+from barolake.session import spread
 
 _POLL_SLICE = 30 * MINUTE
 
@@ -17,7 +18,8 @@ def poll_health(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location, listed or not, how many polls needed retries, failed or gave nothing usable."""
     usable_at = F.when(read_time(F.col("time_text")).isNotNull(), F.col("collected_at"))
     polls = (
-        responses.withColumn("time_text", once(current_conditions()["time"]))
+        spread(responses)
+        .withColumn("time_text", once(current_conditions()["time"]))
         .groupBy("location_id", "poll_id")
         .agg(
             F.count("*").alias("calls"),
@@ -85,7 +87,7 @@ def archive_response_audit(responses: DataFrame) -> DataFrame:
         return F.when(parsed, F.array_size(F.filter("surplus", test)))
 
     return (
-        with_hourly_arrays(responses)
+        with_hourly_arrays(spread(responses))
         .withColumns({"readable": readable, "surplus": surplus})
         .select(
             "request_id",

@@ -7,7 +7,7 @@ from barolake import schemas
 from barolake.functions.payloads import event_id, once, parse_json
 from barolake.operators.events import ARRIVAL_ORDER, valid_events
 from barolake.operators.joins import lookup
-from barolake.session import materialize
+from barolake.session import materialize, spread
 
 
 def payload_schema_drift(bronze: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def payload_schema_drift(bronze: DataFrame) -> DataFrame:
     """
     type_marks = F.transform(F.map_values("fields"), lambda value: F.schema_of_variant(value).substr(1, 3))
     shapes = (
-        bronze.withColumn("fields", once(parse_json("raw_payload", "map<string, variant>")))
+        spread(bronze)
+        .withColumn("fields", once(parse_json("raw_payload", "map<string, variant>")))
         .groupBy(F.map_keys("fields").alias("names"), type_marks.alias("marks"))
         .agg(
             F.count("*").alias("messages"),

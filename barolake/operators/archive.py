@@ -14,7 +14,7 @@ from barolake import schemas
 from barolake.functions.payloads import UNREAD, event_id, once, parse_json
 from barolake.functions.times import in_period, read_time
 from barolake.operators.events import attach_locations, succeeded, with_observation_date
-from barolake.session import blank_row
+from barolake.session import blank_row, spread
 
 CITY_DAY = ("city", "observation_date")
 
@@ -60,7 +60,8 @@ def response_days(responses: DataFrame, locations: DataFrame) -> DataFrame:
     parsed = parse_json(F.when(succeeded(), F.col("body")), schemas.schema_of(hourly=_TIMES))
     call = ["request_id", "location_id", "collected_at", "http_status", "error_text"]
     days = (
-        responses.select(*call, F.explode_outer(parsed["hourly"]["time"]).alias("time_text"))
+        spread(responses)
+        .select(*call, F.explode_outer(parsed["hourly"]["time"]).alias("time_text"))
         .withColumn("observation_date", F.to_date(read_time(F.col("time_text"))))
         .groupBy(*call, "observation_date")
         .agg(F.count("observation_date").alias("hours"))
@@ -70,12 +71,12 @@ def response_days(responses: DataFrame, locations: DataFrame) -> DataFrame:
 
 def latest_days(days: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Per city and date of ``response_days``, the latest response with rows there."""
-    latest = F.max(F.struct("collected_at", "request_id", "hours"))
+    latest = F.max(F.struct("collected_at", "request_id", "location_id", "hours"))
     return (
         days.dropna(subset=CITY_DAY)
         .where(in_period(F.col("observation_date"), start, end))
         .groupBy(*CITY_DAY)
-        .agg(latest["request_id"].alias("request_id"), latest["hours"].alias("hours"))
+        .agg(*[latest[name].alias(name) for name in ("request_id", "location_id", "hours")])
     )
 
 
@@ -101,9 +102,28 @@ def explode_hours(responses: DataFrame, locations: DataFrame) -> DataFrame:
     The ``time`` array alone decides how many rows there are: a measure is null where its array is
     too short, and surplus values are ignored.
     """
-    listed = attach_locations(responses, locations).where(F.col("city").isNotNull())
+    return _hours(attach_locations(spread(responses), locations).where(F.col("city").isNotNull()))
+
+
+def history_rows(responses: DataFrame, locations: DataFrame, latest: DataFrame) -> DataFrame:
+    """The Silver rows of the city days in ``latest``, each from the response that won it.
+
+    Locations are attached to the winners first, so the large bodies take part in a single join.
+    """
+    won = latest.groupBy("request_id", "location_id").agg(
+        F.collect_list("observation_date").alias("dates_won")
+    )
+    bodies = spread(responses.select("request_id", "collected_at", "http_status", "body"))
+    return (
+        _hours(bodies.join(attach_locations(won, locations), "request_id"))
+        .where(F.array_contains("dates_won", F.col("observation_date")))
+        .select(*schemas.SILVER.names)
+    )
+
+
+def _hours(located: DataFrame) -> DataFrame:
     hours = (
-        with_hourly_arrays(listed)
+        with_hourly_arrays(located)
         .select("*", F.posexplode_outer("time").alias("position", "time_text"))
         .withColumns({column: F.get(column, "position") for column in schemas.MEASURES})
         .withColumn("event_id", event_id("city", "time_text"))
@@ -114,16 +134,6 @@ def explode_hours(responses: DataFrame, locations: DataFrame) -> DataFrame:
     return with_observation_date(hours)
 
 
-def history_rows(responses: DataFrame, locations: DataFrame, latest: DataFrame) -> DataFrame:
-    """The Silver rows of the city days in ``latest``, each from the response that won it."""
-    won = latest.groupBy("request_id").agg(F.collect_list("observation_date").alias("dates_won"))
-    return (
-        explode_hours(responses.join(won, "request_id"), locations)
-        .where(F.array_contains("dates_won", F.col("observation_date")))
-        .select(*schemas.SILVER.names)
-    )
-
-
 def manifest(latest: DataFrame) -> DataFrame:
     """The rows a backfill writes per city and day, per city and in total."""
     level = F.get(F.array(*map(F.lit, ("day", "city", "total"))), F.bit_count(F.grouping_id()))

@@ -13,6 +13,7 @@ from barolake import schemas
 from barolake.functions.payloads import event_id, is_json_object, once, parse_json
 from barolake.functions.times import read_time, write_time
 from barolake.operators.joins import lookup
+from barolake.session import spread
 
 REQUIRED_FIELDS = ("event_id", "city", "observed_at")
 ALL_FIELDS = tuple(schemas.EVENT.names)
@@ -48,7 +49,7 @@ def build_events(responses: DataFrame, locations: DataFrame) -> DataFrame:
     Coordinates come from the location list, since a response holds those of a model grid point.
     The time text is passed on as received; whether it is readable is for Silver to decide.
     """
-    parsed = responses.withColumn("current", once(current_conditions())).drop("body")
+    parsed = spread(responses).withColumn("current", once(current_conditions())).drop("body")
     time_text = F.col("current.time")
     skip_reason = (
         F.when(~succeeded(), "call_failed")
@@ -115,7 +116,8 @@ def parse_events(bronze: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataF
     event = once(parse_json("raw_payload", schemas.subset(schemas.EVENT, *names)))
     times = [name for name in ("observed_at", "collected_at") if name in names]
     return (
-        bronze.withColumn("event", event)
+        spread(bronze)
+        .withColumn("event", event)
         .select(*bronze.columns, "event.*", F.col("event.observed_at").alias("time_text"))
         .withColumns({name: read_time(F.col(name)) for name in times})
     )

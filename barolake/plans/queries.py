@@ -29,8 +29,8 @@ def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     history.append(data.silver_history)
     backfill.run_backfill(
         spark,
-        data.path("locations"),
-        data.path("archive_responses"),
+        data.paths.locations,
+        data.paths.archive_responses,
         history.path,
         lake.report("backfill"),
     )
@@ -63,7 +63,7 @@ def gold_range_refresh(
     """Gold after a range of Silver dates has been rolled up into it."""
     data = Dataset(spark, data_dir)
     lake = _lake_with_gold(data, "gold")
-    gold.run_gold(spark, data.silver_folders, lake.gold, start, end)
+    gold.run_gold(spark, data.paths.silver, lake.gold, start, end)
     return gold_table(spark, lake.gold).read().select(*schemas.GOLD.names)
 
 
@@ -71,14 +71,14 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold rows that were due since the last load, as inserted or updated."""
     data = Dataset(spark, data_dir)
     lake = _lake_with_gold(data, "gold-incremental")
-    return _changed_hours(spark, lake, gold.refresh_due_hours(spark, data.silver_folders, lake.gold))
+    return _changed_hours(spark, lake, gold.refresh_due_hours(spark, data.paths.silver, lake.gold))
 
 
 def gold_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new Gold from the Silver rows that pass the quality rules, each event counted once."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake("gold-validated")
-    gold.run_validated_gold(spark, data.silver_folders, lake.gold, lake.report("quarantine"))
+    gold.run_validated_gold(spark, data.paths.silver, lake.gold, lake.report("quarantine"))
     return _hours(spark, lake)
 
 
@@ -87,7 +87,7 @@ def gold_database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     database = embedded_database(spark)
     database.upsert(data.gold)
-    gold.publish_gold(spark, data.silver_folders, database)
+    gold.publish_gold(spark, data.paths.silver, database)
     return database.read()
 
 
@@ -95,7 +95,7 @@ def live_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new Gold from the polled responses, by way of messages, Bronze and Silver."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake("live")
-    end_to_end.run_live_path(spark, data.path("locations"), data.path("current_responses"), lake)
+    end_to_end.run_live_path(spark, data.paths.locations, data.paths.current_responses, lake)
     return _hours(spark, lake)
 
 
@@ -106,9 +106,9 @@ def backfill_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_table(spark, lake.silver.history).append(data.silver_history)
     changes = end_to_end.run_backfill_to_gold(
         spark,
-        data.path("locations"),
-        data.path("archive_responses"),
-        SilverFolders(data.silver_folders.live, lake.silver.history),
+        data.paths.locations,
+        data.paths.archive_responses,
+        SilverFolders(data.paths.silver.live, lake.silver.history),
         lake.gold,
         lake.report("backfill"),
     )
@@ -119,8 +119,8 @@ def lake_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new Gold from nothing but Bronze and the archive responses."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake("rebuild")
-    raw = [data.path(table) for table in ("locations", "bronze_messages", "archive_responses")]
-    end_to_end.rebuild_lake(spark, *raw, lake)
+    raw = data.paths
+    end_to_end.rebuild_lake(spark, raw.locations, raw.bronze, raw.archive_responses, lake)
     return _hours(spark, lake)
 
 
@@ -128,7 +128,7 @@ def silver_merge_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed and backfilled observations as one table that holds each event once."""
     data = Dataset(spark, data_dir)
     merged = silver_upkeep.merged_table(spark, data.new_lake("merged").root)
-    silver_upkeep.merge_paths(spark, data.silver_folders, merged.path)
+    silver_upkeep.merge_paths(spark, data.paths.silver, merged.path)
     return merged.read()
 
 
@@ -137,7 +137,7 @@ def silver_late_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     silver = silver_table(spark, data.new_lake("recovery").silver.live)
     silver.append(data.silver_live)
-    added = silver_upkeep.recover_late_events(spark, data.path("bronze_messages"), silver.path)
+    added = silver_upkeep.recover_late_events(spark, data.paths.bronze, silver.path)
     marks = added.select("event_id", F.lit(True).alias("recovered"))
     return lookup(silver.read(), marks, ["event_id"], "left").fillna({"recovered": False})
 
@@ -146,7 +146,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Silver row of both paths, rewritten into few files per date under one schema."""
     data = Dataset(spark, data_dir)
     compacted = silver_upkeep.compacted_table(spark, data.new_lake("compacted").root)
-    silver_upkeep.compact(spark, data.silver_folders, compacted.path)
+    silver_upkeep.compact(spark, data.paths.silver, compacted.path)
     return compacted.read()
 
 
@@ -164,7 +164,7 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows that Silver drops as invalid, each with its reason."""
     data = Dataset(spark, data_dir)
     quarantine = bronze_upkeep.quarantine_table(spark, data.new_lake("quarantine").root)
-    bronze_upkeep.quarantine_invalid(spark, data.path("bronze_messages"), quarantine.path)
+    bronze_upkeep.quarantine_invalid(spark, data.paths.bronze, quarantine.path)
     return quarantine.read()
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ROW_GROUP_BYTES = 128 * 2**20
 
 # Hours and dates are UTC throughout, and hot keys and dates are split by adaptive execution.
 REQUIRED_SETTINGS = {
@@ -21,12 +23,14 @@ REQUIRED_SETTINGS = {
 
 # Timestamps stored as microseconds carry min/max statistics, so time filters skip row groups.
 # RocksDB keeps streaming state on disk, and its changelog keeps each batch's checkpoint small.
+# A megabyte of shuffle data can be hundreds of files to write, so it may take several tasks.
 PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -34,7 +38,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones where the session has no own choice."""
     preferred = dict(PREFERRED_SETTINGS)
     if _is_single_machine(spark):
-        preferred[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        cores = str(spark.sparkContext.defaultParallelism)
+        preferred |= {SHUFFLE_PARTITIONS: cores, _LISTING_TASKS: cores}
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(key, value)
@@ -79,6 +84,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
+    """Share a small input among all cores ahead of costly work on each row, such as parsing JSON.
+
+    Parquet packs JSON so tightly that a single row group, which only one task can read, may be
+    minutes of parsing. A larger input has many row groups and is not shuffled for this. A stream
+    has no size, so it is left alone unless it is ``judged_by`` a table.
+    """
+    judged_by = rows if judged_by is None else judged_by
+    if judged_by.isStreaming:
+        return rows
+    size = judged_by._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""

@@ -1,26 +1,26 @@
-"""A folder that holds a snapshot of every weather table, each as ``<table>.parquet``.
+"""Read access to every table of a lake, or of a snapshot of one.
 
 The ``queries`` modules run against such a folder and never change it. Jobs that update a table
 work on a copy in a fresh workspace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from barolake import schemas
 from barolake.session import configure, new_workspace
-from barolake.sources.lake import Lake, SilverFolders
+from barolake.sources.files import StoragePath
+from barolake.sources.lake import Lake, bronze_table, gold_table, silver_table
+from barolake.sources.table import Table
 from barolake.sources.topics import FolderTopic
 
 
 class Dataset:
-    """Opens the tables of a snapshot folder under their declared schemas."""
+    """Opens the tables under ``folder`` with their declared schemas. An absent table is empty."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = configure(spark), folder.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        if not StoragePath(spark, folder).exists():
+            raise FileNotFoundError(f"there is no lake at {folder}")
+        self.spark, self.paths = configure(spark), Lake(folder.rstrip("/"))
 
     def new_lake(self, label: str) -> Lake:
         """An empty lake under the shared folder."""
@@ -28,49 +28,42 @@ class Dataset:
 
     @property
     def locations(self) -> DataFrame:
-        return self._read("locations", schemas.LOCATION)
+        return Table(self.spark, self.paths.locations, schemas.LOCATION).read()
 
     @property
     def current_responses(self) -> DataFrame:
-        return self._read("current_responses", schemas.CURRENT_RESPONSE)
+        return Table(self.spark, self.paths.current_responses, schemas.CURRENT_RESPONSE).read()
 
     @property
     def archive_responses(self) -> DataFrame:
-        return self._read("archive_responses", schemas.ARCHIVE_RESPONSE)
+        return Table(self.spark, self.paths.archive_responses, schemas.ARCHIVE_RESPONSE).read()
 
     @property
     def messages(self) -> DataFrame:
         """What the broker holds, of every topic."""
-        return self._read("topic_messages", schemas.MESSAGE)
+        return Table(self.spark, self.paths.messages, schemas.MESSAGE).read()
 
     @property
     def topic(self) -> FolderTopic:
-        return FolderTopic(self.spark, self.path("topic_messages"))
+        return FolderTopic(self.spark, self.paths.messages)
 
     @property
     def bronze(self) -> DataFrame:
-        return self._read("bronze_messages", schemas.BRONZE)
-
-    @property
-    def silver_folders(self) -> SilverFolders:
-        return SilverFolders(self.path("silver_live"), self.path("silver_history"))
+        return bronze_table(self.spark, self.paths.bronze).read()
 
     @property
     def silver(self) -> DataFrame:
         """Both ingestion paths, with each row's ``source``."""
-        return self.silver_folders.read(self.spark)
+        return self.paths.silver.read(self.spark)
 
     @property
     def silver_live(self) -> DataFrame:
-        return self._read("silver_live", schemas.SILVER)
+        return silver_table(self.spark, self.paths.silver.live).read()
 
     @property
     def silver_history(self) -> DataFrame:
-        return self._read("silver_history", schemas.SILVER)
+        return silver_table(self.spark, self.paths.silver.history).read()
 
     @property
     def gold(self) -> DataFrame:
-        return self._read("gold_hours", schemas.GOLD)
-
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return gold_table(self.spark, self.paths.gold).read().select(*schemas.GOLD.names)

@@ -49,25 +49,39 @@ class SilverFolders:
 
 @dataclass(frozen=True)
 class Lake:
-    """The standard layout of all layers under one root folder."""
+    """The standard layout under one root folder. A table is a Parquet folder or a single file."""
 
     root: str
 
+    @property
+    def locations(self) -> str:
+        return f"{self.root}/locations.parquet"
+
+    @property
+    def current_responses(self) -> str:
+        return f"{self.root}/current_responses.parquet"
+
+    @property
+    def archive_responses(self) -> str:
+        return f"{self.root}/archive_responses.parquet"
+
     @property
     def messages(self) -> str:
-        return f"{self.root}/messages"
+        return f"{self.root}/topic_messages.parquet"
 
     @property
     def bronze(self) -> str:
-        return f"{self.root}/bronze"
+        return f"{self.root}/bronze_messages.parquet"
 
     @property
     def silver(self) -> SilverFolders:
-        return SilverFolders(f"{self.root}/silver/live", f"{self.root}/silver/history")
+        return SilverFolders(
+            f"{self.root}/silver_live.parquet", f"{self.root}/silver_history.parquet"
+        )
 
     @property
     def gold(self) -> str:
-        return f"{self.root}/gold"
+        return f"{self.root}/gold_hours.parquet"
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"

@@ -3,9 +3,10 @@
 Spark's own overwrite deletes a partition before the new one is in place, and its append repeats
 rows when a stream repeats a batch. So a write here goes to a draft under the table's hidden
 ``_writes`` folder, is marked ready by one rename, and only then moves into the table. If a job
-stops during that move, the next write finishes it. A table has one writer at a time.
+stops during that move, ``read`` still sees the whole write and the next write finishes the move.
+A table has one writer at a time.
 
-Nothing is deleted: replaced partitions end up under ``_writes/done``.
+Nothing is deleted: replaced partitions are kept under ``_writes/replaced``.
 """
 
 import dataclasses
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barolake.session import cached, no_rows
+from barolake.session import cached, no_rows, spread
 from barolake.sources.files import StoragePath
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 5_000_000
+_APPEND, _REPLACE = "append", "replace"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -37,28 +39,31 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the named ``partitions``. An absent table is empty."""
-        root, reader = self._root(), self.spark.read.schema(self.schema)
-        if partitions is None:
-            paths = [self.path] if root.exists() else []
-        else:
-            paths = [f"{root}/{name}" for name in root.names() if name in partitions]
-            reader = reader.option("basePath", self.path)
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return reader.parquet(*paths).to(self.schema)
-
-    def stream(self) -> DataFrame:
-        """The rows of the files there are now, followed by those of each new file."""
+        if not (name := self._unfinished_write()):
+            return self._scan(partitions)
+        waiting = self._at(f"_writes/ready/{name}")
+        stored = partitions
+        if name.startswith(_REPLACE):
+            stored = set(self.partitions() if stored is None else stored) - waiting.partitions()
+        return self._scan(stored).union(waiting._scan(partitions))
+
+    def stream(self, for_parsing: bool = False) -> DataFrame:
+        """The rows of the files there are now, followed by those of each new file.
+
+        ``for_parsing`` shares each batch of a small table among all cores.
+        """
         path = self.path
         if self._root().is_file():
             # A stream takes a folder or a pattern, so name a single file by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return self.spark.readStream.schema(self.schema).parquet(path)
+        rows = self.spark.readStream.schema(self.schema).parquet(path)
+        return spread(rows, judged_by=self.read()) if for_parsing else rows
 
     def create(self) -> Self:
-        """Make the folder, so that a stream can start reading it before the first write."""
-        self._root().make_folder()
+        """Make the folder if it is absent, so that a stream can read it before the first write."""
+        if not self._root().exists():
+            self._root().make_folder()
         return self
 
     def partitions(self) -> set[str]:
@@ -72,9 +77,9 @@ class Table:
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> bool:
         """Add rows. Return false, and add nothing, if a write with this id was made before."""
-        if self._has_made("append", write_id):
+        if self._has_made(_APPEND, write_id):
             return False
-        self._publish(self._draft(rows), "append", write_id)
+        self._publish(self._draft(rows), _APPEND, write_id)
         return True
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -87,15 +92,15 @@ class Table:
         self, rows: DataFrame, partitions: Collection[str] = (), write_id: str | None = None
     ) -> None:
         """Make ``rows`` the content of the partitions they fall in, and of the named ones."""
-        if not self._has_made("replace", write_id):
-            self._publish(self._draft(rows, partitions), "replace", write_id)
+        if not self._has_made(_REPLACE, write_id):
+            self._publish(self._draft(rows, partitions), _REPLACE, write_id)
 
     def overwrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the whole table, unless ``check`` raises when given them as written."""
         draft = self._draft(rows, self.finish_writes().partitions())
         if check:
             check(draft.read())
-        self._publish(draft, "replace")
+        self._publish(draft, _REPLACE)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Insert new keys, replace the rows of stored ones whole, and count the rows taken.
@@ -110,35 +115,54 @@ class Table:
             raise ValueError(f"rows for {self.path} have a null or repeated key {tuple(key)}")
         if touched := draft.partitions() & self.finish_writes().partitions():
             draft._save(self.read(touched).join(incoming, list(key), "left_anti"))
-        self._publish(draft, "replace")
+        self._publish(draft, _REPLACE)
         return count
 
     def finish_writes(self) -> Self:
-        """Move in any write that is ready. Jobs call this before they read what they will write."""
+        """Move in a write that is ready. Jobs call this before they read what they will rewrite."""
+        if not (name := self._unfinished_write()):
+            return self
         root = self._root()
-        for name in (root / "_writes/ready").names():
-            ready, present = root / "_writes/ready" / name, self.partitions()
-            for entry in ready.names():
-                if entry not in present:
-                    (ready / entry).rename(root / entry)
-                elif name.startswith("replace"):
-                    (root / entry).rename((ready / "_replaced").make_folder() / entry)
-                    (ready / entry).rename(root / entry)
-                else:
-                    for file in (ready / entry).names():
-                        (ready / entry / file).rename(root / entry / file)
-            ready.rename((root / "_writes/done").make_folder() / name)
+        ready = root / "_writes/ready" / name
+        for entry in ready.names():
+            new, old = ready / entry, root / entry
+            if not old.exists():
+                new.rename(old)
+            elif name.startswith(_REPLACE):
+                old.rename((root / "_writes/replaced" / name).make_folder() / entry)
+                new.rename(old)
+            else:
+                for file in new.names():
+                    (new / file).rename(old / file)
+        ready.rename((root / "_writes/done").make_folder() / name)
         return self
 
     def _root(self) -> StoragePath:
         return StoragePath(self.spark, self.path)
 
+    def _at(self, folder: str) -> Self:
+        return dataclasses.replace(self, path=f"{self.path}/{folder}")
+
+    def _unfinished_write(self) -> str | None:
+        return next(iter((self._root() / "_writes/ready").names()), None)
+
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        root, reader = self._root(), self.spark.read.schema(self.schema)
+        if partitions is None:
+            paths = [root]
+        else:
+            paths = [root / name for name in sorted(partitions)]
+            reader = reader.option("basePath", self.path)
+        if not (present := [str(path) for path in paths if path.exists()]):
+            return no_rows(self.spark, self.schema)
+        return reader.parquet(*present).to(self.schema)
+
     def _has_made(self, mode: str, write_id: str | None) -> bool:
         done = self.finish_writes()._root() / "_writes/done"
         return write_id is not None and (done / f"{mode}-{write_id}").exists()
 
     def _draft(self, rows: DataFrame, partitions: Collection[str] = ()) -> Self:
-        draft = dataclasses.replace(self, path=f"{self.path}/_writes/draft-{uuid.uuid4().hex}")
+        draft = self._at(f"_writes/drafts/{uuid.uuid4().hex}")
         draft._save(rows)
         for partition in partitions:
             (draft._root() / partition).make_folder()

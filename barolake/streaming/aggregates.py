@@ -116,9 +116,9 @@ def start_quality_monitor(
         .when(violations()["invalid_temperature"], "invalid_temperature")
         .otherwise("clean")
     )
-    bronze = _limit_lateness(bronze_table(spark, bronze_path).stream(), "ingested_at", lateness)
+    bronze = bronze_table(spark, bronze_path).create().stream(for_parsing=True)
     counters = (
-        parse_events(bronze, ["temperature_c"])
+        parse_events(_limit_lateness(bronze, "ingested_at", lateness), ["temperature_c"])
         .withColumn("reason", rejection_reason())
         .withColumn("verdict", verdict)
         .groupBy(F.window("ingested_at", "1 hour"), "kafka_topic", "kafka_partition")

@@ -20,8 +20,8 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, lake.messages)
     ingest.start_ingest(
         spark,
-        data.path("locations"),
-        data.path("current_responses"),
+        data.paths.locations,
+        data.paths.current_responses,
         topic,
         lake.report("skipped_responses"),
         lake.checkpoint("ingest"),
@@ -43,7 +43,7 @@ def bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new Silver with one row per valid event in Bronze."""
     data = Dataset(spark, data_dir)
-    lake, source = data.new_lake("silver"), data.path("bronze_messages")
+    lake, source = data.new_lake("silver"), data.paths.bronze
     silver.start_silver(
         spark, source, lake.silver.live, lake.checkpoint("silver"), UNTIL_DRAINED
     ).awaitTermination()
@@ -72,7 +72,7 @@ def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lake("hourly-gold")
     aggregates.start_hourly_gold(
-        spark, data.path("silver_live"), lake.gold, lake.checkpoint("hourly_gold"), UNTIL_DRAINED
+        spark, data.paths.silver.live, lake.gold, lake.checkpoint("hourly_gold"), UNTIL_DRAINED
     ).awaitTermination()
     return gold_table(spark, lake.gold).read().select(*schemas.HOURLY.names)
 
@@ -94,7 +94,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = data.new_lake("message-quality")
     table = aggregates.message_quality_table(spark, lake.report("message_quality"))
     aggregates.start_quality_monitor(
-        spark, data.path("bronze_messages"), table.path, lake.checkpoint("monitor"), UNTIL_DRAINED
+        spark, data.paths.bronze, table.path, lake.checkpoint("monitor"), UNTIL_DRAINED
     ).awaitTermination()
     return table.read().select(*aggregates.MESSAGE_QUALITY.names)
 
@@ -105,7 +105,7 @@ def stream_sliding_precipitation(spark: SparkSession, data_dir: str) -> DataFram
     lake = data.new_lake("precipitation")
     table = aggregates.precipitation_table(spark, lake.report("precipitation"))
     aggregates.start_sliding_precipitation(
-        spark, data.path("silver_live"), table.path, lake.checkpoint("precipitation"), UNTIL_DRAINED
+        spark, data.paths.silver.live, table.path, lake.checkpoint("precipitation"), UNTIL_DRAINED
     ).awaitTermination()
     return table.read().select(*aggregates.PRECIPITATION_WINDOW.names)
 
@@ -116,7 +116,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = data.new_lake("sessions")
     table = sessions.sessions_table(spark, lake.report("sessions"))
     sessions.start_feed_sessions(
-        spark, data.path("bronze_messages"), table.path, lake.checkpoint("sessions"), UNTIL_DRAINED
+        spark, data.paths.bronze, table.path, lake.checkpoint("sessions"), UNTIL_DRAINED
     ).awaitTermination()
     return table.read().select(*sessions.SESSION.names)
 
@@ -128,7 +128,7 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = alerts.alerts_table(spark, lake.report("alerts"))
     alerts.start_record_alerts(
         spark,
-        data.path("silver_live"),
+        data.paths.silver.live,
         data.gold,
         table.path,
         lake.checkpoint("alerts"),

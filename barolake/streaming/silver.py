@@ -61,7 +61,8 @@ def start_silver(
     audit: Mapping[str, Column] | None = None,
 ) -> StreamingQuery:
     """Append ``clean_stream`` to Silver. Progress, seen ids and the limit survive a restart."""
-    events = clean_stream(bronze_table(spark, bronze_path).stream(), lateness, forget_ids, audit)
+    bronze = bronze_table(spark, bronze_path).stream(for_parsing=True)
+    events = clean_stream(bronze, lateness, forget_ids, audit)
     silver = silver_table(spark, silver_path, events.drop("clock").schema).create()
 
     def append(batch: DataFrame, write_id: str) -> None:
