@@ -29,8 +29,9 @@ def write_time(time: Column | str) -> Column:
 
 
 def hour_of(time: Column | str) -> Column:
-    """The start of the clock hour."""
-    return F.date_trunc("hour", time)
+    """The start of the UTC clock hour. Arithmetic is cheaper than ``date_trunc``'s calendar."""
+    since_epoch = F.unix_micros(time)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(HOUR))))
 
 
 def micros(span: timedelta) -> int:

@@ -55,8 +55,7 @@ def train(history: DataFrame, live: DataFrame, model_path: str) -> tuple[DataFra
         .select(as_features(features).alias("features"), (felt - F.col("temperature_c")).alias("label"))
         .where(F.abs("label") <= _MAX_FELT_DIFFERENCE_C)
     )
-    model = fit_least_squares(examples, len(features))
-    model.save(model_path)
+    model = fit_least_squares(examples, len(features), model_path)
     filled = score(live, model)
     misses = [
         F.percentile_approx(F.abs(F.col(guess) - felt), 0.5)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barolake.models import clusters, faults, felt_temperature, rain, temperature
-from barolake.session import new_workspace
+from barolake.session import materialize, new_workspace
 from barolake.sources.dataset import Dataset
 
 _CUTOFF = datetime(2026, 9, 1, tzinfo=UTC)
@@ -18,6 +18,13 @@ def temperature_forecast(spark: SparkSession, data_dir: str, cutoff: datetime =
     return forecasts
 
 
+def temperature_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's next three hours beyond the end of Gold, by a model trained on all of it."""
+    gold, model_path = Dataset(spark, data_dir).gold, new_workspace(spark, "temperature-model")
+    model = temperature.fit(materialize(temperature.forecast_examples(gold)), model_path)
+    return temperature.outlook(gold, model)
+
+
 def rain_next_hour(spark: SparkSession, data_dir: str, cutoff: datetime = _CUTOFF) -> DataFrame:
     """The probability of a wet next hour for the hours from ``cutoff`` on, beside the outcome."""
     gold = Dataset(spark, data_dir).gold

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from barolake.functions.measures import clamp, finite
 from barolake.functions.times import HOUR, micros
-from barolake.models.training import RIDGE, Errors, as_features, report_errors, with_prior
+from barolake.models.training import (
+    RIDGE,
+    Errors,
+    as_features,
+    report_errors,
+    save_model,
+    with_prior,
+)
 from barolake.operators.sequences import HOURLY_SLICE, OWN, overlapping_slices, sliced_window
 from barolake.session import materialize
 
@@ -66,7 +73,7 @@ def train(gold: DataFrame, cutoff: datetime, model_path: str) -> tuple[DataFrame
     )
     learner = LogisticRegression(regParam=RIDGE, maxIter=50, tol=1e-4)
     model = learner.fit(with_prior(past, len(features), [0.0, 1.0]))
-    model.save(model_path)
+    save_model(model, model_path)
 
     (wet_share,) = past.agg(F.avg("label")).first()
     forecasts = score(examples.where(F.col("hour_start") >= cutoff), model)

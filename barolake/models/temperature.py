@@ -5,7 +5,7 @@ from how the city usually changes at that time of day. For a city too new to hav
 extrapolates the last few hours.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -13,39 +13,44 @@ from pyspark.sql import functions as F
 
 from barolake.functions.times import DAY, HOUR, micros, time_of_day
 from barolake.models.training import Errors, as_features, fit_least_squares, report_errors
+from barolake.operators.joins import lookup
 from barolake.operators.sequences import HOURLY_SLICE, OWN, overlapping_slices, sliced_window
 from barolake.reports.series import hourly_temperatures
 from barolake.session import materialize
 
-LEAD_HOURS = 3
+LEAD = 3 * HOUR
 _USUAL_OVER = 10 * DAY
 _TREND_HOURS = (1, 3, 6)
+# How far before the last known hour the inputs of a forecast reach.
+_MEMORY = _USUAL_OVER + DAY
 
 
 def forecast_examples(gold: DataFrame) -> DataFrame:
-    """Each hour that has a temperature three hours earlier, with what was known at that time."""
-    in_order = sliced_window("hour_start", "city")
-    previous_days = sliced_window("hour_start", "city", time_of_day("hour_start")).rangeBetween(
+    """One row per hour that can be forecast, with what was known three hours before it.
+
+    ``baseline_c`` is the temperature then. ``actual_c`` is the outcome, and null until Gold has it.
+    """
+    in_order = sliced_window("known_at", "city")
+    previous_days = sliced_window("known_at", "city", time_of_day("known_at")).rangeBetween(
         -micros(_USUAL_OVER), -micros(DAY)
     )
 
-    def hours_ago(hours: int) -> Column:
-        then = -hours * micros(HOUR)
-        return F.max("actual_c").over(in_order.rangeBetween(then, then))
+    def temperature_after(span: timedelta) -> Column:
+        return F.max("baseline_c").over(in_order.rangeBetween(micros(span), micros(span)))
 
-    known = hours_ago(LEAD_HOURS)
-    trends = {f"trend_{hours}h": known - hours_ago(LEAD_HOURS + hours) for hours in _TREND_HOURS}
+    known, actual = F.col("baseline_c"), temperature_after(LEAD)
+    trends = {f"trend_{hours}h": known - temperature_after(-hours * HOUR) for hours in _TREND_HOURS}
     usual = {
         f"usual_{name}": F.avg(name).over(previous_days)
         for name in ("change", "baseline_c", "trend_3h")
     }
-    hours = hourly_temperatures(gold).withColumnRenamed("avg_temperature_c", "actual_c")
+    hours = hourly_temperatures(gold).toDF("city", "known_at", "baseline_c")
     return (
-        overlapping_slices(hours, "hour_start", _USUAL_OVER + DAY, 4 * HOURLY_SLICE)
-        .withColumns({"baseline_c": known, "change": F.col("actual_c") - known, **trends})
-        .where(F.col("baseline_c").isNotNull())
+        overlapping_slices(hours, "known_at", _MEMORY, 4 * HOURLY_SLICE, lookahead=LEAD)
+        .withColumns({"actual_c": actual, "change": actual - known, **trends})
         .withColumns(usual)
         .where(OWN)
+        .withColumn("hour_start", F.col("known_at") + LEAD)
         .select("city", "hour_start", "actual_c", "baseline_c", "change", *trends, *usual)
     )
 
@@ -61,6 +66,15 @@ def _features() -> list[Column]:
     ]
 
 
+def fit(examples: DataFrame, model_path: str) -> LinearRegressionModel:
+    """Learn from the ``forecast_examples`` whose outcome is known, and save the model."""
+    features = _features()
+    known = examples.where(F.col("actual_c").isNotNull()).select(
+        as_features(features).alias("features"), F.col("change").alias("label")
+    )
+    return fit_least_squares(known, len(features), model_path)
+
+
 def score(examples: DataFrame, model: LinearRegressionModel) -> DataFrame:
     """Add ``predicted_c`` to ``forecast_examples``."""
     scored = model.transform(examples.withColumn("features", as_features(_features())))
@@ -70,12 +84,21 @@ def score(examples: DataFrame, model: LinearRegressionModel) -> DataFrame:
 
 def train(gold: DataFrame, cutoff: datetime, model_path: str) -> tuple[DataFrame, Errors]:
     """Fit on the hours before ``cutoff``, save the model, and try it on the hours from then on."""
-    examples, features = materialize(forecast_examples(gold)), _features()
-    past = examples.where(F.col("hour_start") < cutoff).select(
-        as_features(features).alias("features"), F.col("change").alias("label")
-    )
-    model = fit_least_squares(past, len(features))
-    model.save(model_path)
+    examples = materialize(forecast_examples(gold).where(F.col("actual_c").isNotNull()))
+    model = fit(examples.where(F.col("hour_start") < cutoff), model_path)
     forecasts = score(examples.where(F.col("hour_start") >= cutoff), model)
-    misses = [F.avg(F.abs(F.col(guess) - F.col("actual_c"))) for guess in ("predicted_c", "baseline_c")]
+    actual = F.col("actual_c")
+    misses = [F.avg(F.abs(F.col(guess) - actual)) for guess in ("predicted_c", "baseline_c")]
     return forecasts, report_errors(forecasts, "mean absolute error", *misses)
+
+
+def outlook(gold: DataFrame, model: LinearRegressionModel) -> DataFrame:
+    """Forecast up to three hours beyond each city's last valid temperature, from its last days."""
+    hours, last_known = hourly_temperatures(gold), F.col("last_known")
+    latest = hours.groupBy("city").agg(F.max("hour_start").alias("last_known"))
+    recent = lookup(hours, latest, ["city"]).where(F.col("hour_start") >= last_known - _MEMORY)
+    return (
+        lookup(score(forecast_examples(recent), model), latest, ["city"])
+        .where(F.col("hour_start") > last_known)
+        .select("city", "hour_start", "baseline_c", "predicted_c")
+    )

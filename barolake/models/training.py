@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +38,18 @@ def with_prior(examples: DataFrame, width: int, labels: Sequence[float]) -> Data
     return examples.select("features", "label").union(prior)
 
 
-def fit_least_squares(examples: DataFrame, width: int) -> LinearRegressionModel:
-    """Fit ``label`` to ``features`` by the normal equations, which need no iterations."""
-    return LinearRegression(solver="normal", regParam=RIDGE).fit(with_prior(examples, width, [0.0]))
+def fit_least_squares(examples: DataFrame, width: int, model_path: str) -> LinearRegressionModel:
+    """Fit ``label`` to ``features`` by the normal equations, in one pass, and save the model."""
+    learner = LinearRegression(solver="normal", regParam=RIDGE)
+    model = learner.fit(with_prior(examples, width, [0.0]))
+    save_model(model, model_path)
+    return model
+
+
+def save_model(model: MLWritable, path: str) -> None:
+    """Save to a new folder, from which the model's class can ``load`` it for later scoring."""
+    model.save(path)
+    log.info("saved the model to %s", path)
 
 
 def report_errors(scored: DataFrame, metric: str, model: Column, baseline: Column) -> Errors:

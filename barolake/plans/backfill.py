@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake import schemas
-from barolake.functions.times import check_period
+from barolake.functions.times import check_period, in_period
 from barolake.operators import archive
 from barolake.operators.joins import lookup
 from barolake.operators.observations import HISTORY
@@ -61,7 +61,7 @@ def run_backfill(
     """
     check_period(start, end)
     locations = load_locations(spark, locations_path)
-    responses = spark.read.schema(schemas.ARCHIVE_RESPONSE).parquet(responses_path)
+    responses = _responses_about(spark, responses_path, start, end)
     days = materialize(archive.response_days(responses, locations))
     latest = archive.latest_days(days, start, end)
 
@@ -83,3 +83,13 @@ def run_backfill(
         report.withColumn("run_at", run_at).write.mode("append").parquet(f"{report_path}/{name}")
     log.info("backfilled %s; rows written and responses skipped are in %s", history_path, report_path)
     return done
+
+
+def _responses_about(
+    spark: SparkSession, path: str, start: date | None, end: date | None
+) -> DataFrame:
+    """The stored responses that were asked for any day of the period. Others are not parsed."""
+    responses = Table(spark, path, schemas.ARCHIVE_RESPONSE).read()
+    return responses.where(
+        in_period(F.col("end_date"), start, None) & in_period(F.col("start_date"), None, end)
+    )

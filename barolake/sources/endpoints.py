@@ -5,7 +5,6 @@ so jobs store these rows first and parse the stored copy.
 """
 
 import sys
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -13,6 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from http.client import HTTPException
+from time import sleep
+from typing import Self
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -57,12 +58,12 @@ class Endpoint:
     transport: Transport = http_get
 
     @classmethod
-    def live(cls, url: str, **settings) -> "Endpoint":
+    def live(cls, url: str, **settings) -> Self:
         """Current conditions are small and soon stale: give up early, and try again."""
         return cls(url, **{"timeout_seconds": 15, "attempts": 3, **settings})
 
     @classmethod
-    def archive(cls, url: str, **settings) -> "Endpoint":
+    def archive(cls, url: str, **settings) -> Self:
         """History is large and can wait: one long attempt."""
         return cls(url, **{"timeout_seconds": 60, "attempts": 1, **settings})
 
@@ -71,7 +72,7 @@ class Endpoint:
         outcomes = []
         for attempt in range(1, self.attempts + 1):
             if attempt > 1:
-                time.sleep(min(self.first_wait_seconds * 2 ** (attempt - 2), _LONGEST_WAIT_SECONDS))
+                sleep(min(self.first_wait_seconds * 2 ** (attempt - 2), _LONGEST_WAIT_SECONDS))
             outcomes.append(self._attempt({**request, "attempt": attempt}))
             if outcomes[-1]["error_text"] is None:
                 break
@@ -102,10 +103,11 @@ def fetch_archive(locations: DataFrame, endpoint: Endpoint, start: date, end: da
     """Ask for every location's hourly history, a year at a time. Any error fails the job."""
     check_period(start, end)
     step = F.make_dt_interval(F.lit(_DAYS_PER_REQUEST))
+    last_day = F.least(F.date_add("start_date", _DAYS_PER_REQUEST - 1), F.lit(end))
     requests = (
         _callable(locations)
         .withColumn("start_date", F.explode(F.sequence(F.lit(start), F.lit(end), step)))
-        .withColumn("end_date", F.least(F.date_add("start_date", _DAYS_PER_REQUEST - 1), F.lit(end)))
+        .withColumn("end_date", last_day)
         .withColumn("url", _url(endpoint, "hourly", "start_date", "end_date"))
     )
     asked = ["location_id", "start_date", "end_date"]
@@ -144,16 +146,18 @@ def _call_all(
     # Bodies can be large, so a task holds only a few per thread at a time.
     at_a_time = 16 * endpoint.threads
 
+    def call(request: Mapping) -> list[dict]:
+        attempts = endpoint.call(request)
+        if stop_on_error and (error := attempts[-1]["error_text"]):
+            raise OSError(f"location {request['location_id']}: {error}")
+        return attempts
+
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(endpoint.threads) as pool:
             for batch in batches:
                 for offset in range(0, len(batch), at_a_time):
-                    rows = []
-                    for tries in pool.map(endpoint.call, batch.slice(offset, at_a_time).to_pylist()):
-                        last = tries[-1]
-                        if stop_on_error and last["error_text"]:
-                            raise OSError(f"location {last['location_id']}: {last['error_text']}")
-                        rows += tries
+                    answered = pool.map(call, batch.slice(offset, at_a_time).to_pylist())
+                    rows = [attempt for attempts in answered for attempt in attempts]
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return requests.repartition(endpoint.tasks).mapInArrow(call_partition, schema)

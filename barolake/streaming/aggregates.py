@@ -14,14 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barolake import schemas
 from barolake.functions.measures import is_positive, settled
-from barolake.functions.times import micros
 from barolake.operators.events import parse_events, rejection_reason, to_bronze, valid_events
 from barolake.operators.observations import hourly_figures, placeable
 from barolake.operators.rules import violations
 from barolake.sources.lake import bronze_table, gold_table, silver_table, with_gold_date
 from barolake.sources.table import Table
 from barolake.sources.topics import Topic
-from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
+from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, limit_lateness, start_stream
 
 HEAVY_PRECIPITATION_MM = 5.0
 _VERDICTS = ("malformed", "missing_key", "invalid_temperature", "clean")
@@ -72,7 +71,7 @@ def start_hourly_gold(
     """Revise each city hour in Gold as its observations arrive."""
     observations = placeable(silver_table(spark, silver_path).stream())
     hours = (
-        _limit_lateness(observations, "observed_at", lateness)
+        limit_lateness(observations, "observed_at", lateness)
         .groupBy("city", F.window("observed_at", "1 hour"))
         .agg(*hourly_figures())
         .withColumns({"hour_start": F.col("window.start"), "updated_at": F.current_timestamp()})
@@ -116,9 +115,9 @@ def start_quality_monitor(
         .when(violations()["invalid_temperature"], "invalid_temperature")
         .otherwise("clean")
     )
-    bronze = bronze_table(spark, bronze_path).create().stream(for_parsing=True)
+    bronze = bronze_table(spark, bronze_path).stream(for_parsing=True)
     counters = (
-        parse_events(_limit_lateness(bronze, "ingested_at", lateness), ["temperature_c"])
+        parse_events(limit_lateness(bronze, "ingested_at", lateness), ["temperature_c"])
         .withColumn("reason", rejection_reason())
         .withColumn("verdict", verdict)
         .groupBy(F.window("ingested_at", "1 hour"), "kafka_topic", "kafka_partition")
@@ -145,7 +144,7 @@ def start_sliding_precipitation(
     """Total each city's precipitation over three hours, every quarter hour, and flag heavy falls."""
     wet = placeable(silver_table(spark, silver_path).stream()).where(is_positive("precipitation_mm"))
     windows = (
-        _limit_lateness(wet, "observed_at", lateness)
+        limit_lateness(wet, "observed_at", lateness)
         .groupBy("city", F.window("observed_at", "3 hours", "15 minutes"))
         .agg(settled(F.sum("precipitation_mm")).alias("total_mm"), F.count("*").alias("wet_readings"))
         .withColumns(
@@ -161,10 +160,6 @@ def start_sliding_precipitation(
     return _keep_current(windows, table, ["city", "window_start"], checkpoint, interval_seconds)
 
 
-def _limit_lateness(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
-    return rows if lateness is None else rows.withWatermark(time, f"{micros(lateness)} microseconds")
-
-
 def _keep_current(
     groups: DataFrame,
     table: Table,

@@ -6,53 +6,61 @@ effect of a lateness limit, or of a restart, on real traffic before it is tried
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.functions.times import HOUR, hour_of, span_index
-from barolake.operators.events import LATENESS_LIMIT
+from barolake.operators.events import LATENESS_LIMIT, REQUIRED_FIELDS, valid_events
 from barolake.sources.files import StoragePath
 from barolake.sources.lake import Lake, bronze_table, silver_table
 from barolake.sources.table import Table
 from barolake.streaming.runner import UNTIL_DRAINED, start_stream
-from barolake.streaming.silver import clean_stream, start_silver
+from barolake.streaming.silver import deduplicate, start_silver
 
+SURVIVOR = schemas.schema_of(
+    schemas.subset(schemas.SILVER, *REQUIRED_FIELDS), batch_hour=schemas.INSTANT
+)
 
-class _Deliveries:
-    """Bronze cut into numbered parts of many files each, released to an inbox one at a time."""
 
-    def __init__(self, bronze: DataFrame, number: Column, lake: Lake) -> None:
+class _HourlyDeliveries:
+    """A copy of Bronze cut into hours of many files each, released to an inbox one at a time."""
+
+    def __init__(self, bronze: DataFrame, lake: Lake) -> None:
         self._held = StoragePath(bronze.sparkSession, f"{lake.root}/held")
         self._inbox = StoragePath(bronze.sparkSession, lake.bronze).make_folder()
-        bronze.withColumn("part", number).write.partitionBy("part").parquet(str(self._held))
-        self.numbers = sorted(int(name.removeprefix("part=")) for name in self._held.names())
-        self.pattern = f"{self._inbox}/*"
+        hour = span_index("ingested_at", HOUR).alias("hour")
+        copy = bronze.select("raw_payload", "ingested_at", hour)
+        copy.write.partitionBy("hour").parquet(str(self._held))
+        self._hours = sorted(int(name.removeprefix("hour=")) for name in self._held.names())
 
-    def release(self, number: int | None) -> None:
-        if number in self.numbers:
-            (self._held / f"part={number}").rename(self._inbox / f"part{number}")
+    def release_next(self) -> None:
+        if self._hours:
+            hour = self._hours.pop(0)
+            folder = self._held / f"hour={hour}"
+            for file in folder.names():
+                (folder / file).rename(self._inbox / f"hour{hour}-{file}")
 
 
-def replay_by_hour(bronze: DataFrame, lake: Lake, lateness: timedelta = LATENESS_LIMIT) -> DataFrame:
-    """Run one stream with one batch per hour of landing, and return the events that survive."""
+def replay_by_hour(
+    bronze: DataFrame, lake: Lake, lateness: timedelta = LATENESS_LIMIT
+) -> DataFrame:
+    """Run one stream in a new ``lake``, one batch per hour of landing. Return what survives."""
     spark = bronze.sparkSession
-    deliveries = _Deliveries(bronze, span_index("ingested_at", HOUR), lake)
-    events = clean_stream(
-        bronze_table(spark, deliveries.pattern).stream(),
-        lateness,
-        audit={"batch_hour": hour_of("ingested_at")},
-    ).select("event_id", "city", "observed_at", "batch_hour", "clock")
-    survivors = Table(spark, lake.report("survivors"), events.drop("clock").schema)
-    hours = iter(deliveries.numbers)
+    deliveries = _HourlyDeliveries(bronze, lake)
+    survivors = Table(spark, lake.report("survivors"), SURVIVOR)
+    events = valid_events(bronze_table(spark, lake.bronze).stream(), fields=()).select(
+        *REQUIRED_FIELDS, hour_of("ingested_at").alias("batch_hour")
+    )
 
     def store(batch: DataFrame, write_id: str) -> None:
         survivors.append(batch, write_id)
         # The stream does not look for files during a batch, so it finds the next hour whole.
-        deliveries.release(next(hours, None))
+        deliveries.release_next()
 
-    deliveries.release(next(hours, None))
-    stream = start_stream(events, store, lake.checkpoint("replay"), interval_seconds=0)
+    deliveries.release_next()
+    unique = deduplicate(events, lateness)
+    stream = start_stream(unique, store, lake.checkpoint("replay"), interval_seconds=0)
     try:
         stream.processAllAvailable()
     finally:
@@ -63,20 +71,18 @@ def replay_by_hour(bronze: DataFrame, lake: Lake, lateness: timedelta = LATENESS
 def replay_with_restart(bronze: DataFrame, lake: Lake, restart_at: datetime) -> DataFrame:
     """Run the Silver job on what landed before ``restart_at``, stop it, and resume on the rest.
 
-    Return Silver, with the run that wrote each row.
+    Return the Silver of the new ``lake``, with the run that wrote each row.
     """
-    spark = bronze.sparkSession
-    run_number = F.when(F.col("ingested_at") < restart_at, 1).otherwise(2)
-    deliveries = _Deliveries(bronze, run_number, lake)
-    for run in (1, 2):
-        deliveries.release(run)
+    spark, is_early = bronze.sparkSession, F.col("ingested_at") < restart_at
+    for run, has_landed in enumerate([is_early, ~is_early], start=1):
+        bronze_table(spark, lake.bronze).append(bronze.where(has_landed))
         start_silver(
             spark,
-            deliveries.pattern,
+            lake.bronze,
             lake.silver.live,
             lake.checkpoint("silver"),
             UNTIL_DRAINED,
-            audit={"written_in_run": F.lit(run)},
+            stamps={"written_in_run": F.lit(run)},
         ).awaitTermination()
     schema = schemas.schema_of(schemas.SILVER, written_in_run=schemas.INT)
     return silver_table(spark, lake.silver.live, schema).read()

@@ -1,10 +1,12 @@
-"""Starting a stream whose batches are written by a function."""
+"""Starting and awaiting streams whose batches are written by a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barolake.functions.times import micros
 from barolake.session import setting
 
 DEFAULT_INTERVAL_SECONDS = 30
@@ -15,6 +17,13 @@ UNTIL_DRAINED = None
 BatchWriter = Callable[[DataFrame, str], object]
 
 
+def limit_lateness(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    """Give up rows whose ``time`` lies ``lateness`` behind the newest. None sets no limit."""
+    if lateness is None:
+        return rows
+    return rows.withWatermark(time, f"{micros(lateness)} microseconds")
+
+
 def start_stream(
     rows: DataFrame,
     write: BatchWriter,
@@ -43,3 +52,14 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()

@@ -1,14 +1,15 @@
 """Cleaning the Bronze stream into Silver: parse, validate, and keep each event once."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barolake import schemas
-from barolake.functions.times import micros
 from barolake.operators.events import (
     LATENESS_LIMIT,
     first_arrivals,
@@ -16,8 +17,9 @@ from barolake.operators.events import (
     with_observation_date,
 )
 from barolake.sources.lake import bronze_table, silver_table
-from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
+from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, limit_lateness, start_stream
 
+CLOCK = "_clock"
 # A new stream's watermark stands at 1970, which would drop anything dated then or earlier. So it
 # runs on a clock set 2000 years ahead, and progress reports show 2026 as 4026.
 _WATERMARK_HEAD_START = timedelta(days=730_485)
@@ -25,29 +27,41 @@ _WATERMARK_HEAD_START = timedelta(days=730_485)
 _PUBLICATION_ORDER = ("kafka_timestamp", *schemas.MESSAGE_KEY)
 
 
-def clean_stream(
-    bronze: DataFrame,
-    lateness: timedelta = LATENESS_LIMIT,
-    forget_ids: bool = False,
-    audit: Mapping[str, Column] | None = None,
+def thin_copies(events: DataFrame) -> DataFrame:
+    """Keep one row per id of each Arrow batch, without a shuffle.
+
+    Spark's streaming deduplication has no partial step, so all copies of an id would meet in one
+    task. The row kept is the first with the id's latest time: it is late only if all its copies
+    are, and it moves the watermark as far as they would.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["event_id"].dictionary_encode().indices.to_numpy()
+            times = batch["observed_at"].cast(pa.int64()).to_numpy()
+            latest_first = np.argsort(-times, kind="stable")
+            _, winners = np.unique(ids[latest_first], return_index=True)
+            yield batch.take(latest_first[winners])
+
+    return events.mapInArrow(thin, events.schema)
+
+
+def deduplicate(
+    events: DataFrame, lateness: timedelta = LATENESS_LIMIT, forget_ids: bool = False
 ) -> DataFrame:
-    """The first arrival of each valid event that is not past the lateness limit.
+    """The first arrival of each id in a stream of valid events, unless it is past the limit.
 
     Seen ids are kept for good, on disk, so that an id reused for a later time still appears once.
     Where ids are known to be true hashes, ``forget_ids`` gives the same rows from a state no
-    larger than the lateness limit. ``audit`` adds columns computed from the Bronze row.
+    larger than the lateness limit.
 
-    Leave the ``clock`` column in the stream until its sink: if Spark prunes it, nothing is late.
+    Leave the added ``CLOCK`` column in the stream until its sink: if it is pruned, nothing is late.
     """
-    audit = dict(audit or {})
-    events = (
-        with_observation_date(valid_events(bronze))
-        .select(*schemas.SILVER.names, *[value.alias(name) for name, value in audit.items()])
-        .withColumn("clock", F.col("observed_at") + _WATERMARK_HEAD_START)
-        .withWatermark("clock", f"{micros(lateness)} microseconds")
-    )
-    deduplicate = events.dropDuplicatesWithinWatermark if forget_ids else events.dropDuplicates
-    return deduplicate(["event_id"])
+    clocked = thin_copies(events).withColumn(CLOCK, F.col("observed_at") + _WATERMARK_HEAD_START)
+    timely = limit_lateness(clocked, CLOCK, lateness)
+    if forget_ids:
+        return timely.dropDuplicatesWithinWatermark(["event_id"])
+    return timely.dropDuplicates(["event_id"])
 
 
 def start_silver(
@@ -58,19 +72,27 @@ def start_silver(
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
     lateness: timedelta = LATENESS_LIMIT,
     forget_ids: bool = False,
-    audit: Mapping[str, Column] | None = None,
+    stamps: Mapping[str, Column] | None = None,
 ) -> StreamingQuery:
-    """Append ``clean_stream`` to Silver. Progress, seen ids and the limit survive a restart."""
+    """Append each valid event to Silver once. Progress, seen ids and the limit survive a restart.
+
+    ``stamps`` are further columns to store with each row, such as the number of the run.
+    """
     bronze = bronze_table(spark, bronze_path).stream(for_parsing=True)
-    events = clean_stream(bronze, lateness, forget_ids, audit)
-    silver = silver_table(spark, silver_path, events.drop("clock").schema).create()
+    events = (
+        with_observation_date(valid_events(bronze))
+        .select(*schemas.SILVER.names)
+        .withColumns(dict(stamps or {}))
+    )
+    silver = silver_table(spark, silver_path, events.schema.toNullable()).create()
 
     def append(batch: DataFrame, write_id: str) -> None:
         if not silver.append(batch, write_id):
             # The rows were stored before a stop, but their ids must still enter the state.
             batch.write.format("noop").mode("append").save()
 
-    return start_stream(events, append, checkpoint, interval_seconds)
+    unique = deduplicate(events, lateness, forget_ids)
+    return start_stream(unique, append, checkpoint, interval_seconds)
 
 
 def start_lossless_silver(
