@@ -1,6 +1,7 @@
 """Comparing a Spark result with a DuckDB statement over the same snapshot folder."""
 
 import math
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -31,10 +32,15 @@ def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows in a fixed order, with times as zoneless UTC whatever this machine's zone is."""
-    columns = [column.to_pylist() for column in frame.toArrow().columns]
-    return sorted((tuple(map(_zoneless, row)) for row in zip(*columns, strict=True)), key=_order)
+def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
+    """The rows, or their named columns, in a fixed order. Times are UTC whatever the local zone."""
+    table = (frame.select(*names) if names else frame).toArrow()
+    return _normalised(zip(*[column.to_pylist() for column in table.columns], strict=True))
+
+
+def rows_of_sql(folder: str, sql: str) -> list[tuple]:
+    """The rows of ``run_sql``, in the form of ``rows_of``."""
+    return _normalised(run_sql(folder, sql).fetchall())
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -50,11 +56,17 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     assert frame.columns == expected.columns
     types = [_SQL_TYPES.get(kind, kind.upper()) for _, kind in frame.dtypes]
     assert types == [str(kind) for kind in expected.types]
-    assert_same_rows(rows_of(frame), expected.fetchall())
+    assert_same_rows(rows_of(frame), _normalised(expected.fetchall()))
+
+
+def _normalised(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted((tuple(map(_in_utc, row)) for row in rows), key=_order)
 
 
-def _zoneless(value):
-    return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
+def _in_utc(value):
+    if not isinstance(value, datetime):
+        return value
+    return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
 
 
 def _same(got, wanted) -> bool:
