@@ -1,19 +1,43 @@
-"""How well the weather service has been answering."""
+"""What the weather service is asked, and how well it has been answering."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barolake import schemas
+from barolake.functions.geo import has_position
 from barolake.functions.payloads import once
 from barolake.functions.times import HOUR, MINUTE, read_time, span_index
 from barolake.operators.archive import with_hourly_arrays
 from barolake.operators.events import current_conditions, succeeded
+from barolake.operators.joins import lookup
 from barolake.operators.sequences import runs
 from barolake.session import spread
 
 _POLL_SLICE = 30 * MINUTE
 
 
+def location_audit(locations: DataFrame) -> DataFrame:
+    """Every entry of the location list, with the first ``problem`` that it has, if any.
+
+    Entries without a name or a position are never called. Those that repeat an earlier entry's name
+    compete with it for the same event ids, and those that only resemble it become another city.
+    """
+    folded = F.lower(F.regexp_replace("name", r"(?U)\s", "")).alias("folded")
+    names = locations.groupBy("name", folded).agg(F.min("location_id").alias("first_equal"))
+    alike = names.groupBy("folded").agg(F.min("first_equal").alias("first_similar"))
+    entries = lookup(locations, lookup(names, alike, ["folded"]), ["name"])
+    problem = (
+        F.when(F.col("name").isNull(), "no_name")
+        .when(~has_position().eqNullSafe(True), "no_position")
+        .when(F.col("first_equal") < F.col("location_id"), "repeated_name")
+        .when(F.col("first_similar") < F.col("location_id"), "similar_name")
+        .when(F.col("display_name").isNull(), "no_label")
+    )
+    return entries.select(*locations.columns, problem.alias("problem"))
+
+
 def poll_health(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location, listed or not, how many polls needed retries, failed or gave nothing usable."""
     usable_at = F.when(read_time(F.col("time_text")).isNotNull(), F.col("collected_at"))
@@ -76,6 +100,7 @@ def poll_outages(responses: DataFrame, min_polls: int = 2) -> DataFrame:
 def archive_response_audit(responses: DataFrame) -> DataFrame:
     """Check each archive response for missing hours and for arrays that do not match its times."""
     entries, parsed = F.array_size("time"), F.col("time").isNotNull()
+    status = F.when(~succeeded(), "failed").when(parsed, "parsed").otherwise("unusable")
     expected = 24 * F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0)).cast("long")
     first_hour = 24 * F.unix_date("start_date").cast("long")
     readable = F.array_compact(F.transform("time", lambda text: read_time(text)))
@@ -83,7 +108,7 @@ def archive_response_audit(responses: DataFrame) -> DataFrame:
     covered = F.array_distinct(F.filter(hours, lambda hour: (hour >= 0) & (hour < expected)))
     surplus = F.array(*[F.array_size(measure) - entries for measure in schemas.MEASURES])
 
-    def arrays_where(test) -> Column:
+    def arrays_where(test: Callable[[Column], Column]) -> Column:
         return F.when(parsed, F.array_size(F.filter("surplus", test)))
 
     return (
@@ -92,7 +117,7 @@ def archive_response_audit(responses: DataFrame) -> DataFrame:
         .select(
             "request_id",
             "location_id",
-            F.when(~succeeded(), "failed").when(parsed, "parsed").otherwise("unusable").alias("status"),
+            status.alias("status"),
             expected.alias("expected_hours"),
             entries.cast("long").alias("time_entries"),
             (entries - F.array_size("readable")).cast("long").alias("bad_times"),

@@ -34,6 +34,7 @@ def offset_audit(bronze: DataFrame, messages: DataFrame) -> DataFrame:
     """
     words = materialize(_offset_words(bronze, messages))
     landed, base = F.col("landed"), F.col("word") * 64
+    offset, first, last = F.col("offset"), F.col("first_offset"), F.col("last_offset")
     extent = (
         words.groupBy(*_PARTITION)
         .agg(
@@ -46,7 +47,7 @@ def offset_audit(bronze: DataFrame, messages: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "repeated_rows": F.col("landed_rows") - F.col("offsets"),
-                "missing_offsets": F.col("last_offset") - F.col("first_offset") - F.col("offsets") + 1,
+                "missing_offsets": last - first + 1 - F.col("offsets"),
                 "gaps": F.greatest(F.col("runs") - 1, F.lit(0)),
             }
         )
@@ -58,7 +59,6 @@ def offset_audit(bronze: DataFrame, messages: DataFrame) -> DataFrame:
         .where(F.col("unlanded") != 0)
         .select(*_PARTITION, F.explode(F.transform(bits, lambda bit: base + bit)).alias("offset"))
     )
-    offset, first, last = F.col("offset"), F.col("first_offset"), F.col("last_offset")
     backlog = (
         lookup(unlanded, extent, _PARTITION)
         .groupBy(*_PARTITION)
@@ -67,20 +67,21 @@ def offset_audit(bronze: DataFrame, messages: DataFrame) -> DataFrame:
             F.count_if(offset.between(first, last)).alias("recoverable"),
         )
     )
-    return extent.join(backlog, _PARTITION, "left").fillna(0, ["missing_offsets", "pending", "recoverable"])
+    audit = extent.join(backlog, _PARTITION, "left")
+    return audit.fillna(0, ["missing_offsets", "pending", "recoverable"])
 
 
 def _offset_words(bronze: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per 64 offsets, bit masks of those ``landed``, ``held`` by the topic, or after a landed one."""
+    """Per 64 offsets, masks of those ``landed``, ``held`` by the topic, or after a landed one."""
 
     def mark(kind: str, offset: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), offset.alias("offset"))
 
     landed_at = F.col("kafka_offset")
-    marks = bronze.select(
-        *_PARTITION,
-        F.inline(F.array(mark("landed", landed_at), mark("follows", F.try_add(landed_at, F.lit(1))))),
-    ).union(messages.select("msg_topic", "msg_partition", F.lit("held"), "msg_offset"))
+    of_bronze = F.array(mark("landed", landed_at), mark("follows", F.try_add(landed_at, F.lit(1))))
+    marks = bronze.select(*_PARTITION, F.inline(of_bronze)).union(
+        messages.select("msg_topic", "msg_partition", F.lit("held"), "msg_offset")
+    )
     bit = F.expr("shiftleft(1L, int(pmod(offset, 64)))")
     masks = [
         F.bit_or(F.when(F.col("kind") == kind, bit).otherwise(0)).alias(kind)
@@ -106,7 +107,8 @@ def message_lateness(bronze: DataFrame) -> DataFrame:
     )
     fronts = greatest_before(arrivals, "ingested_at", "observed_at", HOUR)
     lateness = F.greatest(micros_between("observed_at", "greatest"), F.lit(0))
-    return lookup(arrivals, fronts, ["ingested_at"]).select("city", "event_id", lateness.alias("lateness"))
+    compared = lookup(arrivals, fronts, ["ingested_at"])
+    return compared.select("city", "event_id", lateness.alias("lateness"))
 
 
 def late_arrivals(bronze: DataFrame, limit: timedelta = LATENESS_LIMIT) -> DataFrame:
@@ -132,11 +134,12 @@ def late_arrivals(bronze: DataFrame, limit: timedelta = LATENESS_LIMIT) -> DataF
 def ingest_latency_percentiles(bronze: DataFrame) -> DataFrame:
     """Per hour, how long events took from collection to Bronze, from mergeable sketches."""
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    latency = whole_spans(micros_between("collected_at", "ingested_at"), MILLISECOND)
     estimates = F.percentile_approx("latency", list(shares.values()), _LATENCY_ACCURACY)
     return (
         parse_events(bronze, ["collected_at"])
         .where(F.col("collected_at").isNotNull())
-        .withColumn("latency", whole_spans(micros_between("collected_at", "ingested_at"), MILLISECOND))
+        .withColumn("latency", latency)
         .groupBy(hour_of("ingested_at").alias("ingest_hour"))
         .agg(
             F.count("*").alias("messages"),
@@ -189,7 +192,7 @@ def heavy_message_keys(bronze: DataFrame, min_percent: int = 5) -> DataFrame:
         .groupBy(*_PARTITION, "event_key")
         .agg(F.count("*").alias("estimated_messages"))
     )
-    totals = per_key.groupBy(*_PARTITION).agg(F.sum("estimated_messages").alias("partition_messages"))
-    return lookup(per_key, totals, _PARTITION).where(
-        100 * F.col("estimated_messages") >= min_percent * F.col("partition_messages")
-    )
+    messages = F.col("estimated_messages")
+    totals = per_key.groupBy(*_PARTITION).agg(F.sum(messages).alias("partition_messages"))
+    is_heavy = 100 * messages >= min_percent * F.col("partition_messages")
+    return lookup(per_key, totals, _PARTITION).where(is_heavy)

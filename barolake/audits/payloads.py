@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from barolake import schemas
 from barolake.functions.payloads import event_id, once, parse_json
@@ -15,7 +16,9 @@ def payload_schema_drift(bronze: DataFrame) -> DataFrame:
 
     Nearly all payloads share a few shapes, so shapes are counted first and split into fields after.
     """
-    type_marks = F.transform(F.map_values("fields"), lambda value: F.schema_of_variant(value).substr(1, 3))
+    type_marks = F.transform(
+        F.map_values("fields"), lambda value: F.schema_of_variant(value).substr(1, 3)
+    )
     shapes = (
         spread(bronze)
         .withColumn("fields", once(parse_json("raw_payload", "map<string, variant>")))
@@ -29,10 +32,11 @@ def payload_schema_drift(bronze: DataFrame) -> DataFrame:
     name, json_type = F.col("field_name"), F.col("json_type")
     last_position = F.array_size("names") - F.array_position(F.reverse("names"), name)
 
-    def declared_as(kind: str, data_type) -> Column:
+    def declared_as(kind: str, data_type: DataType) -> Column:
         names = [field.name for field in schemas.EVENT if field.dataType == data_type]
         return name.isin(names) & json_type.isin(kind, "null")
 
+    expected = declared_as("string", schemas.TEXT) | declared_as("number", schemas.DOUBLE)
     return (
         shapes.select("*", F.posexplode("names").alias("position", "field_name"))
         .where(F.col("position") == last_position)
@@ -42,14 +46,15 @@ def payload_schema_drift(bronze: DataFrame) -> DataFrame:
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
-        .withColumn("expected", declared_as("string", schemas.TEXT) | declared_as("number", schemas.DOUBLE))
+        .withColumn("expected", expected)
     )
 
 
 def _json_type(mark: Column) -> Column:
     """The JSON type, given the first three letters of Spark's name for it."""
     named = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
-    return F.coalesce(*[F.when(mark == start, name) for start, name in named.items()], F.lit("number"))
+    matches = [F.when(mark == start, name) for start, name in named.items()]
+    return F.coalesce(*matches, F.lit("number"))
 
 
 def event_id_audit(bronze: DataFrame) -> DataFrame:

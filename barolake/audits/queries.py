@@ -8,6 +8,11 @@ from barolake.audits import calls, completeness, delivery, payloads, readings
 from barolake.sources.dataset import Dataset
 
 
+def location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location list, with what is wrong with each entry."""
+    return calls.location_audit(Dataset(spark, data_dir).locations)
+
+
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, how many polls needed retries, failed or returned nothing usable."""
     data = Dataset(spark, data_dir)
@@ -114,7 +119,10 @@ def city_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_plan(
-    spark: SparkSession, data_dir: str, start: date = date(2026, 8, 26), end: date = date(2026, 9, 3)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2026, 8, 26),
+    end: date = date(2026, 9, 3),
 ) -> DataFrame:
     """The date ranges to request from the archive to complete every listed city's days."""
     data = Dataset(spark, data_dir)

@@ -72,7 +72,9 @@ def live_archive_bias(silver: DataFrame) -> DataFrame:
     )
 
 
-def temperature_jumps(silver: DataFrame, within: timedelta = HOUR, limit_c: float = 10.0) -> DataFrame:
+def temperature_jumps(
+    silver: DataFrame, within: timedelta = HOUR, limit_c: float = 10.0
+) -> DataFrame:
     """The readings that differ by more than ``limit_c`` from one shortly before."""
 
     def change(earlier: Column, later: Column) -> Column:
@@ -82,7 +84,8 @@ def temperature_jumps(silver: DataFrame, within: timedelta = HOUR, limit_c: floa
         return _follows(earlier, later, within) & (F.abs(change(earlier, later)) > limit_c)
 
     point = ["observed_at", "temperature_c"]
-    return neighbour_pairs(_one_per_instant(silver), ["city"], point, _READING_SLICE, is_jump).select(
+    jumps = neighbour_pairs(_one_per_instant(silver), ["city"], point, _READING_SLICE, is_jump)
+    return jumps.select(
         "city",
         "later.observed_at",
         F.col("earlier.observed_at").alias("previous_at"),
@@ -98,7 +101,8 @@ def stuck_temperatures(
     """The spells of ``at_least`` this long in which a city's temperature did not change at all."""
 
     def is_unchanged(earlier: Column, later: Column) -> Column:
-        return _follows(earlier, later, within) & (later["temperature_c"] == earlier["temperature_c"])
+        is_equal = later["temperature_c"] == earlier["temperature_c"]
+        return is_equal & _follows(earlier, later, within)
 
     spells = runs(
         _one_per_instant(silver),

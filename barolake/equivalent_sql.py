@@ -17,4 +17,5 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """The SQL of that name, with the files it uses filled in."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))
-    return template.substitute({used: f"({statement(used)})" for used in template.get_identifiers()})
+    parts = {used: f"({statement(used)})" for used in template.get_identifiers()}
+    return template.substitute(parts)

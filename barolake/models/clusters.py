@@ -1,13 +1,17 @@
 """Grouping cities with similar weather, by k-means on their long-run means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.measures import is_finite, is_valid_temperature
+from barolake.functions.measures import is_finite, is_valid_temperature, settled
 from barolake.models.training import as_features
 from barolake.session import materialize
 
+log = logging.getLogger(__name__)
+
 # Each trait of a city's climate, and the Gold figure that it is the mean of.
 TRAITS = {
     "mean_temperature_c": "avg_temperature_c",
@@ -30,13 +34,14 @@ def city_climates(gold: DataFrame) -> DataFrame:
 def cluster_cities(gold: DataFrame, centres_path: str, k: int = 4, seed: int = 1) -> DataFrame:
     """Give each city one of at most ``k`` clusters, and write each cluster's centre and size."""
     climates = materialize(city_climates(gold))
-    cities, *moments = climates.agg(
-        F.count("*"), *[F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS]
-    ).first()
-    if cities > 1 and k > 1:
-        scores = [_standardised(trait, *pair) for trait, pair in zip(TRAITS, moments, strict=True)]
+    moments = climates.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
+    scores = [_standardised(trait, *pair) for trait, pair in zip(TRAITS, moments, strict=True)]
+    # K-means fails if it is asked for more clusters than there are different points.
+    clusters = climates.select(F.array(*scores)).distinct().limit(k).count()
+    if clusters > 1:
         points = climates.withColumn("features", as_features(scores))
-        model = KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
+        learner = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed)
+        model = learner.setPredictionCol("cluster").fit(points)
         clustered = model.transform(points).drop("features")
     else:
         clustered = climates.withColumn("cluster", F.lit(0))
@@ -44,8 +49,11 @@ def cluster_cities(gold: DataFrame, centres_path: str, k: int = 4, seed: int = 1
         *[F.avg(trait).alias(trait) for trait in TRAITS], F.count("*").alias("cities")
     )
     centres.write.parquet(centres_path)
+    log.info("wrote the centres and sizes of %d clusters to %s", clusters, centres_path)
     return clustered
 
 
-def _standardised(trait: str, mean: float, spread: float) -> Column:
-    return (F.col(trait) - mean) / spread if spread > _NOISE * abs(mean) else F.lit(0.0)
+def _standardised(trait: str, mean: float | None, spread: float | None) -> Column:
+    if not spread or spread <= _NOISE * abs(mean):
+        return F.lit(0.0)
+    return settled((F.col(trait) - mean) / spread)

@@ -5,6 +5,8 @@ The model is one multivariate normal distribution per weather regime. An observa
 Mahalanobis distance from the nearest regime, over the measures that it has.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,8 +15,7 @@ from pyspark.sql import functions as F
 from barolake import schemas
 from barolake.functions.measures import MAX_TEMPERATURE_C, MIN_TEMPERATURE_C, clamp
 
-# Per measure, the lowest and highest value that is physically possible. Only rows within all of
-# these are learned from.
+# Per measure, the lowest and highest value that is physically possible.
 _POSSIBLE = {
     "temperature_c": (MIN_TEMPERATURE_C, MAX_TEMPERATURE_C),
     "relative_humidity_pct": (0, 100),
@@ -27,9 +28,8 @@ _POSSIBLE = {
     "wind_speed_kmh": (0, 400),
     "wind_direction_deg": (0, 360),
 }
-# The WMO weather codes of each regime, as inclusive ranges.
-_REGIMES = {
-    "dry": [(0, 49)],
+# The WMO weather codes of each wet regime, as inclusive ranges. Any other code, or none, is dry.
+_WET_REGIMES = {
     "rain": [(50, 69), (80, 84), (87, 99)],
     "snow": [(70, 79), (85, 86)],
 }
@@ -43,7 +43,10 @@ ANOMALY_THRESHOLD = 6.0
 def _values() -> list[Column]:
     """The measures in column order. Amounts are on a logarithmic scale, to tame their long tail."""
     bounded = {name: clamp(F.col(name), -_FAR_OUT, _FAR_OUT) for name in schemas.MEASURES}
-    return [F.asinh(value) if name.endswith("_mm") else value for name, value in bounded.items()]
+    return [
+        F.signum(value) * F.log1p(F.abs(value)) if name.endswith("_mm") else value
+        for name, value in bounded.items()
+    ]
 
 
 def _first_impossible() -> Column:
@@ -52,26 +55,45 @@ def _first_impossible() -> Column:
 
 
 def learn_regimes(silver: DataFrame) -> DataFrame:
-    """One row per regime: the ``mean`` of the measures and the upper half of their ``covariance``."""
-    code = F.floor("weather_code")
-    regime = F.coalesce(
-        *[F.when(code.between(*codes), name) for name, spans in _REGIMES.items() for codes in spans]
-    )
-    names = schemas.MEASURES
+    """Per regime, the ``mean`` of the measures and the upper half of their ``covariance``.
+
+    A few faulty rows widen a covariance enough to hide lesser faults. So the regimes are fitted a
+    second time, without the rows that lie far from the first fit.
+    """
+    distance = _nearest_regime(_fit_regimes(silver))(*_values())["distance"]
+    return _fit_regimes(silver.where(distance <= ANOMALY_THRESHOLD))
+
+
+def _fit_regimes(silver: DataFrame) -> DataFrame:
+    """Fit each regime to the rows that have its most common set of possible values.
+
+    That is normally all ten measures. One that the feed lacks has a null mean and covariance.
+    """
+    names, code = schemas.MEASURES, F.col("weather_code")
+    wet = [
+        F.when(code.between(*span), name) for name, spans in _WET_REGIMES.items() for span in spans
+    ]
+    possible = {
+        name: F.when(F.col(name).between(*_POSSIBLE[name]), value)
+        for name, value in zip(names, _values(), strict=True)
+    }
     pairs = [(a, b) for place, a in enumerate(names) for b in names[place:]]
     rows = F.count("*")
     means = {name: F.sum(name) / rows for name in names}
     covariances = [F.sum(F.col(a) * F.col(b)) / rows - means[a] * means[b] for a, b in pairs]
+    fit = F.struct(
+        rows.alias("observations"),
+        F.array(*means.values()).alias("mean"),
+        F.array(*covariances).alias("covariance"),
+    )
     return (
-        silver.dropna(subset=names)
-        .where(_first_impossible().isNull())
-        .withColumns({"regime": regime, **dict(zip(names, _values(), strict=True))})
+        silver.withColumns({"regime": F.coalesce(*wet, F.lit("dry")), **possible})
+        .dropna(how="all", subset=names)
+        .groupBy("regime", *[F.col(name).isNull() for name in names])
+        .agg(fit.alias("fit"))
         .groupBy("regime")
-        .agg(
-            rows.alias("observations"),
-            F.array(*means.values()).alias("mean"),
-            F.array(*covariances).alias("covariance"),
-        )
+        .agg(F.max("fit").alias("fit"))
+        .select("regime", "fit.*")
     )
 
 
@@ -107,14 +129,17 @@ def train(silver: DataFrame, model_path: str) -> DataFrame:
     return score(silver, silver.sparkSession.read.schema(regimes.schema).parquet(model_path))
 
 
-def _nearest_regime(regimes: DataFrame):
+def _nearest_regime(regimes: DataFrame) -> Callable[..., Column]:
+    """A function of the measures that gives their ``distance`` and the ``worst`` one."""
     size = len(schemas.MEASURES)
     normals = []
-    for regime in regimes.take(len(_REGIMES)):
-        upper = np.zeros((size, size))
-        upper[np.triu_indices(size)] = regime.covariance
-        covariance = upper + np.triu(upper, 1).T + _VARIANCE_FLOOR * np.eye(size)
-        normals.append((np.array(regime.mean), covariance))
+    for regime in regimes.collect():
+        mean, upper = np.array(regime.mean, dtype=float), np.zeros((size, size))
+        upper[np.triu_indices(size)] = np.nan_to_num(np.array(regime.covariance, dtype=float))
+        # A measure that the regime knows nothing of may take any value.
+        least_variance = np.where(np.isnan(mean), _FAR_OUT**2, _VARIANCE_FLOOR)
+        covariance = upper + np.triu(upper, 1).T + np.diag(least_variance)
+        normals.append((np.nan_to_num(mean), covariance))
 
     @F.pandas_udf("distance double, worst int")
     def nearest(*measures: pd.Series) -> pd.DataFrame:

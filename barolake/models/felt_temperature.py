@@ -52,7 +52,7 @@ def train(history: DataFrame, live: DataFrame, model_path: str) -> tuple[DataFra
     examples = (
         _usable(history)
         .where(F.col("wind_speed_kmh") <= _MAX_WIND_KMH)
-        .select(as_features(features).alias("features"), (felt - F.col("temperature_c")).alias("label"))
+        .withColumns({"features": as_features(features), "label": felt - F.col("temperature_c")})
         .where(F.abs("label") <= _MAX_FELT_DIFFERENCE_C)
     )
     model = fit_least_squares(examples, len(features), model_path)

@@ -11,7 +11,9 @@ from barolake.sources.dataset import Dataset
 _CUTOFF = datetime(2026, 9, 1, tzinfo=UTC)
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = _CUTOFF) -> DataFrame:
+def temperature_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = _CUTOFF
+) -> DataFrame:
     """Three-hour temperature forecasts for the hours from ``cutoff`` on, beside the outcome."""
     gold = Dataset(spark, data_dir).gold
     forecasts, _errors = temperature.train(gold, cutoff, new_workspace(spark, "temperature-model"))

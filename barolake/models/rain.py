@@ -46,36 +46,43 @@ def rain_examples(gold: DataFrame) -> DataFrame:
     return sliced.withColumns(around).where(OWN).select(*hours.columns, *around)
 
 
-def _features() -> list[Column]:
-    return [
-        F.col("amount") > 0,
-        F.log1p("amount"),
-        F.col("amount").isNull(),
-        F.col("amount_before") > 0,
-        (F.col("humidity") - 70) / 10,
-        (F.col("humidity") - F.col("humidity_before")) / 10,
-    ]
+def _features() -> dict[str, Column]:
+    """Each is a flag or a rounded figure in a fixed range, so their combinations are limited."""
+    return {
+        "is_wet": F.col("amount") > 0,
+        "intensity": F.rint(4 * F.log1p("amount")) / 4,
+        "is_unknown": F.col("amount").isNull(),
+        "was_wet": F.col("amount_before") > 0,
+        "moisture": F.rint((F.col("humidity") - 70) / 2) / 5,
+        "moistening": F.rint((F.col("humidity") - F.col("humidity_before")) / 2) / 5,
+    }
 
 
 def score(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add ``probability`` to ``rain_examples``."""
-    scored = model.transform(examples.withColumn("features", as_features(_features())))
+    scored = model.transform(examples.withColumn("features", as_features(_features().values())))
     wet = vector_to_array(F.col("probability"))[1].alias("probability")
     return scored.select("city", "hour_start", "wet_next_hour", wet)
 
 
 def train(gold: DataFrame, cutoff: datetime, model_path: str) -> tuple[DataFrame, Errors]:
-    """Fit on the outcomes known before ``cutoff``, save the model, and try it from then on."""
+    """Fit on the outcomes known before ``cutoff``, save the model, and try it from then on.
+
+    Equal examples are counted in one pass, so the solver's work does not grow with Gold.
+    """
     examples = materialize(rain_examples(gold).where(F.col("wet_next_hour").isNotNull()))
     outcome, features = F.col("wet_next_hour").cast("double"), _features()
-    past = examples.where(F.col("hour_start") < cutoff - HOUR).select(
-        as_features(features).alias("features"), outcome.alias("label")
-    )
-    learner = LogisticRegression(regParam=RIDGE, maxIter=50, tol=1e-4)
-    model = learner.fit(with_prior(past, len(features), [0.0, 1.0]))
+    cases = materialize(
+        examples.where(F.col("hour_start") < cutoff - HOUR)
+        .withColumns({**features, "label": outcome})
+        .groupBy(*features, "label")
+        .agg(F.count("*").cast("double").alias("weight"))
+    ).withColumn("features", as_features(map(F.col, features)))
+    learner = LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=50, tol=1e-4)
+    model = learner.fit(with_prior(cases, len(features), [0.0, 1.0]))
     save_model(model, model_path)
 
-    (wet_share,) = past.agg(F.avg("label")).first()
+    (wet_share,) = cases.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()
     forecasts = score(examples.where(F.col("hour_start") >= cutoff), model)
     misses = [F.avg((guess - outcome) ** 2) for guess in (F.col("probability"), F.lit(wet_share))]
     return forecasts, report_errors(forecasts, "mean squared error", *misses)

@@ -1,7 +1,7 @@
 """What the supervised models have in common."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -25,17 +25,20 @@ class Errors:
     baseline: float | None
 
 
-def as_features(columns: Sequence[Column]) -> Column:
+def as_features(columns: Iterable[Column]) -> Column:
     """A feature vector in which a missing value is 0, so choose features for which 0 is neutral."""
     return array_to_vector(F.array(*[F.coalesce(c.cast("double"), F.lit(0.0)) for c in columns]))
 
 
 def with_prior(examples: DataFrame, width: int, labels: Sequence[float]) -> DataFrame:
-    """Add one all-zero pseudo-example per label, as a prior that makes a new, empty lake trainable."""
+    """Add one all-zero example per label, as a prior that makes a new, empty lake trainable."""
     prior = examples.sparkSession.range(1, numPartitions=1).select(
-        as_features([F.lit(0.0)] * width), F.explode(F.lit(list(labels)))
+        as_features([F.lit(0.0)] * width).alias("features"),
+        F.explode(F.lit(list(labels))).alias("label"),
+        F.lit(1.0).alias("weight"),
     )
-    return examples.select("features", "label").union(prior)
+    used = [name for name in prior.columns if name in examples.columns]
+    return examples.select(*used).union(prior.select(*used))
 
 
 def fit_least_squares(examples: DataFrame, width: int, model_path: str) -> LinearRegressionModel:

@@ -91,18 +91,29 @@ def runs(
     window = Window.partitionBy(*key, SLICE).orderBy("first")
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    def point_of(end: str, flag: str) -> Column:
+        # Field by field, because an aggregate of a whole struct cannot use hash aggregation.
+        fields = [F.max(F.when(F.col(flag), F.col(end)[name])).alias(name) for name in point]
+        return F.struct(*fields).alias(end)
+
     def join_pieces(pieces: DataFrame) -> DataFrame:
         joins = F.col("open_before") & continues(F.col("previous"), F.col("first"))
         return (
             pieces.withColumn("previous", F.lag("last").over(window))
-            .withColumn("is_last", F.lead(F.lit(False), 1, True).over(window))
-            .withColumn("run", F.count_if(~joins.eqNullSafe(True)).over(so_far))
+            .withColumn("starts", ~joins.eqNullSafe(True))
+            .withColumns(
+                {
+                    "run": F.count_if("starts").over(so_far),
+                    "next_starts": F.lead("starts").over(window),
+                }
+            )
+            .withColumn("ends", F.coalesce("next_starts", F.lit(True)))
             .groupBy(*key, SLICE, "run")
             .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
+                point_of("first", "starts"),
+                point_of("last", "ends"),
                 (F.col("run") == 1).alias("open_before"),
-                F.max("is_last").alias("open_after"),
+                F.bool_or(F.col("next_starts").isNull()).alias("open_after"),
                 *[combine(name).alias(name) for name, (combine, _) in figures.items()],
             )
         )

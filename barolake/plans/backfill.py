@@ -65,7 +65,8 @@ def run_backfill(
     days = materialize(archive.response_days(responses, locations))
     latest = archive.latest_days(days, start, end)
 
-    history = silver_table(spark, history_path, schemas.SOURCED_SILVER if compacted else schemas.SILVER)
+    schema = schemas.SOURCED_SILVER if compacted else schemas.SILVER
+    history = silver_table(spark, history_path, schema)
     own_rows = {"source": F.lit(HISTORY)} if compacted else {}
     replaced = latest.select(*archive.CITY_DAY).withColumns(own_rows)
     stored = history.finish_writes().read(history.partitions_of(latest))
@@ -81,7 +82,7 @@ def run_backfill(
     run_at = F.lit(datetime.now(UTC))
     for name, report in (("manifest", done.manifest), ("skipped", done.skipped)):
         report.withColumn("run_at", run_at).write.mode("append").parquet(f"{report_path}/{name}")
-    log.info("backfilled %s; rows written and responses skipped are in %s", history_path, report_path)
+    log.info("backfilled %s; see %s for rows written and calls skipped", history_path, report_path)
     return done
 
 

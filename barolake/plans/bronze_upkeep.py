@@ -48,7 +48,9 @@ def quarantine_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, partition_by="reason", sort_by=["ingested_at"])
 
 
-def quarantine_invalid(spark: SparkSession, bronze_path: str, quarantine_path: str) -> dict[str, int]:
+def quarantine_invalid(
+    spark: SparkSession, bronze_path: str, quarantine_path: str
+) -> dict[str, int]:
     """Write the Bronze rows that Silver drops as invalid, and return their count per reason."""
     rejected = (
         parse_events(bronze_table(spark, bronze_path).read(), fields=())

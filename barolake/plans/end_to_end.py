@@ -78,7 +78,8 @@ def rebuild_lake(
     """Build Silver and Gold in a new ``lake`` from Bronze and the archive responses alone."""
     events = first_arrivals(bronze_table(spark, bronze_path).read())
     silver_table(spark, lake.silver.live).overwrite(events)
-    run_backfill(spark, locations_path, responses_path, lake.silver.history, lake.report("backfill"))
+    reports = lake.report("backfill")
+    run_backfill(spark, locations_path, responses_path, lake.silver.history, reports)
     load = run_gold(spark, lake.silver, lake.gold)
 
     written = lake.silver.read(spark).count()

@@ -9,6 +9,7 @@ from barolake import schemas
 from barolake.operators import archive, rules
 from barolake.operators.joins import lookup
 from barolake.plans import backfill, bronze_upkeep, end_to_end, gold, silver_upkeep
+from barolake.session import materialize
 from barolake.sources.database import embedded_database
 from barolake.sources.dataset import Dataset
 from barolake.sources.lake import (
@@ -85,10 +86,10 @@ def gold_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL serving table after a load. It uses an embedded database, so a single machine."""
     data = Dataset(spark, data_dir)
-    database = embedded_database(spark)
-    database.upsert(data.gold)
-    gold.publish_gold(spark, data.paths.silver, database)
-    return database.read()
+    with embedded_database(spark) as database:
+        database.upsert(data.gold)
+        gold.publish_gold(spark, data.paths.silver, database)
+        return materialize(database.read())
 
 
 def live_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def compact(
     def same_counts(written: DataFrame) -> None:
         before, after = _rows_per_date(rows), _rows_per_date(written)
         if before != after:
-            raise RuntimeError(f"compaction changed rows per date: {before.items() ^ after.items()}")
+            raise RuntimeError(f"rows per date have changed: {before.items() ^ after.items()}")
         log.info("compacted %d rows on %d dates", sum(after.values()), len(after))
 
     table.overwrite(rows, check=same_counts)

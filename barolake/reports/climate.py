@@ -49,6 +49,7 @@ def wind_rose(silver: DataFrame) -> DataFrame:
     """How often and how hard the wind blows from each compass sector. Calm has no direction."""
     width, direction = 360 / _COMPASS_SECTORS, F.col("wind_direction_deg")
     sector = (F.floor((direction + width / 2) / width) % _COMPASS_SECTORS).cast("int")
+    speeds = {"avg_wind_speed_kmh": F.avg, "max_wind_speed_kmh": F.max}
     city_total = F.sum("observations").over(Window.partitionBy("city"))
     return (
         silver.where(F.col("city").isNotNull())
@@ -56,11 +57,10 @@ def wind_rose(silver: DataFrame) -> DataFrame:
         .groupBy("city", sector.alias("sector"))
         .agg(
             F.count("*").alias("observations"),
-            F.avg("wind_speed_kmh").alias("avg_wind_speed_kmh"),
-            F.max("wind_speed_kmh").alias("max_wind_speed_kmh"),
+            *[figure("wind_speed_kmh").alias(name) for name, figure in speeds.items()],
         )
         .withColumn("share", F.col("observations") / city_total)
-        .select("city", "sector", "observations", "share", "avg_wind_speed_kmh", "max_wind_speed_kmh")
+        .select("city", "sector", "observations", "share", *speeds)
     )
 
 

@@ -136,11 +136,11 @@ def temperature_smoothing(gold: DataFrame, half_life: timedelta = 6 * HOUR) -> D
     in_order = sliced_window("hour_start", "city")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     since_slice_start = F.unix_micros("hour_start") - F.col(SLICE) * micros(width)
-    scaled_share = (F.col("scale") - F.lag("scale", 1, 0.0).over(in_order)) * F.col("avg_temperature_c")
+    weight = F.col("scale") - F.lag("scale", 1, 0.0).over(in_order)
     return (
         overlapping_slices(hourly_temperatures(gold), "hour_start", memory, width)
         .withColumn("scale", F.pow(2.0, since_slice_start / micros(half_life)))
-        .withColumn("share", scaled_share)
+        .withColumn("share", weight * F.col("avg_temperature_c"))
         .withColumn("smoothed_c", F.sum("share").over(so_far) / F.col("scale"))
         .where(OWN)
         .select("city", "hour_start", "avg_temperature_c", "smoothed_c")

@@ -13,6 +13,8 @@ from barolake.sources.table import Table
 
 DEFAULT_TOPIC = "weather.raw"
 _KAFKA_SCHEME = "kafka://"
+# All messages of a busy city are in one broker partition, which several tasks then share.
+_MESSAGES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
 
     def publish(self, messages: DataFrame, write_id: str | None = None) -> None:

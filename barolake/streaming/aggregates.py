@@ -75,9 +75,10 @@ def start_hourly_gold(
         .groupBy("city", F.window("observed_at", "1 hour"))
         .agg(*hourly_figures())
         .withColumns({"hour_start": F.col("window.start"), "updated_at": F.current_timestamp()})
+        .transform(with_gold_date)
     )
     gold = gold_table(spark, gold_path)
-    return _keep_current(with_gold_date(hours), gold, schemas.GOLD_KEY, checkpoint, interval_seconds)
+    return _keep_current(hours, gold, schemas.GOLD_KEY, checkpoint, interval_seconds)
 
 
 def start_latest_conditions(
@@ -125,7 +126,8 @@ def start_quality_monitor(
             F.count("*").alias("messages"),
             *[F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS],
         )
-        .withColumns({"ingest_hour": F.col("window.start"), "ingest_date": F.to_date("window.start")})
+        .withColumn("ingest_hour", F.col("window.start"))
+        .withColumn("ingest_date", F.to_date("ingest_hour"))
     )
     table = message_quality_table(spark, table_path)
     key = ["ingest_hour", "kafka_topic", "kafka_partition"]
@@ -141,12 +143,13 @@ def start_sliding_precipitation(
     lateness: timedelta | None = None,
     alert_mm: float = HEAVY_PRECIPITATION_MM,
 ) -> StreamingQuery:
-    """Total each city's precipitation over three hours, every quarter hour, and flag heavy falls."""
-    wet = placeable(silver_table(spark, silver_path).stream()).where(is_positive("precipitation_mm"))
+    """Total each city's precipitation over three hours, every quarter hour. Flag heavy falls."""
+    observations = placeable(silver_table(spark, silver_path).stream())
+    wet, total = observations.where(is_positive("precipitation_mm")), F.sum("precipitation_mm")
     windows = (
         limit_lateness(wet, "observed_at", lateness)
         .groupBy("city", F.window("observed_at", "3 hours", "15 minutes"))
-        .agg(settled(F.sum("precipitation_mm")).alias("total_mm"), F.count("*").alias("wet_readings"))
+        .agg(settled(total).alias("total_mm"), F.count("*").alias("wet_readings"))
         .withColumns(
             {
                 "window_start": F.col("window.start"),

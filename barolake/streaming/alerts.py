@@ -39,9 +39,10 @@ def city_records(gold: DataFrame) -> DataFrame:
 def broken_records(readings: DataFrame, records: DataFrame) -> DataFrame:
     """One alert per distinct reading and record that it strictly beats."""
     temperature = F.col("temperature_c")
+    tests = {"high": temperature > F.col("high"), "low": temperature < F.col("low")}
     beaten = [
         F.when(test, F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("record_c")))
-        for kind, test in (("high", temperature > F.col("high")), ("low", temperature < F.col("low")))
+        for kind, test in tests.items()
     ]
     return (
         lookup(readings, records, ["city"])

@@ -50,6 +50,12 @@ def empty_lake(tmp_path_factory) -> str:
     return write_lake(tmp_path_factory.mktemp("empty")).root
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def folder(request) -> str:
+    """Each of the three lakes in turn."""
+    return request.getfixturevalue(f"{request.param}_lake")
+
+
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     """A lake with no table yet, for a test to fill."""

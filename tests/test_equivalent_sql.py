@@ -17,11 +17,6 @@ STAMPED = {
 }
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def folder(request) -> str:
-    return request.getfixturevalue(f"{request.param}_lake")
-
-
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_matches_its_statement(spark, folder, name):
     assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
