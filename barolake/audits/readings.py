@@ -132,21 +132,22 @@ def neighbour_temperature_check(
     """Compare each city hour's temperature with the exact median of the cities around it.
 
     A neighbourhood's temperatures are sorted once per hour. The median without a city's own value
-    follows from the few values in the middle, so the cities that share it need no sort of their own.
+    follows from the three values in the middle, so the cities that share it need no other sort.
     """
     hours = gold.where(is_valid_temperature("avg_temperature_c"))
     members = neighbourhoods(city_sites(locations), radius_km)
     temperature, size = F.col("avg_temperature_c"), F.col("size")
-    in_order = Window.partitionBy("centre", "hour_start").orderBy(temperature)
+    in_order = Window.partitionBy("neighbourhood", "hour_start").orderBy(temperature)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def among_others(rank: Column) -> Column:
-        at, after = (
-            F.max(F.when(F.col("rank") == place, temperature)).over(whole) for place in (rank, rank + 1)
-        )
-        return F.when(at < temperature, at).otherwise(after)
-
-    median = (among_others(F.floor(size / 2)) + among_others(F.ceil(size / 2))) / 2
+    first, second, third = (
+        F.max(F.when(F.col("rank") == F.floor(size / 2) + step, temperature)).over(whole)
+        for step in range(3)
+    )
+    # Taking a city's own value out moves every value from there on down by one place.
+    lower = F.when(first < temperature, first).otherwise(second)
+    upper = F.when(second < temperature, second).otherwise(third)
+    median = F.when(size % 2 == 0, lower).otherwise((lower + upper) / 2)
+    is_suspect = (F.col("neighbours") >= min_neighbours) & (F.abs("deviation_c") > limit_c)
     return (
         lookup(hours, members, ["city"])
         .withColumns({"rank": F.row_number().over(in_order), "size": F.count("*").over(whole)})
@@ -154,7 +155,7 @@ def neighbour_temperature_check(
         .where(F.col("own") & (size > 1))
         .select("city", "hour_start", temperature, "neighbours", "neighbour_median_c")
         .withColumn("deviation_c", settled(temperature - F.col("neighbour_median_c")))
-        .withColumn("suspect", (F.col("neighbours") >= min_neighbours) & (F.abs("deviation_c") > limit_c))
+        .withColumn("suspect", is_suspect)
     )
 
 

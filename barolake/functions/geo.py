@@ -1,15 +1,18 @@
 """Distances on the globe, and a grid for finding what is near.
 
-A *site* is a struct of ``latitude`` and ``longitude``. The grid cuts the space around the Earth's
-centre into cubes, so it has no seam at longitude 180 and no special case at the poles.
+A *site* is a struct of ``x``, ``y`` and ``z``, in kilometres from the Earth's centre. The straight
+line between two sites, their *chord*, grows with their great-circle distance. So searches can work
+in plain space, which has no seam at longitude 180 and no special case at the poles.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
 
 
 def has_position() -> Column:
@@ -17,39 +20,57 @@ def has_position() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
-def distance_km(site: Column, other: Column) -> Column:
-    """The great-circle distance, by the haversine formula."""
-    north = F.sin(F.radians(other["latitude"] - site["latitude"]) / 2)
-    east = F.sin(F.radians(other["longitude"] - site["longitude"]) / 2)
-    narrowing = F.cos(F.radians(site["latitude"])) * F.cos(F.radians(other["latitude"]))
-    half_chord = F.sqrt(north**2 + narrowing * east**2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))
+def site_of(latitude: str, longitude: str) -> Column:
+    """The site of a position given in degrees."""
+    north, east = F.radians(latitude), F.radians(longitude)
+    unit = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    return _point(lambda axis: EARTH_RADIUS_KM * unit[axis])
 
 
-def chord_km(surface_km: float) -> float:
-    """The straight-line distance between two places that are ``surface_km`` apart."""
+def to_chord(surface_km: float) -> float:
+    """The chord between two sites that are ``surface_km`` apart along a great circle."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
-def cell_of(site: Column, side_km: Column | float) -> Column:
-    """The grid cube that holds a site, as a struct of ``x``, ``y`` and ``z``."""
-    latitude, longitude = F.radians(site["latitude"]), F.radians(site["longitude"])
-    unit = {
-        "x": F.cos(latitude) * F.cos(longitude),
-        "y": F.cos(latitude) * F.sin(longitude),
-        "z": F.sin(latitude),
-    }
+def to_surface(chord_km: Column) -> Column:
+    """The great-circle distance that belongs to a chord."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord_km / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
+
+
+def chord(site: str, other: str) -> Column:
+    """The straight-line distance between two sites."""
+    return _length(lambda axis: F.col(site)[axis] - F.col(other)[axis])
+
+
+def box_around(site: str) -> Column:
+    """An aggregate: the ``low`` and ``high`` corner of the box that holds a group's sites."""
     return F.struct(
-        *[F.floor(part * EARTH_RADIUS_KM / side_km).alias(axis) for axis, part in unit.items()]
+        _point(lambda axis: F.min(F.col(site)[axis])).alias("low"),
+        _point(lambda axis: F.max(F.col(site)[axis])).alias("high"),
     )
 
 
-def cells_around(cell: Column, steps: int = 1) -> Column:
-    """The array of cubes at most ``steps`` away along each axis, ``cell`` included."""
-    width = 2 * steps + 1
+def shortest_chord(site: str, box: str) -> Column:
+    """No site in the box is nearer to ``site`` than this."""
+    at, low, high = F.col(site), F.col(box)["low"], F.col(box)["high"]
+    return _length(lambda axis: F.greatest(low[axis] - at[axis], at[axis] - high[axis], F.lit(0.0)))
+
+
+def longest_chord(site: str, box: str) -> Column:
+    """No site in the box is farther from ``site`` than this."""
+    at, low, high = F.col(site), F.col(box)["low"], F.col(box)["high"]
+    return _length(lambda axis: F.greatest(at[axis] - low[axis], high[axis] - at[axis]))
+
+
+def cell_of(site: str, side_km: Column | float) -> Column:
+    """The cube that holds a site, in a grid of cubes with that side."""
+    return _point(lambda axis: F.floor(F.col(site)[axis] / side_km))
+
+
+def _point(along: Callable[[str], Column]) -> Column:
+    return F.struct(*[along(axis).alias(axis) for axis in AXES])
 
-    def shifted(index: Column) -> Column:
-        moves = {axis: F.floor(index / width**place) % width for place, axis in enumerate("xyz")}
-        return F.struct(*[(cell[axis] + move - steps).alias(axis) for axis, move in moves.items()])
 
-    return F.transform(F.sequence(F.lit(0), F.lit(width**3 - 1)), shifted)
+def _length(along: Callable[[str], Column]) -> Column:
+    x, y, z = map(along, AXES)
+    return F.sqrt(x * x + y * y + z * z)

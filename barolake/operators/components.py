@@ -1,19 +1,31 @@
 """Connected components of a graph given as a table of edges."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barolake import schemas
 from barolake.operators.joins import lookup
-from barolake.session import materialize
+from barolake.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``(a, b)`` with its ``component``, one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node merges into the first of its neighbours and itself,
-    in a fresh pseudo-random order. The graph shrinks by a constant factor each time, so even a
-    long chain takes a logarithmic number of passes. Each pass is written to the shared folder.
+    analysis", 2020). In each pass the nodes draw lots, and each merges into the neighbour with the
+    lowest draw, so that any graph takes a logarithmic number of passes. Here all nodes that a chunk
+    of edges connects count as neighbours. Nodes are numbers or text; if linked ones sort close
+    together, two or three passes suffice. Each pass is written to the shared folder.
     """
     passes: list[DataFrame] = []
     edges = materialize(edges)
@@ -23,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_contract(edges, leaders))
 
     # Later passes are the smaller ones, so labels are handed down from the last to the first.
-    labels = edges.toDF("node", "component")
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         inherited = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = inherited.select("node", F.coalesce("component", "leader").alias("component"))
@@ -31,17 +43,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    tickets = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-        for end in "ab"
-    ]
+    kind = edges.schema["a"].dataType
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("ticket"))
+        edges.repartitionByRange("a")
+        .sortWithinPartitions("a")
+        .withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInArrow(_lead_chunks, schemas.schema_of(node=kind, leader=kind, draw=schemas.LONG))
         .groupBy("node")
-        .agg(F.min("ticket")["node"].alias("leader"))
+        .agg(F.min_by("leader", "draw").alias("leader"))
     )
 
 
+def _lead_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk, each node with the node of lowest draw that the chunk's edges connect it to."""
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        ends, draws = (
+            pa.concat_arrays([batch[prefix + end] for end in "ab" for batch in chunk])
+            for prefix in ("", "draw_")
+        )
+        # Encoding the ends in order of draw numbers the nodes in that order.
+        by_draw = np.argsort(draws.to_numpy())
+        nodes = ends.take(by_draw).dictionary_encode()
+        numbers = np.empty(len(ends), dtype=np.int32)
+        numbers[by_draw] = nodes.indices.to_numpy()
+        node_draws = np.empty(len(nodes.dictionary), dtype=np.int64)
+        node_draws[numbers] = draws.to_numpy()
+        lowest = _lowest_connected(*np.split(numbers, 2), len(nodes.dictionary))
+        columns = [nodes.dictionary, nodes.dictionary.take(lowest), pa.array(node_draws[lowest])]
+        yield pa.record_batch(columns, names=["node", "leader", "draw"])
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node number, the lowest number in its component, by hooking and pointer jumping."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
         edges = lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"])

@@ -2,68 +2,116 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.geo import cell_of, cells_around, chord_km, distance_km, has_position
-from barolake.functions.measures import settled
+from barolake.functions import geo
+from barolake.functions.measures import clamp, settled
 from barolake.operators.joins import lookup
+from barolake.session import materialize
 
-# The smallest cell, and the margin that keeps a place exactly at the limit inside the cells
-# searched. It is far above both rounding error and the precision at which distances tie.
+# Added to every search radius. It is far above rounding error and the precision at which
+# distances tie, so a place exactly at the limit is still found.
 _MARGIN_KM = 1e-4
-# A cell with more sites than this is split into blocks that different tasks can take.
+_TILES_PER_RADIUS = 8
+# A tile with more sites than this is split into blocks that different tasks can take.
 _SITES_PER_BLOCK = 1000
+# A set of sites is known by its size and 128 bits of hash; each part with how two sets combine.
+_FINGERPRINT = {"size": F.sum, "low_bits": F.bit_xor, "high_bits": F.bit_xor}
 
 
 def city_sites(locations: DataFrame) -> DataFrame:
-    """Each listed ``city`` with its ``site``: that of its first entry with a real position."""
+    """Each listed ``city`` with its first entry that has a real position, and that ``site``."""
     return (
-        locations.where(F.col("name").isNotNull() & has_position())
+        locations.where(F.col("name").isNotNull() & geo.has_position())
         .groupBy(F.col("name").alias("city"))
-        .agg(F.min_by(F.struct("latitude", "longitude"), "location_id").alias("site"))
+        .agg(
+            F.min("location_id").alias("location_id"),
+            *[F.min_by(name, "location_id").alias(name) for name in ("latitude", "longitude")],
+        )
+        .withColumn("site", geo.site_of("latitude", "longitude"))
     )
 
 
-def _sites_in_range(centres: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pair each ``centre`` with every ``site`` at most ``radius_km`` from it."""
-    side = chord_km(radius_km) + _MARGIN_KM
-    placed = sites.withColumn("cell", cell_of(F.col("site"), side))
-    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / _SITES_PER_BLOCK).alias("blocks"))
-    members = lookup(placed, cells, ["cell"]).select(
-        "site", "cell", F.pmod(F.xxhash64("site"), F.col("blocks")).alias("block")
-    )
-    searches = centres.withColumn("home", cell_of(F.col("centre"), side)).select(
-        "centre", F.explode(cells_around(F.col("home"))).alias("cell")
-    )
-    return (
-        lookup(searches, cells, ["cell"])
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .join(members, ["cell", "block"])
-        .where(distance_km(F.col("centre"), F.col("site")) <= radius_km)
-        .select("centre", "site")
-    )
+def with_cells_near(
+    rows: DataFrame, site: str, reach_km: Column | float, side_km: Column | float
+) -> DataFrame:
+    """Repeat each row for every grid ``cell`` that may hold something within reach of its site."""
+    for axis in geo.AXES:
+        ends = [F.floor((F.col(site)[axis] + step) / side_km) for step in (-reach_km, reach_km)]
+        rows = rows.withColumn(axis, F.explode(F.sequence(*ends)))
+    return rows.withColumn("cell", F.struct(*geo.AXES)).drop(*geo.AXES)
+
+
+class _Tiles:
+    """Sites grouped into small tiles, so that most of a circle can be taken a tile at a time."""
+
+    def __init__(self, sites: DataFrame, reach_km: float) -> None:
+        self._reach, self._side = reach_km, reach_km / _TILES_PER_RADIUS + _MARGIN_KM
+        tiled = sites.withColumn("tile", geo.cell_of("site", self._side))
+        self._boxes = (
+            _as_sets(tiled).groupBy("tile").agg(geo.box_around("site").alias("box"), *_union())
+        )
+        self._members = lookup(tiled, self._boxes, ["tile"]).select(
+            *tiled.columns, F.pmod(F.xxhash64("site_id"), _blocks()).alias("block")
+        )
+
+    def sites_around(self, centres: DataFrame) -> DataFrame:
+        """Pair each ``centre`` with every site within reach."""
+        return self._open(self._touched_by(centres))
+
+    def fingerprints_around(self, centres: DataFrame) -> DataFrame:
+        """The fingerprint of each centre's ``sites_around``. Only tiles on the rim are opened."""
+        touched, columns = self._touched_by(centres), [*centres.columns, *_FINGERPRINT]
+        is_inside = geo.longest_chord("centre", "box") <= self._reach
+        rim = _as_sets(self._open(touched.where(~is_inside)))
+        parts = touched.where(is_inside).select(*columns).union(rim.select(*columns))
+        return parts.groupBy(*centres.columns).agg(*_union())
+
+    def _touched_by(self, centres: DataFrame) -> DataFrame:
+        to_corner = self._reach + self._side + _MARGIN_KM
+        filed = self._boxes.withColumn("cell", geo.cell_of("box.low", 2 * to_corner))
+        near = lookup(with_cells_near(centres, "centre", to_corner, 2 * to_corner), filed, ["cell"])
+        return near.where(geo.shortest_chord("centre", "box") <= self._reach)
+
+    def _open(self, touched: DataFrame) -> DataFrame:
+        blocks = touched.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks() - 1)))
+        pairs = blocks.join(self._members, ["tile", "block"])
+        return pairs.where(geo.chord("centre", "site") <= self._reach)
+
+
+def _blocks() -> Column:
+    return F.ceil(F.col("size") / _SITES_PER_BLOCK)
+
+
+def _as_sets(sites: DataFrame) -> DataFrame:
+    parts = [F.lit(1), *[F.xxhash64(F.lit(seed), "site_id") for seed in (1, 2)]]
+    return sites.withColumns(dict(zip(_FINGERPRINT, parts, strict=True)))
+
+
+def _union() -> list[Column]:
+    return [combine(part).alias(part) for part, combine in _FINGERPRINT.items()]
 
 
 def neighbourhoods(cities: DataFrame, radius_km: float) -> DataFrame:
-    """List each ``city`` under every neighbourhood it lies in; one of them is its ``own``.
+    """List each ``city`` under every ``neighbourhood`` it lies in; one of them is its ``own``.
 
-    A city's own neighbourhood is all cities within ``radius_km``, itself included. Cities that
-    share a site, or that see exactly the same sites, share one neighbourhood, named by its
-    ``centre``. A crowd of cities in one spot is thus listed once, not once per member.
+    A city's own neighbourhood is all cities within ``radius_km``, itself included. Cities that see
+    exactly the same sites share one. A crowded town is thus listed once, and its cities are never
+    paired with each other.
     """
-    sites = cities.select("site").distinct()
-    in_range = _sites_in_range(sites.select(F.col("site").alias("centre")), sites, radius_km)
-    # The size of a set and 128 bits of order-independent hash stand for the set.
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "site")) for seed in (1, 2)]
-    views = in_range.groupBy("centre").agg(F.array(F.count("*"), *halves).alias("view"))
-    centres = views.groupBy("view").agg(F.min("centre").alias("centre"))
-    homes = lookup(views.withColumnRenamed("centre", "site"), centres, ["view"]).select(
-        "site", F.col("centre").alias("home")
+    sites = materialize(cities.groupBy("site").agg(F.min("location_id").alias("site_id")))
+    tiles = _Tiles(sites, geo.to_chord(radius_km))
+    views = materialize(tiles.fingerprints_around(sites.toDF("centre", "centre_id")))
+    shared = views.groupBy(*_FINGERPRINT).agg(
+        F.min("centre_id").alias("neighbourhood"), F.min_by("centre", "centre_id").alias("centre")
+    )
+    homes = lookup(views, shared.drop("centre"), list(_FINGERPRINT)).select(
+        F.col("centre").alias("site"), F.col("neighbourhood").alias("home")
     )
-    members = lookup(_sites_in_range(centres.select("centre"), sites, radius_km), homes, ["site"])
-    return lookup(cities, members, ["site"]).select(
-        "city", "centre", (F.col("centre") == F.col("home")).alias("own")
+    members = tiles.sites_around(shared.select("centre", "neighbourhood"))
+    return lookup(lookup(cities, homes, ["site"]), members, ["site"]).select(
+        "city", "neighbourhood", (F.col("neighbourhood") == F.col("home")).alias("own")
     )
 
 
@@ -71,50 +119,46 @@ def nearest(cities: DataFrame, count: int, max_km: float) -> DataFrame:
     """The ``count`` nearest other cities of each city, at most ``max_km`` away; ties by name.
 
     The answer is exact, yet a dense region is not compared all against all. The grid is halved
-    again and again, and each site searches at the finest level that is sure to hold enough cities.
+    again and again. The smallest cell around a site that holds enough cities tells how far the
+    site has to look, and it looks in a grid of about that size.
     """
-    needed = count + 1
-    top_side = chord_km(max_km) + _MARGIN_KM
-    side = top_side / F.pow(2, "level")
-    levels = F.explode(F.sequence(F.lit(0), F.lit(int(math.log2(top_side / _MARGIN_KM)))))
+    needed, limit = count + 1, geo.to_chord(max_km)
+    widest_reach = limit + _MARGIN_KM
+    last_level = int(math.log2(widest_reach / _MARGIN_KM))
+    side = 2 * widest_reach / F.pow(2, "level")
 
-    # Of many cities at one site, only the first few by name can be anyone's nearest.
+    # Of many cities at one site, only the first few by name can be anyone's nearest. Joins with
+    # them are told to sort, because Spark's size estimate overlooks the copies per level.
     candidates = (
         cities.withColumn("rank", F.row_number().over(Window.partitionBy("site").orderBy("city")))
         .where(F.col("rank") <= needed)
-        .withColumn("level", levels)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(last_level))))
+        .select("city", "site", "rank", "level", geo.cell_of("site", side).alias("cell"))
     )
-
-    # A cube of half the side has a diagonal shorter than the side. If the one around a site holds
-    # enough cities, they are all within one step of the site's cell, and so is anything nearer.
-    halved = candidates.withColumn("cell", cell_of(F.col("site"), side / 2))
-    crowds = halved.groupBy("level", "cell").agg(F.count("*").alias("crowd"))
+    crowds = (
+        candidates.groupBy("level", "cell")
+        .agg(F.count("*").alias("crowd"), geo.box_around("site").alias("box"))
+        .where(F.col("crowd") >= needed)
+    )
+    reach = F.least(F.min(geo.longest_chord("site", "box")), F.lit(limit)) + _MARGIN_KM
+    fitting_level = clamp(F.log2(widest_reach / F.col("reach")), 0, last_level).cast("int")
     searches = (
-        lookup(halved.where(F.col("rank") == 1), crowds.hint("merge"), ["level", "cell"])
+        lookup(candidates.where("rank = 1"), crowds.hint("merge"), ["level", "cell"], "left")
         .groupBy("site")
-        .agg(F.max(F.when(F.col("crowd") >= needed, F.col("level")).otherwise(0)).alias("level"))
-        .withColumn("home", cell_of(F.col("site"), side))
-        .select("site", "level", F.explode(cells_around(F.col("home"))).alias("cell"))
+        .agg(reach.alias("reach"))
+        .withColumn("level", fitting_level)
     )
-    placed = candidates.select(
-        F.col("city").alias("neighbour"),
-        F.col("site").alias("other"),
-        "level",
-        cell_of(F.col("site"), side).alias("cell"),
+    placed = candidates.withColumnsRenamed({"city": "neighbour", "site": "other"}).hint("merge")
+    apart = geo.chord("site", "other")
+    found = (
+        lookup(with_cells_near(searches, "site", F.col("reach"), side), placed, ["level", "cell"])
+        .where(apart <= F.least("reach", F.lit(limit)))
+        .select("site", "neighbour", geo.to_surface(apart).alias("distance_km"))
     )
+    others = lookup(cities, _closest(found, "site", needed), ["site"]).where("city != neighbour")
+    return _closest(others, "city", count).select("city", "place", "neighbour", "distance_km")
 
-    def closest(rows: DataFrame, per: str, limit: int) -> DataFrame:
-        order = Window.partitionBy(per).orderBy(settled(F.col("distance_km")), "neighbour")
-        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit)
 
-    # Both joins are told to sort, because Spark's size estimate overlooks the copies per level.
-    found = (
-        searches.join(placed.hint("merge"), ["level", "cell"])
-        .withColumn("distance_km", distance_km(F.col("site"), F.col("other")))
-        .where(F.col("distance_km") <= max_km)
-        .select("site", "neighbour", "distance_km")
-    )
-    others = lookup(cities, closest(found, "site", needed), ["site"]).where(
-        F.col("city") != F.col("neighbour")
-    )
-    return closest(others, "city", count).select("city", "place", "neighbour", "distance_km")
+def _closest(pairs: DataFrame, per: str, count: int) -> DataFrame:
+    order = Window.partitionBy(per).orderBy(settled(F.col("distance_km")), "neighbour")
+    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)

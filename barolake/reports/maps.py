@@ -2,15 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.geo import cell_of, cells_around, chord_km, distance_km
+from barolake.functions import geo
 from barolake.functions.measures import finite, is_positive, valid_temperature
 from barolake.functions.times import HOUR, micros, micros_between, span_index
 from barolake.operators.components import connected_components
 from barolake.operators.joins import lookup
-from barolake.operators.proximity import city_sites
+from barolake.operators.proximity import city_sites, with_cells_near
 from barolake.reports.dashboards import by_city_day
 from barolake.session import materialize
 
@@ -24,8 +24,8 @@ def grid_daily_weather(gold: DataFrame, locations: DataFrame) -> DataFrame:
     return (
         lookup(city_days, city_sites(locations), ["city"])
         .groupBy(
-            F.floor("site.latitude").cast("int").alias("cell_latitude"),
-            F.floor("site.longitude").cast("int").alias("cell_longitude"),
+            F.floor("latitude").cast("int").alias("cell_latitude"),
+            F.floor("longitude").cast("int").alias("cell_longitude"),
             "observation_date",
         )
         .agg(
@@ -44,18 +44,15 @@ def rain_systems(gold: DataFrame, locations: DataFrame, radius_km: float = 50.0)
     linked. Such a *patch* is one node of the graph however many cities it holds, and it has a
     bounded number of edges.
     """
-    side_km = 0.999 * chord_km(radius_km) / math.sqrt(3)
-    cities = city_sites(locations).withColumn("cell", cell_of(F.col("site"), side_km))
+    reach_km = geo.to_chord(radius_km)
+    side_km = 0.999 * reach_km / math.sqrt(3)
     wet = materialize(
-        lookup(gold.where(is_positive("total_precipitation_mm")), cities, ["city"]).select(
-            "city",
-            "hour_start",
-            "total_precipitation_mm",
-            "site",
-            F.struct(span_index("hour_start", HOUR).alias("hour"), "cell").alias("node"),
-        )
+        lookup(gold.where(is_positive("total_precipitation_mm")), city_sites(locations), ["city"])
+        .select("city", "hour_start", "total_precipitation_mm", "site")
+        .withColumns({"hour": span_index("hour_start", HOUR), "home": geo.cell_of("site", side_km)})
+        .withColumn("node", _patch(F.col("hour"), "home"))
     )
-    labels = connected_components(_patch_links(wet, radius_km))
+    labels = connected_components(_patch_links(wet, reach_km, side_km))
     per_city = (
         lookup(wet, labels, ["node"], "left")
         .groupBy(F.coalesce("component", "node").alias("system"), "city")
@@ -80,31 +77,37 @@ def rain_systems(gold: DataFrame, locations: DataFrame, radius_km: float = 50.0)
     )
 
 
-def _patch_links(wet: DataFrame, radius_km: float) -> DataFrame:
+def _patch(hour: Column, cell: str) -> Column:
+    """The name of a patch. Patches that are close in time and space sort close together."""
+    return F.concat_ws(" ", hour, *[F.col(cell)[axis] for axis in geo.AXES])
+
+
+def _patch_links(wet: DataFrame, reach_km: float, side_km: float) -> DataFrame:
     """The pairs of patches ``(a, b)`` in which some row of one is linked to some row of the other.
 
     A semi-join asks only whether such a row exists, so pairs of cities are never produced.
     """
-    points = wet.select("node", "site", "hour_start").distinct()
-    cells = wet.select("node.cell").distinct()
-    # The radius is less than two cell sides, so a linked row lies at most two cells away.
-    nearby = (
-        cells.select("cell", F.explode(cells_around(F.col("cell"), steps=2)).alias("other"))
-        .join(cells.toDF("other"), "other", "left_semi")
-        .groupBy("cell")
-        .agg(F.collect_list("other").alias("others"))
+    points = wet.select("node", "hour", "home", "site", "hour_start").distinct()
+    sites = wet.select("site").distinct()
+    cells = sites.groupBy(geo.cell_of("site", side_km).alias("cell")).agg(
+        geo.box_around("site").alias("box")
+    )
+    reachable = (
+        lookup(with_cells_near(sites, "site", reach_km, side_km), cells, ["cell"])
+        .where(geo.shortest_chord("site", "box") <= reach_km)
+        .select("site", "cell")
     )
+    # Each pair of patches is asked about once: from the earlier hour, or else from the lower cell.
     questions = (
-        lookup(points.select("*", "node.cell"), nearby, ["cell"])
-        .withColumn("cell", F.explode("others"))
-        .withColumn("hour", F.explode(F.array("node.hour", F.col("node.hour") + 1)))
-        .select(F.col("node").alias("a"), F.struct("hour", "cell").alias("b"), "site", "hour_start")
-        .where(F.col("a") < F.col("b"))
+        lookup(points, reachable, ["site"])
+        .withColumn("later", F.explode(F.lit([0, 1])))
+        .where((F.col("later") == 1) | (F.col("home") < F.col("cell")))
+        .withColumns({"a": F.col("node"), "b": _patch(F.col("hour") + F.col("later"), "cell")})
     )
+    answers = points.select("node", "site", "hour_start").toDF("patch", "other", "other_start")
     linked = (
-        (F.col("b") == F.col("other_node"))
-        & (distance_km(F.col("site"), F.col("other_site")) <= radius_km)
+        (F.col("b") == F.col("patch"))
+        & (geo.chord("site", "other") <= reach_km)
         & (F.abs(micros_between("hour_start", "other_start")) <= micros(HOUR))
     )
-    answers = points.toDF("other_node", "other_site", "other_start")
     return questions.join(answers, linked, "left_semi").select("a", "b").distinct()

@@ -1,10 +1,12 @@
 """Session settings, and scratch space that every executor can reach."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,6 +59,11 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Have tasks carry a module's functions with them, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

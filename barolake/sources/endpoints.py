@@ -4,7 +4,6 @@ Every call becomes a row with its raw body. A live call cannot be repeated with
 so jobs store these rows first and parse the stored copy.
 """
 
-import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -16,7 +15,6 @@ from time import sleep
 from typing import Self
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,9 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barolake import schemas
 from barolake.functions.geo import has_position
 from barolake.functions.times import check_period
+from barolake.session import ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Given a request (its row, with ``url`` and ``attempt``) and a timeout, return status and body.
 Transport = Callable[[Mapping, float], tuple[int, str | None]]

@@ -10,6 +10,7 @@ from barolake.equivalent_sql import statement
 from barolake.functions.times import HOUR
 from barolake.operators.components import connected_components
 from barolake.operators.proximity import city_sites, neighbourhoods
+from barolake.session import setting
 from tests.building import at, frame, gold_hour, location, write_lake
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -62,7 +63,8 @@ def test_a_crowded_town_is_listed_once_and_not_once_per_city(spark):
     assert neighbourhoods(cities, 50.0).count() == 120
 
 
-def test_components_of_a_long_chain_a_star_and_scraps(spark):
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
+def test_components_of_a_long_chain_a_star_and_scraps(spark, edges_per_batch):
     dice = Random(1)
     edges = [(node, node + 1) for node in range(400)]
     edges += [(1000, leaf) for leaf in range(1000, 1200)]
@@ -72,7 +74,8 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark):
         joined = expected[a] | expected[b]
         expected |= dict.fromkeys(joined, joined)
 
-    labels = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long")))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch):
+        labels = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long")))
     assert sorted(node for node, _ in labels) == sorted(expected)
     assert all(component in expected[node] for node, component in labels)
     assert len({component for _, component in labels}) == len(set(expected.values()))
