@@ -7,11 +7,42 @@ from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.functions.times import HOUR, SECOND, during_days, micros_between, whole_spans
-from barolake.operators.events import LATENESS_LIMIT
+from barolake.operators.events import LATENESS_LIMIT, valid_events, with_observation_date
 from barolake.operators.observations import hourly_rollup, placeable
 from barolake.operators.sequences import HOURLY_SLICE, neighbour_pairs
 
 
+def silver_reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per date, the events that Silver kept of Bronze, that it lacks, and that Bronze lacks.
+
+    Missing events can be recovered, while unbacked ones would be lost in a rebuild. An event counts
+    under the earliest date that either layer gives it.
+    """
+    landed = with_observation_date(valid_events(bronze, fields=()))
+    from_bronze, from_silver = (
+        rows.select("event_id", "observation_date", F.lit(is_message).alias("is_message"))
+        for rows, is_message in ((landed, True), (silver.dropna(subset="event_id"), False))
+    )
+    messages, copies = F.col("messages"), F.col("copies")
+    return (
+        from_bronze.union(from_silver)
+        .groupBy("event_id")
+        .agg(
+            F.min("observation_date").alias("observation_date"),
+            F.count_if("is_message").alias("messages"),
+            F.count_if(~F.col("is_message")).alias("copies"),
+        )
+        .groupBy("observation_date")
+        .agg(
+            F.sum(messages).alias("messages"),
+            F.count_if((messages > 0) & (copies > 0)).alias("kept_events"),
+            F.count_if(copies == 0).alias("missing_events"),
+            F.count_if(messages == 0).alias("unbacked_events"),
+            F.sum(F.greatest(copies - 1, F.lit(0))).alias("repeated_rows"),
+        )
+    )
+
+
 def gold_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Per city and day, the hours in which Gold agrees with Silver, differs, or either has none."""
     key = list(schemas.GOLD_KEY)

@@ -1,5 +1,6 @@
 """How messages reached Bronze: completely, promptly, and evenly across partitions."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from barolake.functions.times import (
     HOUR,
     MILLISECOND,
+    MINUTE,
     SECOND,
     hour_of,
     micros,
@@ -131,6 +133,22 @@ def late_arrivals(bronze: DataFrame, limit: timedelta = LATENESS_LIMIT) -> DataF
     )
 
 
+def lateness_limit_options(
+    bronze: DataFrame, limits_minutes: Sequence[int] = (5, 15, 30, 60, 180, 720, 1440)
+) -> DataFrame:
+    """For each lateness limit that one might choose, the events that have only copies past it."""
+    events = message_lateness(bronze).groupBy("event_id").agg(F.min("lateness").alias("lateness"))
+    options = [
+        F.struct(
+            F.lit(minutes).alias("limit_minutes"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("lateness") >= micros(minutes * MINUTE)).alias("events_at_risk"),
+        )
+        for minutes in limits_minutes
+    ]
+    return events.agg(F.array(*options).alias("options")).select(F.inline("options"))
+
+
 def ingest_latency_percentiles(bronze: DataFrame) -> DataFrame:
     """Per hour, how long events took from collection to Bronze, from mergeable sketches."""
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}

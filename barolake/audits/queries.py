@@ -40,6 +40,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_arrivals(Dataset(spark, data_dir).bronze)
 
 
+def lateness_limit_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each of several lateness limits would put at risk, to choose one by."""
+    return delivery.lateness_limit_options(Dataset(spark, data_dir).bronze)
+
+
 def ingest_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly estimates of how long events take from collection to Bronze."""
     return delivery.ingest_latency_percentiles(Dataset(spark, data_dir).bronze)
@@ -101,6 +106,12 @@ def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame
     return readings.neighbour_temperature_check(data.gold, data.locations)
 
 
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the events that are in both Bronze and live Silver, or in only one of them."""
+    data = Dataset(spark, data_dir)
+    return completeness.silver_reconciliation(data.bronze, data.silver_live)
+
+
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and day, the Gold hours that agree with Silver, differ or are missing."""
     data = Dataset(spark, data_dir)

@@ -154,10 +154,10 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
     gold.run_gold(spark, _silver_folders(args), args.gold, args.start_date, args.end_date)
 
 
-@_command("gold-incremental", *_SILVER, "gold")
+@_command("gold-incremental", *_SILVER, "gold", "overlap")
 def _gold_incremental(spark: SparkSession, args: Namespace) -> None:
     """Recompute only the city hours that have news since Gold's last load."""
-    gold.refresh_due_hours(spark, _silver_folders(args), args.gold)
+    gold.refresh_due_hours(spark, _silver_folders(args), args.gold, args.overlap)
 
 
 @_command("gold-validated", *_SILVER, "gold", "output")
@@ -223,6 +223,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     silver_upkeep.compact(spark, _silver_folders(args), args.output, args.rows_per_file)
 
 
+@_command("compact-in-place", "silver", "rows_per_file")
+def _compact_in_place(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the dates that consist of small files, in a Silver folder that no stream uses."""
+    silver_upkeep.compact_in_place(spark, args.silver, args.rows_per_file)
+
+
 @_command("watch-gold", "silver", "gold", *_STREAM, "lateness")
 def _watch_gold(spark: SparkSession, args: Namespace) -> None:
     """Keep Gold current from the stream of live observations."""

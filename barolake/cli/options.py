@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from operator import attrgetter
 
 from barolake.catalog import QUERIES
+from barolake.operators.events import LATENESS_LIMIT
 from barolake.sources.lake import Lake
 from barolake.sources.table import ROWS_PER_FILE
 from barolake.sources.topics import DEFAULT_TOPIC
@@ -56,6 +57,11 @@ _SETTINGS = {
     "alert_mm": {"type": float, "default": HEAVY_PRECIPITATION_MM, "help": "total that alerts"},
     "start_date": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "end_date": {"type": date.fromisoformat, "help": "last day, inclusive"},
+    "overlap": {
+        "type": minutes,
+        "default": LATENESS_LIMIT,
+        "help": "minutes that an observation may take from collection to Silver (%(default)s)",
+    },
     "database": {"required": True, "help": "JDBC address of the serving database"},
     "rows_per_file": {"type": int, "default": ROWS_PER_FILE, "help": "limit (%(default)s)"},
     "new_lake": {"required": True, "help": "root folder of the lake to build"},

@@ -19,7 +19,10 @@ _STRICT_JSON = {
 
 def parse_json(text: Column | str, schema: StructType | str) -> Column:
     """Parse one JSON object. A field of the wrong type is null; so is all of a broken text."""
-    return F.from_json(text, schema, _STRICT_JSON)
+    text = F.col(text) if isinstance(text, str) else text
+    # Spark keeps the earlier fields of a text that is cut off just after a nested field's name.
+    is_closed = text.endswith("}") | text.rlike(r"\}\s+\z")
+    return F.from_json(F.when(is_closed, text), schema, _STRICT_JSON)
 
 
 def is_json_object(text: Column | str) -> Column:

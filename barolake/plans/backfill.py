@@ -14,7 +14,7 @@ from barolake.operators.joins import lookup
 from barolake.operators.observations import HISTORY
 from barolake.session import materialize
 from barolake.sources.endpoints import Endpoint, fetch_archive
-from barolake.sources.lake import silver_table
+from barolake.sources.lake import sourced_table
 from barolake.sources.locations import load_locations
 from barolake.sources.table import Table
 
@@ -51,25 +51,22 @@ def run_backfill(
     report_path: str,
     start: date | None = None,
     end: date | None = None,
-    compacted: bool = False,
 ) -> Backfill:
     """Replace each stored city day from ``start`` to ``end`` that the responses have rows for.
 
-    The latest response replaces the whole day, even with fewer rows. Other cities and days stay.
-    ``compacted`` says that the folder holds both paths, as compaction leaves it; its streamed rows
-    stay too. Each run adds its ``manifest`` and its ``skipped`` responses under ``report_path``.
+    The latest response replaces the whole day, even with fewer rows. Other cities and days stay,
+    and so do the streamed rows of a compacted folder. Each run adds its ``manifest`` and its
+    ``skipped`` responses under ``report_path``.
     """
     check_period(start, end)
     locations = load_locations(spark, locations_path)
     responses = _responses_about(spark, responses_path, start, end)
     days = materialize(archive.response_days(responses, locations))
-    latest = archive.latest_days(days, start, end)
+    latest = materialize(archive.latest_days(days, start, end))
 
-    schema = schemas.SOURCED_SILVER if compacted else schemas.SILVER
-    history = silver_table(spark, history_path, schema)
-    own_rows = {"source": F.lit(HISTORY)} if compacted else {}
+    history, own_rows = sourced_table(spark, history_path), {"source": F.lit(HISTORY)}
     replaced = latest.select(*archive.CITY_DAY).withColumns(own_rows)
-    stored = history.finish_writes().read(history.partitions_of(latest))
+    stored = history.finish_writes().read(history.partitions_of(latest)).fillna({"source": HISTORY})
     kept = lookup(stored, replaced, replaced.columns, "left_anti")
     fresh = archive.history_rows(responses, locations, latest).withColumns(own_rows)
     history.replace(kept.unionByName(fresh))

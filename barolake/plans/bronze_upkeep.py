@@ -1,13 +1,13 @@
 """Keeping Bronze complete, and showing what Silver cannot use."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.operators.events import parse_events, rejection_reason, to_bronze
-from barolake.session import materialize
 from barolake.sources.lake import bronze_table
 from barolake.sources.table import Table
 from barolake.sources.topics import Topic
@@ -19,17 +19,18 @@ _OFFSET_BOUNDS = 256
 
 
 def catch_up(spark: SparkSession, topic: Topic, bronze_path: str) -> DataFrame:
-    """Append the topic's messages that Bronze lacks, and return them.
+    """Append the topic's messages that Bronze lacks, and return them as they were stored.
 
     Bronze itself is the record of progress, so this needs no checkpoint and also fills holes.
     """
     key, bronze = list(schemas.MESSAGE_KEY), bronze_table(spark, bronze_path).finish_writes()
-    held = to_bronze(topic.read())
+    clock = F.lit(datetime.now(UTC))
+    held = to_bronze(topic.read()).withColumn("ingested_at", clock)
     landed = bronze.read().where(_not_older_than(held)).select(*key).distinct()
-    missing = materialize(held.join(landed, key, "left_anti").select(*schemas.BRONZE.names))
-    bronze.append(missing)
-    log.info("landed %d missing messages in %s", missing.count(), bronze_path)
-    return missing
+    bronze.append(held.join(landed, key, "left_anti"))
+    added = bronze.read().where(F.col("ingested_at") == clock)
+    log.info("landed %d missing messages in %s", added.count(), bronze_path)
+    return added
 
 
 def _not_older_than(held: DataFrame) -> Column:
@@ -44,6 +45,7 @@ def _not_older_than(held: DataFrame) -> Column:
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
+    """Invalid Bronze rows, by ``reason``."""
     schema = schemas.schema_of(schemas.BRONZE, reason=schemas.TEXT)
     return Table(spark, path, schema, partition_by="reason", sort_by=["ingested_at"])
 

@@ -3,11 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.operators import archive, rules
-from barolake.operators.joins import lookup
 from barolake.plans import backfill, bronze_upkeep, end_to_end, gold, silver_upkeep
 from barolake.session import materialize
 from barolake.sources.database import embedded_database
@@ -18,6 +16,7 @@ from barolake.sources.lake import (
     bronze_table,
     gold_table,
     silver_table,
+    sourced_table,
     with_gold_date,
 )
 
@@ -136,17 +135,16 @@ def silver_merge_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_late_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live Silver after the Bronze events it lacked have been added, those marked ``recovered``."""
     data = Dataset(spark, data_dir)
-    silver = silver_table(spark, data.new_lake("recovery").silver.live)
-    silver.append(data.silver_live)
-    added = silver_upkeep.recover_late_events(spark, data.paths.bronze, silver.path)
-    marks = added.select("event_id", F.lit(True).alias("recovered"))
-    return lookup(silver.read(), marks, ["event_id"], "left").fillna({"recovered": False})
+    path = data.new_lake("recovery").silver.live
+    silver_table(spark, path).append(data.silver_live)
+    silver_upkeep.recover_late_events(spark, data.paths.bronze, path)
+    return silver_upkeep.recovered_table(spark, path).read().fillna({"recovered": False})
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Silver row of both paths, rewritten into few files per date under one schema."""
     data = Dataset(spark, data_dir)
-    compacted = silver_upkeep.compacted_table(spark, data.new_lake("compacted").root)
+    compacted = sourced_table(spark, data.new_lake("compacted").root)
     silver_upkeep.compact(spark, data.paths.silver, compacted.path)
     return compacted.read()
 
@@ -156,9 +154,7 @@ def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     bronze = bronze_table(spark, data.new_lake("catch-up").bronze)
     bronze.append(data.bronze)
-    added = bronze_upkeep.catch_up(spark, data.topic, bronze.path)
-    landed = bronze.read().join(added, list(schemas.MESSAGE_KEY), "left_semi")
-    return landed.select(*schemas.BRONZE.names)
+    return bronze_upkeep.catch_up(spark, data.topic, bronze.path)
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

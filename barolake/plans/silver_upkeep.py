@@ -2,6 +2,7 @@
 
 import dataclasses
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +11,23 @@ from barolake import schemas
 from barolake.operators.events import first_arrivals
 from barolake.operators.observations import one_per_event
 from barolake.session import materialize
-from barolake.sources.lake import SilverFolders, bronze_table, silver_table
+from barolake.sources.lake import SilverFolders, bronze_table, silver_table, sourced_table
 from barolake.sources.table import ROWS_PER_FILE, Table
 
 log = logging.getLogger(__name__)
 
+# A date whose files hold fewer rows than this on average is worth compacting.
+_SMALL_FILE_ROWS = 100_000
+
 
 def merged_table(spark: SparkSession, path: str) -> Table:
+    """Each event once, with its ``source`` and the number of its ``copies``."""
     return silver_table(spark, path, schemas.schema_of(schemas.SOURCED_SILVER, copies=schemas.LONG))
 
 
-def compacted_table(spark: SparkSession, path: str) -> Table:
-    return silver_table(spark, path, schemas.SOURCED_SILVER)
+def recovered_table(spark: SparkSession, path: str) -> Table:
+    """Silver with the mark that recovery leaves on its rows. It is null on all others."""
+    return silver_table(spark, path, schemas.schema_of(schemas.SILVER, recovered=schemas.FLAG))
 
 
 def merge_paths(spark: SparkSession, silver: SilverFolders, merged_path: str) -> int:
@@ -33,38 +39,59 @@ def merge_paths(spark: SparkSession, silver: SilverFolders, merged_path: str) ->
     return left_out
 
 
-def recover_late_events(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
-    """Append the valid Bronze events whose id Silver has on no date, and return them."""
-    silver = silver_table(spark, silver_path).finish_writes()
+def recover_late_events(
+    spark: SparkSession, bronze_path: str, silver_path: str
+) -> dict[str | None, int]:
+    """Append the valid Bronze events whose id Silver has on no date. Count them per date."""
+    silver = recovered_table(spark, silver_path).finish_writes()
     known = silver.read().select("event_id").distinct()
     events = first_arrivals(bronze_table(spark, bronze_path).read())
     missing = materialize(events.join(known, "event_id", "left_anti"))
-    silver.append(missing)
-    log.info("events recovered per date: %s", _rows_per_date(missing))
-    return missing
+    silver.append(missing.withColumn("recovered", F.lit(True)))
+    added = _rows_per_date(missing)
+    log.info("events recovered per date: %s", added)
+    return added
 
 
 def compact(
     spark: SparkSession,
-    silver: SilverFolders | None,
+    silver: SilverFolders,
     compacted_path: str,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Rewrite both paths as one table with few files per date, every row kept with its source.
 
-    Without ``silver``, the compacted table is compacted again. The new files take over only after
-    their row count has been checked for each date.
+    The new files take over only after their row count has been checked for each date.
     """
-    table = dataclasses.replace(compacted_table(spark, compacted_path), rows_per_file=rows_per_file)
-    rows = silver.read(spark) if silver else table.finish_writes().read()
+    table = dataclasses.replace(sourced_table(spark, compacted_path), rows_per_file=rows_per_file)
+    rows = silver.read(spark)
+    table.overwrite(rows, check=_same_counts_as(rows))
+
 
-    def same_counts(written: DataFrame) -> None:
+def compact_in_place(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Rewrite those dates of one Silver folder that consist of small files, checked as above.
+
+    A stream that reads the folder would take the new files for new rows.
+    """
+    table = dataclasses.replace(sourced_table(spark, path), rows_per_file=rows_per_file)
+    files = table.finish_writes().read().groupBy("observation_date", F.input_file_name()).count()
+    fragmented = table.partitions_of(
+        files.groupBy("observation_date")
+        .agg(((F.count("*") > 1) & (F.avg("count") < _SMALL_FILE_ROWS)).alias("is_fragmented"))
+        .where("is_fragmented")
+    )
+    rows = table.read(fragmented)
+    table.replace(rows, check=_same_counts_as(rows))
+
+
+def _same_counts_as(rows: DataFrame) -> Callable[[DataFrame], None]:
+    def check(written: DataFrame) -> None:
         before, after = _rows_per_date(rows), _rows_per_date(written)
         if before != after:
             raise RuntimeError(f"rows per date have changed: {before.items() ^ after.items()}")
         log.info("compacted %d rows on %d dates", sum(after.values()), len(after))
 
-    table.overwrite(rows, check=same_counts)
+    return check
 
 
 def _rows_per_date(rows: DataFrame) -> dict[str | None, int]:

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ROW_GROUP_BYTES = 128 * 2**20
 
 # Hours and dates are UTC throughout, and hot keys and dates are split by adaptive execution.
+# JSON that repeats a name within an object is still JSON.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Timestamps stored as microseconds carry min/max statistics, so time filters skip row groups.
@@ -40,14 +40,25 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones where the session has no own choice."""
     preferred = dict(PREFERRED_SETTINGS)
     if _is_single_machine(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        preferred |= {SHUFFLE_PARTITIONS: cores, _LISTING_TASKS: cores}
+        preferred |= _single_machine_settings(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark
 
 
+def _single_machine_settings(cores: int) -> dict[str, str]:
+    # On a local disk, Spark's default way to write a checkpoint file starts several processes.
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""

@@ -23,6 +23,11 @@ def silver_table(spark: SparkSession, path: str, schema: StructType = schemas.SI
     return Table(spark, path, schema, "observation_date", sort_by=("city", "observed_at"))
 
 
+def sourced_table(spark: SparkSession, path: str) -> Table:
+    """Silver with each row's stored ``source``, as compaction writes it. Elsewhere it is null."""
+    return silver_table(spark, path, schemas.SOURCED_SILVER)
+
+
 def gold_table(spark: SparkSession, path: str) -> Table:
     """City hours by date, so that a load rewrites only the dates it touches."""
     return Table(spark, path, _STORED_GOLD, "observation_date", sort_by=schemas.GOLD_KEY)

@@ -25,6 +25,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 5_000_000
 _APPEND, _REPLACE = "append", "replace"
 
+# Is given the rows of a draft as they were written, and raises to call the write off.
+Check = Callable[[DataFrame], None]
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -89,18 +92,23 @@ class Table:
             self.append(rows.join(stored, list(key), "left_anti"))
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] = (), write_id: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        write_id: str | None = None,
+        check: Check | None = None,
     ) -> None:
         """Make ``rows`` the content of the partitions they fall in, and of the named ones."""
-        if not self._has_made(_REPLACE, write_id):
-            self._publish(self._draft(rows, partitions), _REPLACE, write_id)
-
-    def overwrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Make ``rows`` the whole table, unless ``check`` raises when given them as written."""
-        draft = self._draft(rows, self.finish_writes().partitions())
+        if self._has_made(_REPLACE, write_id):
+            return
+        draft = self._draft(rows, partitions)
         if check:
             check(draft.read())
-        self._publish(draft, _REPLACE)
+        self._publish(draft, _REPLACE, write_id)
+
+    def overwrite(self, rows: DataFrame, check: Check | None = None) -> None:
+        """Make ``rows`` the content of all partitions."""
+        self.replace(rows, self.finish_writes().partitions(), check=check)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Insert new keys, replace the rows of stored ones whole, and count the rows taken.
@@ -148,6 +156,9 @@ class Table:
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
         root, reader = self._root(), self.spark.read.schema(self.schema)
+        if partitions is None and self.partition_by and (root / "_spark_metadata").exists():
+            # Given the root of a file sink's folder, Spark would skip the files of other writers.
+            partitions = self.partitions()
         if partitions is None:
             paths = [root]
         else:

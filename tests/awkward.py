@@ -23,6 +23,7 @@ _POSITIONS += [(90.0, 0.0), (89.8, 120.0), (89.7, -60.0), (-0.1, -0.1), (0.1, 0.
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -100.0, 70.0, 70.25, -9999.0, 0.0, -0.0]
 _ODD_JSON_VALUES = [None, "17.5", "NaN", "", True, [1], {"v": 1}, 999, -100, 1e3]
 _BROKEN_TEXTS = [None, "", " ", "gateway timeout", "[]", "{}", "null", "17", '"text"']
+_BROKEN_TEXTS += ['{"twice": 1, "twice": {"nested": 1, "nested": 2}}']
 _UNREADABLE_TIMES = [None, "", "junk", "2026-02-30T10:00", "2026-09-02T25:00", "18:00", 1788307200]
 
 
@@ -157,7 +158,7 @@ def _messages(dice: Random) -> list[dict]:
 
 
 def _bronze(dice: Random) -> list[dict]:
-    rows, sent = [], at("13:40", 2)
+    rows, sent = {}, at("13:40", 2)
     for offset in range(600):
         sent += timedelta(seconds=_mostly(dice, 20, [0, 600], share=0.02))
         row = building.landed(
@@ -168,9 +169,8 @@ def _bronze(dice: Random) -> list[dict]:
             kafka_timestamp=_mostly(dice, sent, [sent - 14 * HOUR]),
             ingested_at=sent.replace(second=0) + MINUTE,
         )
-        rows.append(row)
-    unique = {(row["kafka_partition"], row["kafka_offset"], row["ingested_at"]): row for row in rows}
-    return _with_repeats(dice, list(unique.values()))
+        rows[row["kafka_partition"], row["kafka_offset"], row["ingested_at"]] = row
+    return _with_repeats(dice, list(rows.values()))
 
 
 def _silver(dice: Random, step: timedelta, odd_codes: list) -> list[dict]:

@@ -6,8 +6,8 @@ from barolake import schemas
 from barolake.operators import archive
 from barolake.plans.backfill import run_backfill
 from barolake.plans.end_to_end import run_backfill_to_gold
-from barolake.plans.silver_upkeep import compact, compacted_table
-from barolake.sources.lake import gold_table, silver_table
+from barolake.plans.silver_upkeep import compact
+from barolake.sources.lake import gold_table, silver_table, sourced_table
 from tests.building import (
     TODAY,
     add_file,
@@ -123,10 +123,10 @@ def test_only_the_days_of_the_period_are_replaced(spark, lake, history):
 
 def test_a_backfill_into_compacted_silver_spares_the_streamed_rows(spark, lake, history):
     add_file(lake.silver.live, schemas.SILVER, [observation("a", at("01:00"), 0.5)])
-    table = compacted_table(spark, lake.report("compacted"))
+    table = sourced_table(spark, lake.report("compacted"))
     compact(spark, lake.silver, table.path)
     call = archive_call(1, 1, hourly(at("09:00"), [9]))
-    backfill(spark, lake, call, into=table.path, compacted=True)
+    backfill(spark, lake, call, into=table.path)
     assert temperatures(table) == [0.5, 3.0, 4.0, 5.0, 9.0]
 
 

@@ -47,14 +47,14 @@ def gold_of(rows):
 
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
-    """A lake built by the five core commands from one poll and one backfill."""
+    """A lake built by the core commands from one poll and one backfill."""
     folder = tmp_path_factory.mktemp("lake")
     (folder / "places.yaml").write_text("cities: [{name: a, latitude: 1, longitude: 2}]")
     service = f"--locations {folder}/places.yaml --url https://weather.invalid"
     lines = [f"ingest --once {service}", "bronze --once", "silver --once"]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(commands, "Endpoint", OfflineEndpoint)
-        for line in [*lines, f"backfill {PERIOD} {service}", "gold"]:
+        for line in [*lines, "compact-in-place", f"backfill {PERIOD} {service}", "gold"]:
             assert run(folder, line) == 0
     return str(folder)
 

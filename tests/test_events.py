@@ -111,7 +111,16 @@ def test_each_invalid_payload_has_its_reason_and_the_rest_is_kept(spark):
     bronze = frame(spark, schemas.BRONZE, [landed(0, text) for text in expected])
     reasons = events.parse_events(bronze).select("raw_payload", events.rejection_reason())
     assert dict(rows_of(reasons)) == expected
-    assert rows_of(events.valid_events(bronze), "temperature_c", "collected_at") == 2 * [(None, None)]
+    kept = events.valid_events(bronze)
+    assert rows_of(kept, "temperature_c", "collected_at") == 2 * [(None, None)]
+
+
+def test_a_payload_that_is_cut_off_anywhere_is_rejected(spark):
+    nested = {"label": {"text": "}", "short": True}, "codes": [1.5, {"main": None}]}
+    whole = payload("a", EVENING, display_name=nested, rain_mm=nested, unknown=nested)
+    texts = [whole[:length] for length in range(len(whole))] + [f" {whole}\n"]
+    bronze = frame(spark, schemas.BRONZE, [landed(0, text) for text in texts])
+    assert rows_of(events.valid_events(bronze), "raw_payload") == [(texts[-1],)]
 
 
 def test_the_first_arrival_wins_whole_even_with_nulls(spark):

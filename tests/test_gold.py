@@ -1,7 +1,7 @@
 """The hourly rollup, and the ways of loading it into Gold."""
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -100,6 +100,13 @@ def test_an_incremental_load_recomputes_due_hours_from_all_their_rows(spark, lak
     assert gold.refresh_due_hours(spark, lake.silver, lake.gold).isEmpty()
 
 
+def test_an_overlap_catches_what_was_on_its_way_during_the_last_load(spark, lake, stored):
+    delayed = observation("b", at("09:10"), 30.0, collected_at=at("11:59"))
+    add_file(lake.silver.live, schemas.SILVER, [delayed])
+    due = gold.refresh_due_hours(spark, lake.silver, lake.gold, overlap=timedelta(minutes=2))
+    assert rows_of(due) == [("b", at("09:00"), "update")]
+
+
 def test_an_incremental_load_that_stopped_halfway_misses_no_hour(spark, lake, stored):
     news = [observation("a", at("09:10", day), 50.0, collected_at=at("13:00")) for day in (-1, 0)]
     add_file(lake.silver.live, schemas.SILVER, news)

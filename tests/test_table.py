@@ -30,6 +30,14 @@ def test_an_absent_table_is_empty(spark, tmp_path):
     assert absent.schema == SCHEMA and absent.isEmpty()
 
 
+def test_a_folder_that_a_file_sink_shares_with_other_writers_is_read_whole(spark, table, tmp_path):
+    shared = Table(spark, f"{tmp_path}/shared", SCHEMA, "part")
+    sink = table.stream().writeStream.partitionBy("part").trigger(availableNow=True)
+    sink.start(shared.path, checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    shared.append(rows(spark, ("e", 5, 1)))
+    assert rows_of(shared.read()) == [*STORED, ("e", 5, 1)]
+
+
 def test_a_write_id_is_appended_once(spark, table):
     assert table.append(rows(spark, ("e", 5, 1)), "batch-1")
     assert not table.append(rows(spark, ("e", 5, 1)), "batch-1")

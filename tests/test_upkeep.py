@@ -1,10 +1,8 @@
 """The jobs that repair Bronze and Silver."""
 
-import pytest
-
 from barolake import schemas
 from barolake.plans import bronze_upkeep, silver_upkeep
-from barolake.sources.lake import bronze_table, silver_table
+from barolake.sources.lake import bronze_table, silver_table, sourced_table
 from barolake.sources.topics import FolderTopic
 from tests.building import add_file, at, data_files, frame, landed, message, observation, payload
 from tests.comparing import rows_of
@@ -49,7 +47,7 @@ def test_recovery_adds_the_events_that_silver_has_on_no_date(spark, lake):
     add_file(lake.bronze, schemas.BRONZE, map(landed, range(3), events))
 
     added = [silver_upkeep.recover_late_events(spark, lake.bronze, silver.path) for _ in range(2)]
-    assert [rows.count() for rows in added] == [1, 0]
+    assert added == [{"2026-09-02": 1}, {}]
     assert rows_of(silver.read(), "observed_at", "temperature_c") == [
         (at("10:00"), 1.0),
         (at("10:15"), 2.0),
@@ -69,24 +67,31 @@ def test_merging_prefers_live_rows_and_fills_no_null_from_a_loser(spark, lake):
     assert rows_of(merged.read(), "source", "temperature_c", "copies") == [("live", None, 3)]
 
 
-@pytest.fixture
-def compacted(spark, lake):
-    """Ten files of one row each, compacted."""
-    for minute in range(10):
-        add_file(lake.silver.live, schemas.SILVER, [observation("a", at(f"10:0{minute}"))])
-    table = silver_upkeep.compacted_table(spark, lake.report("compacted"))
-    silver_upkeep.compact(spark, lake.silver, table.path)
-    return table
+def fragment(lake):
+    """Give live Silver ten files of one row for today, and one file for tomorrow."""
+    for day, files in enumerate([10, 1]):
+        for minute in range(files):
+            row = observation("a", at(f"10:0{minute}", day))
+            folder = f"{lake.silver.live}/observation_date={row['observation_date']}"
+            add_file(folder, schemas.SILVER, [row])
 
 
-def test_compaction_leaves_few_files_of_bounded_size(spark, lake, compacted):
-    assert len(data_files(compacted.path)) == 1
-    silver_upkeep.compact(spark, None, compacted.path, rows_per_file=4)
-    assert len(data_files(compacted.path)) == 3
+def test_compaction_leaves_few_files_of_bounded_size(spark, lake):
+    fragment(lake)
+    compacted = sourced_table(spark, lake.report("compacted"))
+    silver_upkeep.compact(spark, lake.silver, compacted.path, rows_per_file=4)
+    assert len(data_files(compacted.path)) == 3 + 1
+    silver_upkeep.compact_in_place(spark, compacted.path)
+    assert len(data_files(compacted.path)) == 1 + 1
     assert rows_of(compacted.read()) == rows_of(lake.silver.read(spark))
 
 
-def test_a_compaction_that_stopped_midway_leaves_every_row_readable(spark, lake, compacted):
-    with stopped_before_move(into=f"{compacted.path}/observation_date"):
-        silver_upkeep.compact(spark, None, compacted.path)
-    assert rows_of(compacted.read()) == rows_of(lake.silver.read(spark))
+def test_compacting_in_place_spares_tidy_dates_and_survives_a_stop(spark, lake):
+    fragment(lake)
+    rows, files = rows_of(lake.silver.read(spark)), data_files(lake.silver.live)
+    with stopped_before_move(into=f"{lake.silver.live}/observation_date"):
+        silver_upkeep.compact_in_place(spark, lake.silver.live)
+    assert rows_of(lake.silver.read(spark)) == rows
+    silver_upkeep.compact_in_place(spark, lake.silver.live)
+    assert rows_of(lake.silver.read(spark)) == rows
+    assert [file in files for file in sorted(data_files(lake.silver.live))] == [False, True]
