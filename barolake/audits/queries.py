@@ -1,4 +1,4 @@
-"""The audits, each run on a snapshot folder."""
+"""The audits, each run on the root folder of a lake."""
 
 from datetime import date
 

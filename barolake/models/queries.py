@@ -1,4 +1,4 @@
-"""The models, each trained on a snapshot folder, saved in a fresh workspace and applied."""
+"""The models, each trained on a lake, saved in a fresh workspace and applied."""
 
 from datetime import UTC, datetime
 

@@ -1,4 +1,4 @@
-"""Single stages of the ingestion paths, each run on a snapshot folder, to see what a stage does."""
+"""Single stages of the ingestion paths, each run on a lake, to see what a stage does."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""The batch jobs, each run on a snapshot folder and returning what it wrote."""
+"""The batch jobs, each run on a copy of a lake's tables and returning what it wrote."""
 
 from datetime import date
 

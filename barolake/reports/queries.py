@@ -1,4 +1,4 @@
-"""The reports, each run on a snapshot folder."""
+"""The reports, each run on the root folder of a lake."""
 
 from datetime import date
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROW_GROUP_BYTES = 128 * 2**20
 
 # Hours and dates are UTC throughout, and hot keys and dates are split by adaptive execution.
@@ -48,9 +49,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def _single_machine_settings(cores: int) -> dict[str, str]:
-    # On a local disk, Spark's default way to write a checkpoint file starts several processes.
+    """Fewer and smaller tasks, and the way of writing checkpoints that suits a local disk."""
     return {
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing"
@@ -102,6 +104,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of ``rows``, which for a stored table is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
     """Share a small input among all cores ahead of costly work on each row, such as parsing JSON.
 
@@ -110,10 +117,7 @@ def spread(rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
     has no size, so it is left alone unless it is ``judged_by`` a table.
     """
     judged_by = rows if judged_by is None else judged_by
-    if judged_by.isStreaming:
-        return rows
-    size = judged_by._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size > _ROW_GROUP_BYTES:
+    if judged_by.isStreaming or estimated_bytes(judged_by) > _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 

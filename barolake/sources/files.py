@@ -26,8 +26,12 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path())
 
-    def is_file(self) -> bool:
-        return self._system.isFile(self._path())
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path())
+
+    def holds(self, name: str) -> bool:
+        """Whether this is a folder with such an entry. HDFS refuses to look beneath a file."""
+        return self.is_folder() and (self / name).exists()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, but for those that Spark hides; none if it is absent."""

@@ -3,8 +3,8 @@
 Spark's own overwrite deletes a partition before the new one is in place, and its append repeats
 rows when a stream repeats a batch. So a write here goes to a draft under the table's hidden
 ``_writes`` folder, is marked ready by one rename, and only then moves into the table. If a job
-stops during that move, ``read`` still sees the whole write and the next write finishes the move.
-A table has one writer at a time.
+stops during that move, ``read`` misses no stored row and the next write finishes the move. A table
+has one writer at a time.
 
 Nothing is deleted: replaced partitions are kept under ``_writes/replaced``.
 """
@@ -42,12 +42,11 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the named ``partitions``. An absent table is empty."""
-        if not (name := self._unfinished_write()):
+        name = self._unfinished_write()
+        if not name or name.startswith(_APPEND):
             return self._scan(partitions)
         waiting = self._at(f"_writes/ready/{name}")
-        stored = partitions
-        if name.startswith(_REPLACE):
-            stored = set(self.partitions() if stored is None else stored) - waiting.partitions()
+        stored = set(self.partitions() if partitions is None else partitions) - waiting.partitions()
         return self._scan(stored).union(waiting._scan(partitions))
 
     def stream(self, for_parsing: bool = False) -> DataFrame:
@@ -56,19 +55,14 @@ class Table:
         ``for_parsing`` shares each batch of a small table among all cores.
         """
         path = self.path
-        if self._root().is_file():
-            # A stream takes a folder or a pattern, so name a single file by a pattern.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
+        if not self._root().is_folder():
+            # A stream takes a folder or a pattern. A pattern can also name a single file, or a
+            # folder that its writer has yet to make.
+            parent, slash, name = path.rstrip("/").rpartition("/")
+            path = f"{parent}{slash}{{{name}}}"
         rows = self.spark.readStream.schema(self.schema).parquet(path)
         return spread(rows, judged_by=self.read()) if for_parsing else rows
 
-    def create(self) -> Self:
-        """Make the folder if it is absent, so that a stream can read it before the first write."""
-        if not self._root().exists():
-            self._root().make_folder()
-        return self
-
     def partitions(self) -> set[str]:
         """The names of the stored partitions, such as ``observation_date=2026-09-01``."""
         return set(self._root().names())
@@ -152,11 +146,13 @@ class Table:
         return dataclasses.replace(self, path=f"{self.path}/{folder}")
 
     def _unfinished_write(self) -> str | None:
-        return next(iter((self._root() / "_writes/ready").names()), None)
+        root = self._root()
+        waiting = (root / "_writes/ready").names() if root.holds("_writes") else []
+        return waiting[0] if waiting else None
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
         root, reader = self._root(), self.spark.read.schema(self.schema)
-        if partitions is None and self.partition_by and (root / "_spark_metadata").exists():
+        if partitions is None and self.partition_by and root.holds("_spark_metadata"):
             # Given the root of a file sink's folder, Spark would skip the files of other writers.
             partitions = self.partitions()
         if partitions is None:

@@ -17,5 +17,5 @@ def start_bronze(
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
 ) -> StreamingQuery:
     """Append every message exactly once, unparsed, so that broken payloads are kept too."""
-    bronze = bronze_table(spark, bronze_path).create()
+    bronze = bronze_table(spark, bronze_path)
     return start_stream(to_bronze(topic.subscribe()), bronze.append, checkpoint, interval_seconds)

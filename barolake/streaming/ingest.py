@@ -43,7 +43,7 @@ def start_polling(
 ) -> StreamingQuery:
     """Once per interval, call the endpoint for every location and store every call's outcome."""
     spark = locations.sparkSession
-    responses = Table(spark, responses_path, schemas.CURRENT_RESPONSE).create()
+    responses = Table(spark, responses_path, schemas.CURRENT_RESPONSE)
 
     def sweep(_tick: DataFrame, write_id: str) -> None:
         started_ms = time.time_ns() // 1_000_000

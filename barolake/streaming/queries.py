@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until a snapshot folder is drained and returning what it wrote."""
+"""The streaming jobs, each run until a lake's table is drained and returning what it wrote."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -10,7 +10,7 @@ from barolake.sources.dataset import Dataset
 from barolake.sources.lake import bronze_table, gold_table, silver_table
 from barolake.sources.topics import FolderTopic
 from barolake.streaming import aggregates, alerts, bronze, ingest, replay, sessions, silver
-from barolake.streaming.runner import UNTIL_DRAINED
+from barolake.streaming.runner import UNTIL_DRAINED, state_sized_for
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +43,11 @@ def bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new Silver with one row per valid event in Bronze."""
     data = Dataset(spark, data_dir)
-    lake, source = data.new_lake("silver"), data.paths.bronze
-    silver.start_silver(
-        spark, source, lake.silver.live, lake.checkpoint("silver"), UNTIL_DRAINED
-    ).awaitTermination()
+    lake = data.new_lake("silver")
+    with state_sized_for(data.bronze):
+        silver.start_silver(
+            spark, data.paths.bronze, lake.silver.live, lake.checkpoint("silver"), UNTIL_DRAINED
+        ).awaitTermination()
     return silver_table(spark, lake.silver.live).read()
 
 
@@ -55,7 +56,8 @@ def watermark_late_data(
 ) -> DataFrame:
     """The events that survive the lateness limit when Bronze arrives hour by hour."""
     data = Dataset(spark, data_dir)
-    return replay.replay_by_hour(data.bronze, data.new_lake("replay"), lateness)
+    with state_sized_for(data.bronze):
+        return replay.replay_by_hour(data.bronze, data.new_lake("replay"), lateness)
 
 
 def silver_restart(
@@ -63,7 +65,8 @@ def silver_restart(
 ) -> DataFrame:
     """The events in Silver, and which run wrote each, when the stream is restarted once."""
     data = Dataset(spark, data_dir)
-    written = replay.replay_with_restart(data.bronze, data.new_lake("restart"), restart_at)
+    with state_sized_for(data.bronze):
+        written = replay.replay_with_restart(data.bronze, data.new_lake("restart"), restart_at)
     return written.select("event_id", "city", "observed_at", "observation_date", "written_in_run")
 
 
@@ -71,9 +74,10 @@ def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new Gold kept current from the stream of live Silver rows."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake("hourly-gold")
-    aggregates.start_hourly_gold(
-        spark, data.paths.silver.live, lake.gold, lake.checkpoint("hourly_gold"), UNTIL_DRAINED
-    ).awaitTermination()
+    with state_sized_for(data.silver_live):
+        aggregates.start_hourly_gold(
+            spark, data.paths.silver.live, lake.gold, lake.checkpoint("gold"), UNTIL_DRAINED
+        ).awaitTermination()
     return gold_table(spark, lake.gold).read().select(*schemas.HOURLY.names)
 
 
@@ -82,9 +86,10 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lake("conditions")
     table = aggregates.conditions_table(spark, lake.report("conditions"))
-    aggregates.start_latest_conditions(
-        spark, data.topic, table.path, lake.checkpoint("conditions"), UNTIL_DRAINED
-    ).awaitTermination()
+    with state_sized_for(data.messages):
+        aggregates.start_latest_conditions(
+            spark, data.topic, table.path, lake.checkpoint("conditions"), UNTIL_DRAINED
+        ).awaitTermination()
     return table.read().select(*aggregates.CONDITIONS.names)
 
 
@@ -93,9 +98,10 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lake("message-quality")
     table = aggregates.message_quality_table(spark, lake.report("message_quality"))
-    aggregates.start_quality_monitor(
-        spark, data.paths.bronze, table.path, lake.checkpoint("monitor"), UNTIL_DRAINED
-    ).awaitTermination()
+    with state_sized_for(data.bronze):
+        aggregates.start_quality_monitor(
+            spark, data.paths.bronze, table.path, lake.checkpoint("monitor"), UNTIL_DRAINED
+        ).awaitTermination()
     return table.read().select(*aggregates.MESSAGE_QUALITY.names)
 
 
@@ -104,9 +110,10 @@ def stream_sliding_precipitation(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     lake = data.new_lake("precipitation")
     table = aggregates.precipitation_table(spark, lake.report("precipitation"))
-    aggregates.start_sliding_precipitation(
-        spark, data.paths.silver.live, table.path, lake.checkpoint("precipitation"), UNTIL_DRAINED
-    ).awaitTermination()
+    with state_sized_for(data.silver_live):
+        aggregates.start_sliding_precipitation(
+            spark, data.paths.silver.live, table.path, lake.checkpoint("windows"), UNTIL_DRAINED
+        ).awaitTermination()
     return table.read().select(*aggregates.PRECIPITATION_WINDOW.names)
 
 

@@ -1,17 +1,19 @@
 """Starting and awaiting streams whose batches are written by a function."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barolake.functions.times import micros
-from barolake.session import setting
+from barolake.session import SHUFFLE_PARTITIONS, estimated_bytes, setting
 
 DEFAULT_INTERVAL_SECONDS = 30
 # As an interval: process what is waiting now, and then stop.
 UNTIL_DRAINED = None
+_INPUT_BYTES_PER_STATE_PARTITION = 16 * 2**20
 
 # Writes one batch. The id is the same when a restarted stream repeats the batch.
 BatchWriter = Callable[[DataFrame, str], object]
@@ -24,6 +26,18 @@ def limit_lateness(rows: DataFrame, time: str, lateness: timedelta | None) -> Da
     return rows.withWatermark(time, f"{micros(lateness)} microseconds")
 
 
+def state_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Give streams that start in the block no more state partitions than reading ``rows`` needs.
+
+    Each partition writes files in every batch, and adaptive execution cannot merge them. The
+    number is fixed for good by the checkpoint, so this is for streams whose input will not grow.
+    """
+    spark = rows.sparkSession
+    needed = estimated_bytes(rows) // _INPUT_BYTES_PER_STATE_PARTITION
+    cores, configured = spark.sparkContext.defaultParallelism, spark.conf.get(SHUFFLE_PARTITIONS)
+    return setting(spark, SHUFFLE_PARTITIONS, str(min(max(needed, cores), int(configured))))
+
+
 def start_stream(
     rows: DataFrame,
     write: BatchWriter,

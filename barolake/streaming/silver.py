@@ -84,7 +84,7 @@ def start_silver(
         .select(*schemas.SILVER.names)
         .withColumns(dict(stamps or {}))
     )
-    silver = silver_table(spark, silver_path, events.schema.toNullable()).create()
+    silver = silver_table(spark, silver_path, events.schema.toNullable())
 
     def append(batch: DataFrame, write_id: str) -> None:
         if not silver.append(batch, write_id):
@@ -107,7 +107,7 @@ def start_lossless_silver(
     It keeps no state, and looks each batch's ids up in the stored dates that the batch touches.
     That suffices for events from ``start_ingest``, whose id fixes their date.
     """
-    silver = silver_table(spark, silver_path).create()
+    silver = silver_table(spark, silver_path)
 
     def append(batch: DataFrame, _write_id: str) -> None:
         silver.append_new(first_arrivals(batch, _PUBLICATION_ORDER), ["event_id"])

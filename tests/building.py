@@ -132,9 +132,11 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> Data
 
 
 def add_file(folder: str, schema: StructType, rows: Iterable[dict]) -> None:
-    """Deliver one more Parquet file to a folder, as an upstream job would."""
+    """Deliver one more Parquet file to a folder, whole, as an upstream job would."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(schema, rows), f"{folder}/{uuid.uuid4().hex}.parquet")
+    hidden = Path(folder, "_incoming")
+    pq.write_table(_arrow(schema, rows), hidden)
+    hidden.rename(hidden.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 def data_files(folder: str) -> set[Path]:

@@ -50,7 +50,7 @@ def empty_lake(tmp_path_factory) -> str:
     return write_lake(tmp_path_factory.mktemp("empty")).root
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def folder(request) -> str:
     """Each of the three lakes in turn."""
     return request.getfixturevalue(f"{request.param}_lake")

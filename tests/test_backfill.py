@@ -138,4 +138,5 @@ def test_gold_is_refreshed_by_a_rerun_after_a_stop_between_the_two_writes(spark,
     with stopped_before_move(into=lake.gold):
         run_backfill_to_gold(spark, *paths)
     assert rows_of(run_backfill_to_gold(spark, *paths)) == [("a", at("09:00"), "insert")]
-    assert rows_of(gold_table(spark, lake.gold).read(), "city", "avg_temperature_c") == [("a", 10.0)]
+    gold = gold_table(spark, lake.gold).read()
+    assert rows_of(gold, "city", "avg_temperature_c") == [("a", 10.0)]

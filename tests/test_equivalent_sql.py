@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is held to that statement, on three different lakes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barolake import schemas
@@ -7,25 +9,34 @@ from barolake.catalog import QUERIES
 from barolake.equivalent_sql import has_statement, statement
 from tests.comparing import assert_matches_sql, rows_of, rows_of_sql
 
-# Jobs that stamp rows with their clock: the stamp, and the statement of all other columns.
+# Jobs that stamp rows with their clock: the statement of all other columns, and the stamp.
 STAMPED = {
-    "bronze_job": ("ingested_at", "landed_messages"),
-    "bronze_catch_up": ("ingested_at", "missing_messages"),
-    "gold_job": ("updated_at", "gold_after_full_load"),
-    "gold_range_refresh": ("updated_at", "gold_after_range_load"),
-    "gold_database_publish": ("updated_at", "gold_after_full_load"),
+    "bronze_job": ("landed_messages", "ingested_at"),
+    "bronze_catch_up": ("missing_messages", "ingested_at"),
+    "gold_job": ("gold_after_full_load", "updated_at"),
+    "gold_range_refresh": ("gold_after_range_load", "updated_at"),
+    "gold_database_publish": ("gold_after_full_load", "updated_at"),
 }
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+def compare(spark, folder, name):
+    stated, *stamp = STAMPED.get(name, [name])
+    assert_matches_sql(QUERIES[name](spark, folder).drop(*stamp), folder, statement(stated))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """A small query leaves most cores idle, so the selected ones are compared side by side."""
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, spark, folder, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STAMPED)
-def test_job_matches_its_statement_but_for_the_clock(spark, folder, name):
-    stamp, stated = STAMPED[name]
-    assert_matches_sql(QUERIES[name](spark, folder).drop(stamp), folder, statement(stated))
+@pytest.mark.parametrize("name", [*STAMPED, *filter(has_statement, reversed(QUERIES))])
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 def test_silver_holds_one_whole_valid_message_per_id(spark, folder):

@@ -9,6 +9,7 @@ from barolake.functions.times import HOUR
 from barolake.plans.end_to_end import run_live_path
 from barolake.sources.lake import bronze_table, gold_table, silver_table
 from barolake.sources.topics import FolderTopic
+from barolake.streaming.aggregates import start_hourly_gold
 from barolake.streaming.bronze import start_bronze
 from barolake.streaming.ingest import start_ingest
 from barolake.streaming.replay import replay_by_hour
@@ -154,16 +155,26 @@ def test_copies_are_thinned_out_before_the_shuffle(spark):
     assert rows_of(thin_copies(rows), "city", "temperature_c") == [("a", 0.0), ("b", -1.0)]
 
 
-def test_a_running_stream_picks_up_new_files(spark, lake):
-    land(lake, "10:00")
-    stream = start_silver(spark, lake.bronze, lake.silver.live, lake.checkpoint("silver"), 0.1)
+def test_running_streams_may_start_before_their_input_exists(spark, lake):
+    topic, interval = FolderTopic(spark, lake.messages), 0.1
+    streams = [
+        start_bronze(spark, topic, lake.bronze, lake.checkpoint("bronze"), interval),
+        start_silver(spark, lake.bronze, lake.silver.live, lake.checkpoint("silver"), interval),
+        start_hourly_gold(spark, lake.silver.live, lake.gold, lake.checkpoint("gold"), interval),
+    ]
     try:
-        stream.processAllAvailable()
-        land(lake, "10:00", "10:15")
-        stream.processAllAvailable()
+        for clocks in (["10:00"], ["10:00", "10:15"]):
+            messages = [message(0, payload("a", at(clock))) for clock in clocks]
+            add_file(lake.messages, schemas.MESSAGE, messages)
+            # The first wait may end on a look for files that began before they were there.
+            for stream in streams:
+                stream.processAllAvailable()
+                stream.processAllAvailable()
     finally:
-        stream.stop()
-    assert silver_rows(spark, lake, "observed_at") == [(at("10:00"),), (at("10:15"),)]
+        for stream in streams:
+            stream.stop()
+    gold = gold_table(spark, lake.gold).read()
+    assert rows_of(gold, "hour_start", "records_count") == [(at("10:00"), 2)]
 
 
 def test_a_failing_stream_stops_the_streams_awaited_with_it(spark, lake):

@@ -72,7 +72,7 @@ def test_a_stopped_append_lands_once_when_repeated(spark, table, moves):
     added = [("e", 5, 1), ("f", 6, 3)]
     with stopped_before_move(into=table.path, after=moves):
         table.append(rows(spark, *added), "batch-1")
-    assert rows_of(table.read()) == (STORED + added if moves else STORED)
+    assert rows_of(table.read()) == STORED + added[: max(moves - 1, 0)]
     table.append(rows(spark, *added), "batch-1")
     assert rows_of(table.read()) == STORED + added
 
