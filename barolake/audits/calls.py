@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from barolake import schemas
 from barolake.functions.geo import has_position
 from barolake.functions.payloads import once
-from barolake.functions.times import HOUR, MINUTE, read_time, span_index
+from barolake.functions.times import HOUR, read_time, span_index
 from barolake.operators.archive import with_hourly_arrays
 from barolake.operators.events import current_conditions, succeeded
 from barolake.operators.joins import lookup
-from barolake.operators.sequences import runs
+from barolake.operators.sequences import EQUAL_ROWS, runs
 from barolake.session import spread
 
-_POLL_SLICE = 30 * MINUTE
-
 
 def location_audit(locations: DataFrame) -> DataFrame:
     """Every entry of the location list, with the first ``problem`` that it has, if any.
@@ -78,7 +76,7 @@ def poll_outages(responses: DataFrame, min_polls: int = 2) -> DataFrame:
         polls,
         key=["location_id"],
         point=["polled_at", "poll_id", "failed"],
-        width=_POLL_SLICE,
+        width=EQUAL_ROWS,
         continues=lambda earlier, _later: earlier["failed"],
         figures={
             "last_failed_at": (F.max, F.when(failed, polled_at)),

@@ -12,10 +12,7 @@ from barolake.operators.joins import lookup
 from barolake.operators.observations import HISTORY, LIVE, placeable
 from barolake.operators.proximity import city_sites, neighbourhoods
 from barolake.operators.rules import count_violations, violations
-from barolake.operators.sequences import neighbour_pairs, runs
-
-# Even a feed timed to the millisecond has only a few million instants in a slice this long.
-_READING_SLICE = HOUR
+from barolake.operators.sequences import EQUAL_ROWS, neighbour_pairs, runs
 
 
 def quality_by_city_day(silver: DataFrame) -> DataFrame:
@@ -84,7 +81,7 @@ def temperature_jumps(
         return _follows(earlier, later, within) & (F.abs(change(earlier, later)) > limit_c)
 
     point = ["observed_at", "temperature_c"]
-    jumps = neighbour_pairs(_one_per_instant(silver), ["city"], point, _READING_SLICE, is_jump)
+    jumps = neighbour_pairs(_one_per_instant(silver), ["city"], point, EQUAL_ROWS, is_jump)
     return jumps.select(
         "city",
         "later.observed_at",
@@ -108,7 +105,7 @@ def stuck_temperatures(
         _one_per_instant(silver),
         key=["city"],
         point=["observed_at", "temperature_c"],
-        width=_READING_SLICE,
+        width=EQUAL_ROWS,
         continues=is_unchanged,
         figures={"readings": (F.sum, F.lit(1))},
         keep=F.col("last.observed_at") >= F.col("first.observed_at") + at_least,

@@ -71,7 +71,12 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 @_command(
     "ingest",
-    *("locations", "url", "responses", "output", *_TOPIC, *_STREAM),
+    "locations",
+    "url",
+    "responses",
+    "output",
+    *_TOPIC,
+    *_STREAM,
     interval=ingest.POLL_INTERVAL_SECONDS,
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -133,13 +138,9 @@ def _backfill_to_gold(spark: SparkSession, args: Namespace) -> None:
 
 
 def _download(spark: SparkSession, args: Namespace) -> None:
-    if not args.url:
-        return
-    period = args.start_date, args.end_date
-    if None in period:
-        raise ValueError("fetching history needs --start-date and --end-date")
-    endpoint = Endpoint.archive(args.url)
-    backfill.download_history(spark, args.locations, endpoint, args.archive, *period)
+    if args.url:
+        endpoint, period = Endpoint.archive(args.url), (args.start_date, args.end_date)
+        backfill.download_history(spark, args.locations, endpoint, args.archive, *period)
 
 
 @_command("quality", *_SILVER)

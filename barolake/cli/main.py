@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from barolake.cli.commands import COMMANDS
-from barolake.cli.options import add_option, fill_defaults
+from barolake.cli.options import add_option, check_period_options, fill_defaults
 from barolake.plans.quality import QualityError
 from barolake.session import configure
 
@@ -33,6 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status: 1 if Silver fails the quality check, else 0."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    check_period_options(parser, args)
     fill_defaults(parser, args)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from operator import attrgetter
 
 from barolake.catalog import QUERIES
+from barolake.functions.times import check_period
 from barolake.operators.events import LATENESS_LIMIT
 from barolake.sources.lake import Lake
 from barolake.sources.table import ROWS_PER_FILE
@@ -78,6 +79,18 @@ def add_option(parser: ArgumentParser, name: str) -> None:
     parser.add_argument(f"--{name.replace('_', '-')}", **details)
 
 
+def check_period_options(parser: ArgumentParser, args: Namespace) -> None:
+    """End with a usage error if the period is reversed, or is open although it is to be fetched."""
+    if "start_date" not in args:
+        return
+    if getattr(args, "url", None) and not (args.start_date and args.end_date):
+        parser.error("fetching history needs --start-date and --end-date")
+    try:
+        check_period(args.start_date, args.end_date)
+    except ValueError as error:
+        parser.error(str(error))
+
+
 def fill_defaults(parser: ArgumentParser, args: Namespace) -> None:
     """Complete the parsed options, or end with a usage error if a folder cannot be told."""
     if getattr(args, "once", False):

@@ -16,6 +16,8 @@ from barolake.functions.times import micros, span_index, whole_spans
 SLICE, OWN = "_slice", "_own"
 # A good slice for hourly series: some 1,500 rows, of which few lie near a border.
 HOURLY_SLICE = timedelta(days=64)
+# As a width, for series of any density: slices with equally many rows, at the cost of a shuffle.
+EQUAL_ROWS = None
 
 # A test on two neighbouring rows, each given as a struct: the earlier one, then the later.
 PairTest = Callable[[Column, Column], Column]
@@ -46,8 +48,20 @@ def sliced_window(time: str, *key: Column | str) -> WindowSpec:
     return Window.partitionBy(*key, SLICE).orderBy(F.unix_micros(time))
 
 
+def _sliced_points(
+    rows: DataFrame, key: Sequence[str], point: Sequence[str], width: timedelta | None
+) -> DataFrame:
+    if width is EQUAL_ROWS:
+        return rows.repartitionByRange(*key, *point).withColumn(SLICE, F.spark_partition_id())
+    return rows.withColumn(SLICE, span_index(point[0], width))
+
+
 def neighbour_pairs(
-    rows: DataFrame, key: Sequence[str], point: Sequence[str], width: timedelta, keep: PairTest
+    rows: DataFrame,
+    key: Sequence[str],
+    point: Sequence[str],
+    width: timedelta | None,
+    keep: PairTest,
 ) -> DataFrame:
     """The consecutive rows of each key that pass ``keep``, as structs ``earlier`` and ``later``.
 
@@ -56,7 +70,8 @@ def neighbour_pairs(
     window = Window.partitionBy(*key, SLICE).orderBy("later")
     wanted = keep(F.col("earlier"), F.col("later"))
     return (
-        rows.select(*key, span_index(point[0], width).alias(SLICE), F.struct(*point).alias("later"))
+        _sliced_points(rows, key, point, width)
+        .select(*key, SLICE, F.struct(*point).alias("later"))
         .withColumns(
             {
                 "earlier": F.lag("later").over(window),
@@ -77,7 +92,7 @@ def runs(
     rows: DataFrame,
     key: Sequence[str],
     point: Sequence[str],
-    width: timedelta,
+    width: timedelta | None,
     continues: PairTest,
     figures: Mapping[str, Figure],
     keep: Column | None = None,
@@ -118,9 +133,9 @@ def runs(
             )
         )
 
-    single_rows = rows.select(
+    single_rows = _sliced_points(rows, key, point, width).select(
         *key,
-        span_index(point[0], width).alias(SLICE),
+        SLICE,
         F.struct(*point).alias("first"),
         F.struct(*point).alias("last"),
         F.lit(True).alias("open_before"),

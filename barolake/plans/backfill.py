@@ -79,7 +79,8 @@ def run_backfill(
     run_at = F.lit(datetime.now(UTC))
     for name, report in (("manifest", done.manifest), ("skipped", done.skipped)):
         report.withColumn("run_at", run_at).write.mode("append").parquet(f"{report_path}/{name}")
-    log.info("backfilled %s; see %s for rows written and calls skipped", history_path, report_path)
+    totals = latest.agg(F.zeroifnull(F.sum("hours")), F.count("*")).first()
+    log.info("wrote %d rows for %d city days; the reports are in %s", *totals, report_path)
     return done
 
 

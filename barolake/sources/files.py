@@ -29,9 +29,9 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path())
 
-    def holds(self, name: str) -> bool:
-        """Whether this is a folder with such an entry. HDFS refuses to look beneath a file."""
-        return self.is_folder() and (self / name).exists()
+    def holds(self, pattern: str) -> bool:
+        """Whether this is a folder with a matching entry. HDFS refuses to look beneath a file."""
+        return self.is_folder() and bool(self._system.globStatus((self / pattern)._path()))
 
     def names(self) -> list[str]:
         """The sorted names in this folder, but for those that Spark hides; none if it is absent."""

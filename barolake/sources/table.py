@@ -169,6 +169,9 @@ class Table:
         return write_id is not None and (done / f"{mode}-{write_id}").exists()
 
     def _draft(self, rows: DataFrame, partitions: Collection[str] = ()) -> Self:
+        if self.partition_by and self._root().holds("*.parquet"):
+            # Once there are partition folders, Spark no longer reads the files beside them.
+            raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
         draft = self._at(f"_writes/drafts/{uuid.uuid4().hex}")
         draft._save(rows)
         for partition in partitions:

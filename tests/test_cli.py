@@ -122,7 +122,15 @@ def test_a_command_writes_to_the_folder_it_is_given(spark, root, tmp_path, line,
     assert spark.read.schema("city string").parquet(f"{tmp_path}/table").count() == rows
 
 
-def test_a_folder_must_be_given_or_follow_from_the_lake(capsys):
-    with pytest.raises(SystemExit):
-        main(["gold", "--silver", "one", "--history", "two"])
-    assert "gold needs --gold or --lake" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("gold --silver one --history two", "gold needs --gold or --lake"),
+        ("gold --lake one --start-date 2026-09-02 --end-date 2026-09-01", "before the start date"),
+        ("backfill --lake one --url https://weather.invalid", "needs --start-date and --end-date"),
+    ],
+)
+def test_wrong_usage_is_refused_before_any_work(capsys, line, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        main(line.split())
+    assert complaint in capsys.readouterr().err

@@ -10,13 +10,13 @@ from barolake import schemas
 from barolake.functions.times import DAY, HOUR, MINUTE, micros
 from barolake.operators import sequences
 from barolake.reports.series import temperature_smoothing
+from barolake.session import configure
 from tests.building import at, frame, gold_hour
 from tests.comparing import assert_same_rows, rows_of
 
 POINT = schemas.schema_of(key=schemas.TEXT, time=schemas.INSTANT, value=schemas.INT)
 KEYS = ("a", "b", None)
-
-pytestmark = pytest.mark.parametrize("width", [MINUTE, 7 * MINUTE, HOUR, 100 * DAY], ids=str)
+SPANS = [MINUTE, 7 * MINUTE, HOUR, 100 * DAY]
 
 
 def series(key):
@@ -30,10 +30,14 @@ def series(key):
 
 @pytest.fixture(scope="module")
 def points(spark):
+    """In a session that merges no partitions, so that even these few rows make several slices."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [{"key": key, "time": t, "value": value} for key in KEYS for t, value in series(key)]
-    return frame(spark, POINT, rows)
+    return frame(session, POINT, rows)
 
 
+@pytest.mark.parametrize("width", [*SPANS, sequences.EQUAL_ROWS], ids=str)
 def test_neighbour_pairs(points, width):
     pairs = sequences.neighbour_pairs(
         points, ["key"], ["time", "value"], width, lambda a, b: a["value"] != b["value"]
@@ -42,6 +46,7 @@ def test_neighbour_pairs(points, width):
     assert_same_rows(rows_of(pairs, "key", "earlier.*", "later.*"), expected)
 
 
+@pytest.mark.parametrize("width", [*SPANS, sequences.EQUAL_ROWS], ids=str)
 def test_runs(points, width):
     found = sequences.runs(
         points,
@@ -63,6 +68,7 @@ def test_runs(points, width):
     assert_same_rows(rows_of(found, "key", "first.time", "last.time", "length"), expected)
 
 
+@pytest.mark.parametrize("width", SPANS, ids=str)
 def test_a_window_over_overlapping_slices(points, width):
     back, ahead = 45 * MINUTE, 2 * MINUTE
     around = sequences.sliced_window("time", "key").rangeBetween(-micros(back), micros(ahead))
@@ -76,6 +82,7 @@ def test_a_window_over_overlapping_slices(points, width):
     assert_same_rows(rows_of(totals, "key", "time", "total"), expected)
 
 
+@pytest.mark.parametrize("width", SPANS, ids=str)
 def test_greatest_before(points, width):
     rising = points.withColumn("value", F.col("value") * 20 + F.unix_seconds("time") / 60)
     values = rows_of(rising, "time", "value")
@@ -86,13 +93,14 @@ def test_greatest_before(points, width):
     assert dict(rows_of(sequences.greatest_before(rising, "time", "value", width))) == expected
 
 
-def test_smoothing_follows_its_recurrence_for_any_half_life(spark, width):
+@pytest.mark.parametrize("half_life", SPANS, ids=str)
+def test_smoothing_follows_its_recurrence(spark, half_life):
     dice, time, smoothed, hours, expected = Random(1), at("00:00"), None, [], []
     for _ in range(2000):
         step, temperature = dice.choice([1] * 50 + [5, 900]) * HOUR, dice.uniform(-30, 40)
-        time, kept = time + step, 0.5 ** (step / width)
+        time, kept = time + step, 0.5 ** (step / half_life)
         smoothed = temperature if smoothed is None else kept * smoothed + (1 - kept) * temperature
         hours.append(gold_hour("a", time, temperature))
         expected.append((time, smoothed))
-    curve = temperature_smoothing(frame(spark, schemas.GOLD, hours), half_life=width)
+    curve = temperature_smoothing(frame(spark, schemas.GOLD, hours), half_life)
     assert_same_rows(rows_of(curve, "hour_start", "smoothed_c"), expected)

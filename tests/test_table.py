@@ -38,6 +38,14 @@ def test_a_folder_that_a_file_sink_shares_with_other_writers_is_read_whole(spark
     assert rows_of(shared.read()) == [*STORED, ("e", 5, 1)]
 
 
+def test_partitions_are_not_written_beside_unpartitioned_files(spark, tmp_path):
+    rows(spark, *STORED).write.parquet(f"{tmp_path}/flat")
+    flat = Table(spark, f"{tmp_path}/flat", SCHEMA, "part")
+    with pytest.raises(ValueError, match="not partitioned by part"):
+        flat.append(rows(spark, ("e", 5, 1)))
+    assert rows_of(flat.read()) == STORED
+
+
 def test_a_write_id_is_appended_once(spark, table):
     assert table.append(rows(spark, ("e", 5, 1)), "batch-1")
     assert not table.append(rows(spark, ("e", 5, 1)), "batch-1")
