@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barolake import schemas
+from barolake.frames import spread
 from barolake.functions.geo import has_position
 from barolake.functions.payloads import once
 from barolake.functions.times import HOUR, read_time, span_index
@@ -13,7 +14,6 @@ from barolake.operators.archive import with_hourly_arrays
 from barolake.operators.events import current_conditions, succeeded
 from barolake.operators.joins import lookup
 from barolake.operators.sequences import EQUAL_ROWS, runs
-from barolake.session import spread
 
 
 def location_audit(locations: DataFrame) -> DataFrame:

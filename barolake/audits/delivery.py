@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barolake.frames import blank_row, materialize
 from barolake.functions.times import (
     HOUR,
     MILLISECOND,
@@ -19,7 +20,6 @@ from barolake.functions.times import (
 from barolake.operators.events import LATENESS_LIMIT, parse_events, valid_events
 from barolake.operators.joins import lookup
 from barolake.operators.sequences import greatest_before
-from barolake.session import blank_row, materialize
 
 _PARTITION = ["kafka_topic", "kafka_partition"]
 # The quantile sketch's rank error is at most the number of rows divided by this.

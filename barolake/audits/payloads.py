@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from barolake import schemas
+from barolake.frames import materialize, spread
 from barolake.functions.payloads import event_id, once, parse_json
 from barolake.operators.events import ARRIVAL_ORDER, valid_events
 from barolake.operators.joins import lookup
-from barolake.session import materialize, spread
 
 
 def payload_schema_drift(bronze: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ _STREAM = ("checkpoint", "interval", "once")
 _TOPIC = ("broker", "topic")
 _SILVER = ("silver", "history")
 _PERIOD = ("start_date", "end_date")
+_SERVICE = ("locations", "url", "tasks")
 
 Run = Callable[[SparkSession, Namespace], None]
 
@@ -71,8 +72,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 @_command(
     "ingest",
-    "locations",
-    "url",
+    *_SERVICE,
     "responses",
     "output",
     *_TOPIC,
@@ -83,7 +83,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Poll the current weather of every location, and publish it as events."""
     streams = []
     if args.url:
-        locations, endpoint = load_locations(spark, args.locations), Endpoint.live(args.url)
+        locations = load_locations(spark, args.locations)
+        endpoint = Endpoint.live(args.url, tasks=args.tasks)
         checkpoint = f"{args.checkpoint}-polling"
         streams.append(
             ingest.start_polling(locations, endpoint, args.responses, checkpoint, args.interval)
@@ -119,7 +120,7 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@_command("backfill", *_PERIOD, "locations", "url", "archive", "history", "output")
+@_command("backfill", *_PERIOD, *_SERVICE, "archive", "history", "output")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a period of history from the archive into Silver, replacing earlier loads of it."""
     _download(spark, args)
@@ -127,7 +128,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill.run_backfill(spark, args.locations, args.archive, args.history, args.output, *period)
 
 
-@_command("backfill-to-gold", *_PERIOD, "locations", "url", "archive", *_SILVER, "gold", "output")
+@_command("backfill-to-gold", *_PERIOD, *_SERVICE, "archive", *_SILVER, "gold", "output")
 def _backfill_to_gold(spark: SparkSession, args: Namespace) -> None:
     """Backfill, and recompute in Gold only the city days that were replaced."""
     _download(spark, args)
@@ -139,7 +140,8 @@ def _backfill_to_gold(spark: SparkSession, args: Namespace) -> None:
 
 def _download(spark: SparkSession, args: Namespace) -> None:
     if args.url:
-        endpoint, period = Endpoint.archive(args.url), (args.start_date, args.end_date)
+        endpoint = Endpoint.archive(args.url, tasks=args.tasks)
+        period = args.start_date, args.end_date
         backfill.download_history(spark, args.locations, endpoint, args.archive, *period)
 
 
@@ -167,7 +169,7 @@ def _gold_validated(spark: SparkSession, args: Namespace) -> None:
     gold.run_validated_gold(spark, _silver_folders(args), args.gold, args.output)
 
 
-@_command("publish", *_SILVER, "database", *_PERIOD)
+@_command("publish", *_SILVER, "database", "tasks", *_PERIOD)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Roll Silver up into the SQL serving table, in one transaction.
 
@@ -178,7 +180,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
         for name, variable in _DATABASE_VARIABLES.items()
         if variable in os.environ
     }
-    database = ServingDatabase(spark, args.database, properties)
+    database = ServingDatabase(spark, args.database, properties, connections=args.tasks)
     gold.publish_gold(spark, _silver_folders(args), database, args.start_date, args.end_date)
 
 

@@ -46,6 +46,7 @@ _OWN_FOLDERS = {
 _SETTINGS = {
     "topic": {"default": DEFAULT_TOPIC, "help": "name of the topic (%(default)s)"},
     "url": {"help": "address of the weather endpoint; without it, only recorded calls are used"},
+    "tasks": {"type": int, "default": 8, "help": "tasks that connect at once (%(default)s)"},
     "interval": {
         "type": float,
         "default": DEFAULT_INTERVAL_SECONDS,

@@ -1,14 +1,15 @@
 """Grouping cities with similar weather, by k-means on their long-run means."""
 
 import logging
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barolake.frames import materialize
 from barolake.functions.measures import is_finite, is_valid_temperature, settled
 from barolake.models.training import as_features
-from barolake.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +55,6 @@ def cluster_cities(gold: DataFrame, centres_path: str, k: int = 4, seed: int = 1
 
 
 def _standardised(trait: str, mean: float | None, spread: float | None) -> Column:
-    if not spread or spread <= _NOISE * abs(mean):
+    if spread is None or not _NOISE * abs(mean) < spread < math.inf:
         return F.lit(0.0)
     return settled((F.col(trait) - mean) / spread)

@@ -6,6 +6,7 @@ Mahalanobis distance from the nearest regime, over the measures that it has.
 """
 
 from collections.abc import Callable
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -77,14 +78,12 @@ def _fit_regimes(silver: DataFrame) -> DataFrame:
         name: F.when(F.col(name).between(*_POSSIBLE[name]), value)
         for name, value in zip(names, _values(), strict=True)
     }
-    pairs = [(a, b) for place, a in enumerate(names) for b in names[place:]]
-    rows = F.count("*")
-    means = {name: F.sum(name) / rows for name in names}
-    covariances = [F.sum(F.col(a) * F.col(b)) / rows - means[a] * means[b] for a, b in pairs]
+    pairs = combinations_with_replacement(names, 2)
+    covariance = "sum({0} * {1}) / count(*) - sum({0}) / count(*) * sum({1}) / count(*)"
     fit = F.struct(
-        rows.alias("observations"),
-        F.array(*means.values()).alias("mean"),
-        F.array(*covariances).alias("covariance"),
+        F.count("*").alias("observations"),
+        F.array(*[F.sum(name) / F.count("*") for name in names]).alias("mean"),
+        F.array(*[F.expr(covariance.format(*pair)) for pair in pairs]).alias("covariance"),
     )
     return (
         silver.withColumns({"regime": F.coalesce(*wet, F.lit("dry")), **possible})

@@ -4,8 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barolake.frames import materialize
 from barolake.models import clusters, faults, felt_temperature, rain, temperature
-from barolake.session import materialize, new_workspace
+from barolake.session import new_workspace
 from barolake.sources.dataset import Dataset
 
 _CUTOFF = datetime(2026, 9, 1, tzinfo=UTC)

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barolake.frames import materialize
 from barolake.functions.measures import clamp, finite
 from barolake.functions.times import HOUR, micros
 from barolake.models.training import (
@@ -18,7 +19,6 @@ from barolake.models.training import (
     with_prior,
 )
 from barolake.operators.sequences import HOURLY_SLICE, OWN, overlapping_slices, sliced_window
-from barolake.session import materialize
 
 
 def rain_examples(gold: DataFrame) -> DataFrame:

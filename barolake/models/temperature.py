@@ -11,12 +11,12 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barolake.frames import materialize
 from barolake.functions.times import DAY, HOUR, micros, time_of_day
 from barolake.models.training import Errors, as_features, fit_least_squares, report_errors
 from barolake.operators.joins import lookup
 from barolake.operators.sequences import HOURLY_SLICE, OWN, overlapping_slices, sliced_window
 from barolake.reports.series import hourly_temperatures
-from barolake.session import materialize
 
 LEAD = 3 * HOUR
 _USUAL_OVER = 10 * DAY

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from barolake import schemas
+from barolake.frames import blank_row, spread
 from barolake.functions.payloads import UNREAD, event_id, once, parse_json
 from barolake.functions.times import in_period, read_time
 from barolake.operators.events import attach_locations, succeeded, with_observation_date
-from barolake.session import blank_row, spread
 
 CITY_DAY = ("city", "observation_date")
 

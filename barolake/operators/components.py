@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake import schemas
+from barolake.frames import materialize
 from barolake.operators.joins import lookup
-from barolake.session import materialize, ship_with_tasks
+from barolake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barolake import schemas
+from barolake.frames import spread
 from barolake.functions.payloads import event_id, is_json_object, once, parse_json
 from barolake.functions.times import read_time, write_time
 from barolake.operators.joins import lookup
-from barolake.session import spread
 
 REQUIRED_FIELDS = ("event_id", "city", "observed_at")
 ALL_FIELDS = tuple(schemas.EVENT.names)

@@ -5,10 +5,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barolake.frames import materialize
 from barolake.functions import geo
 from barolake.functions.measures import clamp, settled
 from barolake.operators.joins import lookup
-from barolake.session import materialize
 
 # Added to every search radius. It is far above rounding error and the precision at which
 # distances tie, so a place exactly at the limit is still found.

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake import schemas
+from barolake.frames import materialize
 from barolake.functions.times import check_period, in_period
 from barolake.operators import archive
 from barolake.operators.joins import lookup
 from barolake.operators.observations import HISTORY
-from barolake.session import materialize
 from barolake.sources.endpoints import Endpoint, fetch_archive
 from barolake.sources.lake import sourced_table
 from barolake.sources.locations import load_locations

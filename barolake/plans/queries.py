@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barolake import schemas
+from barolake.frames import materialize
 from barolake.operators import archive, rules
 from barolake.plans import backfill, bronze_upkeep, end_to_end, gold, silver_upkeep
-from barolake.session import materialize
 from barolake.sources.database import embedded_database
 from barolake.sources.dataset import Dataset
 from barolake.sources.lake import (

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake import schemas
+from barolake.frames import materialize
 from barolake.operators.events import first_arrivals
 from barolake.operators.observations import one_per_event
-from barolake.session import materialize
 from barolake.sources.lake import SilverFolders, bronze_table, silver_table, sourced_table
 from barolake.sources.table import ROWS_PER_FILE, Table
 

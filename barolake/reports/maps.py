@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barolake.frames import materialize
 from barolake.functions import geo
 from barolake.functions.measures import finite, is_positive, valid_temperature
 from barolake.functions.times import HOUR, micros, micros_between, span_index
@@ -12,7 +13,6 @@ from barolake.operators.components import connected_components
 from barolake.operators.joins import lookup
 from barolake.operators.proximity import city_sites, with_cells_near
 from barolake.reports.dashboards import by_city_day
-from barolake.session import materialize
 
 
 def grid_daily_weather(gold: DataFrame, locations: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barolake.session import cached, no_rows, spread
+from barolake.frames import cached, no_rows, spread
 from barolake.sources.files import StoragePath
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barolake import schemas
+from barolake.frames import materialize
 from barolake.functions.measures import is_valid_temperature, valid_temperature
 from barolake.operators.events import with_observation_date
 from barolake.operators.joins import lookup
 from barolake.operators.observations import placeable
-from barolake.session import materialize
 from barolake.sources.lake import silver_table
 from barolake.sources.table import Table
 from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream

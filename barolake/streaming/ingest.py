@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barolake import schemas
+from barolake.frames import cached
 from barolake.operators.events import build_events, encode_messages
-from barolake.session import cached
 from barolake.sources.endpoints import Endpoint, poll_current
 from barolake.sources.locations import load_locations
 from barolake.sources.table import Table

@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barolake.frames import estimated_bytes
 from barolake.functions.times import micros
-from barolake.session import SHUFFLE_PARTITIONS, estimated_bytes, setting
+from barolake.session import SHUFFLE_PARTITIONS, setting
 
 DEFAULT_INTERVAL_SECONDS = 30
 # As an interval: process what is waiting now, and then stop.

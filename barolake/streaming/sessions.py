@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barolake import schemas
+from barolake.frames import cached
 from barolake.functions.times import span_index
-from barolake.session import cached
 from barolake.sources.lake import bronze_table
 from barolake.sources.table import Table
 from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream

@@ -22,7 +22,7 @@ class OfflineEndpoint:
     """Gives endpoints that answer from memory."""
 
     @staticmethod
-    def live(url):
+    def live(url, **settings):
         def answer(request, _timeout_seconds):
             hours = [f"{TODAY}T09:00", f"{TODAY}T10:00"]
             sections = {
@@ -32,7 +32,7 @@ class OfflineEndpoint:
             asked = parse_qs(urlsplit(request["url"]).query)
             return 200, json.dumps({name: sections[name] for name in sections if name in asked})
 
-        return Endpoint.live(url, transport=answer)
+        return Endpoint.live(url, transport=answer, **settings)
 
     archive = live
 

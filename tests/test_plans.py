@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.catalog import QUERIES
+from barolake.frames import spread
 from barolake.operators.joins import lookup
 from barolake.plans.gold import run_gold
-from barolake.session import configure, spread
+from barolake.session import configure
 from barolake.sources.lake import silver_table
 from tests.building import TODAY, at, data_files, frame, observation
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barolake import schemas
-from barolake.session import SHARED_FOLDER, configure, materialize, shared_folder
+from barolake.frames import materialize
+from barolake.session import SHARED_FOLDER, configure, shared_folder
 from barolake.sources.dataset import Dataset
 from barolake.sources.locations import load_locations
 from barolake.sources.topics import FolderTopic, from_kafka_records, open_topic
