@@ -7,6 +7,7 @@ import pytest
 from barolake import schemas
 from barolake.functions.times import HOUR
 from barolake.plans.end_to_end import run_live_path
+from barolake.plans.gold import run_gold
 from barolake.sources.lake import bronze_table, gold_table, silver_table
 from barolake.sources.topics import FolderTopic
 from barolake.streaming.aggregates import start_hourly_gold
@@ -149,6 +150,23 @@ def test_an_id_that_is_reused_hours_later_is_written_once(spark, lake):
     assert (written[at("10:00")], written[at("15:00")]) == ("reused", "late, then timely")
 
 
+def test_hostile_payloads_stop_neither_silver_nor_gold(spark, lake):
+    # These payloads are made up for the test.
+    valid = [
+        payload("a", "0000-01-01T00:00:00+14:00"),
+        payload("a", "9999-12-31T23:59:59-14:00"),
+        payload("\x00/..", at("10:00"), event_id="\ud83c", temperature_c=10**400),
+        payload("a", at("10:00"), display_name="x" * 10**6),
+        payload("b", at("10:00"), collected_at="2026-09-02T10:00:00+99:00"),
+    ]
+    too_deep = '{"a":' * 5000 + "1" + "}" * 5000
+    add_file(lake.bronze, schemas.BRONZE, [landed(0, text) for text in [*valid, too_deep, "}"]])
+    run_silver(spark, lake)
+    for _ in range(2):
+        assert run_gold(spark, lake.silver, lake.gold).rows_upserted == len(valid)
+    assert gold_table(spark, lake.gold).read().count() == len(valid)
+
+
 def test_copies_are_thinned_out_before_the_shuffle(spark):
     copies = [observation("a", at("10:00"), float(number)) for number in range(3000)]
     rows = frame(spark, schemas.SILVER, [*copies, observation("b", at("10:00"), -1.0)]).coalesce(1)
