@@ -107,7 +107,7 @@ def message_lateness(bronze: DataFrame) -> DataFrame:
     arrivals = materialize(
         valid_events(bronze, fields=()).select("city", "event_id", "observed_at", "ingested_at")
     )
-    fronts = greatest_before(arrivals, "ingested_at", "observed_at", HOUR)
+    fronts = materialize(greatest_before(arrivals, "ingested_at", "observed_at", HOUR))
     lateness = F.greatest(micros_between("observed_at", "greatest"), F.lit(0))
     compared = lookup(arrivals, fronts, ["ingested_at"])
     return compared.select("city", "event_id", lateness.alias("lateness"))

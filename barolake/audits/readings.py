@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barolake import schemas
+from barolake.frames import materialize
 from barolake.functions.measures import finite, is_valid_temperature, settled
 from barolake.functions.times import HOUR
 from barolake.operators.joins import lookup
@@ -132,7 +133,7 @@ def neighbour_temperature_check(
     follows from the three values in the middle, so the cities that share it need no other sort.
     """
     hours = gold.where(is_valid_temperature("avg_temperature_c"))
-    members = neighbourhoods(city_sites(locations), radius_km)
+    members = materialize(neighbourhoods(city_sites(locations), radius_km))
     temperature, size = F.col("avg_temperature_c"), F.col("size")
     in_order = Window.partitionBy("neighbourhood", "hour_start").orderBy(temperature)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -13,7 +13,10 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Spark then also knows their size, so it need not shuffle a large table to join few such rows.
+    """
     path = new_workspace(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

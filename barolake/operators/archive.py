@@ -109,11 +109,12 @@ def history_rows(responses: DataFrame, locations: DataFrame, latest: DataFrame)
     """The Silver rows of the city days in ``latest``, each from the response that won it.
 
     Locations are attached to the winners first, so the large bodies take part in a single join.
+    It is told to sort: bodies compress so well that Spark would otherwise broadcast them.
     """
     won = latest.groupBy("request_id", "location_id").agg(
         F.collect_list("observation_date").alias("dates_won")
     )
-    bodies = spread(responses.select("request_id", "collected_at", "http_status", "body"))
+    bodies = responses.select("request_id", "collected_at", "http_status", "body").hint("merge")
     return (
         _hours(bodies.join(attach_locations(won, locations), "request_id"))
         .where(F.array_contains("dates_won", F.col("observation_date")))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.catalog import QUERIES
-from barolake.frames import spread
+from barolake.frames import materialize, spread
+from barolake.operators import archive
 from barolake.operators.joins import lookup
 from barolake.plans.gold import run_gold
 from barolake.session import configure
+from barolake.sources.dataset import Dataset
 from barolake.sources.lake import silver_table
 from tests.building import TODAY, at, data_files, frame, observation
 
@@ -63,6 +65,14 @@ def test_a_payload_is_parsed_once(spark, sample_lake, plan_of, name):
     assert plan_of(QUERIES[name](spark, sample_lake)).count("from_json(") == 1
 
 
+def test_archive_bodies_are_not_broadcast(spark, sample_lake, plan_of):
+    data = Dataset(spark, sample_lake)
+    calls, locations = data.archive_responses, data.locations
+    latest = materialize(archive.latest_days(archive.response_days(calls, locations)))
+    plan = plan_of(archive.history_rows(calls, locations, latest))
+    assert not re.search(r"BroadcastExchange\nInput .*body", plan)
+
+
 def test_a_load_of_a_period_opens_no_file_of_another_date(spark, lake):
     days = [observation("a", at("10:00", day)) for day in (0, 1)]
     silver_table(spark, lake.silver.live).append(frame(spark, schemas.SILVER, days))
