@@ -3,25 +3,41 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barolake.session import new_workspace
+from barolake.session import new_workspace, setting
 
 _ROW_GROUP_BYTES = 128 * 2**20
+_BROADCAST_BYTES = 16 * 2**20
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Spark then also knows their size, so it need not shuffle a large table to join few such rows.
+    Nothing reads the shuffles that led to them again, so their disk space is released at once.
     """
     path = new_workspace(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark stored ``rows`` for broadcast if they take at most 16 MiB, at ``row_bytes`` each.
+
+    This spares shuffling a wide table to join it with a narrow one. The size is counted, since a
+    file's size says little about it. Larger tables are shuffled, as are all if broadcasts are off.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows
+    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(rows) if size <= _BROADCAST_BYTES else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size of ``rows``, which for a stored table is that of its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

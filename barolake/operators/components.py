@@ -69,12 +69,12 @@ def _lead_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers[by_draw] = nodes.indices.to_numpy()
         node_draws = np.empty(len(nodes.dictionary), dtype=np.int64)
         node_draws[numbers] = draws.to_numpy()
-        lowest = _lowest_connected(*np.split(numbers, 2), len(nodes.dictionary))
+        lowest = lowest_connected(*np.split(numbers, 2), len(nodes.dictionary))
         columns = [nodes.dictionary, nodes.dictionary.take(lowest), pa.array(node_draws[lowest])]
         yield pa.record_batch(columns, names=["node", "leader", "draw"])
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """For each node number, the lowest number in its component, by hooking and pointer jumping."""
     root = np.arange(nodes)
     while (root[a] != root[b]).any():

@@ -24,6 +24,7 @@ REQUIRED_SETTINGS = {
 # Timestamps stored as microseconds carry min/max statistics, so time filters skip row groups.
 # RocksDB keeps streaming state on disk, and its changelog keeps each batch's checkpoint small.
 # A megabyte of shuffle data can be hundreds of files to write, so it may take several tasks.
+# Arrow batches are bounded in bytes, so that wide rows do not swell the Python workers.
 PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,6 +32,7 @@ PREFERRED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -75,7 +77,7 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:

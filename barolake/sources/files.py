@@ -23,6 +23,10 @@ class StoragePath:
         child._location = f"{self._location}/{name}"
         return child
 
+    def qualified(self) -> str:
+        """The location with its scheme and host, which means the same on every machine."""
+        return self._system.makeQualified(self._path()).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path())
 
