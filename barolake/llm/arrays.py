@@ -60,6 +60,11 @@ class Ragged:
         lengths = self.offsets[rows + 1] - starts
         return self.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def heads(self, count: int) -> Self:
+        """The first ``count`` values of each row, or all of a shorter one."""
+        lengths = np.minimum(self.lengths, count)
+        return self.of_lengths(self.values[ranges(self.offsets[:-1], lengths)], lengths)
+
     def sums(self, amounts: np.ndarray, dtype: type = np.float64) -> np.ndarray:
         """Per row, the sum of ``amounts``, which has one entry for each value."""
         sums, filled = np.zeros(len(self), dtype), self.lengths > 0

@@ -69,6 +69,7 @@ _REST_OF_TAG = {
 _TOKEN = re.compile(rf"{_STRING}|\w+|[=!<>]=|//|\S", re.DOTALL | re.ASCII)
 _ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "\\": "\\", "'": "'", '"': '"'}
 _NAMED_VALUES = {"true": True, "false": False, "none": None}
+_KEYWORDS = ("and", "or", "not", "in", "is", "if", "else")
 # Operators from the loosest to the tightest.
 _LEVELS = (
     ("or",),
@@ -172,7 +173,7 @@ class _Tag:
             raise self._error("the end of the tag")
 
     def name(self) -> str:
-        if not (self._tokens and self._tokens[0].isidentifier()):
+        if not (self._tokens and self._tokens[0].isidentifier()) or self._tokens[0] in _KEYWORDS:
             raise self._error("a name")
         return self._tokens.popleft()
 

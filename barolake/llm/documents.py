@@ -1,10 +1,13 @@
 """What the operators share in handling tables of documents."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STANDARD_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -15,6 +18,12 @@ def scratch_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step and drop the columns that it added. It does not see extra columns."""
+    names = [name if name in _STANDARD_COLUMNS else scratch_name("extra") for name in docs.columns]
+    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def pieces_needed(rows: DataFrame, weight: Column, limit: int) -> int:
     """Into how many pieces, one at least, ``rows`` must be dealt to weigh ``limit`` on average."""
     total = rows.agg(F.sum(weight)).first()[0] or 1

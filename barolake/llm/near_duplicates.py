@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.frames import broadcast_if_small, materialize
-from barolake.llm.arrays import Ragged, changes, mix, ranges, runs, text_batches
+from barolake.llm.arrays import Ragged, changes, mix, runs, text_batches
 from barolake.llm.documents import ids_and_texts, scratch_name
 from barolake.llm.linking import PairTest, spanning_links
 from barolake.llm.words import as_sets, shingle_hashes, word_hashes
@@ -177,16 +177,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
                 "n_shingles": sets.lengths,
                 "set_hash": sets.sums(sets.values, np.int64),
                 "set_check": sets.sums(mix(sets.values.view(np.uint64)).view(np.int64), np.int64),
-                "sketch": _smallest(sets, similarity.sketch_size).to_lists(),
+                "sketch": sets.heads(similarity.sketch_size).to_lists(),
             }
         )
 
 
-def _smallest(sets: Ragged, k: int) -> Ragged:
-    lengths = np.minimum(sets.lengths, k)
-    return Ragged.of_lengths(sets.values[ranges(sets.offsets[:-1], lengths)], lengths)
-
-
 def _inverted_lists(distinct: DataFrame, run_length: int) -> DataFrame:
     """The members of the lists that have several. Of lists with the same members, one is enough."""
     size = F.size("sketch")
@@ -243,7 +238,7 @@ def _sketch_filter(sketches: Ragged, sizes: np.ndarray, similarity: Similarity)
 def _exact_test(sets: Ragged, similarity: Similarity) -> PairTest:
     """Passes the pairs that pass the sketch filter and whose full sets are similar."""
     sizes = sets.lengths
-    likely = _sketch_filter(_smallest(sets, similarity.sketch_size), sizes, similarity)
+    likely = _sketch_filter(sets.heads(similarity.sketch_size), sizes, similarity)
     shingles = pa.array(sets.values).dictionary_encode()
     numbered = Ragged(shingles.indices.to_numpy(), sets.offsets)
     held = np.zeros(len(shingles.dictionary), bool)

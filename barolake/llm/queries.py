@@ -18,6 +18,7 @@ from barolake.llm.corpus import Corpus, default_vocabulary
 from barolake.llm.near_duplicates import Similarity, near_duplicate_classes
 from barolake.llm.pseudo_likelihood import score_documents, train_masked_model
 from barolake.llm.repeats.removal import remove_repeats
+from barolake.llm.toxicity import held_out, score_toxicity, train_toxicity_model
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +72,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was kept from the model."""
+    corpus = Corpus(spark, folder)
+    model = train_toxicity_model(corpus.documents, corpus.labels.where(~held_out()))
+    return score_toxicity(corpus.documents, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("is_toxic").cast("int").alias("predicted"),
+    )
+
+
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a masked language model trained on all of them."""
     docs = Corpus(spark, folder).documents.select("doc_id", "text")

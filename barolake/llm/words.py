@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from barolake.llm.arrays import Ragged, changes, eight_bytes, mix, ranges
+from barolake.llm.arrays import Ragged, changes, eight_bytes, mix, offsets_of, ranges
 
 WHITE_SPACE = string.whitespace
 PUNCTUATION = string.punctuation
@@ -20,6 +20,25 @@ def word_hashes(texts: pa.Array, separators: str = WHITE_SPACE, marks: str = "")
 
     ``separators`` end a word, and each of the ``marks`` is a word by itself. Both are ASCII.
     """
+    data, starts, lengths = _locate_words(texts, separators, marks)
+    return Ragged(_hash_pieces(data, starts.values, lengths), starts.offsets)
+
+
+def stem_and_word_hashes(texts: pa.Array, stem_bytes: int) -> Ragged:
+    """Each word's first bytes, then the whole word if it is longer. Punctuation separates."""
+    data, starts, lengths = _locate_words(texts, WHITE_SPACE + PUNCTUATION, marks="")
+    longer = lengths > stem_bytes
+    places = offsets_of(1 + longer)
+    hashes = np.empty(places[-1], np.uint64)
+    hashes[places[:-1]] = _hash_pieces(data, starts.values, np.minimum(lengths, stem_bytes))
+    hashes[places[:-1][longer] + 1] = _hash_pieces(data, starts.values[longer], lengths[longer])
+    return Ragged(hashes, places[starts.offsets])
+
+
+def _locate_words(
+    texts: pa.Array, separators: str, marks: str
+) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """All bytes in lower case, where each text's words start in them, and how long those are."""
     raw = Ragged.of_bytes(texts)
     folding = bytes.maketrans(
         (string.ascii_uppercase + separators).encode(),
@@ -35,7 +54,7 @@ def word_hashes(texts: pa.Array, separators: str = WHITE_SPACE, marks: str = "")
         border[1:] |= marked
     starts = np.flatnonzero(inside & border[:-1])
     lengths = np.flatnonzero(inside & border[1:]) + 1 - starts
-    return Ragged(_hash_pieces(data, starts, lengths), np.searchsorted(starts, raw.offsets))
+    return data, Ragged(starts, np.searchsorted(starts, raw.offsets)), lengths
 
 
 def _hash_pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
