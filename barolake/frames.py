@@ -1,13 +1,15 @@
 """Storing, caching and sizing DataFrames, whatever they hold."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barolake.session import new_workspace, setting
+from barolake.sources.files import StoragePath
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _BROADCAST_BYTES = 16 * 2**20
@@ -19,10 +21,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Spark then also knows their size, so it need not shuffle a large table to join few such rows.
     Nothing reads the shuffles that led to them again, so their disk space is released at once.
+    The rows themselves are removed when the application ends.
     """
     path = new_workspace(rows.sparkSession, "step")
     with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(path)
+    StoragePath(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -43,15 +47,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores ahead of costly work on each row, such as parsing JSON.
 
     Parquet packs JSON so tightly that a single row group, which only one task can read, may be
     minutes of parsing. A larger input has many row groups and is not shuffled for this. A stream
-    has no size, so it is left alone unless it is ``judged_by`` a table.
+    has no size, so it is left alone.
     """
-    judged_by = rows if judged_by is None else judged_by
-    if judged_by.isStreaming or estimated_bytes(judged_by) > _ROW_GROUP_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) > _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
@@ -66,6 +69,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def union_of(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same columns."""
+    return reduce(lambda rows, more: rows.unionByName(more), tables)
+
+
 def blank_row(spark: SparkSession, schema: StructType) -> DataFrame:
     """One row of nulls."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

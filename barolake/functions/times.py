@@ -34,6 +34,11 @@ def hour_of(time: Column | str) -> Column:
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(HOUR))))
 
 
+def hour_name(time: Column | str) -> Column:
+    """The UTC clock hour as text that can name a folder, such as ``2026-09-01T07``."""
+    return F.date_format(time, "yyyy-MM-dd'T'HH")
+
+
 def micros(span: timedelta) -> int:
     """The length of ``span`` in Spark's unit of time."""
     return span // timedelta(microseconds=1)

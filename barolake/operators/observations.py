@@ -10,10 +10,12 @@ LIVE, HISTORY = "live", "history"
 
 
 def both_paths(live: DataFrame, history: DataFrame) -> DataFrame:
-    """All rows of both paths with their ``source``. An observation on both appears twice."""
-    return live.withColumn("source", F.lit(LIVE)).unionByName(
-        history.withColumn("source", F.lit(HISTORY))
-    )
+    """All rows of both paths. An observation on both appears twice.
+
+    A row keeps its stored ``source``, as a compacted folder holds both kinds. Else it gets its
+    path's.
+    """
+    return live.fillna({"source": LIVE}).unionByName(history.fillna({"source": HISTORY}))
 
 
 def placeable(silver: DataFrame) -> DataFrame:

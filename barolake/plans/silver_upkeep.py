@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barolake import schemas
 from barolake.frames import materialize
 from barolake.operators.events import first_arrivals
-from barolake.operators.observations import one_per_event
+from barolake.operators.observations import LIVE, one_per_event
 from barolake.sources.lake import SilverFolders, bronze_table, silver_table, sourced_table
 from barolake.sources.table import ROWS_PER_FILE, Table
 
@@ -27,7 +27,13 @@ def merged_table(spark: SparkSession, path: str) -> Table:
 
 def recovered_table(spark: SparkSession, path: str) -> Table:
     """Silver with the mark that recovery leaves on its rows. It is null on all others."""
-    return silver_table(spark, path, schemas.schema_of(schemas.SILVER, recovered=schemas.FLAG))
+    schema = schemas.schema_of(schemas.SOURCED_SILVER, recovered=schemas.FLAG)
+    return silver_table(spark, path, schema)
+
+
+def as_recovered(events: DataFrame) -> DataFrame:
+    """Mark live events that reach Silver by a repair, and not by the stream."""
+    return events.withColumns({"source": F.lit(LIVE), "recovered": F.lit(True)})
 
 
 def merge_paths(spark: SparkSession, silver: SilverFolders, merged_path: str) -> int:
@@ -47,7 +53,7 @@ def recover_late_events(
     known = silver.read().select("event_id").distinct()
     events = first_arrivals(bronze_table(spark, bronze_path).read())
     missing = materialize(events.join(known, "event_id", "left_anti"))
-    silver.append(missing.withColumn("recovered", F.lit(True)))
+    silver.append(as_recovered(missing))
     added = _rows_per_date(missing)
     log.info("events recovered per date: %s", added)
     return added
@@ -71,10 +77,12 @@ def compact(
 def compact_in_place(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite those dates of one Silver folder that consist of small files, checked as above.
 
-    A stream that reads the folder would take the new files for new rows.
+    Every stored column is kept. A stream that reads the folder would take the new files for new
+    rows.
     """
-    table = dataclasses.replace(sourced_table(spark, path), rows_per_file=rows_per_file)
-    files = table.finish_writes().read().groupBy("observation_date", F.input_file_name()).count()
+    table = silver_table(spark, path).finish_writes().with_stored_columns()
+    table = dataclasses.replace(table, rows_per_file=rows_per_file)
+    files = table.read().groupBy("observation_date", F.input_file_name()).count()
     fragmented = table.partitions_of(
         files.groupBy("observation_date")
         .agg(((F.count("*") > 1) & (F.avg("count") < _SMALL_FILE_ROWS)).alias("is_fragmented"))

@@ -1,6 +1,7 @@
 """Paths on whatever file system the cluster uses."""
 
 import copy
+from collections.abc import Iterator
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -44,6 +45,12 @@ class StoragePath:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matches(self, pattern: str) -> Iterator[str]:
+        """The paths beneath this folder that match, relative to it."""
+        found = self._system.globStatus((self / pattern)._path()) or []
+        depth = pattern.count("/") + 1
+        return ("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
     def make_folder(self) -> Self:
         self._system.mkdirs(self._path())
         return self
@@ -53,5 +60,16 @@ class StoragePath:
         if not self._system.rename(self._path(), target._path()):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove_file(self) -> None:
+        self._system.delete(self._path(), False)
+
+    def remove_if_empty(self) -> None:
+        if self.is_folder() and not self._system.listStatus(self._path()):
+            self._system.delete(self._path(), False)
+
+    def remove_at_exit(self) -> None:
+        """Remove this folder, which the caller has just made, when the application ends."""
+        self._system.deleteOnExit(self._path())
+
     def _path(self) -> JavaObject:
         return self._path_class(self._location)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barolake import schemas
+from barolake.frames import no_rows
+from barolake.functions.times import hour_name
 from barolake.operators.observations import both_paths
-from barolake.sources.table import Table
-
-_STORED_GOLD = schemas.schema_of(schemas.GOLD, observation_date=schemas.DATE)
+from barolake.sources.files import StoragePath
+from barolake.sources.table import Table, stored_partition_column
 
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
@@ -24,18 +25,27 @@ def silver_table(spark: SparkSession, path: str, schema: StructType = schemas.SI
 
 
 def sourced_table(spark: SparkSession, path: str) -> Table:
-    """Silver with each row's stored ``source``, as compaction writes it. Elsewhere it is null."""
+    """Silver with each row's stored ``source``, which is null in other writers' files."""
     return silver_table(spark, path, schemas.SOURCED_SILVER)
 
 
-def gold_table(spark: SparkSession, path: str) -> Table:
-    """City hours by date, so that a load rewrites only the dates it touches."""
-    return Table(spark, path, _STORED_GOLD, "observation_date", sort_by=schemas.GOLD_KEY)
+def gold_table(spark: SparkSession, path: str, new_by_hour: bool = False) -> Table:
+    """City hours by date, so that a load rewrites only the dates it touches.
+
+    A stream asks for a new table to be filed by hour instead. A stored table keeps its layout.
+    """
+    stored_by = stored_partition_column(spark, path)
+    by_hour = stored_by == "filed_hour" if stored_by else new_by_hour
+    column, kind = ("filed_hour", schemas.TEXT) if by_hour else ("observation_date", schemas.DATE)
+    schema = schemas.schema_of(schemas.GOLD, **{column: kind})
+    return Table(spark, path, schema, column, sort_by=schemas.GOLD_KEY)
 
 
 def with_gold_date(hours: DataFrame) -> DataFrame:
-    """Add the UTC date that Gold files a city hour under."""
-    return hours.withColumn("observation_date", F.to_date("hour_start"))
+    """Add the UTC date and hour, one of which Gold files a city hour under."""
+    return hours.withColumns(
+        {"observation_date": F.to_date("hour_start"), "filed_hour": hour_name("hour_start")}
+    )
 
 
 @dataclass(frozen=True)
@@ -45,11 +55,16 @@ class SilverFolders:
     live: str
     history: str
 
+    def is_one_folder(self, spark: SparkSession) -> bool:
+        live, history = (StoragePath(spark, path).qualified() for path in (self.live, self.history))
+        return live == history
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """All of Silver under one schema, with each row's ``source``."""
-        return both_paths(
-            silver_table(spark, self.live).read(), silver_table(spark, self.history).read()
-        )
+        """All of Silver with each row's ``source``. One folder in both roles is read once."""
+        live = sourced_table(spark, self.live).read()
+        if self.is_one_folder(spark):
+            return both_paths(live, no_rows(spark, live.schema))
+        return both_paths(live, sourced_table(spark, self.history).read())
 
 
 @dataclass(frozen=True)

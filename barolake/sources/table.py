@@ -6,20 +6,26 @@ rows when a stream repeats a batch. So a write here goes to a draft under the ta
 stops during that move, ``read`` misses no stored row and the next write finishes the move. A table
 has one writer at a time.
 
-Nothing is deleted: replaced partitions are kept under ``_writes/replaced``.
+Replaced files move to ``_writes/replaced``. Those that the same process wrote are deleted from
+there after ``versions_kept`` further writes, and all others stay. In a table without a partition
+column, each file counts as a partition.
 """
 
 import dataclasses
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barolake.frames import cached, no_rows, spread
+from barolake.frames import cached, no_rows
 from barolake.sources.files import StoragePath
+from barolake.sources.own_files import own_files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ROWS_PER_FILE = 5_000_000
@@ -29,6 +35,13 @@ _APPEND, _REPLACE = "append", "replace"
 Check = Callable[[DataFrame], None]
 
 
+def stored_partition_column(spark: SparkSession, path: str) -> str | None:
+    """The column that the folder is partitioned by; None if it has no partition yet."""
+    folder = StoragePath(spark, path)
+    first = next(folder.matches("*=*"), None) if folder.is_folder() else None
+    return first and first.partition("=")[0]
+
+
 @dataclasses.dataclass(frozen=True)
 class Table:
     """A Parquet folder with a declared schema, at most one partition column and a sort order."""
@@ -39,6 +52,19 @@ class Table:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     rows_per_file: int = ROWS_PER_FILE
+    versions_kept: int = 1
+
+    def with_stored_columns(self) -> Self:
+        """Also declare the columns that only the files have, so that a rewrite keeps them.
+
+        Where writers disagree on a type, Spark cannot merge their columns, and one file's count.
+        """
+        for merge in (True, False):
+            with suppress(AnalysisException, Py4JJavaError):
+                stored = self.spark.read.parquet(self._as_pattern(), mergeSchema=merge).schema
+                extra = [field for field in stored if field.name not in self.schema.names]
+                return dataclasses.replace(self, schema=StructType(self.schema.fields + extra))
+        return self
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the named ``partitions``. An absent table is empty."""
@@ -49,19 +75,12 @@ class Table:
         stored = set(self.partitions() if partitions is None else partitions) - waiting.partitions()
         return self._scan(stored).union(waiting._scan(partitions))
 
-    def stream(self, for_parsing: bool = False) -> DataFrame:
-        """The rows of the files there are now, followed by those of each new file.
-
-        ``for_parsing`` shares each batch of a small table among all cores.
-        """
-        path = self.path
-        if not self._root().is_folder():
-            # A stream takes a folder or a pattern. A pattern can also name a single file, or a
-            # folder that its writer has yet to make.
-            parent, slash, name = path.rstrip("/").rpartition("/")
-            path = f"{parent}{slash}{{{name}}}"
-        rows = self.spark.readStream.schema(self.schema).parquet(path)
-        return spread(rows, judged_by=self.read()) if for_parsing else rows
+    def stream(self) -> DataFrame:
+        """The rows of the files there are now, followed by those of each new file."""
+        reader = self.spark.readStream.schema(self.schema)
+        if self._root().is_folder():
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(self._as_pattern())
 
     def partitions(self) -> set[str]:
         """The names of the stored partitions, such as ``observation_date=2026-09-01``."""
@@ -95,10 +114,10 @@ class Table:
         """Make ``rows`` the content of the partitions they fall in, and of the named ones."""
         if self._has_made(_REPLACE, write_id):
             return
-        draft = self._draft(rows, partitions)
+        draft = self._draft(rows)
         if check:
             check(draft.read())
-        self._publish(draft, _REPLACE, write_id)
+        self._publish(draft, _REPLACE, write_id, emptied=partitions)
 
     def overwrite(self, rows: DataFrame, check: Check | None = None) -> None:
         """Make ``rows`` the content of all partitions."""
@@ -128,20 +147,29 @@ class Table:
         ready = root / "_writes/ready" / name
         for entry in ready.names():
             new, old = ready / entry, root / entry
-            if not old.exists():
-                new.rename(old)
-            elif name.startswith(_REPLACE):
-                old.rename((root / "_writes/replaced" / name).make_folder() / entry)
-                new.rename(old)
-            else:
+            if name.startswith(_APPEND) and old.exists():
                 for file in new.names():
                     (new / file).rename(old / file)
+                continue
+            if name.startswith(_REPLACE) and old.exists():
+                old.rename((root / "_writes/replaced" / name).make_folder() / entry)
+            if self.partition_by or not new.is_folder():
+                new.rename(old)
         ready.rename((root / "_writes/done").make_folder() / name)
         return self
 
     def _root(self) -> StoragePath:
         return StoragePath(self.spark, self.path)
 
+    def _as_pattern(self) -> str:
+        """The path as a pattern, which Spark takes as it finds it.
+
+        Given the folder of a file sink, Spark would skip the files of all other writers. A pattern
+        also lets a stream read a single file, or a folder that its writer has yet to make.
+        """
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}{{{name}}}"
+
     def _at(self, folder: str) -> Self:
         return dataclasses.replace(self, path=f"{self.path}/{folder}")
 
@@ -152,36 +180,43 @@ class Table:
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
         root, reader = self._root(), self.spark.read.schema(self.schema)
-        if partitions is None and self.partition_by and root.holds("_spark_metadata"):
-            # Given the root of a file sink's folder, Spark would skip the files of other writers.
-            partitions = self.partitions()
-        if partitions is None:
-            paths = [root]
-        else:
-            paths = [root / name for name in sorted(partitions)]
+        if partitions is not None:
+            paths = [str(root / name) for name in sorted(partitions) if (root / name).exists()]
             reader = reader.option("basePath", self.path)
-        if not (present := [str(path) for path in paths if path.exists()]):
-            return no_rows(self.spark, self.schema)
-        return reader.parquet(*present).to(self.schema)
+        elif root.holds("_spark_metadata"):
+            paths = [self._as_pattern()]
+        else:
+            paths = [self.path] if root.exists() else []
+        return reader.parquet(*paths).to(self.schema) if paths else no_rows(self.spark, self.schema)
 
     def _has_made(self, mode: str, write_id: str | None) -> bool:
         done = self.finish_writes()._root() / "_writes/done"
         return write_id is not None and (done / f"{mode}-{write_id}").exists()
 
-    def _draft(self, rows: DataFrame, partitions: Collection[str] = ()) -> Self:
-        if self.partition_by and self._root().holds("*.parquet"):
-            # Once there are partition folders, Spark no longer reads the files beside them.
+    def _draft(self, rows: DataFrame) -> Self:
+        # Spark cannot read two layouts at once, and skips any files beside partition folders.
+        if self.partition_by and (
+            stored_partition_column(self.spark, self.path) not in (None, self.partition_by)
+            or self._root().holds("*.parquet")
+        ):
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
         draft = self._at(f"_writes/drafts/{uuid.uuid4().hex}")
         draft._save(rows)
-        for partition in partitions:
-            (draft._root() / partition).make_folder()
         return draft
 
-    def _publish(self, draft: Self, mode: str, write_id: str | None = None) -> None:
-        ready = (self._root() / "_writes/ready").make_folder()
-        draft._root().rename(ready / f"{mode}-{write_id or uuid.uuid4().hex}")
+    def _publish(
+        self, draft: Self, mode: str, write_id: str | None = None, emptied: Collection[str] = ()
+    ) -> None:
+        """An empty folder in the draft stands for each partition to replace with no rows."""
+        name, own = f"{mode}-{write_id or uuid.uuid4().hex}", own_files(self.path)
+        data_files = "*/*.parquet" if self.partition_by else "*.parquet"
+        own.note_written(draft._root().matches(data_files))
+        for partition in emptied:
+            (draft._root() / partition).make_folder()
+        draft._root().rename((self._root() / "_writes/ready").make_folder() / name)
         self.finish_writes()
+        replaced = self._root() / "_writes/replaced" / name
+        own.note_replaced(replaced, replaced.matches(data_files), self.versions_kept)
 
     def _save(self, rows: DataFrame) -> None:
         rows, columns = rows.to(self.schema), [self.partition_by] if self.partition_by else []

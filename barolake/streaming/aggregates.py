@@ -1,8 +1,9 @@
 """Tables that a streaming aggregation keeps current.
 
-Each batch upserts only the groups it changed, so repeating a batch is harmless. By default no row
-is too late, and the state has one row per row of the table. A ``lateness`` bounds the state
-instead, and gives up rows that come later than that.
+Each batch upserts only the groups it changed, so repeating a batch is harmless. The tables are
+filed by hour, so it rewrites only the hours that it reaches. By default no row is too late, and the
+state has one row per row of the table. A ``lateness`` bounds the state instead, and gives up rows
+that come later than that.
 """
 
 from collections.abc import Sequence
@@ -14,17 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barolake import schemas
 from barolake.functions.measures import is_positive, settled
+from barolake.functions.times import hour_name
 from barolake.operators.events import parse_events, rejection_reason, to_bronze, valid_events
 from barolake.operators.observations import hourly_figures, placeable
 from barolake.operators.rules import violations
 from barolake.sources.lake import bronze_table, gold_table, silver_table, with_gold_date
-from barolake.sources.table import Table
+from barolake.sources.table import Table, stored_partition_column
 from barolake.sources.topics import Topic
 from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, limit_lateness, start_stream
 
 HEAVY_PRECIPITATION_MM = 5.0
+CITY_BUCKETS = 64
 _VERDICTS = ("malformed", "missing_key", "invalid_temperature", "clean")
-_CITY_BUCKETS = 8
 
 CONDITIONS = schemas.subset(
     schemas.SILVER, "city", "event_id", "display_name", "observed_at", *schemas.MEASURES
@@ -45,19 +47,21 @@ PRECIPITATION_WINDOW = schemas.schema_of(
 )
 
 
-def conditions_table(spark: SparkSession, path: str) -> Table:
-    schema = schemas.schema_of(CONDITIONS, bucket=schemas.INT)
-    return Table(spark, path, schema, "bucket", sort_by=["city"])
+def conditions_table(spark: SparkSession, path: str, buckets: int = CITY_BUCKETS) -> Table:
+    """Cities by hash. The folders are named for the number of ``buckets``, so a table keeps it."""
+    column = stored_partition_column(spark, path) or f"bucket_of_{buckets}"
+    schema = schemas.schema_of(CONDITIONS, **{column: schemas.INT})
+    return Table(spark, path, schema, column, sort_by=["city"])
 
 
 def message_quality_table(spark: SparkSession, path: str) -> Table:
-    schema = schemas.schema_of(MESSAGE_QUALITY, ingest_date=schemas.DATE)
-    return Table(spark, path, schema, "ingest_date", sort_by=["ingest_hour"])
+    schema = schemas.schema_of(MESSAGE_QUALITY, filed_hour=schemas.TEXT)
+    return Table(spark, path, schema, "filed_hour")
 
 
 def precipitation_table(spark: SparkSession, path: str) -> Table:
-    schema = schemas.schema_of(PRECIPITATION_WINDOW, window_date=schemas.DATE)
-    return Table(spark, path, schema, "window_date", sort_by=["city", "window_start"])
+    schema = schemas.schema_of(PRECIPITATION_WINDOW, filed_hour=schemas.TEXT)
+    return Table(spark, path, schema, "filed_hour", sort_by=["city", "window_start"])
 
 
 def start_hourly_gold(
@@ -77,7 +81,7 @@ def start_hourly_gold(
         .withColumns({"hour_start": F.col("window.start"), "updated_at": F.current_timestamp()})
         .transform(with_gold_date)
     )
-    gold = gold_table(spark, gold_path)
+    gold = gold_table(spark, gold_path, new_by_hour=True)
     return _keep_current(hours, gold, schemas.GOLD_KEY, checkpoint, interval_seconds)
 
 
@@ -87,17 +91,23 @@ def start_latest_conditions(
     table_path: str,
     checkpoint: str,
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
+    buckets: int = CITY_BUCKETS,
 ) -> StreamingQuery:
-    """Hold each city's newest observation. A revision replaces it; a late older one does not."""
+    """Hold each city's newest observation. A revision replaces it; a late older one does not.
+
+    A batch rewrites the buckets of the cities that it changes. ``buckets`` counts for a new table.
+    """
+    table = conditions_table(spark, table_path, buckets)
+    stored_buckets = int(table.partition_by.removeprefix("bucket_of_"))
     recency = F.struct("observed_at", "kafka_timestamp", "kafka_partition", "kafka_offset")
     reading = F.struct(*[name for name in CONDITIONS.names if name != "city"])
     latest = (
         valid_events(to_bronze(topic.subscribe()), CONDITIONS.names)
         .groupBy("city")
         .agg(F.max_by(reading, recency).alias("latest"))
-        .select("city", "latest.*", F.pmod(F.hash("city"), F.lit(_CITY_BUCKETS)).alias("bucket"))
+        .select("city", "latest.*")
+        .withColumn(table.partition_by, F.pmod(F.hash("city"), F.lit(stored_buckets)))
     )
-    table = conditions_table(spark, table_path)
     return _keep_current(latest, table, ["city"], checkpoint, interval_seconds)
 
 
@@ -116,7 +126,7 @@ def start_quality_monitor(
         .when(violations()["invalid_temperature"], "invalid_temperature")
         .otherwise("clean")
     )
-    bronze = bronze_table(spark, bronze_path).stream(for_parsing=True)
+    bronze = bronze_table(spark, bronze_path).stream()
     counters = (
         parse_events(limit_lateness(bronze, "ingested_at", lateness), ["temperature_c"])
         .withColumn("reason", rejection_reason())
@@ -127,7 +137,7 @@ def start_quality_monitor(
             *[F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS],
         )
         .withColumn("ingest_hour", F.col("window.start"))
-        .withColumn("ingest_date", F.to_date("ingest_hour"))
+        .withColumn("filed_hour", hour_name("ingest_hour"))
     )
     table = message_quality_table(spark, table_path)
     key = ["ingest_hour", "kafka_topic", "kafka_partition"]
@@ -154,7 +164,7 @@ def start_sliding_precipitation(
             {
                 "window_start": F.col("window.start"),
                 "window_end": F.col("window.end"),
-                "window_date": F.to_date("window.start"),
+                "filed_hour": hour_name("window.start"),
                 "alert": F.col("total_mm") >= alert_mm,
             }
         )

@@ -2,7 +2,7 @@
 
 A late message may join two old sessions, so no session is ever final. Spark's session windows
 would then have to hold and rewrite all of them in every batch. Here the stored table is the state:
-it is filed by the date a session ends, and a batch reopens only the dates it can reach.
+it is filed by the hour a session ends, and a batch reopens only the sessions that it touches.
 """
 
 from datetime import timedelta
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barolake import schemas
 from barolake.frames import cached
-from barolake.functions.times import span_index
+from barolake.functions.times import hour_name, span_index
 from barolake.sources.lake import bronze_table
 from barolake.sources.table import Table
 from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
@@ -26,8 +26,8 @@ SESSION = schemas.schema_of(
 
 
 def sessions_table(spark: SparkSession, path: str) -> Table:
-    schema = schemas.schema_of(SESSION, last_date=schemas.DATE)
-    return Table(spark, path, schema, "last_date", sort_by=["event_key", "first_at"])
+    schema = schemas.schema_of(SESSION, last_hour=schemas.TEXT)
+    return Table(spark, path, schema, "last_hour", sort_by=["event_key", "first_at"])
 
 
 def bursts(bronze: DataFrame, silence: timedelta) -> DataFrame:
@@ -77,13 +77,23 @@ def start_feed_sessions(
 
     def absorb(batch: DataFrame, write_id: str) -> None:
         with cached(bursts(batch, silence)) as arrived:
-            (earliest,) = arrived.agg(F.to_date(F.min("first_at") - silence)).first()
+            (earliest,) = arrived.agg(hour_name(F.min("first_at") - silence)).first()
             if earliest is None:
                 return
-            reopened = table.finish_writes().read().where(F.col("last_date") >= earliest)
-            sessions = merge_sessions(reopened.select(*SESSION.names).union(arrived), silence)
-            dated = sessions.withColumn("last_date", F.to_date("last_at"))
-            table.replace(dated, table.partitions_of(reopened), write_id)
+            stored = table.finish_writes().read().where(F.col("last_hour") >= earliest)
+            with cached(_touched(stored, arrived, silence)) as reopened:
+                merged = merge_sessions(reopened.select(*SESSION.names).union(arrived), silence)
+                merged = merged.withColumn("last_hour", hour_name("last_at"))
+                hours = table.partitions_of(merged.union(reopened))
+                others = table.read(hours).join(reopened, ["event_key", "first_at"], "left_anti")
+                table.replace(merged.unionByName(others), hours, write_id)
 
     deliveries = bronze_table(spark, bronze_path).stream().select("event_key", "kafka_timestamp")
     return start_stream(deliveries, absorb, checkpoint, interval_seconds)
+
+
+def _touched(sessions: DataFrame, arrived: DataFrame, silence: timedelta) -> DataFrame:
+    """The sessions that lie at most ``silence`` from a new burst of their key."""
+    reach = arrived.select("event_key", F.col("first_at") - silence, F.col("last_at") + silence)
+    overlaps = F.expr("event_key = key AND last_at >= since AND first_at <= until")
+    return sessions.join(reach.toDF("key", "since", "until"), overlaps, "left_semi")

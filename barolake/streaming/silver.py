@@ -16,7 +16,8 @@ from barolake.operators.events import (
     valid_events,
     with_observation_date,
 )
-from barolake.sources.lake import bronze_table, silver_table
+from barolake.operators.observations import LIVE
+from barolake.sources.lake import bronze_table, silver_table, sourced_table
 from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, limit_lateness, start_stream
 
 CLOCK = "_clock"
@@ -78,16 +79,17 @@ def start_silver(
 
     ``stamps`` are further columns to store with each row, such as the number of the run.
     """
-    bronze = bronze_table(spark, bronze_path).stream(for_parsing=True)
+    bronze = bronze_table(spark, bronze_path).stream()
     events = (
         with_observation_date(valid_events(bronze))
         .select(*schemas.SILVER.names)
         .withColumns(dict(stamps or {}))
     )
-    silver = silver_table(spark, silver_path, events.schema.toNullable())
+    schema = schemas.schema_of(events.schema.toNullable(), source=schemas.TEXT)
+    silver = silver_table(spark, silver_path, schema)
 
     def append(batch: DataFrame, write_id: str) -> None:
-        if not silver.append(batch, write_id):
+        if not silver.append(_as_live(batch), write_id):
             # The rows were stored before a stop, but their ids must still enter the state.
             batch.write.format("noop").mode("append").save()
 
@@ -107,10 +109,15 @@ def start_lossless_silver(
     It keeps no state, and looks each batch's ids up in the stored dates that the batch touches.
     That suffices for events from ``start_ingest``, whose id fixes their date.
     """
-    silver = silver_table(spark, silver_path)
+    silver = sourced_table(spark, silver_path)
 
     def append(batch: DataFrame, _write_id: str) -> None:
-        silver.append_new(first_arrivals(batch, _PUBLICATION_ORDER), ["event_id"])
+        silver.append_new(_as_live(first_arrivals(batch, _PUBLICATION_ORDER)), ["event_id"])
 
     bronze = bronze_table(spark, bronze_path).stream()
     return start_stream(bronze, append, checkpoint, interval_seconds)
+
+
+def _as_live(events: DataFrame) -> DataFrame:
+    """A backfill into the same folder spares the rows with this mark."""
+    return events.withColumn("source", F.lit(LIVE))

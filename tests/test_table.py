@@ -1,12 +1,15 @@
 """Writes to a Parquet table, and what a stop at any point leaves behind."""
 
+import dataclasses
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.session import setting
 from barolake.sources.table import Table
-from tests.building import data_files, frame
+from tests.building import add_file, data_files, frame
 from tests.comparing import rows_of
 from tests.stopping import stopped_before_move
 
@@ -111,3 +114,34 @@ def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(sp
         table.append(skewed)
     folders = [file.parent.name for file in data_files(table.path)]
     assert folders.count("part=0") > 3 and folders.count("part=1") == 1
+
+
+@pytest.mark.parametrize("versions_kept", [0, 2])
+def test_a_process_bounds_its_own_dead_files_and_deletes_no_other(spark, tmp_path, versions_kept):
+    table = Table(spark, f"{tmp_path}/table", SCHEMA, "part", versions_kept=versions_kept)
+    add_file(f"{table.path}/part=1", schemas.subset(SCHEMA, "key"), [{"key": "a"}])
+    (foreign,) = data_files(table.path)
+    for value in range(5):
+        table.upsert(rows(spark, ("a", value, 1)), ["key"])
+    replaced = Path(table.path, "_writes/replaced")
+    dead = [file.name for file in replaced.rglob("*.parquet")]
+    assert foreign.name in dead and len(dead) == len(list(replaced.iterdir())) == 1 + versions_kept
+    assert rows_of(table.read()) == [("a", 4, 1)]
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_replacing_one_file_of_an_unpartitioned_table_survives_a_stop(spark, tmp_path, moves):
+    flat = Table(spark, f"{tmp_path}/flat", SCHEMA)
+    flat.append(rows(spark, STORED[0]).coalesce(1))
+    first_file, replacement = flat.partitions(), rows(spark, STORED[2]).coalesce(1)
+    flat.append(rows(spark, STORED[1]).coalesce(1))
+    with stopped_before_move(into=flat.path, after=moves):
+        flat.replace(replacement, first_file)
+    expected = STORED[1:3] if moves else STORED[:2]
+    assert rows_of(flat.read()) == rows_of(flat.finish_writes().read()) == expected
+    assert len(flat.partitions()) == 2
+
+
+def test_a_second_layout_is_refused(spark, table):
+    with pytest.raises(ValueError, match="not partitioned by value"):
+        dataclasses.replace(table, partition_by="value").append(rows(spark, *STORED))

@@ -1,10 +1,27 @@
 """The jobs that repair Bronze and Silver."""
 
+from pyspark.sql import functions as F
+
 from barolake import schemas
 from barolake.plans import bronze_upkeep, silver_upkeep
-from barolake.sources.lake import bronze_table, silver_table, sourced_table
+from barolake.plans.backfill import run_backfill
+from barolake.sources.lake import SilverFolders, bronze_table, silver_table, sourced_table
 from barolake.sources.topics import FolderTopic
-from tests.building import add_file, at, data_files, frame, landed, message, observation, payload
+from barolake.streaming.runner import UNTIL_DRAINED
+from barolake.streaming.silver import start_silver
+from tests.building import (
+    add_file,
+    archive_call,
+    at,
+    data_files,
+    frame,
+    hourly,
+    landed,
+    location,
+    message,
+    observation,
+    payload,
+)
 from tests.comparing import rows_of
 from tests.stopping import stopped_before_move
 
@@ -95,3 +112,46 @@ def test_compacting_in_place_spares_tidy_dates_and_survives_a_stop(spark, lake):
     silver_upkeep.compact_in_place(spark, lake.silver.live)
     assert rows_of(lake.silver.read(spark)) == rows
     assert [file in files for file in sorted(data_files(lake.silver.live))] == [False, True]
+
+
+def test_compacting_again_changes_no_row_and_a_backfill_still_replaces_its_own(spark, lake):
+    add_file(lake.silver.live, schemas.SILVER, [observation("a", at("10:00"), 1.0)])
+    add_file(lake.silver.history, schemas.SILVER, [observation("a", at("11:00"), 2.0)])
+    folders = lake.silver
+    for name in ("once", "twice"):
+        compacted = sourced_table(spark, lake.report(name))
+        silver_upkeep.compact(spark, folders, compacted.path)
+        assert rows_of(compacted.read()) == rows_of(lake.silver.read(spark))
+        folders = SilverFolders(compacted.path, f"{compacted.path}/")
+
+    add_file(lake.locations, schemas.LOCATION, [location(1, "a")])
+    answer = archive_call(1, 1, hourly(at("11:00"), [3.0]))
+    add_file(lake.archive_responses, schemas.ARCHIVE_RESPONSE, [answer])
+    run_backfill(spark, lake.locations, lake.archive_responses, compacted.path, lake.report("log"))
+    assert rows_of(compacted.read(), "source", "temperature_c") == [("history", 3.0), ("live", 1.0)]
+
+
+def test_compacting_in_place_keeps_columns_that_only_some_files_have(spark, lake):
+    fragment(lake)
+    late = silver_upkeep.as_recovered(frame(spark, schemas.SILVER, [observation("b", at("09:00"))]))
+    late = late.withColumn("note", F.lit("by hand"))
+    table = silver_table(spark, lake.silver.live, late.schema.toNullable())
+    table.append(late)
+    rows = rows_of(table.read())
+    silver_upkeep.compact_in_place(spark, table.path)
+    assert rows_of(table.read()) == rows and len(data_files(table.path)) == 2
+
+
+def test_catching_up_on_a_file_sinks_bronze_lands_once_and_reaches_silver(spark, lake):
+    events = [payload("a", at(f"10:0{number}")) for number in range(3)]
+    add_file(f"{lake.root}/inbox", schemas.BRONZE, [landed(0, events[0])])
+    sink = bronze_table(spark, f"{lake.root}/inbox").stream().writeStream.trigger(availableNow=True)
+    sink.start(lake.bronze, checkpointLocation=lake.checkpoint("sink")).awaitTermination()
+    add_file(lake.messages, schemas.MESSAGE, map(message, range(3), events))
+
+    topic = FolderTopic(spark, lake.messages)
+    assert [bronze_upkeep.catch_up(spark, topic, lake.bronze).count() for _ in range(2)] == [2, 0]
+    assert rows_of(bronze_table(spark, lake.bronze).read(), "kafka_offset") == [(0,), (1,), (2,)]
+    folders = lake.bronze, lake.silver.live, lake.checkpoint("silver")
+    start_silver(spark, *folders, UNTIL_DRAINED).awaitTermination()
+    assert rows_of(sourced_table(spark, lake.silver.live).read(), "source") == [("live",)] * 3

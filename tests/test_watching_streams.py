@@ -9,12 +9,13 @@ import pytest
 from barolake import schemas
 from barolake.equivalent_sql import statement
 from barolake.functions.times import HOUR
+from barolake.plans.gold import run_gold
 from barolake.sources.dataset import Dataset
 from barolake.sources.lake import gold_table
 from barolake.sources.topics import FolderTopic
 from barolake.streaming import aggregates, alerts, sessions
 from barolake.streaming.runner import UNTIL_DRAINED
-from tests.building import add_file, at, landed, observation
+from tests.building import add_file, at, data_files, landed, message, observation, payload
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 from tests.stopping import stopped_before_move
 
@@ -114,3 +115,63 @@ def test_a_lateness_limit_bounds_the_state_and_closes_old_hours(spark, lake):
     counts = dict(rows_of(gold_table(spark, lake.gold).read(), "hour_start", "records_count"))
     assert counts == {at("06:00"): 1, at("12:00"): 2}
     assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def folders_rewritten(table_path, run):
+    before = data_files(table_path)
+    run()
+    return sorted({file.parent.name[-2:] for file in before ^ data_files(table_path)})
+
+
+@pytest.mark.parametrize(
+    ("start", "hours"),
+    [
+        (aggregates.start_hourly_gold, ["06"]),
+        (aggregates.start_sliding_precipitation, ["03", "04", "05", "06"]),
+    ],
+)
+def test_a_late_observation_rewrites_only_the_hours_it_reaches(spark, lake, start, hours):
+    def deliver(*clocks):
+        wet = [observation("a", at(clock), precipitation_mm=1.0) for clock in clocks]
+        add_file(lake.silver.live, schemas.SILVER, wet)
+        folders = lake.silver.live, lake.report("table"), lake.checkpoint("stream")
+        start(spark, *folders, UNTIL_DRAINED).awaitTermination()
+
+    deliver("06:00", "07:00", "12:00")
+    assert folders_rewritten(lake.report("table"), lambda: deliver("06:30")) == hours
+
+
+def test_a_batch_load_follows_the_layout_that_the_stream_gave_gold(spark, lake):
+    add_file(lake.silver.live, schemas.SILVER, [observation("a", at("06:00"))])
+    folders = lake.silver.live, lake.gold, lake.checkpoint("gold")
+    aggregates.start_hourly_gold(spark, *folders, UNTIL_DRAINED).awaitTermination()
+    add_file(lake.silver.history, schemas.SILVER, [observation("a", at("06:00"))])
+    run_gold(spark, lake.silver, lake.gold)
+    assert rows_of(Dataset(spark, lake.root).gold, "records_count") == [(2,)]
+
+
+def test_a_stale_message_rewrites_only_the_session_it_touches(spark, lake):
+    table = sessions.sessions_table(spark, lake.report("sessions"))
+
+    def deliver(*keys_and_clocks):
+        rows = [landed(0, "", event_key=k, kafka_timestamp=at(t)) for k, t in keys_and_clocks]
+        add_file(lake.bronze, schemas.BRONZE, rows)
+        folders = lake.bronze, table.path, lake.checkpoint("sessions")
+        sessions.start_feed_sessions(spark, *folders, UNTIL_DRAINED).awaitTermination()
+
+    deliver(("a", "05:55"), ("a", "09:00"), ("b", "06:20"), ("b", "07:00"))
+    assert folders_rewritten(table.path, lambda: deliver(("a", "06:05"))) == ["05", "06"]
+    assert rows_of(table.read(), "event_key", "messages") == [("a", 1), ("a", 2)] + [("b", 1)] * 2
+
+
+def test_the_conditions_table_keeps_its_number_of_buckets(spark, lake):
+    topic, path = FolderTopic(spark, lake.messages), lake.report("conditions")
+    for buckets, clock in [(5, "06:00"), (7, "07:00")]:
+        events = [message(0, payload(city, at(clock))) for city in "abcdefgh"]
+        add_file(lake.messages, schemas.MESSAGE, events)
+        aggregates.start_latest_conditions(
+            spark, topic, path, lake.checkpoint("conditions"), UNTIL_DRAINED, buckets
+        ).awaitTermination()
+    table = aggregates.conditions_table(spark, path)
+    assert table.partition_by == "bucket_of_5"
+    assert rows_of(table.read(), "observed_at") == [(at("07:00"),)] * 8
