@@ -2,16 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barolake import schemas
-from barolake.frames import materialize
 from barolake.functions.measures import finite, is_valid_temperature, settled
 from barolake.functions.times import HOUR
-from barolake.operators.joins import lookup
+from barolake.operators.medians import medians_around
 from barolake.operators.observations import HISTORY, LIVE, placeable
-from barolake.operators.proximity import city_sites, neighbourhoods
+from barolake.operators.proximity import city_sites
 from barolake.operators.rules import count_violations, violations
 from barolake.operators.sequences import EQUAL_ROWS, neighbour_pairs, runs
 
@@ -127,33 +126,15 @@ def neighbour_temperature_check(
     min_neighbours: int = 3,
     limit_c: float = 5.0,
 ) -> DataFrame:
-    """Compare each city hour's temperature with the exact median of the cities around it.
-
-    A neighbourhood's temperatures are sorted once per hour. The median without a city's own value
-    follows from the three values in the middle, so the cities that share it need no other sort.
-    """
+    """Compare each city hour's temperature with the exact median of the cities around it."""
     hours = gold.where(is_valid_temperature("avg_temperature_c"))
-    members = materialize(neighbourhoods(city_sites(locations), radius_km))
-    temperature, size = F.col("avg_temperature_c"), F.col("size")
-    in_order = Window.partitionBy("neighbourhood", "hour_start").orderBy(temperature)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first, second, third = (
-        F.max(F.when(F.col("rank") == F.floor(size / 2) + step, temperature)).over(whole)
-        for step in range(3)
-    )
-    # Taking a city's own value out moves every value from there on down by one place.
-    lower = F.when(first < temperature, first).otherwise(second)
-    upper = F.when(second < temperature, second).otherwise(third)
-    median = F.when(size % 2 == 0, lower).otherwise((lower + upper) / 2)
+    readings = hours.select("city", "hour_start", F.col("avg_temperature_c").alias("value"))
     is_suspect = (F.col("neighbours") >= min_neighbours) & (F.abs("deviation_c") > limit_c)
     return (
-        lookup(hours, members, ["city"])
-        .withColumns({"rank": F.row_number().over(in_order), "size": F.count("*").over(whole)})
-        .withColumns({"neighbours": size - 1, "neighbour_median_c": median})
-        .where(F.col("own") & (size > 1))
-        .select("city", "hour_start", temperature, "neighbours", "neighbour_median_c")
-        .withColumn("deviation_c", settled(temperature - F.col("neighbour_median_c")))
+        medians_around(readings, city_sites(locations), radius_km)
+        .withColumn("deviation_c", settled(F.col("value") - F.col("median")))
         .withColumn("suspect", is_suspect)
+        .withColumnsRenamed({"value": "avg_temperature_c", "median": "neighbour_median_c"})
     )
 
 

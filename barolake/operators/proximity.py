@@ -5,7 +5,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.frames import materialize
 from barolake.functions import geo
 from barolake.functions.measures import clamp, settled
 from barolake.operators.joins import lookup
@@ -13,11 +12,6 @@ from barolake.operators.joins import lookup
 # Added to every search radius. It is far above rounding error and the precision at which
 # distances tie, so a place exactly at the limit is still found.
 _MARGIN_KM = 1e-4
-_TILES_PER_RADIUS = 8
-# A tile with more sites than this is split into blocks that different tasks can take.
-_SITES_PER_BLOCK = 1000
-# A set of sites is known by its size and 128 bits of hash; each part with how two sets combine.
-_FINGERPRINT = {"size": F.sum, "low_bits": F.bit_xor, "high_bits": F.bit_xor}
 
 
 def city_sites(locations: DataFrame) -> DataFrame:
@@ -43,76 +37,12 @@ def with_cells_near(
     return rows.withColumn("cell", F.struct(*geo.AXES)).drop(*geo.AXES)
 
 
-class _Tiles:
-    """Sites grouped into small tiles, so that most of a circle can be taken a tile at a time."""
-
-    def __init__(self, sites: DataFrame, reach_km: float) -> None:
-        self._reach, self._side = reach_km, reach_km / _TILES_PER_RADIUS + _MARGIN_KM
-        tiled = sites.withColumn("tile", geo.cell_of("site", self._side))
-        self._boxes = (
-            _as_sets(tiled).groupBy("tile").agg(geo.box_around("site").alias("box"), *_union())
-        )
-        self._members = lookup(tiled, self._boxes, ["tile"]).select(
-            *tiled.columns, F.pmod(F.xxhash64("site_id"), _blocks()).alias("block")
-        )
-
-    def sites_around(self, centres: DataFrame) -> DataFrame:
-        """Pair each ``centre`` with every site within reach."""
-        return self._open(self._touched_by(centres))
-
-    def fingerprints_around(self, centres: DataFrame) -> DataFrame:
-        """The fingerprint of each centre's ``sites_around``. Only tiles on the rim are opened."""
-        touched, columns = self._touched_by(centres), [*centres.columns, *_FINGERPRINT]
-        is_inside = geo.longest_chord("centre", "box") <= self._reach
-        rim = _as_sets(self._open(touched.where(~is_inside)))
-        parts = touched.where(is_inside).select(*columns).union(rim.select(*columns))
-        return parts.groupBy(*centres.columns).agg(*_union())
-
-    def _touched_by(self, centres: DataFrame) -> DataFrame:
-        to_corner = self._reach + self._side + _MARGIN_KM
-        filed = self._boxes.withColumn("cell", geo.cell_of("box.low", 2 * to_corner))
-        near = lookup(with_cells_near(centres, "centre", to_corner, 2 * to_corner), filed, ["cell"])
-        return near.where(geo.shortest_chord("centre", "box") <= self._reach)
-
-    def _open(self, touched: DataFrame) -> DataFrame:
-        blocks = touched.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks() - 1)))
-        pairs = blocks.join(self._members, ["tile", "block"])
-        return pairs.where(geo.chord("centre", "site") <= self._reach)
-
-
-def _blocks() -> Column:
-    return F.ceil(F.col("size") / _SITES_PER_BLOCK)
-
-
-def _as_sets(sites: DataFrame) -> DataFrame:
-    parts = [F.lit(1), *[F.xxhash64(F.lit(seed), "site_id") for seed in (1, 2)]]
-    return sites.withColumns(dict(zip(_FINGERPRINT, parts, strict=True)))
-
-
-def _union() -> list[Column]:
-    return [combine(part).alias(part) for part, combine in _FINGERPRINT.items()]
-
-
-def neighbourhoods(cities: DataFrame, radius_km: float) -> DataFrame:
-    """List each ``city`` under every ``neighbourhood`` it lies in; one of them is its ``own``.
-
-    A city's own neighbourhood is all cities within ``radius_km``, itself included. Cities that see
-    exactly the same sites share one. A crowded town is thus listed once, and its cities are never
-    paired with each other.
-    """
-    sites = materialize(cities.groupBy("site").agg(F.min("location_id").alias("site_id")))
-    tiles = _Tiles(sites, geo.to_chord(radius_km))
-    views = materialize(tiles.fingerprints_around(sites.toDF("centre", "centre_id")))
-    shared = views.groupBy(*_FINGERPRINT).agg(
-        F.min("centre_id").alias("neighbourhood"), F.min_by("centre", "centre_id").alias("centre")
-    )
-    homes = lookup(views, shared.drop("centre"), list(_FINGERPRINT)).select(
-        F.col("centre").alias("site"), F.col("neighbourhood").alias("home")
-    )
-    members = tiles.sites_around(shared.select("centre", "neighbourhood"))
-    return lookup(lookup(cities, homes, ["site"]), members, ["site"]).select(
-        "city", "neighbourhood", (F.col("neighbourhood") == F.col("home")).alias("own")
-    )
+def with_occupied_cells_near(rows: DataFrame, reach_km: float, side_km: float) -> DataFrame:
+    """Repeat each row for every ``cell`` whose sites, as a box, come within reach of its own."""
+    cell = geo.cell_of("site", side_km).alias("cell")
+    boxes = rows.groupBy(cell).agg(geo.box_around("site").alias("box"))
+    near = lookup(with_cells_near(rows, "site", reach_km + _MARGIN_KM, side_km), boxes, ["cell"])
+    return near.where(geo.shortest_chord("site", "box") <= reach_km).drop("box")
 
 
 def nearest(cities: DataFrame, count: int, max_km: float) -> DataFrame:

@@ -1,18 +1,21 @@
-"""The weather across cities: on a grid, and as precipitation systems that travel."""
+"""The weather across cities: on a grid, as stand-ins for each other, and as travelling rain."""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake.frames import materialize
+from barolake.frames import materialize, union_of
 from barolake.functions import geo
 from barolake.functions.measures import finite, is_positive, valid_temperature
 from barolake.functions.times import HOUR, micros, micros_between, span_index
 from barolake.operators.components import connected_components
 from barolake.operators.joins import lookup
-from barolake.operators.proximity import city_sites, with_cells_near
+from barolake.operators.proximity import city_sites, with_occupied_cells_near
 from barolake.reports.dashboards import by_city_day
+from barolake.reports.series import hourly_temperatures
+
+_TILES_PER_SIDE = 8
 
 
 def grid_daily_weather(gold: DataFrame, locations: DataFrame) -> DataFrame:
@@ -37,6 +40,33 @@ def grid_daily_weather(gold: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def neighbour_gap_fill(gold: DataFrame, neighbours: DataFrame, min_hours: int = 24) -> DataFrame:
+    """Estimate the temperatures that a city lacks, from its first reading on, by its neighbours'.
+
+    ``neighbours`` has a few rows of ``city``, ``neighbour`` and ``distance_km`` per city. One can
+    donate once both have shared ``min_hours``. Its reading is shifted by their mean difference, and
+    weighed by the inverse square of their distance, which counts as at least a kilometre.
+    """
+    own = hourly_temperatures(gold).toDF("city", "hour_start", "own_c")
+    offered = lookup(own.toDF("neighbour", "hour_start", "other_c"), neighbours, ["neighbour"])
+    paired = materialize(offered.join(own, ["city", "hour_start"], "left"))
+    difference = F.col("own_c") - F.col("other_c")
+    offsets = (
+        paired.groupBy("city", "neighbour")
+        .agg(F.avg(difference).alias("offset"), F.count(difference).alias("hours"))
+        .where(F.col("hours") >= min_hours)
+        .join(own.groupBy("city").agg(F.min("hour_start").alias("first_hour")), "city")
+    )
+    weight = F.pow(F.greatest("distance_km", F.lit(1.0)), -2)
+    estimate = F.sum(weight * (F.col("other_c") + F.col("offset"))) / F.sum(weight)
+    return (
+        lookup(paired.where(F.col("own_c").isNull()), offsets, ["city", "neighbour"])
+        .where(F.col("hour_start") > F.col("first_hour"))
+        .groupBy("city", "hour_start")
+        .agg(estimate.alias("temperature_c"), F.count("*").cast("int").alias("donors"))
+    )
+
+
 def rain_systems(gold: DataFrame, locations: DataFrame, radius_km: float = 50.0) -> DataFrame:
     """Group wet city hours that are chained within ``radius_km`` and one hour of each other.
 
@@ -85,29 +115,37 @@ def _patch(hour: Column, cell: str) -> Column:
 def _patch_links(wet: DataFrame, reach_km: float, side_km: float) -> DataFrame:
     """The pairs of patches ``(a, b)`` in which some row of one is linked to some row of the other.
 
-    A semi-join asks only whether such a row exists, so pairs of cities are never produced.
+    Each site asks the patches near it, and is answered by boxes: one that is wholly within reach
+    links the two patches, and one beyond reach is dropped. Only a box on the rim, between patches
+    that are still unlinked, is cut into smaller tiles and asked again. Cities are never paired.
     """
-    points = wet.select("node", "hour", "home", "site", "hour_start").distinct()
-    sites = wet.select("site").distinct()
-    cells = sites.groupBy(geo.cell_of("site", side_km).alias("cell")).agg(
-        geo.box_around("site").alias("box")
-    )
-    reachable = (
-        lookup(with_cells_near(sites, "site", reach_km, side_km), cells, ["cell"])
-        .where(geo.shortest_chord("site", "box") <= reach_km)
-        .select("site", "cell")
+    points = wet.groupBy("node", "hour", "home", "site").agg(
+        F.min("hour_start").alias("earliest"), F.max("hour_start").alias("latest")
     )
+    reachable = with_occupied_cells_near(wet.select("site").distinct(), reach_km, side_km)
     # Each pair of patches is asked about once: from the earlier hour, or else from the lower cell.
     questions = (
         lookup(points, reachable, ["site"])
         .withColumn("later", F.explode(F.lit([0, 1])))
         .where((F.col("later") == 1) | (F.col("home") < F.col("cell")))
         .withColumns({"a": F.col("node"), "b": _patch(F.col("hour") + F.col("later"), "cell")})
+        .select("a", "b", "site", "latest", F.col("cell").alias("asked"))
     )
-    answers = points.select("node", "site", "hour_start").toDF("patch", "other", "other_start")
-    linked = (
-        (F.col("b") == F.col("patch"))
-        & (geo.chord("site", "other") <= reach_km)
-        & (F.abs(micros_between("hour_start", "other_start")) <= micros(HOUR))
-    )
-    return questions.join(answers, linked, "left_semi").select("a", "b").distinct()
+    links, asked_km, tile_km = [], side_km, side_km
+    while not links or not questions.isEmpty():
+        tiles = points.groupBy(
+            F.col("node").alias("b"),
+            geo.cell_of("site", asked_km).alias("asked"),
+            geo.cell_of("site", tile_km).alias("tile"),
+        ).agg(geo.box_around("site").alias("box"), F.min("earliest").alias("earliest"))
+        answers = materialize(
+            lookup(questions, tiles, ["b", "asked"])
+            .where(geo.shortest_chord("site", "box") <= reach_km)
+            .where(micros_between("latest", "earliest") <= micros(HOUR))
+            .withColumn("linked", geo.longest_chord("site", "box") <= reach_km)
+            .select("a", "b", "site", "latest", F.col("tile").alias("asked"), "linked")
+        )
+        links.append(answers.where("linked").select("a", "b").distinct())
+        questions = lookup(answers.where("NOT linked"), links[-1], ["a", "b"], "left_anti")
+        asked_km, tile_km = tile_km, tile_km / _TILES_PER_SIDE
+    return union_of(links)

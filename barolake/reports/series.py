@@ -5,11 +5,12 @@ Every window is partitioned by city and slice of time, so no task gets a city's
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from barolake.functions.measures import finite, is_positive, is_valid_temperature, settled
-from barolake.functions.times import DAY, HOUR, micros, micros_between, time_of_day
+from barolake.functions.times import DAY, HOUR, micros, micros_between, span_index, time_of_day
 from barolake.operators.sequences import (
     HOURLY_SLICE,
     OWN,
@@ -19,9 +20,8 @@ from barolake.operators.sequences import (
     sliced_window,
 )
 
-# Smoothing weighs a slice's rows by powers of two, which a double holds up to 2 ** 1023. What is
-# more than 128 half-lives old has a weight that is far below a double's last digit.
-_HALF_LIVES_PER_SLICE, _HALF_LIVES_OF_MEMORY = 768, 128
+# Smoothing weighs a slice's rows by powers of two, which a double holds up to 2 ** 1023.
+_HALF_LIVES_PER_SLICE = 768
 
 
 def hourly_temperatures(gold: DataFrame) -> DataFrame:
@@ -130,18 +130,48 @@ def temperature_smoothing(gold: DataFrame, half_life: timedelta = 6 * HOUR) -> D
 
     The recurrence ``s = w * s_before + (1 - w) * x`` unrolls into a sum of each row's share
     ``(1 - w) * x``, halved for every half-life since. That is a running sum of the shares scaled
-    up by their time, scaled down again by the current row's time.
+    up by their time, scaled down again by the current row's time. Each slice is summed as if the
+    series began with it, and then corrected by the closing value of the slice before.
     """
-    width, memory = _HALF_LIVES_PER_SLICE * half_life, _HALF_LIVES_OF_MEMORY * half_life
+    width = _HALF_LIVES_PER_SLICE * half_life
     in_order = sliced_window("hour_start", "city")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    since_slice_start = F.unix_micros("hour_start") - F.col(SLICE) * micros(width)
+    since_first = micros_between(F.first("hour_start").over(so_far), "hour_start")
     weight = F.col("scale") - F.lag("scale", 1, 0.0).over(in_order)
-    return (
-        overlapping_slices(hourly_temperatures(gold), "hour_start", memory, width)
-        .withColumn("scale", F.pow(2.0, since_slice_start / micros(half_life)))
+    alone = (
+        hourly_temperatures(gold)
+        .withColumn(SLICE, span_index("hour_start", width))
+        .withColumn("scale", F.pow(2.0, since_first / micros(half_life)))
         .withColumn("share", weight * F.col("avg_temperature_c"))
-        .withColumn("smoothed_c", F.sum("share").over(so_far) / F.col("scale"))
-        .where(OWN)
-        .select("city", "hour_start", "avg_temperature_c", "smoothed_c")
+        .withColumn("total", F.sum("share").over(so_far))
+    )
+    smoothed = ((F.col("total") + F.col("carried")) / F.col("scale")).alias("smoothed_c")
+    joined = alone.join(_carried_into_slices(alone, half_life), ["city", SLICE])
+    return joined.select("city", "hour_start", "avg_temperature_c", smoothed)
+
+
+def _carried_into_slices(alone: DataFrame, half_life: timedelta) -> DataFrame:
+    """Per slice, by how much its first smoothed value differs from its first temperature.
+
+    This follows the recurrence through each city's slices, which are months long by default.
+    """
+    ends = alone.groupBy("city", SLICE).agg(
+        F.min("hour_start").alias("opened_at"),
+        F.min_by("avg_temperature_c", "hour_start").alias("opening"),
+        F.max("hour_start").alias("closed_at"),
+        F.max_by("total", "hour_start").alias("total"),
+        F.max("scale").alias("scale"),
+        F.lit(0.0).alias("carried"),
     )
+
+    def extend(done: Column, following: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        closing = (last["total"] + last["carried"]) / last["scale"]
+        half_lives = micros_between(last["closed_at"], following["opened_at"]) / micros(half_life)
+        carried = F.pow(0.5, half_lives) * (closing - following["opening"])
+        return F.array_append(done, following.withField("carried", F.coalesce(carried, F.lit(0.0))))
+
+    in_order = F.sort_array(F.collect_list(F.struct(*ends.columns)))
+    nothing_yet = F.array().cast(ArrayType(ends.schema.toNullable()))
+    slices = ends.groupBy("city").agg(F.aggregate(in_order, nothing_yet, extend).alias("slices"))
+    return slices.select(F.inline("slices")).select("city", SLICE, "carried")

@@ -4,15 +4,14 @@ from random import Random
 
 import pytest
 
-from barolake import schemas
 from barolake.catalog import QUERIES
 from barolake.equivalent_sql import statement
 from barolake.functions.times import HOUR
 from barolake.operators.components import connected_components
-from barolake.operators.proximity import city_sites, neighbourhoods
 from barolake.session import setting
-from tests.building import at, frame, gold_hour, location, write_lake
+from tests.building import at, gold_hour, location, write_lake
 from tests.comparing import assert_matches_sql, rows_of
+from tests.watching import rows_shuffled
 
 # Latitude, longitude, degrees of scatter and number of cities: one spot, a town, a region, the
 # date line and both poles.
@@ -58,9 +57,36 @@ def test_a_grid_search_finds_what_comparing_all_pairs_finds(spark, crowded_lake,
     assert_matches_sql(QUERIES[name](spark, crowded_lake), crowded_lake, statement(name))
 
 
-def test_a_crowded_town_is_listed_once_and_not_once_per_city(spark):
-    cities = city_sites(frame(spark, schemas.LOCATION, scattered(Random(1), GROUPS[:2])))
-    assert neighbourhoods(cities, 50.0).count() == 120
+def weather_at(places, hours):
+    dice = Random(2)
+    return [
+        gold_hour(place["name"], at("00:00") + hour * HOUR, value, total_precipitation_mm=1.0)
+        for place in places
+        for hour in range(hours)
+        if (value := round(dice.uniform(-10, 30), 1)) > -5
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "groups"),
+    [
+        ("neighbour_temperature_check", [(48.0, 11.0, 0.5, 700), (48.2, 11.2, 0.001, 100)]),
+        # Two towns whose boxes are within 50 km of each other, though hardly any cities are.
+        ("rain_systems", [(40.0, 30.0, 0.03, 400), (40.51, 30.0, 0.03, 400)]),
+    ],
+)
+def test_twice_the_cities_of_a_dense_region_take_about_twice_the_rows(
+    spark, tmp_path_factory, name, groups
+):
+    shuffled = []
+    for factor in (1, 2):
+        places = scattered(Random(1), [(*group[:3], factor * group[3]) for group in groups])
+        folder = tmp_path_factory.mktemp("dense")
+        root = write_lake(folder, locations=places, gold_hours=weather_at(places, hours=2)).root
+        with rows_shuffled(spark) as count:
+            assert_matches_sql(QUERIES[name](spark, root), root, statement(name))
+        shuffled.append(count())
+    assert 0 < shuffled[1] < 2.5 * shuffled[0]
 
 
 @pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
