@@ -38,6 +38,8 @@ _WET_REGIMES = {
 _VARIANCE_FLOOR = 0.1**2
 # Stands in for NaN and for values too large to square.
 _FAR_OUT = 1e9
+_EM_STEPS, _EM_TOLERANCE = 500, 1e-4
+_REGIME = "regime string, observations long, mean array<double>, covariance array<double>"
 ANOMALY_THRESHOLD = 6.0
 
 
@@ -66,9 +68,10 @@ def learn_regimes(silver: DataFrame) -> DataFrame:
 
 
 def _fit_regimes(silver: DataFrame) -> DataFrame:
-    """Fit each regime to the rows that have its most common set of possible values.
+    """Fit each regime to all possible values of all rows, whichever measures those lack.
 
-    That is normally all ten measures. One that the feed lacks has a null mean and covariance.
+    One pass sums the values and their products per regime and set of present measures, which gives
+    a few thousand rows at most. A measure that no row has gets a null mean.
     """
     names, code = schemas.MEASURES, F.col("weather_code")
     wet = [
@@ -78,22 +81,58 @@ def _fit_regimes(silver: DataFrame) -> DataFrame:
         name: F.when(F.col(name).between(*_POSSIBLE[name]), value)
         for name, value in zip(names, _values(), strict=True)
     }
-    pairs = combinations_with_replacement(names, 2)
-    covariance = "sum({0} * {1}) / count(*) - sum({0}) / count(*) * sum({1}) / count(*)"
-    fit = F.struct(
-        F.count("*").alias("observations"),
-        F.array(*[F.sum(name) / F.count("*") for name in names]).alias("mean"),
-        F.array(*[F.expr(covariance.format(*pair)) for pair in pairs]).alias("covariance"),
-    )
-    return (
+    pairs = combinations_with_replacement(("1D", *names), 2)
+    sums = (
         silver.withColumns({"regime": F.coalesce(*wet, F.lit("dry")), **possible})
         .dropna(how="all", subset=names)
         .groupBy("regime", *[F.col(name).isNull() for name in names])
-        .agg(fit.alias("fit"))
+        .agg(F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in pairs)})").alias("moments"))
         .groupBy("regime")
-        .agg(F.max("fit").alias("fit"))
-        .select("regime", "fit.*")
+        .agg(F.collect_list("moments"))
     )
+    fits = [(regime, *_fit_normal(patterns)) for regime, patterns in sums.collect()]
+    return silver.sparkSession.createDataFrame(fits, _REGIME).coalesce(1)
+
+
+def _fit_normal(patterns: list[list[float | None]]) -> tuple[int, list, list]:
+    """The count, mean and upper covariance that make the sums likeliest, by the EM algorithm.
+
+    Each step replaces a missing measure by its regression on the present ones, plus the variance
+    that this leaves. Unlike covariances taken pair by pair, the result is always a valid one.
+    """
+    moments = [_symmetric(upper, len(schemas.MEASURES) + 1) for upper in patterns]
+    rows = sum(own[0, 0] for own in moments)
+    seen = sum(own[0, 0] * ~np.isnan(own[0, 1:]) for own in moments)
+    overall = np.nansum(moments, axis=0)
+    mean = overall[0, 1:] / seen.clip(1)
+    covariance = np.diag((np.diag(overall)[1:] / seen.clip(1) - mean**2).clip(0))
+    for _ in range(_EM_STEPS):
+        completed = sum(_completed(own, mean, covariance) for own in moments) / rows
+        before, mean = covariance, completed[0, 1:]
+        covariance = completed[1:, 1:] - np.outer(mean, mean)
+        if np.abs(covariance - before).max() < _EM_TOLERANCE:
+            break
+    means = [value if count else None for value, count in zip(mean.tolist(), seen, strict=True)]
+    return int(rows), means, covariance[np.triu_indices(len(mean))].tolist()
+
+
+def _completed(moments: np.ndarray, mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """The sums of products of a constant and all measures, as expected from the present ones."""
+    has = ~np.isnan(moments[0])
+    present = has[1:]
+    slopes = covariance[:, present] @ np.linalg.pinv(covariance[np.ix_(present, present)], 1e-9)
+    slopes[present] = np.eye(present.sum())
+    expand = np.eye(len(has), has.sum())
+    expand[1:] = np.column_stack([mean - slopes @ mean[present], slopes])
+    completed = expand @ moments[np.ix_(has, has)] @ expand.T
+    completed[1:, 1:] += moments[0, 0] * (covariance - slopes @ covariance[present])
+    return completed
+
+
+def _symmetric(upper_half: list[float | None], size: int) -> np.ndarray:
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = np.array(upper_half, dtype=float)
+    return upper + np.triu(upper, 1).T
 
 
 def score(silver: DataFrame, regimes: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -133,11 +172,10 @@ def _nearest_regime(regimes: DataFrame) -> Callable[..., Column]:
     size = len(schemas.MEASURES)
     normals = []
     for regime in regimes.collect():
-        mean, upper = np.array(regime.mean, dtype=float), np.zeros((size, size))
-        upper[np.triu_indices(size)] = np.nan_to_num(np.array(regime.covariance, dtype=float))
+        mean = np.array(regime.mean, dtype=float)
         # A measure that the regime knows nothing of may take any value.
         least_variance = np.where(np.isnan(mean), _FAR_OUT**2, _VARIANCE_FLOOR)
-        covariance = upper + np.triu(upper, 1).T + np.diag(least_variance)
+        covariance = _symmetric(regime.covariance, size) + np.diag(least_variance)
         normals.append((np.nan_to_num(mean), covariance))
 
     @F.pandas_udf("distance double, worst int")

@@ -7,12 +7,14 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.measures import clamp, finite, is_finite, is_valid_temperature
-from barolake.models.training import Errors, as_features, fit_least_squares, report_errors
+from barolake.functions.measures import finite, is_finite, is_valid_temperature
+from barolake.models.training import Errors, as_features, fit_robustly, report_errors
 
 _INPUTS = ("temperature_c", "relative_humidity_pct", "wind_speed_kmh")
-# No weather is beyond these. A few faulty rows that are would dominate a least-squares fit.
-_MAX_WIND_KMH, _MAX_FELT_DIFFERENCE_C = 250.0, 40.0
+# The chill of wind levels off. At this speed, wind counts for half of its number.
+_HALF_EFFECT_KMH = 500.0
+# In each pass of the fit, how many degrees of error a row can pull with at most.
+_PULLS_C = (16.0, 4.0, 1.0, 1.0)
 
 
 def _usable(silver: DataFrame) -> DataFrame:
@@ -25,7 +27,8 @@ def _usable(silver: DataFrame) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    temperature, wind = F.col("temperature_c"), clamp(F.col("wind_speed_kmh"), 0.0, _MAX_WIND_KMH)
+    temperature, speed = F.col("temperature_c"), F.col("wind_speed_kmh")
+    wind = speed / (1 + speed / _HALF_EFFECT_KMH)
     # Saturation vapour pressure in hPa, by the Magnus formula.
     saturation = 6.112 * F.exp(17.62 * temperature / (243.12 + temperature))
     return [temperature, saturation * F.col("relative_humidity_pct") / 100, wind, F.sqrt(wind)]
@@ -47,15 +50,17 @@ def score(silver: DataFrame, model: LinearRegressionModel) -> DataFrame:
 
 
 def train(history: DataFrame, live: DataFrame, model_path: str) -> tuple[DataFrame, Errors]:
-    """Fit on backfilled rows, save the model, and apply it to the live rows."""
+    """Fit on all usable backfilled rows, save the model, and apply it to the live rows.
+
+    The loss is Huber's, so a few absurd values cannot dominate the fit and none has to be left out.
+    """
     felt, features = finite("apparent_temperature_c"), _features()
     examples = (
         _usable(history)
-        .where(F.col("wind_speed_kmh") <= _MAX_WIND_KMH)
+        .where(felt.isNotNull())
         .withColumns({"features": as_features(features), "label": felt - F.col("temperature_c")})
-        .where(F.abs("label") <= _MAX_FELT_DIFFERENCE_C)
     )
-    model = fit_least_squares(examples, len(features), model_path)
+    model = fit_robustly(examples, len(features), _PULLS_C, model_path)
     filled = score(live, model)
     misses = [
         F.percentile_approx(F.abs(F.col(guess) - felt), 0.5)

@@ -93,12 +93,23 @@ def train(gold: DataFrame, cutoff: datetime, model_path: str) -> tuple[DataFrame
 
 
 def outlook(gold: DataFrame, model: LinearRegressionModel) -> DataFrame:
-    """Forecast up to three hours beyond each city's last valid temperature, from its last days."""
+    """Forecast the three hours after each city's last valid temperature, from its last days.
+
+    The model gives the third hour, and the two before lie on the way to it. So all three start from
+    the latest reading, whatever gaps came before it.
+    """
     hours, last_known = hourly_temperatures(gold), F.col("last_known")
     latest = hours.groupBy("city").agg(F.max("hour_start").alias("last_known"))
     recent = lookup(hours, latest, ["city"]).where(F.col("hour_start") >= last_known - _MEMORY)
+    steps, change = LEAD // HOUR, F.col("predicted_c") - F.col("baseline_c")
     return (
         lookup(score(forecast_examples(recent), model), latest, ["city"])
-        .where(F.col("hour_start") > last_known)
-        .select("city", "hour_start", "baseline_c", "predicted_c")
+        .where(F.col("hour_start") == last_known + LEAD)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+        .select(
+            "city",
+            (last_known + F.make_dt_interval(hours="step")).alias("hour_start"),
+            "baseline_c",
+            (F.col("baseline_c") + change * F.col("step") / steps).alias("predicted_c"),
+        )
     )

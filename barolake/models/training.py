@@ -10,6 +10,8 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barolake.functions.measures import clamp
+
 log = logging.getLogger(__name__)
 
 # Just enough shrinkage to keep the solution unique when features are constant or collinear.
@@ -49,6 +51,24 @@ def fit_least_squares(examples: DataFrame, width: int, model_path: str) -> Linea
     return model
 
 
+def fit_robustly(
+    examples: DataFrame, width: int, pulls: Sequence[float], model_path: str
+) -> LinearRegressionModel:
+    """Fit by Huber's method of modified residuals, in one pass per pull, and save the model.
+
+    Each pass is least squares on labels moved to within that pull of the last pass's prediction.
+    """
+    learner = LinearRegression(solver="normal", regParam=RIDGE)
+    examples = with_prior(examples, width, [0.0])
+    guessed, guess = examples.withColumn("prediction", F.lit(0.0)), F.col("prediction")
+    for pull in pulls:
+        label = guess + clamp(F.col("label") - guess, -pull, pull)
+        model = learner.fit(guessed.select("features", label.alias("label")))
+        guessed = model.transform(examples)
+    save_model(model, model_path)
+    return model
+
+
 def save_model(model: MLWritable, path: str) -> None:
     """Save to a new folder, from which the model's class can ``load`` it for later scoring."""
     model.save(path)

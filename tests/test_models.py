@@ -13,6 +13,7 @@ from barolake import schemas
 from barolake.catalog import QUERIES
 from barolake.functions.times import DAY, HOUR
 from barolake.models import clusters, faults, felt_temperature, rain, temperature
+from barolake.reports.series import hourly_temperatures
 from barolake.sources.dataset import Dataset
 from tests.building import at, frame, gold_hour
 from tests.comparing import assert_same_rows, rows_of
@@ -65,10 +66,19 @@ def test_the_outlook_is_the_forecast_made_without_the_future(data, model_path):
     past = data.gold.where(F.col("hour_start") < CUTOFF + DAY)
     outlook = temperature.outlook(past, LinearRegressionModel.load(model_path))
     foreseen, hindsight = (by_city_hour(rows, "predicted_c") for rows in (outlook, forecasts))
-    checkable = foreseen.keys() & hindsight.keys()
-    assert len(checkable) > 50 and {hour.hour for _, hour in checkable} == {0, 1, 2}
+    last_known = rows_of(hourly_temperatures(past).groupBy("city").agg(F.max("hour_start")))
+    wanted = {(city, last + step * HOUR) for city, last in last_known for step in (1, 2, 3)}
+    assert foreseen.keys() == wanted and outlook.count() == len(wanted)
+    checkable = {(city, last + 3 * HOUR) for city, last in last_known} & hindsight.keys()
+    assert len(checkable) > 20
     assert all(foreseen[key] == pytest.approx(hindsight[key]) for key in checkable)
 
+    actual, latest = by_city_hour(forecasts, "actual_c"), by_city_hour(outlook, "baseline_c")
+    for step in (1, 2):
+        keys = {(city, last + step * HOUR) for city, last in last_known} & actual.keys()
+        gains = [abs(latest[key] - actual[key]) - abs(foreseen[key] - actual[key]) for key in keys]
+        assert sum(gains) > 0
+
 
 def test_the_rain_model_beats_the_wet_share_without_the_future(data, model_path):
     forecasts, errors = rain.train(data.gold, CUTOFF, model_path)
@@ -99,6 +109,19 @@ def test_felt_temperature_is_learned_and_fills_only_what_is_missing(data, model_
     assert rows_of(reloaded, "filled_c") == rows_of(filled, "predicted_c")
 
 
+def test_absurd_training_rows_do_not_spoil_the_felt_temperature(data, model_path):
+    # The faults are made up for the test.
+    lot = F.pmod(F.hash("event_id"), F.lit(50))
+    faulty = data.silver_history.withColumns(
+        {
+            name: F.when(lot == number, 1e308).otherwise(F.col(name))
+            for number, name in enumerate(["apparent_temperature_c", "wind_speed_kmh"])
+        }
+    )
+    _, errors = felt_temperature.train(faulty, data.silver_live, model_path)
+    assert errors.model <= 0.5 * errors.baseline
+
+
 def test_climate_clusters_are_compact_and_their_centres_are_written(spark, data, model_path):
     rows = rows_of(clusters.cluster_cities(data.gold, model_path))
     traits, labels = np.array([row[1:5] for row in rows]), np.array([row[5] for row in rows])
@@ -121,9 +144,11 @@ def test_cities_with_equal_means_share_a_cluster(spark, model_path, temperatures
     assert len(groups) == len({label for _, label in groups}) == len(set(temperatures))
 
 
-def test_the_fault_model_finds_values_that_pass_every_range_check(data):
-    is_live = F.col("source") == "live"
-    regimes = faults.learn_regimes(data.silver.where(~is_live))
+@pytest.mark.parametrize("percent_missing", [0, 60])
+def test_the_fault_model_finds_values_that_pass_every_range_check(data, percent_missing):
+    is_live, felt = F.col("source") == "live", "apparent_temperature_c"
+    sparse = F.when(F.pmod(F.hash("event_id"), F.lit(100)) >= percent_missing, F.col(felt))
+    regimes = faults.learn_regimes(data.silver.where(~is_live).withColumn(felt, sparse))
     unseen = data.silver.where(is_live).dropna(subset=schemas.MEASURES)
 
     def share(rows, test):
