@@ -20,6 +20,7 @@ from barolake.functions.times import (
 from barolake.operators.events import LATENESS_LIMIT, parse_events, valid_events
 from barolake.operators.joins import lookup
 from barolake.operators.sequences import greatest_before
+from barolake.sources.topics import UNNUMBERED_PARTITION
 
 _PARTITION = ["kafka_topic", "kafka_partition"]
 # The quantile sketch's rank error is at most the number of rows divided by this.
@@ -32,7 +33,8 @@ def offset_audit(bronze: DataFrame, messages: DataFrame) -> DataFrame:
     """Per broker partition, the offsets that Bronze doubled, lost, or has yet to land.
 
     A partition is far too long to sort in one task. Its offsets are packed into 64-bit words
-    instead, before the shuffle, and every figure is a count of bits.
+    instead, before the shuffle, and every figure is a count of bits. Messages that no broker
+    numbered have no consecutive offsets, so their missing offsets and gaps are null.
     """
     words = materialize(_offset_words(bronze, messages))
     landed, base = F.col("landed"), F.col("word") * 64
@@ -70,7 +72,10 @@ def offset_audit(bronze: DataFrame, messages: DataFrame) -> DataFrame:
         )
     )
     audit = extent.join(backlog, _PARTITION, "left")
-    return audit.fillna(0, ["missing_offsets", "pending", "recoverable"])
+    is_numbered = F.col("kafka_partition") != UNNUMBERED_PARTITION
+    return audit.fillna(0, ["missing_offsets", "pending", "recoverable"]).withColumns(
+        {name: F.when(is_numbered, F.col(name)) for name in ("missing_offsets", "gaps")}
+    )
 
 
 def _offset_words(bronze: DataFrame, messages: DataFrame) -> DataFrame:

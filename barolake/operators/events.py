@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.frames import spread
+from barolake.functions.measures import finite
 from barolake.functions.payloads import event_id, is_json_object, once, parse_json
 from barolake.functions.times import read_time, write_time
 from barolake.operators.joins import lookup
@@ -76,11 +77,15 @@ def build_events(responses: DataFrame, locations: DataFrame) -> DataFrame:
 def encode_messages(events: DataFrame) -> DataFrame:
     """One message per built event: the city as key, all 17 fields as JSON with explicit nulls.
 
-    ``sequence`` identifies the message to a topic that does not number messages itself.
+    ``sequence`` identifies the message to a topic that does not number messages itself. JSON has
+    no NaN or infinity, so those are null.
     """
+    event = F.col("event")
+    for name in ("latitude", "longitude", *schemas.MEASURES):
+        event = event.withField(name, finite(f"event.{name}"))
     return events.where(F.col("skip_reason").isNull()).select(
         F.col("city").cast("binary").alias("msg_key"),
-        F.to_json("event", {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
+        F.to_json(event, {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
         F.col("collected_at").alias("msg_timestamp"),
         F.col("response_id").alias("sequence"),
     )
@@ -125,7 +130,13 @@ def parse_events(bronze: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataF
 
 def valid_events(bronze: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """The parsed Bronze rows that have an id, a city and a readable time."""
-    return parse_events(bronze, fields).dropna(subset=REQUIRED_FIELDS)
+    return parse_events(bronze, fields).where(is_valid_event())
+
+
+def is_valid_event() -> Column:
+    """Whether a row of ``parse_events`` has all the required fields."""
+    has_id, has_city, has_time = map(F.isnotnull, REQUIRED_FIELDS)
+    return has_id & has_city & has_time
 
 
 def rejection_reason() -> Column:

@@ -37,9 +37,11 @@ def download_history(
     responses_path: str,
     start: date,
     end: date,
+    stop_on_error: bool = True,
 ) -> None:
-    """Store the archive's answer for every location. After any error nothing is stored."""
-    responses = fetch_archive(load_locations(spark, locations_path), endpoint, start, end)
+    """Store the archive's answer for every location. If an error stops it, nothing is stored."""
+    locations = load_locations(spark, locations_path)
+    responses = fetch_archive(locations, endpoint, start, end, stop_on_error)
     Table(spark, responses_path, schemas.ARCHIVE_RESPONSE).append(responses)
 
 

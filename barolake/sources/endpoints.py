@@ -29,6 +29,7 @@ ship_with_tasks(__name__)
 # Given a request (its row, with ``url`` and ``attempt``) and a timeout, return status and body.
 Transport = Callable[[Mapping, float], tuple[int, str | None]]
 
+NO_POSITION = "the location has no real coordinates"
 _LONGEST_WAIT_SECONDS = 10.0
 _DAYS_PER_REQUEST = 366
 
@@ -66,7 +67,12 @@ class Endpoint:
         return cls(url, **{"timeout_seconds": 60, "attempts": 1, **settings})
 
     def call(self, request: Mapping) -> list[dict]:
-        """Try until one attempt succeeds, doubling the wait. Return every attempt's outcome."""
+        """Try until one attempt succeeds, doubling the wait. Return every attempt's outcome.
+
+        A request without a ``url`` cannot be sent, and fails once.
+        """
+        if request["url"] is None:
+            return [_outcome({**request, "attempt": 1}, None, NO_POSITION, None)]
         outcomes = []
         for attempt in range(1, self.attempts + 1):
             if attempt > 1:
@@ -82,42 +88,52 @@ class Endpoint:
             error = None if status == 200 else f"HTTP status {status}"
         except (OSError, HTTPException) as failure:
             status, body, error = None, None, f"{type(failure).__name__}: {failure}"
-        outcome = {"http_status": status, "error_text": error, "body": body}
-        return {**request, **outcome, "collected_at": datetime.now(UTC)}
+        return _outcome(request, status, error, body)
 
 
-def poll_current(locations: DataFrame, endpoint: Endpoint, poll_id: int) -> DataFrame:
-    """Ask once for the current conditions everywhere. A failing location does not stop the rest."""
-    requests = _callable(locations).withColumn("url", _url(endpoint, "current"))
-    calls = _call_all(requests, endpoint, ["location_id"], stop_on_error=False)
-    return (
-        calls.withColumn("poll_id", F.lit(poll_id).cast("long"))
-        .withColumn("response_id", _call_id("poll_id", "location_id", "attempt"))
-        .select(*schemas.CURRENT_RESPONSE.names)
+def poll_current(locations: DataFrame, endpoint: Endpoint, poll_id: Column | int) -> DataFrame:
+    """Ask once for the current conditions everywhere. A failing location does not stop the rest.
+
+    Every location gets a row for each attempt. One without a real position gets an error row.
+    """
+    requests = locations.withColumns(
+        {"poll_id": F.lit(poll_id).cast("long"), "url": _url(endpoint, "current")}
     )
+    calls = _call_all(requests, endpoint, ["poll_id", "location_id"], stop_on_error=False)
+    numbered = calls.withColumn("response_id", _call_id("poll_id", "location_id", "attempt"))
+    return numbered.select(*schemas.CURRENT_RESPONSE.names)
 
 
-def fetch_archive(locations: DataFrame, endpoint: Endpoint, start: date, end: date) -> DataFrame:
-    """Ask for every location's hourly history, a year at a time. Any error fails the job."""
+def fetch_archive(
+    locations: DataFrame, endpoint: Endpoint, start: date, end: date, stop_on_error: bool = True
+) -> DataFrame:
+    """Ask for every location's hourly history, a year at a time. See ``fetch_periods``."""
     check_period(start, end)
     step = F.make_dt_interval(F.lit(_DAYS_PER_REQUEST))
+    first_days = F.explode(F.sequence(F.lit(start), F.lit(end), step))
     last_day = F.least(F.date_add("start_date", _DAYS_PER_REQUEST - 1), F.lit(end))
-    requests = (
-        _callable(locations)
-        .withColumn("start_date", F.explode(F.sequence(F.lit(start), F.lit(end), step)))
-        .withColumn("end_date", last_day)
-        .withColumn("url", _url(endpoint, "hourly", "start_date", "end_date"))
-    )
+    periods = locations.withColumn("start_date", first_days).withColumn("end_date", last_day)
+    return fetch_periods(periods, endpoint, stop_on_error)
+
+
+def fetch_periods(periods: DataFrame, endpoint: Endpoint, stop_on_error: bool = True) -> DataFrame:
+    """Make one call per row, which is a location with a ``start_date`` and an ``end_date``.
+
+    Any error fails the job and names its location, and so does a location without a real position.
+    Without ``stop_on_error``, each error is recorded in its row instead.
+    """
     asked = ["location_id", "start_date", "end_date"]
+    requests = periods.withColumn("url", _url(endpoint, "hourly", "start_date", "end_date"))
     return (
-        _call_all(requests, endpoint, asked, stop_on_error=True)
+        _call_all(requests, endpoint, asked, stop_on_error)
         .withColumn("request_id", _call_id(*asked, "collected_at"))
         .select(*schemas.ARCHIVE_RESPONSE.names)
     )
 
 
-def _callable(locations: DataFrame) -> DataFrame:
-    return locations.where(F.col("name").isNotNull() & has_position())
+def _outcome(request: Mapping, status: int | None, error: str | None, body: str | None) -> dict:
+    outcome = {"http_status": status, "error_text": error, "body": body}
+    return {**request, **outcome, "collected_at": datetime.now(UTC)}
 
 
 def _call_id(*columns: str) -> Column:
@@ -126,12 +142,13 @@ def _call_id(*columns: str) -> Column:
 
 def _url(endpoint: Endpoint, section: str, *parameters: str) -> Column:
     joiner = "&" if "?" in endpoint.url else "?"
-    return F.concat_ws(
+    url = F.concat_ws(
         "&",
         F.lit(f"{endpoint.url}{joiner}{section}={','.join(schemas.RESPONSE_FIELDS)}&timezone=UTC"),
         F.format_string("latitude=%.6f&longitude=%.6f", "latitude", "longitude"),
         *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in parameters],
     )
+    return F.when(has_position(), url)
 
 
 def _call_all(
@@ -147,7 +164,7 @@ def _call_all(
     def call(request: Mapping) -> list[dict]:
         attempts = endpoint.call(request)
         if stop_on_error and (error := attempts[-1]["error_text"]):
-            raise OSError(f"location {request['location_id']}: {error}")
+            raise OSError(f"{request['name']!r}, location {request['location_id']}: {error}")
         return attempts
 
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,8 @@
 Both kinds take rows from ``encode_messages`` and give rows of ``schemas.MESSAGE``.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from barolake import schemas
 from barolake.sources.table import Table
 
 DEFAULT_TOPIC = "weather.raw"
+# No broker has a partition of this number.
+UNNUMBERED_PARTITION = -(2**31)
 _KAFKA_SCHEME = "kafka://"
 # All messages of a busy city are in one broker partition, which several tasks then share.
 _MESSAGES_PER_TASK = 500_000
@@ -19,14 +22,24 @@ _MESSAGES_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. The session needs the ``spark-sql-kafka-0-10`` package."""
+    """A topic on a broker. The session needs the ``spark-sql-kafka-0-10`` package.
+
+    ``options`` go to that connector, for security settings and the like, and override the defaults.
+    """
 
     spark: SparkSession
     servers: str
     name: str = DEFAULT_TOPIC
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def producer_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "topic": self.name,
+            "kafka.acks": "all",
+            "kafka.client.id": "barolake-ingest",
+            **self.options,
+        }
 
     def consumer_options(self) -> dict[str, str]:
         return {
@@ -34,6 +47,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+            **self.options,
         }
 
     def publish(self, messages: DataFrame, write_id: str | None = None) -> None:
@@ -63,21 +77,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """A Parquet folder of messages, for replays and for running without a broker.
 
-    A key always goes to the same partition. Offsets are the publisher's sequence numbers, so they
-    identify a message but need not be consecutive.
+    No broker numbers what is published here. So it is all in ``UNNUMBERED_PARTITION``, where an
+    offset is the publisher's sequence number, which identifies a message but is not consecutive.
     """
 
     spark: SparkSession
     path: str
     name: str = DEFAULT_TOPIC
-    partitions: int = 3
 
     def publish(self, messages: DataFrame, write_id: str | None = None) -> None:
         """Append the messages, once per ``write_id``."""
         addressed = messages.withColumns(
             {
                 "msg_topic": F.lit(self.name),
-                "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
+                "msg_partition": F.lit(UNNUMBERED_PARTITION),
                 "msg_offset": F.col("sequence"),
             }
         )
@@ -98,8 +111,13 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(spark: SparkSession, address: str, name: str = DEFAULT_TOPIC) -> Topic:
+def open_topic(
+    spark: SparkSession,
+    address: str,
+    name: str = DEFAULT_TOPIC,
+    kafka_options: Mapping[str, str] | None = None,
+) -> Topic:
     """The topic at ``kafka://host:port[,host:port]``, or else in the folder at ``address``."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopic(spark, address.removeprefix(_KAFKA_SCHEME), name)
+        return KafkaTopic(spark, address.removeprefix(_KAFKA_SCHEME), name, kafka_options or {})
     return FolderTopic(spark, address, name)

@@ -1 +1,7 @@
-SELECT city AS message_key, * EXCLUDE (response_id) FROM $live_events
+SELECT
+    city AS message_key,
+    * EXCLUDE (response_id) REPLACE (
+        if(isfinite(latitude), latitude, NULL) AS latitude,
+        if(isfinite(longitude), longitude, NULL) AS longitude
+    )
+FROM $live_events

@@ -40,8 +40,8 @@ def parameters(url):
 
 def test_a_poll_retries_and_records_every_attempt(spark):
     endpoint = Endpoint.live(URL, transport=service(), first_wait_seconds=0)
-    uncallable = [location(4, None), location(5, "e", 999.0)]
-    calls = poll_current(frame(spark, schemas.LOCATION, PLACES + uncallable), endpoint, poll_id=7)
+    odd = [location(4, None), location(5, "e", 999.0)]
+    calls = poll_current(frame(spark, schemas.LOCATION, PLACES + odd), endpoint, poll_id=7)
     timed_out = "TimeoutError: no answer in 15 seconds"
     assert rows_of(calls, "location_id", "attempt", "http_status", "error_text") == [
         (1, 1, 200, None),
@@ -49,6 +49,8 @@ def test_a_poll_retries_and_records_every_attempt(spark):
         (2, 2, 503, "HTTP status 503"),
         (2, 3, 200, None),
         *[(3, attempt, None, timed_out) for attempt in (1, 2, 3)],
+        (4, 1, 200, None),
+        (5, 1, None, endpoints.NO_POSITION),
     ]
     assert parameters(calls.where("location_id = 1").first().body) == {
         "latitude": "-23.500000",
@@ -61,7 +63,7 @@ def test_a_poll_retries_and_records_every_attempt(spark):
 def test_waits_double_up_to_ten_seconds(monkeypatch):
     waits = []
     monkeypatch.setattr(endpoints, "sleep", waits.append)
-    Endpoint.live(URL, transport=service(), attempts=7).call({"location_id": 3})
+    Endpoint.live(URL, transport=service(), attempts=7).call({"location_id": 3, "url": URL})
     assert waits == [1, 2, 4, 8, 10, 10]
 
 
@@ -103,3 +105,12 @@ def test_any_error_ends_a_download_and_stores_nothing(spark, lake):
     with pytest.raises(Exception, match="location 3: TimeoutError: no answer in 60 seconds"):
         download_history(spark, lake.locations, endpoint, lake.archive_responses, TODAY, TODAY)
     assert not data_files(lake.archive_responses)
+
+
+def test_a_location_without_coordinates_is_named_or_recorded_but_never_left_out(spark):
+    locations = frame(spark, schemas.LOCATION, [PLACES[0], location(5, "nowhere", None)])
+    asked = locations, Endpoint.archive(URL, transport=service()), TODAY, TODAY
+    with pytest.raises(Exception, match=f"'nowhere', location 5: {endpoints.NO_POSITION}"):
+        fetch_archive(*asked).collect()
+    recorded = fetch_archive(*asked, stop_on_error=False)
+    assert rows_of(recorded, "location_id", "error_text") == [(1, None), (5, endpoints.NO_POSITION)]

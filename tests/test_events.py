@@ -134,3 +134,10 @@ def test_the_first_arrival_wins_whole_even_with_nulls(spark):
     assert rows_of(first, "temperature_c", "rain_mm", "observation_date") == [
         (2.0, None, date(2026, 9, 3))
     ]
+
+
+def test_numbers_that_json_lacks_are_published_as_null(spark):
+    places = frame(spark, schemas.LOCATION, [location(1, "a", float("nan"), float("-inf"))])
+    calls = frame(spark, schemas.CURRENT_RESPONSE, [live_call(1, 1, {"time": EVENING})])
+    ((value,),) = rows_of(events.encode_messages(events.build_events(calls, places)), "msg_value")
+    assert b'"latitude":null,"longitude":null' in value

@@ -6,14 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from barolake import schemas
+from barolake.audits.delivery import offset_audit
 from barolake.frames import materialize
+from barolake.operators.events import to_bronze
 from barolake.session import SHARED_FOLDER, configure, shared_folder
 from barolake.sources.dataset import Dataset
 from barolake.sources.locations import load_locations
-from barolake.sources.topics import FolderTopic, from_kafka_records, open_topic
+from barolake.sources.topics import FolderTopic, open_topic
 from tests.building import frame, message
 from tests.comparing import rows_of
 
+SERVERS = {"kafka.bootstrap.servers": "one:9092,two:9092"}
+SECURITY = {"kafka.security.protocol": "SSL"}
+
 
 def test_a_yaml_list_is_numbered_in_order(spark, tmp_path):
     path = tmp_path / "places.yaml"
@@ -43,28 +48,63 @@ def test_a_missing_list_or_lake_is_refused(spark, lake):
         Dataset(spark, f"{lake.root}/elsewhere")
 
 
-def test_a_broker_is_asked_for_full_acknowledgement_and_the_earliest_offset(spark):
-    topic = open_topic(spark, "kafka://one:9092,two:9092")
-    servers = {"kafka.bootstrap.servers": "one:9092,two:9092"}
-    assert topic.producer_options() == servers | {"topic": "weather.raw", "kafka.acks": "all"}
-    subscription = servers | {"subscribe": "weather.raw", "startingOffsets": "earliest"}
-    assert subscription.items() <= topic.consumer_options().items()
+@pytest.fixture
+def broker(spark, monkeypatch):
+    """Stands in for the Kafka connector: records each use, and holds one message."""
+    uses, held = [], frame(spark, schemas.MESSAGE, [message(5, "text")])
+
+    class Connector:
+        def __init__(self, owner):
+            self.owner = owner
+            uses.append(self)
+
+        def format(self, name):
+            assert name == "kafka"
+            return self
+
+        def options(self, **options):
+            self.given = options
+            return self
+
+        def save(self):
+            self.sent = [row.asDict() for row in self.owner.collect()]
+
+        def load(self):
+            records = held.toDF("key", "value", "topic", "partition", "offset", "timestamp")
+            return records.withColumn("timestampType", F.lit(0))
+
+    def stand_in(kind, name):
+        monkeypatch.setattr(kind, name, property(Connector))
+
+    topic = open_topic(spark, "kafka://one:9092,two:9092", kafka_options=SECURITY)
+    return SimpleNamespace(topic=topic, stand_in=stand_in, uses=uses, held=held)
+
+
+def test_a_broker_is_sent_keys_and_values_with_full_acknowledgement(broker):
+    broker.stand_in(type(broker.held), "write")
+    broker.topic.publish(broker.held)
+    (use,) = broker.uses
+    producer = {"topic": "weather.raw", "kafka.acks": "all", "kafka.client.id": "barolake-ingest"}
+    assert use.given == SERVERS | SECURITY | producer
+    assert use.sent == [{"key": b"a", "value": b"text"}]
 
 
-def test_broker_records_become_messages(spark):
-    messages = frame(spark, schemas.MESSAGE, [message(5, "text")])
-    records = messages.toDF("key", "value", "topic", "partition", "offset", "timestamp")
-    received = from_kafka_records(records.withColumn("timestampType", F.lit(0)))
-    assert received.schema == schemas.MESSAGE and rows_of(received) == rows_of(messages)
+@pytest.mark.parametrize(("method", "reader"), [("read", "read"), ("subscribe", "readStream")])
+def test_a_broker_is_read_from_the_earliest_offset(spark, broker, method, reader):
+    broker.stand_in(type(spark), reader)
+    received = getattr(broker.topic, method)()
+    (use,) = broker.uses
+    subscription = SERVERS | SECURITY | {"subscribe": "weather.raw", "startingOffsets": "earliest"}
+    assert subscription.items() <= use.given.items()
+    assert received.schema == schemas.MESSAGE and rows_of(received) == rows_of(broker.held)
 
 
-def test_a_folder_topic_keeps_each_key_in_one_partition(spark, lake):
-    sent = [message(number, "text", msg_key=b"%d" % (number % 10)) for number in range(50)]
+def test_the_offsets_of_a_folder_topic_are_not_taken_for_consecutive(spark, lake):
+    sent = [message(number * 10**15, "text") for number in range(50)]
     topic = open_topic(spark, lake.messages)
     topic.publish(frame(spark, schemas.MESSAGE, sent).withColumnRenamed("msg_offset", "sequence"))
-    placed = rows_of(topic.read(), "msg_key", "msg_partition")
-    assert len(placed) == 50 and len(set(placed)) == 10
-    assert {partition for _, partition in placed} == {0, 1, 2}
+    audit = offset_audit(to_bronze(topic.read()), topic.read())
+    assert rows_of(audit, "landed_rows", "missing_offsets", "gaps") == [(50, None, None)]
     assert FolderTopic(spark, lake.messages, "other").read().isEmpty()
 
 
