@@ -4,7 +4,7 @@ WITH observations AS (
 news AS (
     SELECT city, clock_hour
     FROM observations
-    WHERE (collected_at <= (SELECT max(updated_at) FROM gold_hours)) IS NOT TRUE
+    WHERE (collected_at <= (SELECT max(updated_at) - INTERVAL 1 HOUR FROM gold_hours)) IS NOT TRUE
 )
 SELECT *
 FROM $upserted_hours AS hours

@@ -1,11 +1,12 @@
 """One Spark session for all tests, and the lakes they run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from barolake.catalog import QUERIES
 from barolake.session import SHARED_FOLDER, configure
 from barolake.sources.lake import Lake
 from tests.awkward import write_awkward_lake
@@ -35,6 +36,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_lake() -> str:
     """A few dozen cities of realistic weather."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -60,3 +63,19 @@ def folder(request) -> str:
 def lake(tmp_path) -> Lake:
     """A lake with no table yet, for a test to fill."""
     return Lake(str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def at_scale(spark) -> SparkSession:
+    """A session that plans as if no table were small enough to broadcast."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    return session
+
+
+@pytest.fixture
+def query_on(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Runs a query by name on a lake of just the given tables' rows."""
+    return lambda name, **tables: QUERIES[name](spark, write_lake(tmp_path, **tables).root)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from barolake import schemas
 from barolake.catalog import QUERIES
-from barolake.frames import materialize, spread
+from barolake.frames import broadcast_if_small, materialize, spread
 from barolake.operators import archive
+from barolake.operators.events import valid_events
 from barolake.operators.joins import lookup
-from barolake.plans.gold import run_gold
-from barolake.session import configure
+from barolake.plans.gold import refresh_city_days, refresh_due_hours, run_gold
 from barolake.sources.dataset import Dataset
-from barolake.sources.lake import silver_table
-from tests.building import TODAY, at, data_files, frame, observation
+from barolake.sources.lake import bronze_table, silver_table
+from tests.building import TODAY, add_file, at, data_files, frame, observation
+from tests.watching import plan_of, plans_written
 
 READ_ONLY = [
     name
@@ -24,48 +25,64 @@ READ_ONLY = [
 ]
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_no_step_of_a_query_needs_a_broadcast_a_cross_join_or_a_udf(at_scale, awkward_lake, name):
+    with plans_written() as steps:
+        result = QUERIES[name](at_scale, awkward_lake)
+    for plan in [*steps, plan_of(result)]:
+        assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
 
-    return explain
 
+def test_an_incremental_load_scans_and_aggregates_silver_once(at_scale, lake):
+    add_file(lake.silver.live, schemas.SILVER, [observation("a", at("10:00"))])
+    with plans_written() as steps:
+        refresh_due_hours(at_scale, lake.silver, lake.gold)
+    (rollup,) = [plan for plan in steps if "observed_at:timestamp" in plan]
+    assert len(re.findall(r"\(\d+\) (Scan parquet|Exchange)", rollup)) == 2
 
-@pytest.fixture(scope="module")
-def at_scale(spark):
-    """A session that plans as if no table were small enough to broadcast."""
-    session = configure(spark.newSession())
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    return session
 
+def test_a_refresh_of_city_days_scans_separate_ranges_and_joins_before_it_rolls_up(at_scale, lake):
+    silver = [observation(city, at("10:00", day)) for city in "ab" for day in (-200, -100, 0, 1)]
+    add_file(lake.silver.live, schemas.SILVER, silver)
+    city_days = frame(at_scale, schemas.SILVER, [silver[0], *silver[2:4]]).select(*archive.CITY_DAY)
+    with plans_written() as steps:
+        assert refresh_city_days(at_scale, lake.silver, lake.gold, city_days).count() == 3
+    (rollup,) = [plan for plan in steps if "observed_at:timestamp" in plan]
+    assert rollup.count("GreaterThanOrEqual(observed_at") == 2
+    assert rollup.index("Join type: LeftSemi") < rollup.index("partial_avg")
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_query_needs_a_broadcast_a_cross_join_or_a_udf(at_scale, awkward_lake, plan_of, name):
-    plan = plan_of(QUERIES[name](at_scale, awkward_lake))
-    assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
+
+def test_a_table_is_broadcast_only_if_its_counted_size_is_small(spark, at_scale):
+    def is_hinted(rows):
+        return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
+
+    assert is_hinted(broadcast_if_small(spark.range(10), row_bytes=8))
+    assert not is_hinted(broadcast_if_small(spark.range(10), row_bytes=F.col("id") * 2**20))
+    assert not is_hinted(broadcast_if_small(at_scale.range(10), row_bytes=8))
+
+
+def test_a_stream_that_starts_small_does_not_shuffle_its_payloads(spark, lake):
+    add_file(lake.bronze, schemas.BRONZE, [])
+    assert "Exchange" not in plan_of(valid_events(bronze_table(spark, lake.bronze).stream()))
 
 
-def test_the_hourly_rollup_reads_seven_columns_and_shuffles_once(spark, sample_lake, plan_of):
+def test_the_hourly_rollup_reads_seven_columns_and_shuffles_once(spark, sample_lake):
     plan = plan_of(QUERIES["hourly_weather"](spark, sample_lake))
     assert [len(read.split(",")) for read in re.findall("ReadSchema: (.*)", plan)] == [7, 7]
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "partial_avg" in plan
 
 
-def test_a_date_range_reaches_the_scan(spark, sample_lake, plan_of):
+def test_a_date_range_reaches_the_scan(spark, sample_lake):
     plan = plan_of(QUERIES["temperature_evolution"](spark, sample_lake))
     assert "GreaterThanOrEqual(hour_start" in plan and "LessThan(hour_start" in plan
 
 
 @pytest.mark.parametrize("name", ["batch_dedup", "observation_revisions", "normalize_current"])
-def test_a_payload_is_parsed_once(spark, sample_lake, plan_of, name):
+def test_a_payload_is_parsed_once(spark, sample_lake, name):
     assert plan_of(QUERIES[name](spark, sample_lake)).count("from_json(") == 1
 
 
-def test_archive_bodies_are_not_broadcast(spark, sample_lake, plan_of):
+def test_archive_bodies_are_not_broadcast(spark, sample_lake):
     data = Dataset(spark, sample_lake)
     calls, locations = data.archive_responses, data.locations
     latest = materialize(archive.latest_days(archive.response_days(calls, locations)))
@@ -81,7 +98,7 @@ def test_a_load_of_a_period_opens_no_file_of_another_date(spark, lake):
     assert run_gold(spark, lake.silver, lake.gold, TODAY, TODAY).rows_upserted == 1
 
 
-def test_only_a_small_input_is_shuffled_for_parsing(spark, plan_of):
+def test_only_a_small_input_is_shuffled_for_parsing(spark):
     assert "Exchange" in plan_of(spread(spark.range(10**3)))
     assert "Exchange" not in plan_of(spread(spark.range(10**9)))
 
