@@ -8,14 +8,19 @@ from dataclasses import dataclass
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from barolake import schemas
 from barolake.catalog import QUERIES
 from barolake.models import temperature
 from barolake.operators.events import LATENESS_LIMIT
 from barolake.plans import backfill, bronze_upkeep, end_to_end, gold, quality, silver_upkeep
+from barolake.plans.locations import rebuild_history
+from barolake.plans.removal import expire_old_rows, retire_cities
+from barolake.plans.repair import replay_rejected
 from barolake.sources.database import ServingDatabase
 from barolake.sources.endpoints import Endpoint
 from barolake.sources.lake import Lake, SilverFolders, gold_table
 from barolake.sources.locations import load_locations
+from barolake.sources.table import Table
 from barolake.sources.topics import Topic, open_topic
 from barolake.streaming import aggregates, alerts, bronze, ingest, sessions, silver
 from barolake.streaming.runner import await_all
@@ -24,14 +29,19 @@ from barolake.streaming.runner import await_all
 _DATABASE_VARIABLES = {"user": "BAROLAKE_DB_USER", "password": "BAROLAKE_DB_PASSWORD"}
 
 _STREAM = ("checkpoint", "interval", "once")
-_TOPIC = ("broker", "topic")
+_TOPIC = ("broker", "topic", "kafka_option")
 _SILVER = ("silver", "history")
 _PERIOD = ("start_date", "end_date")
 _SERVICE = ("locations", "url", "tasks")
+_FETCH = (*_SERVICE, "keep_going", "archive")
 
 Run = Callable[[SparkSession, Namespace], None]
 
 
+class UsageError(Exception):
+    """The options given cannot lead to any work."""
+
+
 @dataclass(frozen=True)
 class Command:
     """What a command runs, the options it takes, and the defaults that differ for it."""
@@ -56,7 +66,7 @@ def _command(
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.broker, args.topic)
+    return open_topic(spark, args.broker, args.topic, dict(args.kafka_option))
 
 
 def _silver_folders(args: Namespace) -> SilverFolders:
@@ -89,6 +99,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         streams.append(
             ingest.start_polling(locations, endpoint, args.responses, checkpoint, args.interval)
         )
+    else:
+        _require_recorded_calls(spark, args.responses)
     if args.once:
         await_all(streams)
     topic = _topic(spark, args)
@@ -120,7 +132,7 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@_command("backfill", *_PERIOD, *_SERVICE, "archive", "history", "output")
+@_command("backfill", *_PERIOD, *_FETCH, "history", "output")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a period of history from the archive into Silver, replacing earlier loads of it."""
     _download(spark, args)
@@ -128,7 +140,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill.run_backfill(spark, args.locations, args.archive, args.history, args.output, *period)
 
 
-@_command("backfill-to-gold", *_PERIOD, *_SERVICE, "archive", *_SILVER, "gold", "output")
+@_command("backfill-to-gold", *_PERIOD, *_FETCH, *_SILVER, "gold", "output")
 def _backfill_to_gold(spark: SparkSession, args: Namespace) -> None:
     """Backfill, and recompute in Gold only the city days that were replaced."""
     _download(spark, args)
@@ -142,7 +154,16 @@ def _download(spark: SparkSession, args: Namespace) -> None:
     if args.url:
         endpoint = Endpoint.archive(args.url, tasks=args.tasks)
         period = args.start_date, args.end_date
-        backfill.download_history(spark, args.locations, endpoint, args.archive, *period)
+        backfill.download_history(
+            spark, args.locations, endpoint, args.archive, *period, not args.keep_going
+        )
+    else:
+        _require_recorded_calls(spark, args.archive)
+
+
+def _require_recorded_calls(spark: SparkSession, path: str) -> None:
+    if Table(spark, path, schemas.CALL_OUTCOME).read().isEmpty():
+        raise UsageError(f"there is no recorded call in {path}, so --url is needed")
 
 
 @_command("quality", *_SILVER)
@@ -214,6 +235,32 @@ def _recover_late(spark: SparkSession, args: Namespace) -> None:
     silver_upkeep.recover_late_events(spark, args.bronze, args.silver)
 
 
+@_command("repair", "bronze", "silver", "save_to")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Add to Silver the rejected messages whose missing id or city can be proven."""
+    _deliver(replay_rejected(spark, args.bronze, args.silver), args)
+
+
+@_command("expire", "bronze", *_SILVER, "gold", "landed_before", "observed_before", "save_to")
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Remove old Bronze and Silver rows, but for those that the next layer has not taken in."""
+    cutoffs = args.landed_before, args.observed_before
+    _deliver(expire_old_rows(spark, args.bronze, _silver_folders(args), args.gold, *cutoffs), args)
+
+
+@_command("retire", "locations", "bronze", *_SILVER, "gold", "output", "save_to")
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Move all rows of the cities that are no longer listed into an archive."""
+    layers = args.bronze, _silver_folders(args), args.gold
+    _deliver(retire_cities(spark, args.locations, *layers, args.output), args)
+
+
+@_command("location-history", *_SILVER, "output")
+def _location_history(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild from Silver the table of the labels and positions that each city has had."""
+    rebuild_history(spark, _silver_folders(args), args.output)
+
+
 @_command("merge", *_SILVER, "output")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Write streamed and backfilled observations as one table that holds each event once."""
@@ -240,11 +287,11 @@ def _watch_gold(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@_command("watch-conditions", *_TOPIC, "output", *_STREAM)
+@_command("watch-conditions", *_TOPIC, "output", *_STREAM, "buckets")
 def _watch_conditions(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of each city's current conditions, fed from the topic."""
     aggregates.start_latest_conditions(
-        spark, _topic(spark, args), args.output, args.checkpoint, args.interval
+        spark, _topic(spark, args), args.output, args.checkpoint, args.interval, args.buckets
     ).awaitTermination()
 
 

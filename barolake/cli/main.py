@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from barolake.cli.commands import COMMANDS
+from barolake.cli.commands import COMMANDS, UsageError
 from barolake.cli.options import add_option, check_period_options, fill_defaults
 from barolake.plans.quality import QualityError
 from barolake.session import configure
@@ -40,6 +40,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName(f"barolake {args.command}").getOrCreate())
     try:
         COMMANDS[args.command].run(spark, args)
+    except UsageError as error:
+        parser.error(str(error))
     except QualityError as error:
         log.error("%s", error)
         return 1

@@ -9,11 +9,10 @@ from operator import attrgetter
 
 from barolake.catalog import QUERIES
 from barolake.functions.times import check_period
-from barolake.operators.events import LATENESS_LIMIT
 from barolake.sources.lake import Lake
 from barolake.sources.table import ROWS_PER_FILE
 from barolake.sources.topics import DEFAULT_TOPIC
-from barolake.streaming.aggregates import HEAVY_PRECIPITATION_MM
+from barolake.streaming.aggregates import CITY_BUCKETS, HEAVY_PRECIPITATION_MM
 from barolake.streaming.runner import DEFAULT_INTERVAL_SECONDS, UNTIL_DRAINED
 from barolake.streaming.sessions import LONGEST_SILENCE
 
@@ -46,6 +45,15 @@ _OWN_FOLDERS = {
 _SETTINGS = {
     "topic": {"default": DEFAULT_TOPIC, "help": "name of the topic (%(default)s)"},
     "url": {"help": "address of the weather endpoint; without it, only recorded calls are used"},
+    "kafka_option": {
+        "action": "append",
+        "nargs": 2,
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "a further option of Spark's Kafka connector, such as kafka.security.protocol",
+    },
+    "keep_going": {"action": "store_true", "help": "record failed calls instead of ending the run"},
+    "buckets": {"type": int, "default": CITY_BUCKETS, "help": "of a new table (%(default)s)"},
     "tasks": {"type": int, "default": 8, "help": "tasks that connect at once (%(default)s)"},
     "interval": {
         "type": float,
@@ -61,7 +69,7 @@ _SETTINGS = {
     "end_date": {"type": date.fromisoformat, "help": "last day, inclusive"},
     "overlap": {
         "type": minutes,
-        "default": LATENESS_LIMIT,
+        "default": timedelta(minutes=60),
         "help": "minutes that an observation may take from collection to Silver (%(default)s)",
     },
     "database": {"required": True, "help": "JDBC address of the serving database"},
@@ -69,6 +77,8 @@ _SETTINGS = {
     "new_lake": {"required": True, "help": "root folder of the lake to build"},
     "model": {"required": True, "help": "folder of the saved model"},
     "cutoff": {"type": instant, "required": True, "help": "train before this UTC time, test after"},
+    "landed_before": {"type": instant, "required": True, "help": "UTC cutoff for Bronze"},
+    "observed_before": {"type": instant, "required": True, "help": "UTC cutoff for Silver"},
     "name": {"choices": QUERIES, "metavar": "NAME", "required": True, "help": "one of %(choices)s"},
     "save_to": {"help": "a new folder for the result as Parquet; without it, a preview is shown"},
 }

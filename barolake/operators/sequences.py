@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barolake.frames import materialize
 from barolake.functions.times import micros, span_index, whole_spans
 
 SLICE, OWN = "_slice", "_own"
@@ -151,6 +152,33 @@ def runs(
     return join_pieces(pieces).where(keep).select(*key, "first", "last", *figures)
 
 
+def preceding(
+    rows: DataFrame, key: Sequence[str], time: str, figures: Mapping[str, Figure]
+) -> DataFrame:
+    """Add each figure of all the key's earlier rows; null for its first. Times must be distinct.
+
+    Each slice is opened by one borrowed row, which holds the figures of the slices before it.
+    """
+
+    def before(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: combine(name).over(earlier) for name, (combine, _) in figures.items()}
+
+    values = {name: value for name, (_, value) in figures.items()}
+    sliced = materialize(_sliced_points(rows, key, [time], EQUAL_ROWS).withColumns(values))
+    openings = (
+        sliced.groupBy(*key, SLICE)
+        .agg(*[combine(name).alias(name) for name, (combine, _) in figures.items()])
+        .withColumns(before(Window.partitionBy(*key).orderBy(SLICE)))
+    )
+    return (
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumns(before(Window.partitionBy(*key, SLICE).orderBy(F.asc_nulls_first(time))))
+        .where(F.col(time).isNotNull())
+        .drop(SLICE)
+    )
+
+
 def greatest_before(rows: DataFrame, time: str, value: str, width: timedelta) -> DataFrame:
     """Per distinct ``time``, the ``greatest`` value among all rows with a strictly earlier time."""
     before = (Window.unboundedPreceding, -1)

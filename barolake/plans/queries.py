@@ -1,13 +1,22 @@
 """The batch jobs, each run on a copy of a lake's tables and returning what it wrote."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barolake import schemas
 from barolake.frames import materialize
 from barolake.operators import archive, rules
-from barolake.plans import backfill, bronze_upkeep, end_to_end, gold, silver_upkeep
+from barolake.plans import (
+    backfill,
+    bronze_upkeep,
+    end_to_end,
+    gold,
+    locations,
+    removal,
+    repair,
+    silver_upkeep,
+)
 from barolake.sources.database import embedded_database
 from barolake.sources.dataset import Dataset
 from barolake.sources.lake import (
@@ -67,11 +76,14 @@ def gold_range_refresh(
     return gold_table(spark, lake.gold).read().select(*schemas.GOLD.names)
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, overlap: timedelta = timedelta(minutes=60)
+) -> DataFrame:
     """The Gold rows that were due since the last load, as inserted or updated."""
     data = Dataset(spark, data_dir)
     lake = _lake_with_gold(data, "gold-incremental")
-    return _changed_hours(spark, lake, gold.refresh_due_hours(spark, data.paths.silver, lake.gold))
+    due = gold.refresh_due_hours(spark, data.paths.silver, lake.gold, overlap)
+    return _changed_hours(spark, lake, due)
 
 
 def gold_validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +150,8 @@ def silver_late_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     path = data.new_lake("recovery").silver.live
     silver_table(spark, path).append(data.silver_live)
     silver_upkeep.recover_late_events(spark, data.paths.bronze, path)
-    return silver_upkeep.recovered_table(spark, path).read().fillna({"recovered": False})
+    stored = silver_upkeep.recovered_table(spark, path).read()
+    return stored.drop("source").fillna({"recovered": False})
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +178,52 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each rejected Bronze row when the repairable ones are added to Silver."""
+    data = Dataset(spark, data_dir)
+    live = silver_table(spark, data.new_lake("repair").silver.live)
+    live.append(data.silver_live)
+    return repair.replay_rejected(spark, data.paths.bronze, live.path)
+
+
+def lake_retention(
+    spark: SparkSession,
+    data_dir: str,
+    landed_before: datetime = datetime(2026, 9, 4, 12, tzinfo=UTC),
+    observed_before: datetime = datetime(2026, 9, 3, tzinfo=UTC),
+) -> DataFrame:
+    """Per layer and date, the rows that are recent, held back and expired at these cutoffs."""
+    data = Dataset(spark, data_dir)
+    lake = _with_bronze_and_silver(data, data.new_lake("retention"))
+    return removal.expire_old_rows(
+        spark, lake.bronze, lake.silver, data.paths.gold, landed_before, observed_before
+    )
+
+
+def city_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per layer and city, the rows kept and those archived because it is no longer listed."""
+    data = Dataset(spark, data_dir)
+    lake = _with_bronze_and_silver(data, _lake_with_gold(data, "retirement"))
+    return removal.retire_cities(
+        spark, data.paths.locations, lake.bronze, lake.silver, lake.gold, lake.report("retire")
+    )
+
+
+def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels and positions that each city has had, as numbered versions."""
+    data = Dataset(spark, data_dir)
+    history = locations.history_table(spark, data.new_lake("location-history").root)
+    locations.rebuild_history(spark, data.paths.silver, history.path)
+    return history.read()
+
+
+def _with_bronze_and_silver(data: Dataset, lake: Lake) -> Lake:
+    bronze_table(data.spark, lake.bronze).append(data.bronze)
+    silver_table(data.spark, lake.silver.live).append(data.silver_live)
+    silver_table(data.spark, lake.silver.history).append(data.silver_history)
+    return lake
+
+
 def _lake_with_gold(data: Dataset, label: str) -> Lake:
     lake = data.new_lake(label)
     gold_table(data.spark, lake.gold).append(with_gold_date(data.gold))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.measures import finite, is_positive, is_valid_temperature
+from barolake.functions.measures import finite, is_positive, is_valid_temperature, settled
 from barolake.operators.observations import placeable
 from barolake.reports.dashboards import by_city_day
 
 _COMPASS_SECTORS = 16
+# The thresholds of the standard indices of climate extremes.
+_FROST_C, _TROPICAL_NIGHT_C, _SUMMER_DAY_C, _WET_DAY_MM = 0.0, 20.0, 25.0, 1.0
 # The sketch's rank error is at most the number of rows divided by this.
 _PERCENTILE_ACCURACY = 1000
 
@@ -127,3 +129,45 @@ def _day_temperatures(gold: DataFrame) -> DataFrame:
     return by_city_day(gold.where(is_valid_temperature("avg_temperature_c"))).agg(
         F.avg("avg_temperature_c").alias("day_c"), F.count("*").alias("hours")
     )
+
+
+def climate_indices(gold: DataFrame, min_hours: int = 18) -> DataFrame:
+    """Each city's monthly indices of extremes, over the days with enough valid hours.
+
+    A dry run ends with the month, but the wettest five days may begin in the month before. The
+    windows hold one row per day.
+    """
+    amount, day = F.col("amount"), F.unix_date("observation_date")
+    usable = gold.where(
+        is_valid_temperature("min_temperature_c")
+        & is_valid_temperature("max_temperature_c")
+        & (finite("total_precipitation_mm") >= 0)
+    )
+    days = by_city_day(usable).agg(
+        F.count("*").alias("hours"),
+        F.min("min_temperature_c").alias("low"),
+        F.max("max_temperature_c").alias("high"),
+        settled(F.sum("total_precipitation_mm")).alias("amount"),
+    )
+    five_days = Window.partitionBy("city").orderBy(day).rangeBetween(-4, 0)
+    five_day_total = F.when(F.count("*").over(five_days) == 5, F.sum(amount).over(five_days))
+    in_month = Window.partitionBy("city", "month_start").orderBy(day)
+    is_dry = amount < _WET_DAY_MM
+    opens_run = ~F.lag(F.when(is_dry, day)).over(in_month).eqNullSafe(day - 1)
+    return (
+        days.where(F.col("hours") >= min_hours)
+        .withColumn("total", five_day_total)
+        .withColumn("month_start", F.trunc("observation_date", "month"))
+        .withColumn("run_start", F.when(opens_run, day))
+        .withColumn("dry_days", F.when(is_dry, day - F.max("run_start").over(in_month) + 1))
+        .groupBy("city", "month_start")
+        .agg(
+            F.count("*").alias("days_counted"),
+            F.count_if(F.col("low") < _FROST_C).alias("frost_days"),
+            F.count_if(F.col("low") > _TROPICAL_NIGHT_C).alias("tropical_nights"),
+            F.count_if(F.col("high") > _SUMMER_DAY_C).alias("summer_days"),
+            F.count_if(~is_dry).alias("wet_days"),
+            F.zeroifnull(F.max("dry_days")).cast("long").alias("longest_dry_days"),
+            F.max("total").alias("max_5day_mm"),
+        )
+    )

@@ -135,3 +135,14 @@ def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precipitation systems, followed across cities and hours."""
     data = Dataset(spark, data_dir)
     return maps.rain_systems(data.gold, data.locations)
+
+
+def neighbour_gap_fill(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
+    """Each city's missing hourly temperatures, estimated from its five nearest neighbours."""
+    neighbours = nearest_cities(spark, data_dir).drop("place")
+    return maps.neighbour_gap_fill(Dataset(spark, data_dir).gold, neighbours, min_hours)
+
+
+def climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's frost days, summer days, tropical nights and dry and wet runs, by month."""
+    return climate.climate_indices(Dataset(spark, data_dir).gold)

@@ -95,7 +95,7 @@ def test_a_saved_model_forecasts(spark, root, tmp_path):
     run(root, f"train-forecast --cutoff {TODAY} --model {tmp_path}/model")
     run(root, f"forecast --model {tmp_path}/model --save-to {tmp_path}/result")
     forecast_hours = rows_of(spark.read.parquet(f"{tmp_path}/result"), "hour_start")
-    assert forecast_hours == [(at("12:00"),), (at("13:00"),)]
+    assert forecast_hours == [(at("11:00"),), (at("12:00"),), (at("13:00"),)]
 
 
 @pytest.mark.parametrize(
@@ -107,10 +107,14 @@ def test_a_saved_model_forecasts(spark, root, tmp_path):
         ("catch-up --bronze", 1),
         ("quarantine --output", 0),
         ("recover-late --silver", 1),
+        ("repair --save-to", 0),
+        ("expire --landed-before 2000-01-01 --observed-before 2000-01-01 --save-to", 3),
+        ("retire --locations {root}/places.yaml --save-to", 4),
+        ("location-history --output", 1),
         ("merge --output", 2),
         ("compact --rows-per-file 2 --output", 3),
         ("watch-gold --once --lateness 90 --gold", 1),
-        ("watch-conditions --once --output", 1),
+        ("watch-conditions --once --buckets 3 --output", 1),
         ("watch-quality --once --output", 1),
         ("watch-precipitation --once --alert-mm 1 --output", 12),
         ("watch-sessions --once --silence 5 --output", 1),
@@ -134,3 +138,10 @@ def test_wrong_usage_is_refused_before_any_work(capsys, line, complaint):
     with pytest.raises(SystemExit, match="2"):
         main(line.split())
     assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["ingest", "backfill"])
+def test_a_new_lake_needs_an_address_to_call(spark, tmp_path, capsys, command):
+    with pytest.raises(SystemExit, match="2"):
+        run(tmp_path, command)
+    assert "--url is needed" in capsys.readouterr().err
