@@ -32,10 +32,16 @@ def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def rows_in_order(frame: DataFrame, *names: str) -> list[tuple]:
+    """The rows, or their named columns, as they come. Times are UTC whatever the local zone."""
+    table = frame.toArrow()
+    columns = [column.to_pylist() for column in (table.select(names) if names else table).columns]
+    return [tuple(map(_in_utc, row)) for row in zip(*columns, strict=True)]
+
+
 def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
-    """The rows, or their named columns, in a fixed order. Times are UTC whatever the local zone."""
-    table = (frame.select(*names) if names else frame).toArrow()
-    return _normalised(zip(*[column.to_pylist() for column in table.columns], strict=True))
+    """The rows, or their named columns, in a fixed order of the test's own."""
+    return _normalised(rows_in_order(frame.select(*names) if names else frame))
 
 
 def rows_of_sql(folder: str, sql: str) -> list[tuple]:
@@ -50,6 +56,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    assert_same_rows(rows_of(frame), list(expected))
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """Same column names, order and types, and the same rows."""
     expected = run_sql(folder, sql)
