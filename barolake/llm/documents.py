@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barolake.frames import materialize
+
 _STANDARD_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -13,6 +15,13 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def counted_rows(texts: DataFrame) -> DataFrame:
+    """Equal rows as one, with their number of ``copies``. Where ids are unique, no text moves."""
+    if texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return texts.withColumn("copies", F.lit(1))
+    return materialize(texts.groupBy(texts.columns).agg(F.count("*").alias("copies")))
+
+
 def scratch_name(label: str) -> str:
     """A name for a working column that cannot clash with any of the caller's."""
     return f"{label}_{uuid.uuid4().hex}"

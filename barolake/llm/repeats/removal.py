@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barolake.frames import broadcast_if_small, materialize
 from barolake.llm.arrays import Ragged, changes, mix, runs, whole_groups
-from barolake.llm.documents import ids_and_texts, piece_of, pieces_needed
+from barolake.llm.documents import counted_rows, every_piece, ids_and_texts, piece_of, pieces_needed
 from barolake.llm.repeats.sharding import PLACE_SHIFT, Block, shared_passages
 from barolake.llm.repeats.suffix_arrays import common_prefixes, merge_earliest, suffix_array
 
@@ -29,7 +29,8 @@ _UNMERGED = pa.schema(
     {"home": pa.int64(), "lane": pa.int64(), "strings": pa.binary(), "places": pa.binary()}
 )
 _FINDINGS = pa.unify_schemas([_REPEATS, _UNMERGED])
-_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_SPANS = "array<struct<start: long, end: long>>"
+_RESULT = f"doc_id long, n_bytes long, removed {_SPANS}, kept binary, copies long"
 _ROW_BYTES = 64
 
 
@@ -50,10 +51,11 @@ def remove_repeats(
     if min_bytes < 2:
         raise ValueError("a repeat must have at least two bytes")
     texts = ids_and_texts(docs).withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
+    texts = counted_rows(texts)
     blocks = pieces_needed(texts, F.octet_length("text") + _ROW_BYTES, block_bytes)
     blocked = texts.withColumn("block", piece_of(blocks, "doc_id", "text"))
 
-    passages = materialize(shared_passages(blocked, blocks, min_bytes))
+    passages = materialize(shared_passages(blocked.drop("copies"), blocks, min_bytes))
     search = partial(_search_shards, width=min_bytes, shard_bytes=shard_bytes)
     findings = materialize(
         _split_large_homes(passages, shard_bytes)
@@ -73,6 +75,8 @@ def remove_repeats(
         blocked.groupBy("block")
         .cogroup(repeats.groupBy("block"))
         .applyInArrow(lambda rows, found: _cut_out(rows, found, min_bytes), _RESULT)
+        .withColumn("copies", every_piece(F.col("copies")))
+        .drop("copies")
     )
 
 
@@ -174,5 +178,6 @@ def _cut_out(rows: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
             "n_bytes": texts.lengths,
             "removed": pa.ListArray.from_arrays(cuts.offsets.astype(np.int32), spans),
             "kept": kept.to_binary(),
+            "copies": block.rows["copies"].cast(pa.int64()),
         }
     )

@@ -52,12 +52,14 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
+    row, queries = ("vec_id", "vector"), _usable(queries).distinct()
+    # However often a candidate is repeated, it cannot take more than k ranks.
+    copies = _usable(candidates).groupBy(*row).count()
+    candidates = copies.withColumn("count", every_piece(F.least("count", F.lit(k)))).drop("count")
     query_blocks, candidate_blocks = (
         pieces_needed(side, F.size("vector") + 1, block_components)
         for side in (queries, candidates)
     )
-    row = ("vec_id", "vector")
     asking = queries.withColumn("query_block", piece_of(query_blocks, *row))
     asking = asking.withColumn("candidate_block", every_piece(candidate_blocks))
     offered = candidates.withColumn("candidate_block", piece_of(candidate_blocks, *row))
