@@ -36,19 +36,22 @@ def spanning_links(
 ) -> DataFrame:
     """Edges ``(a, b)`` with the same components as all matching pairs within the groups.
 
-    ``members`` has the numbers ``group``, ``node`` and ``weight``. ``payloads`` has ``node`` and
-    the columns that the ``matcher`` reads. Both are read more than once.
+    ``members`` has the integers ``group``, ``node``, ``weight`` and ``centrality``. The most
+    central member leads; that only saves work, if it is the one that most others match.
+    ``payloads`` has ``node`` and the columns that the ``matcher`` reads. Both are read more than
+    once.
     """
+    lot = piece_of(2**20, "group", "node") / 2**20
     groups = members.groupBy("group").agg(
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
-        F.min_by("node", F.xxhash64("group", "node")).alias("leader"),
+        F.max_by("node", F.col("centrality") + lot).alias("leader"),
     )
-    placed = lookup(members, groups, ["group"]).withColumn("label", F.col("node"))
+    placed = lookup(members.drop("centrality"), groups, ["group"])
     leads = F.col("node") == F.col("leader")
     blocks = F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
         F.array(piece_of(F.col("blocks"), "node"))
     )
-    seated = placed.withColumns({"visitor": leads, "party": F.lit(0)})
+    seated = placed.withColumns({"visitor": leads, "party": F.lit(0), "label": F.col("node")})
     seated = seated.withColumn("block", F.explode(blocks))
     searched = materialize(_meet(seated, payloads, matcher, among_residents=True))
     links = searched.select("node", "root")

@@ -21,12 +21,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barolake.frames import broadcast_if_small, materialize
 from barolake.llm.arrays import Ragged, changes, mix, runs, text_batches
-from barolake.llm.documents import ids_and_texts, scratch_name
+from barolake.llm.documents import counted_rows, ids_and_texts, scratch_name
 from barolake.llm.linking import PairTest, spanning_links
 from barolake.llm.words import as_sets, shingle_hashes, word_hashes
 from barolake.operators.components import connected_components
@@ -117,15 +117,16 @@ def near_duplicate_classes(
     copies = lookup(linkable.drop("sketch"), distinct.drop("sketch"), _SET)
     copies = copies.where(F.col("doc_id") != F.col("node")).select("doc_id", "node").toDF("a", "b")
 
+    lists = _inverted_lists(distinct, similarity.run_length)
     likely = spanning_links(
-        _inverted_lists(distinct, similarity.run_length),
+        lists.drop("places").withColumn("weight", F.lit(1)),
         distinct.select("node", "n_shingles", "sketch"),
         lambda batch: _sketch_filter(
             Ragged.of_lists(batch["sketch"]), batch["n_shingles"].to_numpy(), similarity
         ),
         block_docs,
     )
-    neighbours = _with_texts(materialize(connected_components(likely)), distinct, texts)
+    neighbours = _with_texts(connected_components(likely), lists, texts)
     verified = spanning_links(
         neighbours.drop("text"),
         neighbours.select("node", "text"),
@@ -183,11 +184,15 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 
 def _inverted_lists(distinct: DataFrame, run_length: int) -> DataFrame:
-    """The members of the lists that have several. Of lists with the same members, one is enough."""
+    """The members of the lists that have several. Of lists with the same members, one is enough.
+
+    A document's ``centrality`` is the length of all its lists. Among many edits of one text, which
+    may each be near it but not near each other, that is greatest for the text itself.
+    """
     size = F.size("sketch")
     run = [F.get("sketch", (F.col("at") + step) % size) for step in range(run_length)]
     postings = distinct.withColumn("at", F.explode(F.sequence(F.lit(0), size - 1))).select(
-        F.xxhash64(*run).alias("group"), "node", "set_hash"
+        F.xxhash64(*run).alias("group"), "node", "set_hash", "n_shingles"
     )
     wanted = materialize(
         postings.groupBy("group")
@@ -195,18 +200,26 @@ def _inverted_lists(distinct: DataFrame, run_length: int) -> DataFrame:
         .where(F.col("members") > 1)
         .groupBy("members", "membership")
         .agg(F.min("group").alias("group"))
-        .select("group")
+        .select("group", "members")
+    )
+    return materialize(
+        postings.join(broadcast_if_small(wanted, 24), "group").select(
+            "group",
+            "node",
+            F.sum("members").over(Window.partitionBy("node")).alias("centrality"),
+            F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places"),
+        )
     )
-    listed = postings.join(broadcast_if_small(wanted, 16), "group", "left_semi")
-    return materialize(listed.select("group", "node", F.lit(1).alias("weight")))
 
 
-def _with_texts(neighbourhoods: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each member of a neighbourhood with its text, and the places that it takes in a block."""
-    places = F.ceil(F.max("n_shingles") / _SHINGLES_PER_PLACE).alias("weight")
-    members = neighbourhoods.join(distinct, "node").groupBy("component", "node").agg(places)
-    members = broadcast_if_small(materialize(members.withColumnRenamed("component", "group")), 32)
-    return materialize(texts.withColumnRenamed("doc_id", "node").join(members, "node"))
+def _with_texts(neighbourhoods: DataFrame, lists: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member of a neighbourhood with its text, weighed by the places it takes in a block."""
+    nodes = lists.groupBy("node").agg(
+        F.max("places").alias("weight"), F.max("centrality").alias("centrality")
+    )
+    members = materialize(neighbourhoods.toDF("node", "group").join(nodes, "node"))
+    texts = counted_rows(texts).select(F.col("doc_id").alias("node"), "text")
+    return materialize(texts.join(broadcast_if_small(members, 40), "node"))
 
 
 def _sketch_filter(sketches: Ragged, sizes: np.ndarray, similarity: Similarity) -> PairTest:

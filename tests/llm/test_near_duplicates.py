@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from barolake.llm.linking import spanning_links
+from barolake.llm import linking
 from barolake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from barolake.session import setting
 from tests.llm import brute_force
@@ -64,11 +64,21 @@ def test_a_large_group_of_matches_costs_linear_work(spark):
         return test
 
     nodes = spark.range(5000).toDF("node")
-    members = nodes.withColumns({"group": F.lit(0).cast("long"), "weight": F.lit(1)})
-    assert spanning_links(members, nodes, all_but_one_match, block_weight=100).count() == 4998
+    members = nodes.selectExpr("node", "0L AS group", "1 AS weight", "0 AS centrality")
+    links = linking.spanning_links(members, nodes, all_but_one_match, block_weight=100)
+    assert links.count() == 4998
     assert compared.value < 3 * 5000
 
 
+def test_edits_that_are_near_only_their_original_need_no_second_pass(spark, monkeypatch):
+    writer = Writer()
+    original = writer.text(400)
+    texts = [writer.edited(original, 7) for _ in range(600)] + [original]
+    monkeypatch.setattr(linking, "_visits", lambda *_: pytest.fail("some member was a stray"))
+    found = near_duplicate_classes(documents(spark, list(enumerate(texts))), block_docs=50)
+    assert {row.component_id for row in found.collect()} == {0}
+
+
 def test_the_sketch_settings_follow_from_the_chance_of_a_miss():
     assert (Similarity().run_length, Similarity().least_agreement) == (3, 31)
     assert Similarity(threshold=0.5).run_length == 1
