@@ -153,11 +153,16 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[part] for part in text_slices(batch["text"]))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], texts: Column | str, kind: str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    texts: Column | str,
+    kind: str,
+    limit: int = TEXT_BYTES_AT_ONCE,
+) -> Column:
     """A column of type ``kind``, computed from a bounded amount of text at a time."""
 
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in text_slices(batch)])
+        return pa.concat_arrays([function(batch[part]) for part in text_slices(batch, limit)])
 
     # Unless it is marked so, the optimizer repeats a function for each use of its result.
     return F.arrow_udf(in_slices, kind).asNondeterministic()(texts)

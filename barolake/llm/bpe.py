@@ -3,61 +3,63 @@
 A text is split into words, and each word starts as single bytes. Two contiguous arrays hold the
 boundaries of its parts and the merge rank of each adjacent pair. The lowest rank is found by a
 scan, its boundary is deleted, and the two ranks beside it are refreshed, until no pair merges.
-Nothing is shuffled, and a task merges each distinct word once.
+The distinct words of a batch take these steps together, as rows of a matrix. Nothing is shuffled.
 """
 
+import hashlib
 import heapq
 import json
-import sys
-from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
 from pathlib import Path
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.llm.arrays import Ragged, map_texts, offsets_of
+from barolake.llm.documents import scratch_name
+from barolake.llm.pretokens import WordSplitter
 
-# The word pattern of byte-level tokenizers.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The last byte but one of every white space character outside ASCII, in UTF-8.
-_INSIDE_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
-_NO_MERGE = sys.maxsize
+_NO_MERGE = np.iinfo(np.uint32).max
+# In place of a token, where a part has been merged into the one before it.
+_MERGED = -1
 _SHORT_WORD_BYTES = 128
-_REMEMBERED_BYTES = 2**22
+_TEXT_BYTES_AT_ONCE = 3 * 2**20
+_ROUND_TRIP = {"token_ids": "array<int>", "ids_sha256": "string", "decoded": "string"}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The id of each token, the rank of each merge, and the tokens that are matched whole."""
+    """The id of each token, the tokens that are matched whole, and the merges in order of rank.
+
+    A row of ``merges`` has the ids of the left part, the right part and the result.
+    """
 
     ids: dict[bytes, int]
-    ranks: dict[tuple[bytes, bytes], int]
     special_ids: dict[bytes, int]
+    merges: np.ndarray
 
     @classmethod
     def load(cls, path: str | Path) -> Self:
         """Read a ``tokenizers`` JSON file. Its truncation and padding are not used."""
         described = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(described)
-        alphabet = _byte_alphabet()
-
-        def raw(token: str) -> bytes:
-            return token.translate(alphabet).encode("latin-1")
-
-        model = described["model"]
+        model, alphabet = described["model"], _byte_alphabet()
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        ids = model["vocab"]
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        # A merge that is listed twice has the later rank.
+        merges = list(dict.fromkeys(reversed(merges)))[::-1]
         return cls(
-            {raw(token): number for token, number in model["vocab"].items()},
-            {(raw(left), raw(right)): rank for rank, (left, right) in enumerate(pairs)},
+            {token.translate(alphabet).encode("latin-1"): number for token, number in ids.items()},
             {token["content"].encode(): token["id"] for token in described["added_tokens"]},
+            np.array(merges, np.int32).reshape(-1, 3),
         )
 
 
@@ -67,8 +69,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens. The string of a special token inside a text gives that
     token. Of equal ranks the leftmost merges first. Each row is encoded by itself, repeated or not.
     """
-    encoder = _Encoder(vocabulary)
-    return docs.withColumn("token_ids", map_texts(encoder.encode, "text", "array<int>"))
+    token_ids = map_texts(Encoder(vocabulary).encode, "text", "array<int>", _TEXT_BYTES_AT_ONCE)
+    return docs.withColumn("token_ids", token_ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -77,121 +79,139 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives empty text, null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD.
     """
+    return rows.withColumn("decoded", F.arrow_udf(_decoder(vocabulary), "string")("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task where those would take two.
+
+    Also adds ``ids_sha256``, the digest of the ids as little-endian 32-bit numbers.
+    """
+    encoder, decode_lists, name = Encoder(vocabulary), _decoder(vocabulary), scratch_name("tokens")
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        lists = encoder.encode(texts)
+        ids = Ragged.of_lists(lists)
+        digests = [hashlib.sha256(ids[row].astype("<u4")).hexdigest() for row in range(len(ids))]
+        return pa.StructArray.from_arrays([lists, digests, decode_lists(lists)], list(_ROUND_TRIP))
+
+    kind = ", ".join(f"{field} {own_kind}" for field, own_kind in _ROUND_TRIP.items())
+    both = docs.withColumn(name, map_texts(there_and_back, "text", kind, _TEXT_BYTES_AT_ONCE))
+    return both.withColumns({field: F.col(name)[field] for field in _ROUND_TRIP}).drop(name)
+
+
+class Encoder:
+    """Encodes Arrow arrays of text. A part's token is kept at the position of its first byte."""
+
+    def __init__(self, vocabulary: Vocabulary, short_word_bytes: int = _SHORT_WORD_BYTES) -> None:
+        self._splitter = WordSplitter(vocabulary.special_ids)
+        self._special_ids, self._short_word_bytes = vocabulary.special_ids, short_word_bytes
+        self._byte_ids = np.array([vocabulary.ids[bytes([byte])] for byte in range(256)], np.int32)
+        left, right, self._results = vocabulary.merges.T
+        self._pairs = pd.Index(left.astype(np.int64) << 32 | right)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        raw = Ragged.of_bytes(texts)
+        borders = self._splitter.borders(raw)
+        words = Ragged(raw.values, borders).to_binary().dictionary_encode()
+        of_words = self._encode_words(words.dictionary).to_binary().take(words.indices)
+        ids = Ragged.of_bytes(of_words).view(np.int32)
+        return Ragged(ids.values, ids.offsets[np.searchsorted(borders, raw.offsets)]).to_lists()
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        raw = Ragged.of_bytes(words)
+        tokens, lengths = Ragged(self._byte_ids[raw.values], raw.offsets), raw.lengths
+        for row in np.flatnonzero(pc.is_in(words, pa.array(self._special_ids, pa.binary()))):
+            tokens[row][0], tokens[row][1:] = self._special_ids[raw[row].tobytes()], _MERGED
+            lengths[row] = 1
+        short = lengths <= self._short_word_bytes
+        self._merge_by_scanning(tokens.values, tokens.offsets[:-1][short], lengths[short])
+        for row in np.flatnonzero(~short):
+            tokens[row][:] = self._merge_by_heap(tokens[row].tolist())
+        remains = tokens.values != _MERGED
+        return Ragged.of_lengths(tokens.values[remains], tokens.sums(remains, np.int64))
+
+    def _merge_by_scanning(self, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Each step takes one part from every row, so words join in once the rows are their length.
+
+        ``bounds[word, i]`` is where part ``i`` starts, and ``ranks[word, i]`` joins it to the next.
+        """
+        longest = sizes.max(initial=1)
+        bounds, ranks = np.empty((0, longest), np.int32), np.empty((0, longest - 1), np.uint32)
+        for parts in range(longest, 1, -1):
+            joining = (starts[sizes == parts, None] + np.arange(parts)).astype(np.int32)
+            first_ranks = self._ranks(tokens[joining[:, :-1]], tokens[joining[:, 1:]])
+            bounds, ranks = np.vstack([bounds, joining]), np.vstack([ranks, first_ranks])
+
+            best = ranks.argmin(axis=1)
+            going_on = np.flatnonzero(ranks[np.arange(len(best)), best] != _NO_MERGE)
+            bounds, ranks, best = (rows.take(going_on, axis=0) for rows in (bounds, ranks, best))
+            rows = np.arange(len(best))
+            tokens[bounds[rows, best]] = self._results[ranks[rows, best]]
+            tokens[bounds[rows, best + 1]] = _MERGED
+            bounds, ranks = _delete_from_rows(bounds, best + 1), _delete_from_rows(ranks, best)
+
+            for beside in (best - 1, best):
+                rows = np.flatnonzero((beside >= 0) & (beside < parts - 2))
+                at = beside[rows]
+                left, right = tokens[bounds[rows, at]], tokens[bounds[rows, at + 1]]
+                ranks[rows, at] = self._ranks(left, right)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A pair that is not found has the position -1, which is ``_NO_MERGE`` when unsigned."""
+        pairs = left.astype(np.int64) << 32 | right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+
+    def _merge_by_heap(self, tokens: list[int]) -> list[int]:
+        """The same merges for a word so long that a scan for each would take quadratic time."""
+        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens)))
+        heap: list[tuple[int, int]] = []
+
+        def rank_at(start: int) -> int | None:
+            if start < 0 or after[start] == len(tokens):
+                return None
+            return self._rank_of_pair.get(tokens[start] << 32 | tokens[after[start]])
+
+        def offer(start: int) -> None:
+            if (rank := rank_at(start)) is not None:
+                heapq.heappush(heap, (rank, start))
+
+        for start in range(len(tokens)):
+            offer(start)
+        while heap:
+            rank, start = heapq.heappop(heap)
+            if rank == rank_at(start):
+                end = after[after[start]]
+                tokens[start], tokens[after[start]] = int(self._results[rank]), _MERGED
+                after[start], before[end] = end, start
+                offer(before[start])
+                offer(start)
+        return tokens
+
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     known = (*vocabulary.ids.items(), *vocabulary.special_ids.items())
     tokens = {number: token for token, number in known}
     unknown = max(tokens) + 1
-    table = pa.array([tokens.get(number, b"") for number in range(unknown + 1)], pa.binary())
+    table = pa.array([tokens.get(number, b"") for number in range(unknown + 1)], pa.large_binary())
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
+    def decode_lists(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         pieces = Ragged.of_bytes(table.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         ends = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         texts = Ragged(pieces.values, pieces.offsets[ends]).to_binary().to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    return rows.withColumn("decoded", F.arrow_udf(decode_batch, "string")("token_ids"))
-
-
-def merge_by_scanning(word: bytes, rank_of: dict[tuple[bytes, bytes], int]) -> list[bytes]:
-    """The tokens of a short word. ``ranks[i]`` is that of joining parts ``i`` and ``i + 1``."""
-    bounds = list(range(len(word) + 1))
-
-    def rank_at(part: int) -> int:
-        start, middle, end = bounds[part : part + 3]
-        return rank_of.get((word[start:middle], word[middle:end]), _NO_MERGE)
-
-    ranks = [rank_at(part) for part in range(len(word) - 1)]
-    while ranks and (lowest := min(ranks)) != _NO_MERGE:
-        part = ranks.index(lowest)
-        del bounds[part + 1], ranks[part]
-        if part < len(ranks):
-            ranks[part] = rank_at(part)
-        if part:
-            ranks[part - 1] = rank_at(part - 1)
-    return [word[start:end] for start, end in pairwise(bounds)]
-
-
-def merge_by_heap(word: bytes, rank_of: dict[tuple[bytes, bytes], int]) -> list[bytes]:
-    """The same merges for a word so long that a scan for each would take quadratic time."""
-    after, before = list(range(1, len(word) + 2)), list(range(-1, len(word)))
-    heap: list[tuple[int, int, int, int]] = []
-
-    def offer(start: int) -> None:
-        if start >= 0 and (middle := after[start]) < len(word):
-            rank = rank_of.get((word[start:middle], word[middle : after[middle]]))
-            if rank is not None:
-                heapq.heappush(heap, (rank, start, middle, after[middle]))
-
-    for start in range(len(word)):
-        offer(start)
-    while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if after[start] == middle and after[middle] == end:
-            after[start], after[middle], before[end] = end, 0, start
-            offer(before[start])
-            offer(start)
-    return [word[start:end] for start, end in enumerate(after[:-1]) if end]
-
-
-class _Encoder:
-    """Encodes batches of texts, and remembers the ids of a bounded amount of short fragments."""
+    return decode_lists
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._word = regex.compile(WORD_PATTERN)
-        specials = map(regex.escape, sorted(vocabulary.special_ids, key=len, reverse=True))
-        self._special = regex.compile(b"(%s)" % (b"|".join(specials) or b"(?!)"))
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        raw = Ragged.of_bytes(texts)
-        cuts = _sure_word_starts(raw)
-        fragments = Ragged(raw.values, cuts).to_binary().dictionary_encode()
-        distinct = pa.array(map(self._packed_ids, fragments.dictionary.to_pylist()), pa.binary())
-        ids = Ragged.of_bytes(distinct.take(fragments.indices)).view(np.int32)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, raw.offsets)]).to_lists()
-
-    def _packed_ids(self, fragment: bytes) -> bytes:
-        packed = self._remembered.get(fragment)
-        if packed is None:
-            words = self._split(fragment)
-            packed = b"".join(map(self._packed_ids, words)) if words[1:] else self._merge(fragment)
-            self._remember(fragment, packed)
-        return packed
-
-    def _split(self, fragment: bytes) -> list[bytes]:
-        pieces = self._special.split(fragment)
-        if len(pieces) > 1:
-            return [piece for piece in pieces if piece]
-        words = self._word.findall(fragment.decode(errors="surrogateescape"))
-        return [word.encode(errors="surrogateescape") for word in words]
-
-    def _merge(self, word: bytes) -> bytes:
-        vocabulary = self._vocabulary
-        if word in vocabulary.special_ids:
-            return array("i", [vocabulary.special_ids[word]]).tobytes()
-        merge = merge_by_scanning if len(word) <= _SHORT_WORD_BYTES else merge_by_heap
-        parts = merge(word, vocabulary.ranks)
-        return array("i", [vocabulary.ids[part] for part in parts]).tobytes()
-
-    def _remember(self, fragment: bytes, packed: bytes) -> None:
-        if len(fragment) > _SHORT_WORD_BYTES:
-            return
-        if self._remembered_bytes > _REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        self._remembered[fragment] = packed
-        self._remembered_bytes += len(fragment)
-
-
-def _sure_word_starts(raw: Ragged) -> np.ndarray:
-    """Text borders, and spaces after anything but white space: the pattern splits at all these."""
-    spaces = np.flatnonzero(raw.values[2:] == ord(" ")) + 2
-    after_visible = raw.values[spaces - 1] > ord(" ")
-    after_visible &= ~np.isin(raw.values[spaces - 2], _INSIDE_WIDE_SPACE)
-    cut = np.zeros(len(raw.values) + 1, bool)
-    cut[spaces[after_visible]] = cut[raw.offsets] = True
-    return np.flatnonzero(cut)
+def _delete_from_rows(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    rows, width = matrix.shape
+    return np.delete(matrix, np.arange(rows) * width + columns).reshape(rows, width - 1)
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -209,8 +229,8 @@ def _require_plain_byte_level(described: dict) -> None:
         "splitting other than plain byte-level": splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True),
-        "added tokens that involve spaces": any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+        "added tokens that depend on their surroundings": any(
+            token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in described["added_tokens"]
         ),
     }

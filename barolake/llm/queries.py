@@ -4,14 +4,10 @@ The folder holds ``documents``, ``embeddings``, ``benchmark`` and ``labels`` as
 Where an operator makes large outputs, its query reports their sizes and digests.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.llm import bpe, search
-from barolake.llm.arrays import Ragged
 from barolake.llm.boilerplate import remove_boilerplate
 from barolake.llm.contamination import find_leaks
 from barolake.llm.corpus import Corpus, default_vocabulary
@@ -23,12 +19,10 @@ from barolake.llm.toxicity import held_out, score_toxicity, train_toxicity_model
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the decoded text."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(Corpus(spark, folder).documents, vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(Corpus(spark, folder).documents, default_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digests_of_ids, "string")("token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -88,9 +82,3 @@ def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a masked language model trained on all of them."""
     docs = Corpus(spark, folder).documents.select("doc_id", "text")
     return score_documents(docs, train_masked_model(docs)).drop("text")
-
-
-def _digests_of_ids(lists: pa.Array) -> pa.Array:
-    ids = Ragged.of_lists(lists)
-    digests = [hashlib.sha256(ids[row].astype("<u4")).hexdigest() for row in range(len(ids))]
-    return pa.array(digests, pa.string())

@@ -2,18 +2,25 @@
 
 import os
 import random
+from itertools import product
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barolake.llm import bpe
+from barolake.llm.arrays import Ragged
 from barolake.llm.corpus import default_vocabulary
+from barolake.llm.pretokens import WordSplitter
 from tests.llm.writing import Writer, documents
 
-PIECES = [*" \n\t\r\x1c\x85\xa0 　'sdta1٣.!é中😀́\0", "  ", "'ll", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{COMBINING TILDE}'sdtma1٣.!é中😀\0", "  ", "re", "ve"]
+PIECES += ["'ll", "<|endoftext|>", "<|endof", "text|>"]
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +28,11 @@ def vocabulary():
     return default_vocabulary()
 
 
+@pytest.fixture(scope="module")
+def encoders(vocabulary):
+    return bpe.Encoder(vocabulary), bpe.Encoder(vocabulary, short_word_bytes=0)
+
+
 @pytest.fixture(scope="module")
 def library():
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
@@ -53,15 +65,25 @@ def test_null_and_negative_ids_decode_to_nothing(spark, vocabulary):
 
 
 @settings(deadline=None, database=None)
-@given(st.text("abehnrt ", min_size=1, max_size=60))
-def test_the_heap_makes_the_merges_of_the_scan(vocabulary, text):
-    word, ranks = text.encode(), vocabulary.ranks
-    assert bpe.merge_by_heap(word, ranks) == bpe.merge_by_scanning(word, ranks)
+@given(st.lists(st.text("abehnrt", max_size=60), max_size=5))
+def test_the_heap_makes_the_merges_of_the_scan(encoders, words):
+    by_scanning, by_heap = (encoder.encode(pa.array(words, pa.string())) for encoder in encoders)
+    assert by_scanning == by_heap
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
-    assert bpe.merge_by_scanning(b"abc", {(b"a", b"b"): 1, (b"b", b"c"): 0}) == [b"a", b"bc"]
-    assert bpe.merge_by_scanning(b"aaa", {(b"a", b"a"): 0}) == [b"aa", b"a"]
+    ids = {bytes([byte]): byte for byte in range(256)} | {b"bc": 300, b"ab": 301, b"aa": 302}
+    merges = np.array([[*b"bc", 300], [*b"ab", 301], [*b"aa", 302]])
+    encoded = bpe.Encoder(bpe.Vocabulary(ids, {}, merges)).encode(pa.array(["abc", "aaa"]))
+    assert encoded.to_pylist() == [[ord("a"), 300], [302, ord("a")]]
+
+
+def test_words_are_the_matches_of_the_pattern():
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    texts = ["".join(text) for size in range(6) for text in product(" \n\xa0'sl٣😀", repeat=size)]
+    raw = Ragged.of_bytes(pa.array(texts))
+    words = Ragged(raw.values, WordSplitter([]).borders(raw)).to_binary().cast(pa.string())
+    assert words.to_pylist() == [word for text in texts for word in regex.findall(pattern, text)]
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark, vocabulary):
