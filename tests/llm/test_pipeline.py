@@ -52,8 +52,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
         assert list(row[5:]) == docs.columns[5:]
 
 
-def test_the_result_is_the_tokens_of_each_clean_document(spark, corpus):
-    rows = corpus_pipeline.run(spark, corpus).orderBy("doc_id").collect()
+def test_the_result_is_the_tokens_of_each_clean_document(spark, corpus, tmp_path):
+    corpus_pipeline.main([corpus, f"{tmp_path}/tokens"])
+    rows = spark.read.parquet(f"{tmp_path}/tokens").orderBy("doc_id").collect()
     assert [row.doc_id for row in rows] == [None, *range(304)]
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in rows)
 
