@@ -81,7 +81,7 @@ def convert_arc_files(
     target = StoragePath(spark, warc_folder).make_folder().qualified()
     files = list_archives(spark, arc_folder, "arc")
     tasks = max(1, len(files.inputFiles()))
-    index = files.repartition(tasks).mapInArrow(
+    index = files.repartitionByRange(tasks, "path").mapInArrow(
         lambda batches: in_batches(_index_rows(batches), _INDEX), from_arrow_schema(_INDEX)
     )
     rank = F.col(precedence) if isinstance(precedence, str) else precedence

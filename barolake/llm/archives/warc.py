@@ -91,7 +91,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     absent gives null. A damaged file fails the job, and is named.
     """
     files, header = list_archives(spark, folder, "warc"), F.col("headers").getItem
-    records = files.repartition(max(1, len(files.inputFiles()))).mapInArrow(
+    records = files.repartitionByRange(max(1, len(files.inputFiles())), "path").mapInArrow(
         lambda batches: in_batches(_rows(batches), _RECORDS), from_arrow_schema(_RECORDS)
     )
     return records.select(
