@@ -15,18 +15,21 @@ from barolake.llm.arrays import changes, offsets_of, runs
 
 # The decay of Adam's two averages.
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
+# Logits of this size can be exponentiated and summed in single precision as they are.
+_SAFE_LOGIT = 70
 
 
 class Layers(NamedTuple):
-    """Views into one flat vector of weights, or of their gradients."""
+    """Views into one flat vector of weights, or of their gradients.
+
+    The last hidden unit is always 1, so the last weight of a class or token is its bias.
+    """
 
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     tokens: np.ndarray
-    token_bias: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,12 @@ class WindowNetwork:
     def for_counts(
         cls, counts: np.ndarray, window: int, embedding_size: int, hidden_size: int
     ) -> Self:
-        """Classes have equal sums of root frequency, so those of common tokens are small."""
+        """For tokens by falling count, and then one for all rare ones, which is a class alone.
+
+        The roots of a class's shares sum to about 1, which makes for the fewest outputs per token.
+        """
         shares = (counts + 1) / (counts + 1).sum()
-        before = np.cumsum(np.sqrt(shares)) - np.sqrt(shares)
-        bins = np.floor(before / np.sqrt(shares).sum() * np.sqrt(len(counts) / 2))
+        bins = np.append(np.floor(np.cumsum(np.sqrt(shares[:-1]))), -1)
         class_of = (np.cumsum(changes(bins)) - 1).astype(np.uint16)
         return cls(shares, class_of, window, embedding_size, hidden_size)
 
@@ -63,8 +68,8 @@ class WindowNetwork:
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         layers, class_shares = self._layers(weights), np.bincount(self.class_of, self.shares)
         layers.hidden_bias[:] = 0
-        layers.class_bias[:, 0] = np.log(class_shares)
-        layers.token_bias[:, 0] = np.log(self.shares / class_shares[self.class_of])
+        layers.classes[:, -1] = np.log(class_shares)
+        layers.tokens[:, -1] = np.log(self.shares / class_shares[self.class_of])
         return weights
 
     def log_probabilities(
@@ -78,33 +83,36 @@ class WindowNetwork:
         layers, learning = self._layers(weights), gradient is not None
         slopes = self._layers(gradient) if learning else None
         order = np.argsort(self.class_of[targets], kind="stable")
-        contexts, targets = contexts[order], targets[order]
+        contexts, targets = contexts.take(order, axis=0), targets[order]
         classes, first_token = self.class_of[targets], offsets_of(np.bincount(self.class_of))
 
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
-        state = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
-        scores, errors = _softmax(layers.classes, layers.class_bias, state, classes, learning)
+        state = inputs @ layers.hidden
+        state += layers.hidden_bias
+        np.tanh(state, out=state)
+        state[:, -1] = 1
+        scores, errors = _softmax(layers.classes, state, classes, learning)
         if learning:
-            class_slopes = slopes.classes, slopes.class_bias
-            state_slope = _backward(layers.classes, *class_slopes, state, errors)
+            slopes.classes[:] += errors @ state
+            state_slope = errors.T @ layers.classes
         for start, length in zip(*runs(changes(classes)), strict=True):
             rows, own = slice(start, start + length), slice(*first_token[classes[start] :][:2])
-            outputs, bias, chosen = layers.tokens[own], layers.token_bias[own], targets[rows]
-            within, errors = _softmax(outputs, bias, state[rows], chosen - own.start, learning)
+            outputs = layers.tokens[own]
+            within, errors = _softmax(outputs, state[rows], targets[rows] - own.start, learning)
             scores[rows] += within
             if learning:
-                own_slopes = slopes.tokens[own], slopes.token_bias[own]
-                state_slope[rows] += _backward(outputs, *own_slopes, state[rows], errors)
+                slopes.tokens[own] += errors @ state[rows]
+                state_slope[rows] += errors.T @ outputs
 
         if learning:
             state_slope *= 1 - state * state
             slopes.hidden[:] += inputs.T @ state_slope
-            slopes.hidden_bias[:] += state_slope.sum(axis=0)
+            slopes.hidden_bias[:] += np.ones_like(scores) @ state_slope
             cells = contexts.reshape(-1, 1) * self.embedding_size + np.arange(self.embedding_size)
             input_slope = state_slope @ layers.hidden.T
             np.add.at(slopes.embeddings.ravel(), cells.ravel(), input_slope.ravel())
         in_given_order = np.empty_like(scores)
-        in_given_order[order] = scores
+        in_given_order[order] = scores.clip(max=0)
         return in_given_order
 
     def fit(
@@ -130,15 +138,13 @@ class WindowNetwork:
         return weights, seen
 
     def _shapes(self) -> Layers:
-        tokens, classes, hidden = len(self.shares), int(self.class_of[-1]) + 1, self.hidden_size
+        tokens, classes, hidden = len(self.shares), int(self.class_of[-1]) + 1, self.hidden_size + 1
         return Layers(
             embeddings=(tokens + 1, self.embedding_size),
             hidden=(2 * self.window * self.embedding_size, hidden),
             hidden_bias=(1, hidden),
             classes=(classes, hidden),
-            class_bias=(classes, 1),
             tokens=(tokens, hidden),
-            token_bias=(tokens, 1),
         )
 
     def _layers(self, flat: np.ndarray) -> Layers:
@@ -148,31 +154,18 @@ class WindowNetwork:
 
 
 def _softmax(
-    outputs: np.ndarray, bias: np.ndarray, state: np.ndarray, chosen: np.ndarray, learning: bool
+    outputs: np.ndarray, state: np.ndarray, chosen: np.ndarray, learning: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log-probability of each row's chosen output and, for learning, the logits' slope."""
     logits = outputs @ state.T
-    logits += bias
-    logits -= logits.max(axis=0)
-    cells = chosen, np.arange(len(chosen))
-    scores = logits[cells]
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    if len(outputs) == 1 or np.abs(outputs).sum(axis=1).max() > _SAFE_LOGIT:
+        logits -= logits.max(axis=0)
+    cells = chosen.astype(np.int64) * len(chosen) + np.arange(len(chosen))
+    scores = logits.take(cells)
+    totals = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
     scores -= np.log(totals)
     if not learning:
         return scores, None
-    logits /= totals
-    logits[cells] -= 1
+    logits *= 1 / totals
+    logits.ravel()[cells] -= 1
     return scores, logits
-
-
-def _backward(
-    outputs: np.ndarray,
-    slope: np.ndarray,
-    bias_slope: np.ndarray,
-    state: np.ndarray,
-    errors: np.ndarray,
-) -> np.ndarray:
-    """Add an output layer's slopes, and return the slope of the hidden state."""
-    slope += errors @ state
-    bias_slope += errors.sum(axis=1, keepdims=True)
-    return errors.T @ outputs

@@ -31,9 +31,10 @@ def network():
     return WindowNetwork.for_counts(np.arange(40, 0, -1), window=2, embedding_size=3, hidden_size=4)
 
 
-def test_predictions_sum_to_one(network):
+@pytest.mark.parametrize("scale", [1, 500])
+def test_predictions_sum_to_one(network, scale):
     contexts = np.tile([3, 40, 7, 0], (40, 1))
-    scores = network.log_probabilities(5 * network.initial_weights(0), contexts, np.arange(40))
+    scores = network.log_probabilities(scale * network.initial_weights(0), contexts, np.arange(40))
     assert np.exp(scores).sum() == pytest.approx(1, abs=1e-5)
 
 
