@@ -91,8 +91,9 @@ def format_conversations(
     ``turns_per_part``, in turn number or in rows, gives a row per part. The template also sees the
     part's ``turns_before`` and ``turns_after``, so it can make parts that join into the whole.
 
-    A null role or text is empty. Null turns come last, and equal turns are ordered by role and
-    text. Repeated rows are repeated turns. Null ids form one conversation. No rows give no rows.
+    A null role or text is empty, and bytes that are not UTF-8 become U+FFFD. Null turns come last,
+    and equal turns are ordered by role and text. Repeated rows are repeated turns. Null ids form
+    one conversation. No rows give no rows.
     """
     template = Template(chat_format.template, chat_format.constants)
 
@@ -125,7 +126,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 def _gather_parts(turns: DataFrame, size: int) -> DataFrame:
     """The texts are shuffled once, by conversation and stretch of turn numbers."""
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    role, content = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    role, content = (F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("role", "text"))
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
     turns = turns.select(
         F.struct(conv_id, F.floor(turn / size).alias("number")).alias("stretch"),

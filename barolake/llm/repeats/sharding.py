@@ -30,10 +30,10 @@ class Block:
     """The documents of one block, end to end in an order that every task agrees on."""
 
     def __init__(self, rows: pa.Table) -> None:
-        self.rows = rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["block"][0].as_py()
-        self.ids = rows["doc_id"].combine_chunks()
-        self.texts = Ragged.of_bytes(rows["text"].combine_chunks())
+        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.ids = self.rows["doc_id"].combine_chunks()
+        self.texts = Ragged.of_bytes(self.rows["text"].combine_chunks())
 
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.texts.offsets, positions, "right") - 1

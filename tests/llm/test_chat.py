@@ -128,3 +128,8 @@ def test_a_refused_conversation_has_an_error_and_no_turns_give_no_rows(spark):
     found = format_conversations(turns, strict).orderBy("conv_id").select("text", "error")
     assert found.collect() == [("ok", None), (None, "who?")]
     assert read_back(format_conversations(spark.createDataFrame([], TURNS))).collect() == []
+
+
+def test_bytes_that_are_not_text_are_replaced(spark):
+    turns = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, string(X'61FF') AS text")
+    assert "[INST]a\N{REPLACEMENT CHARACTER}[/INST]" in format_conversations(turns).first().text
