@@ -20,7 +20,8 @@ from barolake.functions.times import hour_of
 from barolake.operators.events import is_valid_event, parse_events
 from barolake.operators.joins import lookup
 from barolake.operators.observations import HISTORY, LIVE, placeable
-from barolake.sources.lake import SilverFolders, bronze_table, gold_table, silver_table
+from barolake.plans.silver_upkeep import recovered_table
+from barolake.sources.lake import SilverFolders, bronze_table, gold_table
 from barolake.sources.locations import load_locations
 from barolake.sources.table import Table
 
@@ -117,9 +118,9 @@ def retire_cities(
 def _layers(
     spark: SparkSession, bronze_path: str, silver: SilverFolders, gold_path: str | None = None
 ) -> dict[str, Table]:
-    tables = {BRONZE: bronze_table(spark, bronze_path), LIVE: silver_table(spark, silver.live)}
+    tables = {BRONZE: bronze_table(spark, bronze_path), LIVE: recovered_table(spark, silver.live)}
     if not silver.is_one_folder(spark):
-        tables[HISTORY] = silver_table(spark, silver.history)
+        tables[HISTORY] = recovered_table(spark, silver.history)
     if gold_path:
         tables[GOLD] = gold_table(spark, gold_path)
     return {

@@ -80,7 +80,7 @@ def compact_in_place(spark: SparkSession, path: str, rows_per_file: int = ROWS_P
     Every stored column is kept. A stream that reads the folder would take the new files for new
     rows.
     """
-    table = silver_table(spark, path).finish_writes().with_stored_columns()
+    table = recovered_table(spark, path).finish_writes().with_stored_columns()
     table = dataclasses.replace(table, rows_per_file=rows_per_file)
     files = table.read().groupBy("observation_date", F.input_file_name()).count()
     fragmented = table.partitions_of(

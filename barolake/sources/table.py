@@ -38,8 +38,9 @@ Check = Callable[[DataFrame], None]
 def stored_partition_column(spark: SparkSession, path: str) -> str | None:
     """The column that the folder is partitioned by; None if it has no partition yet."""
     folder = StoragePath(spark, path)
-    first = next(folder.matches("*=*"), None) if folder.is_folder() else None
-    return first and first.partition("=")[0]
+    patterns = ("*=*", "_writes/ready/*/*=*") if folder.is_folder() else ()
+    first = next((name for pattern in patterns for name in folder.matches(pattern)), None)
+    return first and first.rpartition("/")[2].partition("=")[0]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -57,7 +58,7 @@ class Table:
     def with_stored_columns(self) -> Self:
         """Also declare the columns that only the files have, so that a rewrite keeps them.
 
-        Where writers disagree on a type, Spark cannot merge their columns, and one file's count.
+        Where writers disagree on a type, Spark cannot merge, and the columns of one file are used.
         """
         for merge in (True, False):
             with suppress(AnalysisException, Py4JJavaError):
