@@ -74,11 +74,15 @@ def convert_arc_files(
     position. Smaller payloads, empty ones too, are always stored. Repeated records stay separate
     records.
 
-    Identifiers follow from file name, position and content, so a rerun or a retried task writes the
-    same bytes. Returns per file its ``arc_path``, ``warc_path``, ``records`` and ``revisits``. A
-    damaged file is converted as far as it can be read, and has an ``error``. No files give no rows.
+    Identifiers follow from file name, position and content, so a retried task writes the same
+    bytes. A folder that already holds WARC files is refused. Returns per file its ``arc_path``,
+    ``warc_path``, ``records`` and ``revisits``. A damaged file is converted as far as it can be
+    read, and has an ``error``. No files give no rows.
     """
-    target = StoragePath(spark, warc_folder).make_folder().qualified()
+    folder = StoragePath(spark, warc_folder)
+    if folder.holds("*.warc.gz"):
+        raise FileExistsError(f"{warc_folder} already holds WARC files")
+    target = folder.make_folder().qualified()
     files = list_archives(spark, arc_folder, "arc")
     tasks = max(1, len(files.inputFiles()))
     index = files.repartitionByRange(tasks, "path").mapInArrow(

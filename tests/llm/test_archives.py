@@ -86,8 +86,10 @@ def test_records_get_types_dates_ids_and_digests_and_a_rerun_the_same_bytes(spar
     written = (target / "a.arc.gz.warc.gz").read_bytes()
     first_member = zlib.decompressobj(wbits=31).decompress(written)
     assert first_member.count(b"WARC/1.1\r\n") == 1 and first_member.endswith(b"\r\n\r\n")
-    convert_arc_files(spark, str(source), str(target))
-    assert [file.read_bytes() for file in target.iterdir()] == [written]
+    with pytest.raises(FileExistsError):
+        convert_arc_files(spark, str(source), str(target))
+    convert_arc_files(spark, str(source), f"{target}/again")
+    assert [file.read_bytes() for file in (target / "again").iterdir()] == [written]
 
 
 def test_copies_of_a_hundred_bytes_revisit_the_first_across_files(spark, folders):
@@ -101,16 +103,17 @@ def test_copies_of_a_hundred_bytes_revisit_the_first_across_files(spark, folders
         ]
         (source / f"{version}.arc").write_bytes(file_header(version) + b"".join(records))
 
-    def listed(**options):
-        convert_arc_files(spark, str(source), str(target), **options)
-        found = warc.list_captures(warc.read_warc(spark, str(target)))
+    def listed(name, **options):
+        convert_arc_files(spark, str(source), f"{target}/{name}", **options)
+        found = warc.list_captures(warc.read_warc(spark, f"{target}/{name}"))
         return sorted(found.select(F.year("captured_at"), "record_type", "payload_bytes").collect())
 
     small = [(2004, "response", 99), (2005, "response", 99)]
     repeat = (2001, "revisit", 100)
-    assert listed() == [(2001, "response", 100), repeat, (2003, "revisit", 100), *small]
+    assert listed("dated") == [(2001, "response", 100), repeat, (2003, "revisit", 100), *small]
     preferred = F.when(F.col("url").endswith("2003"), 5)
-    assert listed(precedence=preferred) == [repeat, repeat, (2003, "response", 100), *small]
+    found = listed("preferred", precedence=preferred)
+    assert found == [repeat, repeat, (2003, "response", 100), *small]
 
 
 def test_a_damaged_file_is_converted_up_to_the_damage_and_reported(spark, folders):
