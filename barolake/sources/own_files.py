@@ -5,37 +5,45 @@ a day. Files that any other run wrote are never deleted: whether they may go is
 """
 
 from collections import deque
-from collections.abc import Iterable
 from functools import cache
 
 from barolake.sources.files import StoragePath
 
 
 class OwnFiles:
-    """The files that this process has written to one table, by their paths within it."""
+    """The files and folders that this process has made in one table, by their paths within it."""
 
     def __init__(self) -> None:
-        self._written: set[str] = set()
-        self._replaced: deque[tuple[StoragePath, set[str]]] = deque()
-
-    def note_written(self, names: Iterable[str]) -> None:
-        self._written.update(names)
-
-    def note_replaced(self, folder: StoragePath, names: Iterable[str], versions_kept: int) -> None:
-        """A write has set these files aside. Delete own files beyond the last ``versions_kept``."""
-        if own := self._written.intersection(names):
-            self._written -= own
-            self._replaced.append((folder, own))
+        self._made: set[str] = set()
+        self._replaced: deque[tuple[StoragePath, set[str], set[str]]] = deque()
+
+    def note_write(self, files: set[str], stored_folders: set[str]) -> None:
+        """These files have moved in, with their folders unless those were stored already."""
+        self._made |= files | (_folders_of(files) - stored_folders)
+
+    def note_replaced(self, holder: StoragePath, files: set[str], versions_kept: int) -> None:
+        """These files were set aside. Delete own files beyond the last ``versions_kept``."""
+        own, own_folders = files & self._made, _folders_of(files) & self._made
+        self._made -= own | own_folders
+        if own:
+            self._replaced.append((holder, own, own_folders))
         while len(self._replaced) > versions_kept:
-            folder, own = self._replaced.popleft()
-            for name in own:
-                (folder / name).remove_file()
-            for partition in {name.partition("/")[0] for name in own if "/" in name}:
-                (folder / partition).remove_if_empty()
-            folder.remove_if_empty()
+            _remove(*self._replaced.popleft())
 
 
 @cache
 def own_files(table_path: str) -> OwnFiles:
     """The one record of each table."""
     return OwnFiles()
+
+
+def _folders_of(files: set[str]) -> set[str]:
+    return {name.partition("/")[0] for name in files if "/" in name}
+
+
+def _remove(holder: StoragePath, files: set[str], folders: set[str]) -> None:
+    for name in files:
+        (holder / name).remove_file()
+    for name in folders:
+        (holder / name).remove_if_empty()
+    holder.remove_if_empty()

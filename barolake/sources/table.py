@@ -211,13 +211,15 @@ class Table:
         """An empty folder in the draft stands for each partition to replace with no rows."""
         name, own = f"{mode}-{write_id or uuid.uuid4().hex}", own_files(self.path)
         data_files = "*/*.parquet" if self.partition_by else "*.parquet"
-        own.note_written(draft._root().matches(data_files))
+        written = set(draft._root().matches(data_files))
+        joined = self.partitions() if mode == _APPEND and self.partition_by else set()
         for partition in emptied:
             (draft._root() / partition).make_folder()
         draft._root().rename((self._root() / "_writes/ready").make_folder() / name)
         self.finish_writes()
         replaced = self._root() / "_writes/replaced" / name
-        own.note_replaced(replaced, replaced.matches(data_files), self.versions_kept)
+        own.note_replaced(replaced, set(replaced.matches(data_files)), self.versions_kept)
+        own.note_write(written, stored_folders=joined)
 
     def _save(self, rows: DataFrame) -> None:
         rows, columns = rows.to(self.schema), [self.partition_by] if self.partition_by else []
