@@ -4,7 +4,8 @@ The words are the matches of this pattern, found from the class of each characte
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 
-Letters and numbers are those of the Unicode version that the ``regex`` package knows.
+Every Unicode version adds letters and numbers, which changes the words. So the table of character
+classes is taken from the ``tokenizers`` library, whose vocabulary files these words are meant for.
 """
 
 import re
@@ -13,12 +14,14 @@ from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
-import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from barolake.llm.arrays import Ragged, changes
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 class WordSplitter:
@@ -85,8 +88,9 @@ def _character_starts(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
 @cache
 def _character_classes() -> np.ndarray:
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    everything = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}.items():
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = kind
+    points = np.delete(np.arange(len(classes), dtype="<u4"), _SURROGATES)
+    everything = points.tobytes().decode("utf-32-le")
+    for kind, others in {_LETTER: r"\P{L}+", _NUMBER: r"\P{N}+", _SPACE: r"\S+"}.items():
+        members = Replace(Regex(others), "").normalize_str(everything)
+        classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes

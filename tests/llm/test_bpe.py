@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 from itertools import product
 from pathlib import Path
 
@@ -51,6 +52,15 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, library)
         assert row.decoded == (row.text or "")
 
 
+def test_every_character_ends_words_as_in_the_library(library):
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    texts = ["".join(map(chr, points[at : at + 300])) for at in range(0, len(points), 299)]
+    raw = Ragged.of_bytes(pa.array(texts))
+    words = Ragged(raw.values, WordSplitter([]).borders(raw)).to_binary().cast(pa.string())
+    split = library.pre_tokenizer.pre_tokenize_str
+    assert words.to_pylist() == [text[slice(*span)] for text in texts for _, span in split(text)]
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     chance = random.Random(2)
     lists = [chance.choices([*range(90, 260), 50_256, 60_000], k=12) for _ in range(500)]
