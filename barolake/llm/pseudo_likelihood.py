@@ -2,8 +2,11 @@
 
 Each token in turn is masked and predicted from both sides, and the log-probabilities are summed.
 The network learns from every token of the corpus, by iterative parameter mixing (McDonald et al.,
-2010): each task trains on its own documents, and a shuffle averages the tasks' weights. The size of
-the model is fixed by its parameters, whatever the size of the corpus.
+2010): each task trains on its own documents, and a shuffle averages the tasks' weights.
+
+The network tells the commonest tokens apart, and predicts all others as one class. Within that
+class, each token has its share by its count in the corpus. That table holds every token, so it
+grows with the corpus, and stays on the cluster.
 """
 
 from collections.abc import Iterator
@@ -11,25 +14,27 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barolake.frames import materialize
+from barolake.frames import broadcast_if_small, materialize
 from barolake.llm.arrays import Ragged, map_texts, text_batches
 from barolake.llm.documents import piece_of, scratch_name
 from barolake.llm.window_network import WindowNetwork
 from barolake.llm.words import PUNCTUATION, with_gaps, word_hashes
 
 _PIECES = "start long, tokens long, weights binary"
+_SCORES = "struct<tokens: long, sum: double, uncounted: array<long>>"
 _WEIGHTS_PER_PIECE = 2048
 _TOKENS_SCORED_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the model, and how it learns. ``window`` is the tokens seen on each side.
+    """The size of the network, and how it learns. ``window`` is the tokens seen on each side.
 
     The corpus is dealt into ``mixes`` shares, and weights are averaged after each. Every share
     costs a scan of the texts. Each token is learned from once per epoch.
@@ -47,35 +52,44 @@ class Training:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A trained network with its vocabulary of token hashes, the most frequent first.
+class Predictor:
+    """A network with its vocabulary of token hashes, the most frequent first.
 
-    All other tokens share the next number, and its probability is divided among ``rare_kinds``.
-    Otherwise a text of nothing but unknown words would look very likely.
+    All other tokens are rare, and share the next number.
     """
 
     vocabulary: np.ndarray
-    rare_kinds: int
     network: WindowNetwork
     weights: np.ndarray
 
-    def examples(self, texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+    def examples(self, hashes: Ragged) -> tuple[np.ndarray, Ragged]:
         """The context of every token, which stops at the text's borders, and each text's tokens."""
-        hashes, window = _token_hashes(texts), self.network.window
+        window = self.network.window
         numbers = pc.index_in(hashes.values, pa.array(self.vocabulary))
         tokens = Ragged(numbers.fill_null(len(self.vocabulary)).to_numpy(), hashes.offsets)
         padded, positions = with_gaps(tokens, window, self.network.border)
         sides = [padded[positions + step] for step in range(-window, window + 1) if step]
         return np.column_stack(sides), tokens
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        contexts, tokens = self.examples(texts)
-        scores = np.where(tokens.values == len(self.vocabulary), -np.log(self.rare_kinds), 0.0)
-        for start in range(0, len(scores), _TOKENS_SCORED_AT_ONCE):
-            part = slice(start, start + _TOKENS_SCORED_AT_ONCE)
-            masked = contexts[part], tokens.values[part]
-            scores[part] += self.network.log_probabilities(self.weights, *masked)
-        return pa.StructArray.from_arrays([tokens.lengths, tokens.sums(scores)], ["tokens", "sum"])
+    def log_probabilities(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        scores = np.empty(len(tokens))
+        for start in range(0, len(tokens), _TOKENS_SCORED_AT_ONCE):
+            at = slice(start, start + _TOKENS_SCORED_AT_ONCE)
+            scores[at] = self.network.log_probabilities(self.weights, contexts[at], tokens[at])
+        return scores
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A trained network, and the ``counts`` of all tokens: each ``token`` hash with its ``uses``.
+
+    A rare token has ``uses / (rare_uses + 1)`` of its class's probability. An unseen one counts as
+    used once.
+    """
+
+    predictor: Predictor
+    counts: DataFrame
+    rare_uses: int
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
@@ -87,82 +101,129 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     """
     texts = docs.select(F.col("text").cast("string"))
     model = _untrained_model(texts, training)
+    predictor = model.predictor
     steps = training.epochs * training.mixes
     for step in range(steps):
         share = texts.where(piece_of(training.mixes, "text") == step % training.mixes)
         rate = training.learning_rate * (1 - step / steps)
-        learn = partial(_learn, model=model, training=training, rate=rate)
+        learn = partial(_learn, predictor=predictor, training=training, rate=rate)
         mixed = share.mapInArrow(learn, _PIECES).groupBy("start").applyInArrow(_average, _PIECES)
         if pieces := mixed.toArrow().sort_by("start")["weights"].to_pylist():
-            model = replace(model, weights=np.frombuffer(b"".join(pieces), np.float32))
-    return model
+            predictor = replace(predictor, weights=np.frombuffer(b"".join(pieces), np.float32))
+    return replace(model, predictor=predictor)
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: MaskedModel, carried_counts: int = 2**20) -> DataFrame:
     """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity`` of the whole ``text``.
 
     A lower perplexity means more like the training corpus. A null, empty or blank text has no
-    tokens, a likelihood of 0 and a null perplexity. Each row is scored by itself, without a
-    shuffle.
+    tokens, a likelihood of 0 and a null perplexity. Every row is returned, repeated ones too, and
+    equal texts have equal scores.
+
+    Tasks carry the counts of at most ``carried_counts`` rare tokens. Those of all others are joined
+    in, so the scores do not depend on that number. Texts are shuffled only if the caller keeps them
+    and there are too many scores to broadcast.
     """
-    name = scratch_name("scores")
-    tokens, total = F.col(name)["tokens"], F.col(name)["sum"]
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    digest = F.struct(F.xxhash64(text).alias("hash"), F.xxhash64(F.lit(1), text).alias("check"))
+    # No more than n rare tokens can each have over an n-th of their uses.
+    carried = model.counts.where(F.col("uses") > model.rare_uses // carried_counts).toArrow()
+    log_uses = pd.Series(np.log(carried["uses"].to_numpy()), carried["token"].to_numpy())
+    score = partial(_score, predictor=model.predictor, log_uses=log_uses, rare_uses=model.rare_uses)
+    scored = docs.select(digest.alias("digest"), map_texts(score, text, _SCORES).alias("scores"))
+    scored = materialize(scored.select("digest", "scores.*").dropDuplicates(["digest"]))
+
+    key, tokens, total = map(scratch_name, ("digest", "tokens", "sum"))
+    scores = materialize(_with_remaining_counts(scored, model.counts)).toDF(key, tokens, total)
     return (
-        docs.withColumn(name, map_texts(model.score, "text", "struct<tokens: long, sum: double>"))
+        docs.withColumn(key, digest)
+        .join(broadcast_if_small(scores, 64), key, "left")
         .withColumns(
             {
-                "n_tokens": tokens,
-                "pseudo_log_likelihood": total,
+                "n_tokens": F.col(tokens),
+                "pseudo_log_likelihood": F.col(total),
                 "pseudo_perplexity": F.exp(-F.try_divide(total, tokens)),
             }
         )
-        .drop(name)
+        .drop(key, tokens, total)
     )
 
 
-def _token_hashes(texts: pa.Array) -> Ragged:
+def token_hashes(texts: pa.Array) -> Ragged:
     words = word_hashes(texts, marks=PUNCTUATION)
     return Ragged(words.values.view(np.int64), words.offsets)
 
 
+def _score(
+    texts: pa.Array, *, predictor: Predictor, log_uses: pd.Series, rare_uses: int
+) -> pa.Array:
+    """Each text's sum as if its ``uncounted`` tokens, those not in ``log_uses``, were used once."""
+    hashes = token_hashes(texts)
+    contexts, tokens = predictor.examples(hashes)
+    scores = predictor.log_probabilities(contexts, tokens.values)
+    uncounted = tokens.values == len(predictor.vocabulary)
+    rare = np.flatnonzero(uncounted)
+    scores[rare] -= np.log(rare_uses + 1)
+    places = log_uses.index.get_indexer(hashes.values[rare])
+    counted = rare[places >= 0]
+    scores[counted] += log_uses.to_numpy()[places[places >= 0]]
+    uncounted[counted] = False
+    left = Ragged.of_lengths(hashes.values[uncounted], hashes.sums(uncounted, np.int64))
+    columns = [tokens.lengths, tokens.sums(scores), left.to_lists()]
+    return pa.StructArray.from_arrays(columns, ["tokens", "sum", "uncounted"])
+
+
+def _with_remaining_counts(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each text's ``digest``, ``tokens`` and final sum. A token that was used once adds nothing."""
+    gains = (
+        scored.select("digest", F.explode("uncounted").alias("token"))
+        .join(counts.where(F.col("uses") > 1), "token")
+        .groupBy("digest")
+        .agg(F.sum(F.log("uses")).alias("gain"))
+    )
+    total = F.col("sum") + F.coalesce("gain", F.lit(0.0))
+    return scored.join(gains, "digest", "left").select("digest", "tokens", total.alias("sum"))
+
+
 def _untrained_model(texts: DataFrame, training: Training) -> MaskedModel:
     counts = texts.mapInArrow(_count_tokens, "token long, uses long").groupBy("token")
     counts = materialize(counts.agg(F.sum("uses").alias("uses")))
-    kinds, uses = counts.agg(F.count("*"), F.sum("uses")).first()
+    uses = counts.agg(F.sum("uses")).first()[0] or 0
     common = counts.orderBy(F.desc("uses"), "token").limit(training.vocabulary_size).toArrow()
     common_uses = common["uses"].to_numpy()
+    rare_uses = uses - int(common_uses.sum())
     network = WindowNetwork.for_counts(
-        np.append(common_uses, (uses or 0) - common_uses.sum()),
+        np.append(common_uses, rare_uses),
         training.window,
         training.embedding_size,
         training.hidden_size,
     )
     weights = network.initial_weights(training.seed)
-    return MaskedModel(common["token"].to_numpy(), kinds - len(common) + 1, network, weights)
+    return MaskedModel(Predictor(common["token"].to_numpy(), network, weights), counts, rare_uses)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = [_token_hashes(part["text"]).values for part in text_batches([batch])]
+        hashes = [token_hashes(part["text"]).values for part in text_batches([batch])]
         counts = pa.chunked_array(hashes, pa.int64()).value_counts()
         yield pa.record_batch(counts.flatten(), names=["token", "uses"])
 
 
 def _learn(
-    batches: Iterator[pa.RecordBatch], *, model: MaskedModel, training: Training, rate: float
+    batches: Iterator[pa.RecordBatch], *, predictor: Predictor, training: Training, rate: float
 ) -> Iterator[pa.RecordBatch]:
     """A task's weights after its documents, in pieces that different tasks can average."""
     random = np.random.default_rng(training.seed)
 
     def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in text_batches(batches):
-            contexts, tokens = model.examples(batch["text"])
+            contexts, tokens = predictor.examples(token_hashes(batch["text"]))
             order = random.permutation(len(contexts))
             for start in range(0, len(order), training.batch_tokens):
                 chosen = order[start : start + training.batch_tokens]
                 yield contexts.take(chosen, axis=0), tokens.values[chosen]
 
-    weights, seen = model.network.fit(model.weights, examples(), rate)
+    weights, seen = predictor.network.fit(predictor.weights, examples(), rate)
     if seen:
         starts = np.arange(0, len(weights), _WEIGHTS_PER_PIECE)
         pieces = Ragged(weights, np.append(starts, len(weights))).to_binary()

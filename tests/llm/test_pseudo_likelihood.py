@@ -1,15 +1,21 @@
 """The window network against its definition, and its scores on held-out text."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barolake.llm.pseudo_likelihood import Training, score_documents, train_masked_model
+from barolake.llm.pseudo_likelihood import (
+    Training,
+    score_documents,
+    token_hashes,
+    train_masked_model,
+)
 from barolake.llm.window_network import WindowNetwork
-from tests.llm.writing import documents
+from tests.llm.writing import Writer, documents
 
 SMALL = Training(vocabulary_size=60, epochs=2, batch_tokens=256)
 
@@ -19,6 +25,15 @@ def paired_text(chance, pairs=30):
     return " ".join(f"a{number} b{number}" for number in chance.choices(range(30), k=pairs))
 
 
+def masked_in_turn(predictor, text):
+    """Each token's number in the network, with its log-probability."""
+    network, (_, tokens) = predictor.network, predictor.examples(token_hashes(pa.array([text])))
+    padded = [network.border] * 2 + tokens.values.tolist() + [network.border] * 2
+    for at, token in enumerate(tokens.values):
+        context = np.array([padded[at : at + 2] + padded[at + 3 : at + 5]])
+        yield token, network.log_probabilities(predictor.weights, context, np.array([token]))[0]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
@@ -65,16 +80,34 @@ def test_a_score_is_the_sum_over_each_token_masked_in_turn(spark, model):
     texts = ["a1 b1, A2 b3 unseen", "b7"]
     scored = score_documents(documents(spark, list(enumerate(texts))).coalesce(1), model).collect()
     for row in scored:
-        tokens = model.examples(pa.array([row.text]))[1].values.tolist()
-        padded, total = [model.network.border] * 2 + tokens + [model.network.border] * 2, 0
-        for at, token in enumerate(tokens):
-            context = np.array([padded[at : at + 2] + padded[at + 3 : at + 5]])
-            total += model.network.log_probabilities(model.weights, context, np.array([token]))[0]
-            total -= np.log(1501) * (token == 60)
+        masked = masked_in_turn(model.predictor, row.text)
+        total = sum(score - np.log(1501) * (token == 60) for token, score in masked)
         assert row.pseudo_log_likelihood == pytest.approx(total, rel=1e-4)
     assert [row.n_tokens for row in scored] == [6, 1]
 
 
+@pytest.mark.parametrize("carried_counts", [1, 300, 2**20])
+def test_every_rare_token_is_scored_by_its_count(at_scale, carried_counts):
+    writer = Writer(vocabulary=600)
+    texts = [writer.text(40) for _ in range(150)]
+    uses = Counter(word for text in texts for word in text.split())
+    rare_uses = sum(count for _, count in uses.most_common()[20:])
+    corpus = documents(at_scale, list(enumerate(texts)))
+    model = train_masked_model(corpus, Training(vocabulary_size=20, mixes=1))
+    assert (model.counts.count(), model.rare_uses) == (len(uses), rare_uses)
+
+    docs = documents(at_scale, [(0, text) for text in (*texts[:20], texts[0], "unseen", "")])
+    scored = score_documents(docs, model, carried_counts).collect()
+    assert len(scored) == 23
+    for row in scored:
+        masked = zip(row.text.split(), masked_in_turn(model.predictor, row.text), strict=True)
+        total = sum(
+            score + (token == 20) * np.log(max(uses[word], 1) / (rare_uses + 1))
+            for word, (token, score) in masked
+        )
+        assert row.pseudo_log_likelihood == pytest.approx(total, rel=1e-5)
+
+
 def test_empty_long_and_repeated_texts_and_clashing_columns(spark, model):
     rows = [(None, None), (1, " "), (1, " "), (2, "a1 b1 " * 300_000)]
     docs = documents(spark, rows).withColumns({"scores": F.lit(1), "n_tokens": F.lit("x")})
