@@ -8,27 +8,17 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "locations",
-    "current_responses",
-    "archive_responses",
-    "topic_messages",
-    "bronze_messages",
-    "silver_live",
-    "silver_history",
-    "gold_hours",
-)
-_SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
+_SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<bigint>": "BIGINT[]"}
 
 
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """The result of ``sql`` with the folder's tables as views."""
+    """The result of ``sql`` with the folder's tables that it names as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        path = Path(folder, f"{table}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in sql:
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection.sql(sql)
 
 
