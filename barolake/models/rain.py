@@ -79,8 +79,9 @@ def train(gold: DataFrame, cutoff: datetime, model_path: str) -> tuple[DataFrame
         .agg(F.count("*").cast("double").alias("weight"))
     ).withColumn("features", as_features(map(F.col, features)))
     learner = LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=50, tol=1e-4)
-    model = learner.fit(with_prior(cases, len(features), [0.0, 1.0]))
-    save_model(model, model_path)
+    save_model(learner.fit(with_prior(cases, len(features), [0.0, 1.0])), model_path)
+    # A fresh model's summary holds the session, which tasks cannot always be sent.
+    model = LogisticRegressionModel.load(model_path)
 
     (wet_share,) = cases.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()
     forecasts = score(examples.where(F.col("hour_start") >= cutoff), model)

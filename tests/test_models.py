@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from barolake import schemas
@@ -97,6 +98,12 @@ def test_the_rain_model_beats_the_wet_share_without_the_future(data, model_path)
     assert hindsight and hindsight.items() <= live.items()
 
 
+@pytest.mark.parametrize("name", PREDICTIONS)
+def test_models_work_in_a_session_that_has_observed_metrics(spark, sample_lake, name):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert QUERIES[name](spark, sample_lake).select(PREDICTIONS[name]).collect()
+
+
 def test_felt_temperature_is_learned_and_fills_only_what_is_missing(data, model_path):
     filled, errors = felt_temperature.train(data.silver_history, data.silver_live, model_path)
     assert errors.model <= 0.5 * errors.baseline
