@@ -11,7 +11,6 @@ classes is taken from the ``tokenizers`` library, whose vocabulary files these w
 import re
 import sys
 from collections.abc import Iterable
-from functools import cache
 
 import numpy as np
 from tokenizers import Regex
@@ -85,7 +84,6 @@ def _character_starts(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return positions
 
 
-@cache
 def _character_classes() -> np.ndarray:
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     points = np.delete(np.arange(len(classes), dtype="<u4"), _SURROGATES)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import subprocess
 import sys
 from itertools import product
 from pathlib import Path
@@ -12,6 +13,7 @@ import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from barolake.llm import bpe
@@ -103,6 +105,11 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
+def test_an_encoder_reaches_workers_that_lack_this_package(encoders):
+    worker = "import pickle, sys; sys.modules['barolake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(encoders[0]), check=True)
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="a normalizer"):
         bpe.Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
