@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times larger than the text they are made from.
-TEXT_BYTES_AT_ONCE = 2**20
+_TEXT_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -143,8 +143,8 @@ def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
-def text_slices(texts: pa.Array, limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), _TEXT_BYTES_AT_ONCE)
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,19 +153,19 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[part] for part in text_slices(batch["text"]))
 
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array],
-    texts: Column | str,
-    kind: str,
-    limit: int = TEXT_BYTES_AT_ONCE,
-) -> Column:
+def map_texts(function: Callable[[pa.Array], pa.Array], texts: Column | str, kind: str) -> Column:
     """A column of type ``kind``, computed from a bounded amount of text at a time."""
 
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in text_slices(batch, limit)])
+        return pa.concat_arrays([function(batch[part]) for part in text_slices(batch)])
+
+    def whole_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(in_slices, batches)
+        # The worker outlives its task, and Arrow's pool would keep its peak through later stages.
+        pa.default_memory_pool().release_unused()
 
     # Unless it is marked so, the optimizer repeats a function for each use of its result.
-    return F.arrow_udf(in_slices, kind).asNondeterministic()(texts)
+    return F.arrow_udf(whole_task, kind).asNondeterministic()(texts)
 
 
 def whole_groups(

@@ -30,7 +30,6 @@ _NO_MERGE = np.iinfo(np.uint32).max
 # In place of a token, where a part has been merged into the one before it.
 _MERGED = -1
 _SHORT_WORD_BYTES = 128
-_TEXT_BYTES_AT_ONCE = 3 * 2**20
 _ROUND_TRIP = {"token_ids": "array<int>", "ids_sha256": "string", "decoded": "string"}
 
 
@@ -69,8 +68,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens. The string of a special token inside a text gives that
     token. Of equal ranks the leftmost merges first. Each row is encoded by itself, repeated or not.
     """
-    token_ids = map_texts(Encoder(vocabulary).encode, "text", "array<int>", _TEXT_BYTES_AT_ONCE)
-    return docs.withColumn("token_ids", token_ids)
+    return docs.withColumn("token_ids", map_texts(Encoder(vocabulary).encode, "text", "array<int>"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -96,7 +94,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pa.StructArray.from_arrays([lists, digests, decode_lists(lists)], list(_ROUND_TRIP))
 
     kind = ", ".join(f"{field} {own_kind}" for field, own_kind in _ROUND_TRIP.items())
-    both = docs.withColumn(name, map_texts(there_and_back, "text", kind, _TEXT_BYTES_AT_ONCE))
+    both = docs.withColumn(name, map_texts(there_and_back, "text", kind))
     return both.withColumns({field: F.col(name)[field] for field in _ROUND_TRIP}).drop(name)
 
 

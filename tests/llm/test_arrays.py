@@ -5,10 +5,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barolake.llm.arrays import Ragged, bounded_slices, whole_groups
+from barolake.llm.arrays import Ragged, bounded_slices, map_texts, whole_groups
 from barolake.llm.words import as_sets, shingle_hashes, stem_and_word_hashes, word_hashes
 
 TEXTS = st.lists(st.none() | st.text("aAb\0É\xa0 \n\t\x0b", max_size=40), max_size=6)
@@ -62,3 +63,14 @@ def test_recut_batches_keep_all_rows_and_split_no_group(keys, batch_rows, limit)
     assert sum(pieces, []) == sorted(keys)
     assert all(earlier[-1] != later[0] for earlier, later in pairwise(pieces))
     assert all(8 * piece.index(piece[-1]) < limit for piece in pieces)
+
+
+def test_texts_are_mapped_in_order_and_a_bounded_amount_at_a_time(spark):
+    def own_and_all_bytes(texts):
+        sizes = pc.binary_length(texts).to_pylist()
+        return pa.array([[size, sum(sizes)] for size in sizes])
+
+    docs = spark.range(60, numPartitions=1).selectExpr("id", "repeat('a', int(id) * 9000) AS text")
+    rows = docs.select("id", map_texts(own_and_all_bytes, "text", "array<long>")).collect()
+    assert [(number, own) for number, (own, _) in rows] == [(n, n * 9000) for n in range(60)]
+    assert max(together for _, (_, together) in rows) <= 2**20
