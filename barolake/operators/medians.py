@@ -1,9 +1,10 @@
 """The exact median of the other cities within a radius, without pairing cities.
 
 A reading is sent to the few grid cells within its reach, so the shuffle grows with the readings
-however dense a region is. A task takes one cell and day, and halves the cell's cities again and
-again. Readings that are within reach of a whole half count for all its cities, and of those only
-the middle ones can still matter. So only the readings on the rim are ever compared city by city.
+however dense a region is. A task takes one cell for a day, or for as little as an hour if the cell
+is crowded, and halves its cities again and again. Readings that are within reach of a whole half
+count for all its cities, and of those only the middle ones can still matter. So only the readings
+on the rim are ever compared city by city.
 """
 
 from typing import NamedTuple
@@ -26,20 +27,24 @@ _VALUES_AT_ONCE = 2**16
 _RESULT = "city string, hour_start timestamp, value double, neighbours long, median double"
 
 
-def medians_around(readings: DataFrame, cities: DataFrame, radius_km: float) -> DataFrame:
+def medians_around(
+    readings: DataFrame, cities: DataFrame, radius_km: float, readings_at_once: int = 2**17
+) -> DataFrame:
     """Add ``neighbours`` and their ``median`` to each reading that has any in the same hour.
 
     A reading is the one finite ``value`` of a ``city`` and ``hour_start``. ``cities`` has each
-    city's ``site``.
+    city's ``site``. A task holds about ``readings_at_once``, or one hour of a cell if that is more.
     """
     reach_km = geo.to_chord(radius_km)
     side_km = 2 * reach_km + 1
     offers = with_occupied_cells_near(materialize(cities.select("city", "site")), reach_km, side_km)
     is_own = F.col("cell") == geo.cell_of("site", side_km)
-    offers = materialize(offers.select("city", "cell", "site.*", is_own.alias("own")))
+    offers = offers.select("city", "cell", "site.*", is_own.alias("own"))
+    parts = offers.groupBy("cell").agg(F.ceil(24 * F.count("*") / readings_at_once).alias("parts"))
+    part_of_day = F.hour("hour_start") % F.col("parts")
     return (
-        lookup(readings, offers, ["city"])
-        .groupBy("cell", F.to_date("hour_start").alias("day"))
+        lookup(readings, materialize(lookup(offers, parts, ["cell"])), ["city"])
+        .groupBy("cell", F.to_date("hour_start").alias("day"), part_of_day.alias("part"))
         .applyInArrow(lambda rows: _medians_of_cell(rows, reach_km), _RESULT)
     )
 

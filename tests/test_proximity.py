@@ -8,7 +8,10 @@ from barolake.catalog import QUERIES
 from barolake.equivalent_sql import statement
 from barolake.functions.times import HOUR
 from barolake.operators.components import connected_components
+from barolake.operators.medians import medians_around
+from barolake.operators.proximity import city_sites
 from barolake.session import setting
+from barolake.sources.dataset import Dataset
 from tests.building import at, gold_hour, location, write_lake
 from tests.comparing import assert_matches_sql, rows_of
 from tests.watching import rows_shuffled
@@ -57,6 +60,16 @@ def test_a_grid_search_finds_what_comparing_all_pairs_finds(spark, crowded_lake,
     assert_matches_sql(QUERIES[name](spark, crowded_lake), crowded_lake, statement(name))
 
 
+@pytest.mark.parametrize("readings_at_once", [1, 700])
+def test_splitting_a_crowded_day_changes_no_median(at_scale, crowded_lake, readings_at_once):
+    lake = Dataset(at_scale, crowded_lake)
+    readings = lake.gold.selectExpr("city", "hour_start", "avg_temperature_c AS value")
+    cities = city_sites(lake.locations)
+    whole = medians_around(readings, cities, 50.0).collect()
+    split = medians_around(readings, cities, 50.0, readings_at_once).collect()
+    assert whole and sorted(split) == sorted(whole)
+
+
 def weather_at(places, hours):
     dice = Random(2)
     return [
